@@ -1,0 +1,62 @@
+"""Small, general DataFrame steps that the other operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as part of the plan: their size is known and they need no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a scan that has fewer splits than the cluster has cores, before costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def ascending(*columns: str) -> list[Column]:
+    """A sort order with nulls last."""
+    return [F.asc_nulls_last(column) for column in columns]
+
+
+def largest_first(measure: str, *tie_breaks: str) -> list[Column]:
+    return [F.desc(measure), *ascending(*tie_breaks)]
+
+
+def ranked(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The first `k` rows, numbered from 1 in `posicao`. Only those `k` reach the window."""
+    position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    return rows.orderBy(*order).limit(k).select(position.alias("posicao"), "*")
+
+
+def ranked_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int
+) -> DataFrame:
+    """The first `k` rows of each group, numbered from 1 in `posicao`.
+
+    Spark applies the limit in every map task before it shuffles, so a hot group stays small.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    first = rows.withColumn("posicao", position).where(F.col("posicao") <= k)
+    return first.withColumn("posicao", F.col("posicao").cast("bigint"))
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """For each key, the row that is greatest by the `recency` columns, with null lowest."""
+    values = F.struct(*(column for column in rows.columns if column not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(values, F.struct(*recency)).alias("latest"))
+    return latest.select(*keys, "latest.*")

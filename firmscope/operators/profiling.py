@@ -1,0 +1,83 @@
+"""Sizes and column statistics of several tables at once, for job summaries."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmscope.operators.frames import literal_rows, union_all
+
+
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table, empty ones too: its `linhas`, and a control `total`.
+
+    The total sums the table's last bigint column, and is null for a table without one.
+    """
+    parts, blanks = [], []
+    for name, rows in tables.items():
+        measures = [column for column, kind in rows.dtypes if kind == "bigint"]
+        measure = F.col(measures[-1]) if measures else F.lit(None).cast("bigint")
+        parts.append(
+            rows.select(F.lit(name).alias("tabela"), F.lit(1).alias("linhas"), measure.alias("total"))
+        )
+        blanks.append((name, 0, 0 if measures else None))
+    blank = literal_rows(parts[0].sparkSession, blanks, "tabela string, linhas int, total bigint")
+    return (
+        union_all([*parts, blank])
+        .groupBy("tabela")
+        .agg(F.sum("linhas").alias("linhas"), F.sum("total").alias("total"))
+    )
+
+
+def column_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: its position from 1, name and type, and the table's rows."""
+    sizes = table_sizes(tables).drop("total")
+    columns = [
+        (name, position, column, kind)
+        for name, rows in tables.items()
+        for position, (column, kind) in enumerate(rows.dtypes, start=1)
+    ]
+    schema = "tabela string, posicao bigint, coluna string, tipo string"
+    return literal_rows(sizes.sparkSession, columns, schema).join(sizes, "tabela")
+
+
+def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each table, empty ones too: its rows, nulls and distinct values."""
+    keys = ["tabela", "coluna", "tipo"]
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(column).alias("coluna"),
+                F.lit(kind).alias("tipo"),
+                F.col(column).cast("string").alias("valor"),
+            )
+            for column, kind in rows.dtypes
+        ]
+        return rows.select(F.lit(name).alias("tabela"), F.inline(F.array(*entries)))
+
+    values = union_all(cells(*table) for table in tables.items()).groupBy(*keys, "valor").count()
+    blank = literal_rows(
+        values.sparkSession,
+        [(name, *column, None, 0) for name, rows in tables.items() for column in rows.dtypes],
+        "tabela string, coluna string, tipo string, valor string, count bigint",
+    )
+    return (
+        values.unionByName(blank)
+        .groupBy(keys)
+        .agg(
+            F.sum("count").alias("linhas"),
+            F.sum(F.when(F.isnull("valor"), F.col("count"))).alias("nulos"),
+            F.count("valor").alias("distintos"),
+        )
+    )
+
+
+def load_balance(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's rows before and after a load, and the distinct keys in its first column."""
+    old = table_sizes(before).select("tabela", F.col("linhas").alias("linhas_antes"))
+    first_columns = {name: rows.select(rows.columns[0]) for name, rows in after.items()}
+    new = column_statistics(first_columns).select(
+        "tabela", F.col("linhas").alias("linhas_depois"), F.col("distintos").alias("chaves")
+    )
+    return old.join(new, "tabela")
