@@ -17,15 +17,16 @@ def cnpj() -> Column:
     return F.concat(*CNPJ_PARTS)
 
 
-def has_cnpj_format() -> Column:
-    """Whether the parts of a staged establishment's identifier are 8, 4 and 2 digits."""
+def cnpj_number() -> Column:
+    """The identifier of a staged establishment as a number; null unless it has 8, 4 and 2 digits."""
     company, site, check = map(F.col, CNPJ_PARTS)
-    return is_digits(company, 8) & is_digits(site, 4) & is_digits(check, 2)
+    well_formed = is_digits(company, 8) & is_digits(site, 4) & is_digits(check, 2)
+    return F.when(well_formed, cnpj().try_cast("bigint"))
 
 
-def has_right_check_digits(identifier: Column) -> Column:
+def has_right_check_digits(number: Column) -> Column:
     """Whether the last two of 14 digits are the modulo-11 check digits of those before them."""
-    digits = [F.ascii(identifier.substr(place, 1)) - ord("0") for place in range(1, 15)]
+    digits = [F.floor(number / 10**power) % 10 for power in reversed(range(14))]
 
     def expected(preceding: list[Column]) -> Column:
         weighted = sum(d * weight for d, weight in zip(reversed(preceding), cycle(range(2, 10))))

@@ -40,12 +40,13 @@ def decoded(code: Column, labels: Mapping[str, str]) -> Column:
     return cases.otherwise(code)
 
 
-def sector_of_division(division: Column) -> Column:
-    """The sector whose range holds the division. Divisions compare as text, not as numbers."""
-    cases = F
-    for first, last, name in codes.SECTORS:
-        cases = cases.when(division.between(first, last), name)
-    return cases.otherwise(codes.UNCLASSIFIED)
+def sector_of_division(column: str) -> Column:
+    """The sector whose range holds the division in `column`, compared as text, not as a number."""
+    cases = " ".join(
+        f"WHEN {column} >= '{first}' AND {column} <= '{last}' THEN '{name}'"
+        for first, last, name in codes.SECTORS
+    )
+    return F.expr(f"CASE {cases} ELSE '{codes.UNCLASSIFIED}' END")
 
 
 def is_real_name(trade_name: Column) -> Column:

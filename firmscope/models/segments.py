@@ -25,7 +25,8 @@ def segment_municipalities(
     shares = F.array(*(total("ativos", F.col("setor") == name) / size for name in SECTOR_NAMES))
     towns = mix.groupBy("municipio").agg(size.alias("ativos"), shares.alias("perfil"))
     towns = materialized(towns.where(F.col("ativos") >= at_least))
-    if towns.isEmpty():
+    groups = towns.select("perfil").distinct().limit(groups).count()
+    if groups < 2:
         return towns.withColumns({"segmento": F.lit(0).cast("bigint"), "distancia": F.lit(0.0)})
 
     points = towns.withColumn("features", array_to_vector("perfil"))

@@ -7,7 +7,7 @@ establishment has only its current status, so "survival" means being active in t
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope.functions.dates import month_of, within, year_of
@@ -17,6 +17,7 @@ from firmscope.operators.code_lists import WEIGHT, join_weighted, with_sector
 from firmscope.operators.frames import ascending, largest_first, ranked_per_group
 from firmscope.operators.marts import is_active, is_active_head_office, is_closed
 from firmscope.operators.quantiles import exact_median
+from firmscope.sources.scratch import materialized
 
 # The first days that the opening series and the opening-and-closure series cover.
 OPENINGS_SINCE = date(1990, 1, 1)
@@ -25,6 +26,8 @@ FLOWS_SINCE = date(1996, 1, 1)
 # Start dates up to this one are placeholders, not founding dates.
 PLACEHOLDER_START = date(1800, 1, 1)
 
+OLDEST_FIRST = ("data_inicio", "razao_social", "uf", "setor")
+
 
 def opened_between(establishments: DataFrame, since: date, as_of: date) -> DataFrame:
     return establishments.where(within(F.col("data_inicio"), since, as_of))
@@ -162,25 +165,31 @@ def email_domains(establishments: DataFrame, more_than: int = 1000, k: int = 25)
     )
 
 
-OLDEST_FIRST = ("data_inicio", "razao_social", "uf", "setor")
-
-
 def oldest_active(
     establishments: DataFrame,
     companies: DataFrame,
     activities: DataFrame,
     after: date = PLACEHOLDER_START,
     k: int = 20,
+    shortlist: int = 1000,
 ) -> DataFrame:
     """The `k` oldest active head offices that have a company row, with its legal name.
 
-    No company can place more than its first `k` sites or its first `k` names, so the join stays
-    small even for a key that is repeated on both sides.
+    If the `shortlist` oldest head offices yield `k` such rows, no younger one can place, and neither
+    table needs a shuffle. Otherwise all head offices are joined. Either way a company enters the
+    join with at most its first `k` sites and `k` names, however often its key is repeated.
     """
-    heads = establishments.where(is_active_head_office() & (F.col("data_inicio") > after))
-    sites = with_sector(heads, activities).select("cnpj_basico", "data_inicio", "uf", "setor", WEIGHT)
-    names = companies.select("cnpj_basico", "razao_social")
     key = ["cnpj_basico"]
+    names = companies.select(*key, "razao_social")
+    heads = establishments.where(is_active_head_office() & (F.col("data_inicio") > after)).select(
+        *key, "data_inicio", "uf", "cnae"
+    )
+    oldest = _earliest_whole_days(heads, shortlist)
+    their_names = names.join(F.broadcast(oldest), key, "left_semi")
+    if their_names.count() >= k:
+        heads, names = oldest, their_names
+
+    sites = with_sector(heads, activities)
     first_sites = ranked_per_group(sites, key, ascending("data_inicio", "uf", "setor"), k)
     first_names = ranked_per_group(names, key, ascending("razao_social"), k)
     copies = F.sequence(F.lit(1), F.least(WEIGHT, F.lit(k)))
@@ -194,34 +203,42 @@ def oldest_active(
     )
 
 
-def head_office_capital(
-    establishments: DataFrame, companies: DataFrame, activities: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Active head offices paired with their company's positive capital, as weighted rows.
+def _earliest_whole_days(sites: DataFrame, at_most: int) -> DataFrame:
+    """All sites that started before some day, which is chosen to leave `at_most` that many."""
+    first = sites.orderBy("data_inicio").limit(at_most + 1)
+    first = first.withColumn("cut", F.max("data_inicio").over(Window.partitionBy()))
+    return materialized(first.where(F.col("data_inicio") < F.col("cut")).drop("cut"))
 
-    Both sides are counted before they meet, so a company that is repeated a million times on each
-    side yields a large weight instead of a trillion rows.
-    """
-    heads = (
+
+def head_offices_per_company(
+    establishments: DataFrame, activities: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """Each company's active head offices, counted as `sites` per value of the `keys`."""
+    return (
         with_sector(establishments.where(is_active_head_office()), activities)
         .groupBy("cnpj_basico", *keys)
         .agg(F.sum(WEIGHT).alias("sites"))
     )
-    capital = (
-        companies.where(F.col("capital_social") > 0)
-        .groupBy("cnpj_basico", "capital_social")
-        .agg(F.count("*").alias("copies"))
-    )
-    return heads.join(capital, "cnpj_basico").select(
-        *keys, "capital_social", (F.col("sites") * F.col("copies")).alias(WEIGHT)
-    )
+
+
+def declared_capital(companies: DataFrame) -> DataFrame:
+    return companies.select("cnpj_basico", "capital_social").where(F.col("capital_social") > 0)
 
 
 def median_capital(
     establishments: DataFrame, companies: DataFrame, activities: DataFrame
 ) -> DataFrame:
-    """The count and exact median share capital, in whole units, of active head offices by sector."""
-    pairs = head_office_capital(establishments, companies, activities, ["setor"])
+    """The count and exact median share capital, in whole units, of active head offices by sector.
+
+    Only positive capital counts. Both sides are counted before they meet, so a company that is
+    repeated a million times on each side yields a large weight instead of a trillion rows.
+    """
+    amounts = declared_capital(companies).groupBy("cnpj_basico", "capital_social").count()
+    pairs = (
+        head_offices_per_company(establishments, activities, ["setor"])
+        .join(amounts, "cnpj_basico")
+        .withColumn(WEIGHT, F.col("sites") * F.col("count"))
+    )
     return exact_median(pairs, "setor", "capital_social", WEIGHT).select(
         "setor", F.col("total").alias("empresas"), F.round("median").alias("capital_mediano")
     )

@@ -1,8 +1,9 @@
 """Companies as a whole, across their sites, partners and tax regimes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from firmscope.functions.numbers import total
 from firmscope.operators import marts
 from firmscope.operators.code_lists import with_description
 
@@ -28,14 +29,16 @@ def company_profile(
             F.min("natureza").alias("natureza"),
         )
     )
+    typed = marts.establishments(estabelecimentos, "cnpj_ordem")
     sites = (
-        marts.establishments(estabelecimentos, "cnpj_ordem")
+        _with_each(typed, "cnpj_basico", "cnpj_ordem", "uf")
+        .agg(F.bool_or(marts.is_active()).alias("active"), F.min("data_inicio").alias("start"))
         .groupBy("cnpj_basico")
         .agg(
-            F.count_distinct("cnpj_ordem").alias("estabelecimentos"),
-            F.count_distinct(F.when(marts.is_active(), F.col("cnpj_ordem"))).alias("ativos"),
-            F.count_distinct("uf").alias("ufs"),
-            F.min("data_inicio").alias("data_inicio"),
+            F.count("cnpj_ordem").alias("estabelecimentos"),
+            F.count_if(F.isnotnull("cnpj_ordem") & F.col("active")).alias("ativos"),
+            F.count("uf").alias("ufs"),
+            F.min("start").alias("data_inicio"),
         )
     )
     partners = (
@@ -60,13 +63,24 @@ def company_profile(
 def shared_emails(establishments: DataFrame, min_companies: int = 2) -> DataFrame:
     """Addresses that active sites of several companies use, such as those of accountants."""
     is_address = F.col("email").rlike(r"\A[^@]++@[^@]++\z")
+    users = establishments.where(marts.is_active() & is_address).withColumn("email", F.lower("email"))
     return (
-        establishments.where(marts.is_active() & is_address)
-        .groupBy(F.lower("email").alias("email"))
+        _with_each(users, "email", "cnpj_basico", "municipio_codigo")
+        .count()
+        .groupBy("email")
         .agg(
-            F.count_distinct("cnpj_basico").alias("empresas"),
-            F.count("*").alias("estabelecimentos"),
-            F.count_distinct("municipio_codigo").alias("municipios"),
+            F.count("cnpj_basico").alias("empresas"),
+            total("count", F.isnotnull("cnpj_basico")).alias("estabelecimentos"),
+            F.count("municipio_codigo").alias("municipios"),
         )
         .where(F.col("empresas") >= min_companies)
     )
+
+
+def _with_each(rows: DataFrame, key: str, *columns: str) -> GroupedData:
+    """Group by `key` and each of the columns in turn, with the others null.
+
+    Counting a column's values per key afterwards gives its distinct count, and shuffles about half
+    as many rows as several `count_distinct` calls would.
+    """
+    return rows.groupingSets([[key, column] for column in columns], key, *columns)

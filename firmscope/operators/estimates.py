@@ -5,10 +5,14 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.aggregates import head_office_capital, with_real_trade_name
+from firmscope.operators.aggregates import (
+    declared_capital,
+    head_offices_per_company,
+    with_real_trade_name,
+)
 from firmscope.operators.code_lists import WEIGHT, with_sector
 from firmscope.operators.marts import is_active
-from firmscope.operators.quantiles import approx_quantiles
+from firmscope.operators.quantiles import approx_quantiles, condensed
 
 CAPITAL_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9}
 
@@ -24,7 +28,12 @@ def approx_capital_quantiles(
 ) -> DataFrame:
     """Quantiles of the positive share capital of active head offices, per state and sector."""
     keys = ["uf", "setor"]
-    pairs = head_office_capital(establishments, companies, activities, keys)
+    amounts = condensed(declared_capital(companies), "cnpj_basico", "capital_social")
+    pairs = (
+        head_offices_per_company(establishments, activities, keys)
+        .join(amounts, "cnpj_basico")
+        .withColumn(WEIGHT, F.col("sites") * F.col("count"))
+    )
     quantiles = approx_quantiles(pairs, keys, "capital_social", WEIGHT, CAPITAL_QUANTILES)
     return quantiles.withColumnRenamed("total", "empresas")
 

@@ -28,6 +28,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, with a costly derived column evaluated once each.
+
+    To push a filter down, Spark copies the column's expression into every comparison. It cannot do
+    so past a generator, while filters on the other columns still pass.
+    """
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
 def ascending(*columns: str) -> list[Column]:
     """A sort order with nulls last."""
     return [F.asc_nulls_last(column) for column in columns]

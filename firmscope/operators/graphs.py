@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import materialized, temporary_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,27 +20,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, itself included, that ranks first in a fresh pseudo-random order. Edges within one
     name vanish, so the graph shrinks by a constant factor per step until no edge is left.
     """
-    renamings: list[DataFrame] = []
-    edges = materialized(_simple_edges(edges))
-    for step in count():
-        names = materialized(_first_ranked_neighbours(edges, seed=step))
-        renamings.append(names)
-        renamed = (
-            edges.join(names.toDF("source", "new_source"), "source")
-            .join(names.toDF("target", "new_target"), "target")
-            .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
-        )
-        edges = materialized(_simple_edges(renamed))
-        if edges.isEmpty():
-            break
-
-    # Following the renamings from the last one back keeps most of the joins small.
-    components = renamings.pop()
-    for names in reversed(renamings):
-        components = names.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return materialized(components)
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        renamings: list[DataFrame] = []
+        edges = materialized(_simple_edges(edges), f"{folder}/edges")
+        for step in count():
+            names = materialized(_first_ranked_neighbours(edges, step), f"{folder}/names{step}")
+            renamings.append(names)
+            edges = materialized(_renamed(edges, names), f"{folder}/edges{step}")
+            if edges.isEmpty():
+                break
+
+        # Following the renamings from the last one back keeps most of the joins small.
+        components = renamings.pop()
+        for names in reversed(renamings):
+            later = components.toDF("component", "final")
+            components = names.join(later, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return materialized(components)
+
+
+def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
+    return _simple_edges(
+        edges.join(names.toDF("source", "new_source"), "source")
+        .join(names.toDF("target", "new_target"), "target")
+        .select(F.col("new_source").alias("source"), F.col("new_target").alias("target"))
+    )
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -72,17 +77,19 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     Once all distances up to n are known, a distance up to 2n is one of exactly n followed by a
     known one. Extending only the pairs at exactly n finds each path once.
     """
-    no_loop = F.col("source") != F.col("target")
-    known = materialized(edges.where(no_loop).distinct().withColumn("distance", F.lit(1).cast("bigint")))
+    pair, no_loop = ["source", "target"], F.col("source") != F.col("target")
+    direct = edges.where(no_loop).distinct().withColumn("distance", F.lit(1).cast("bigint"))
+    known = newest = materialized(direct)
     horizon = 1
-    while not (farthest := known.where(F.col("distance") == horizon)).isEmpty():
-        longer = (
+    while not (farthest := newest.where(F.col("distance") == horizon)).isEmpty():
+        newest = materialized(
             farthest.select("source", F.col("target").alias("via"))
             .join(known.withColumnRenamed("source", "via"), "via")
-            .select("source", "target", (F.col("distance") + horizon).alias("distance"))
             .where(no_loop)
+            .groupBy(pair)
+            .agg((F.min("distance") + horizon).alias("distance"))
+            .join(known, pair, "left_anti")
         )
-        paths = known.unionByName(longer).groupBy("source", "target")
-        known = materialized(paths.agg(F.min("distance").alias("distance")))
+        known = known.unionByName(newest)
         horizon *= 2
     return known

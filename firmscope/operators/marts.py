@@ -16,7 +16,7 @@ def dim_activity(cnaes: DataFrame) -> DataFrame:
         F.col("codigo").alias("cnae"),
         F.col("descricao").alias("cnae_descricao"),
         F.substring("codigo", 1, 2).alias("divisao"),
-    ).withColumn("setor", sector_of_division(F.col("divisao")))
+    ).withColumn("setor", sector_of_division("divisao"))
 
 
 def dim_municipality(municipios: DataFrame) -> DataFrame:

@@ -10,15 +10,14 @@ from firmscope import codes
 from firmscope.functions.dates import parse_date
 from firmscope.functions.identifiers import (
     CNPJ_PARTS,
-    cnpj,
-    has_cnpj_format,
+    cnpj_number,
     has_right_check_digits,
     row_fingerprint,
 )
 from firmscope.functions.numbers import total
 from firmscope.operators.aggregates import OPENINGS_SINCE
 from firmscope.operators.code_lists import with_listed_flag
-from firmscope.operators.frames import largest_first, union_all
+from firmscope.operators.frames import computed_once, largest_first, union_all
 from firmscope.operators.marts import is_active
 from firmscope.operators.profiling import table_sizes
 from firmscope.schemas import STAGING_COLUMNS
@@ -191,17 +190,18 @@ def with_faults(
 
     It is empty for a row that passes all. Nothing is trimmed, and a null fails its test.
     """
-    well_formed = F.col("well_formed")
+    number = F.col("number")
     tests = {
-        "formato": well_formed,
-        "digito": F.when(well_formed, has_right_check_digits(F.col("cnpj"))).otherwise(True),
+        "formato": number.isNotNull(),
+        "digito": number.isNull() | has_right_check_digits(number),
         "data_inicio": parse_date(F.col("data_inicio_atividade")) <= as_of,
         "situacao": F.col("situacao_cadastral").isin(*codes.STATUSES),
         "cnae": F.col("known_activity"),
         "municipio": F.col("known_town"),
     }
     failed = (F.when(passes, None).otherwise(name) for name, passes in tests.items())
-    rows = estabelecimentos.withColumns({"cnpj": cnpj(), "well_formed": has_cnpj_format()})
+    rows = estabelecimentos.withColumn("number", cnpj_number())
     rows = with_listed_flag(rows, "cnae_fiscal_principal", cnaes, "known_activity")
     rows = with_listed_flag(rows, "municipio", municipios, "known_town")
-    return rows.select(*estabelecimentos.columns, F.concat_ws(",", *failed).alias("falhas"))
+    checked = rows.select(*estabelecimentos.columns, F.concat_ws(",", *failed).alias("falhas"))
+    return computed_once(checked, "falhas")

@@ -2,15 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmscope.sources.scratch import materialized
+
 # Values within about 0.1% of each other share a band.
 _BANDS_PER_LOG_UNIT = 1024
 
-# A sketch is off by at most 1/2000 of its rows, and reading it at 400 points adds at most 1/400.
+# A sketch is off by at most 1/2000 of its rows, and reading it at 200 points adds at most 1/400.
 _SKETCH_ACCURACY = 2000
-_SKETCH_POINTS = 400
+_SKETCH_POINTS = 200
 
 
 def exact_median(rows: DataFrame, key: str, value: str, weight: str) -> DataFrame:
@@ -52,24 +54,51 @@ def exact_median(rows: DataFrame, key: str, value: str, weight: str) -> DataFram
     )
 
 
+def _sketch_points(value: str) -> Column:
+    """The aggregate that gives the middle value of each of many equally large slices."""
+    shares = ", ".join(str((step + 0.5) / _SKETCH_POINTS) for step in range(_SKETCH_POINTS))
+    return F.percentile_approx(value, F.expr(f"array({shares})"), _SKETCH_ACCURACY)
+
+
+def condensed(rows: DataFrame, key: str, value: str, more_than: int = 1000) -> DataFrame:
+    """Each key's values with a `count`, where a key with `more_than` rows keeps only a sketch.
+
+    The counts of a key still sum to its rows, and no rank moves by more than 0.4% of them.
+    """
+    crowded = materialized(rows.groupBy(key).count().where(F.col("count") > more_than).select(key))
+
+    def rows_before(step: Column) -> Column:
+        return F.floor(step * F.col("rows") / _SKETCH_POINTS)
+
+    step = F.col("step")
+    sketched = (
+        rows.join(crowded, key, "left_semi")
+        .groupBy(key)
+        .agg(F.count("*").alias("rows"), _sketch_points(value).alias("points"))
+        .select(key, "rows", F.posexplode("points").alias("step", value))
+        .select(key, value, (rows_before(step + 1) - rows_before(step)).alias("count"))
+    )
+    exact = rows.join(crowded, key, "left_anti").select(key, value, F.lit(1).alias("count"))
+    return exact.unionByName(sketched)
+
+
 def approx_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group: the exact `total` weight, and each named quantile to within 0.5% in rank.
+    """Per group: the exact `total` weight, and each named quantile to within 0.3% in rank.
 
     Spark's sketch takes no weights, and repeating a row by its weight could be endless. So a
     weight is split into its powers of two, each power gets its own sketch, and the sketches of a
     group are merged from evenly spaced points.
     """
     highest_bit = F.length(F.bin(weight)) - 1
-    points = [(step + 0.5) / _SKETCH_POINTS for step in range(_SKETCH_POINTS)]
     sketches = (
         rows.withColumn("bit", F.explode(F.sequence(F.lit(0), highest_bit)))
         .where(F.getbit(weight, "bit") == 1)
         .groupBy(*keys, "bit")
         .agg(
             F.call_function("shiftleft", F.count("*"), F.col("bit")).alias("mass"),
-            F.percentile_approx(value, points, _SKETCH_ACCURACY).alias("points"),
+            _sketch_points(value).alias("points"),
         )
     )
     group = Window.partitionBy(*keys)

@@ -17,7 +17,7 @@ _GROWTH_AND_SHIFT = [
 ]
 
 # Texts are cut into one more segment each time their group grows by this factor.
-_GROUP_GROWTH_PER_SEGMENT = 32.0
+_GROUP_GROWTH_PER_SEGMENT = 16.0
 
 
 def near_spellings(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -29,11 +29,11 @@ def near_spellings(rows: DataFrame, key: str, text: str) -> DataFrame:
     those that meet are measured. Larger groups get finer segments, so that more of a text must
     agree. The number of hashes per text does not depend on its length.
     """
-    texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna().distinct()
-    segments = MAX_EDITS + F.ceil(F.log(_GROUP_GROWTH_PER_SEGMENT, F.count("*")))
-    groups = texts.groupBy("key").agg(segments.cast("int").alias("segments"))
-    crowded = materialized(groups.where(F.col("segments") > MAX_EDITS))
-    texts = spread(materialized(texts.join(crowded, "key")))
+    texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
+    segments = MAX_EDITS + F.log(_GROUP_GROWTH_PER_SEGMENT, "count").cast("int")
+    groups = texts.groupBy("key").count().where(F.col("count") > 1)
+    groups = materialized(groups.select("key", segments.alias("segments")))
+    texts = spread(materialized(texts.join(groups, "key").distinct()))
 
     shorter = _signatures(texts, [(0, 0)]).toDF("key", "signature", "a")
     longer = _signatures(texts, _GROWTH_AND_SHIFT).toDF("key", "signature", "b")
@@ -72,7 +72,7 @@ def _signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFram
         .withColumn("j", F.explode(F.sequence(F.lit(1), segments - 1)))
         .withColumn("i", F.explode(F.sequence(F.lit(0), j - 1)))
         .withColumn("alignment", F.explode(F.lit([list(pair) for pair in alignments])))
-        .where(original >= 0)
+        .where((original >= 0) & ((shift == 0) | (j > i + 1)))
         .select("key", F.xxhash64(original, i, j, before, between, after), text)
         # The planner's size estimate overlooks how the explosions multiply the rows.
         .hint("merge")

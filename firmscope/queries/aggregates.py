@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators import aggregates
 from firmscope.queries.defaults import AS_OF
-from firmscope.queries.marts import companies, dim_activity, dim_municipality, establishments
+from firmscope.queries.marts import (
+    companies,
+    dated_establishments,
+    dim_activity,
+    dim_municipality,
+    establishments,
+)
 
 
 def monthly_openings(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Establishments opened per month, state and sector."""
-    sites = establishments(spark, folder)
+    sites = dated_establishments(spark, folder)
     return aggregates.monthly_openings(sites, dim_activity(spark, folder), as_of)
 
 
@@ -33,7 +39,7 @@ def monthly_flows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Data
 
 def cohort_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Establishments opened per year, state and sector, and those still active."""
-    sites = establishments(spark, folder)
+    sites = dated_establishments(spark, folder)
     return aggregates.cohort_survival(sites, dim_activity(spark, folder), as_of)
 
 
@@ -63,7 +69,7 @@ def email_domains(spark: SparkSession, folder: str) -> DataFrame:
 def oldest_active(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 oldest active head offices with their legal names."""
     return aggregates.oldest_active(
-        establishments(spark, folder), companies(spark, folder), dim_activity(spark, folder)
+        dated_establishments(spark, folder), companies(spark, folder), dim_activity(spark, folder)
     )
 
 

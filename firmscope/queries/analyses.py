@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators import activities, companies, lifecycle, partners, tax_regimes
 from firmscope.queries.defaults import AS_OF
-from firmscope.queries.marts import dim_activity, dim_municipality, establishments
+from firmscope.queries.marts import (
+    dated_establishments,
+    dim_activity,
+    dim_municipality,
+    establishments,
+)
 from firmscope.sources.inputs import read_input, read_inputs
 
 
@@ -29,14 +34,14 @@ def closure_sweeps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def lifetime_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Survival by age in each sector, allowing for establishments that are still open."""
-    sites = establishments(spark, folder)
+    sites = dated_establishments(spark, folder)
     return lifecycle.lifetime_survival(sites, dim_activity(spark, folder), as_of)
 
 
 def mei_openings(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """The micro-entrepreneurs' share of each month's and state's new companies."""
     simples = read_input(spark, folder, "simples")
-    return tax_regimes.mei_openings(establishments(spark, folder), simples, as_of)
+    return tax_regimes.mei_openings(dated_establishments(spark, folder), simples, as_of)
 
 
 def tax_regime_stock(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

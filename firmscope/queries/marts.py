@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators import marts
+from firmscope.operators.frames import computed_once
 from firmscope.sources.inputs import read_input
 
 
@@ -26,6 +27,11 @@ def establishments(spark: SparkSession, folder: str) -> DataFrame:
     return marts.establishments(read_input(spark, folder, "estabelecimentos"))
 
 
+def dated_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """Establishments for queries that filter on the start date, which is parsed only once."""
+    return computed_once(establishments(spark, folder), "data_inicio")
+
+
 def all_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four marts under the names that they have in a warehouse."""
     return {

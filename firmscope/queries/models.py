@@ -8,15 +8,14 @@ from firmscope.models import forecast, sector_names, segments, survival
 from firmscope.plans.learn import store_with_report
 from firmscope.queries.analyses import sector_mix
 from firmscope.queries.defaults import AS_OF, new_warehouse
-from firmscope.queries.marts import companies, dim_activity, establishments
+from firmscope.queries.marts import companies, dated_establishments, dim_activity
 from firmscope.sources.inputs import read_input
 
 
 def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each company's estimated chance of being still active; the report scores the held-out ones."""
-    features = survival.company_features(
-        establishments(spark, folder), companies(spark, folder), dim_activity(spark, folder), as_of
-    )
+    sites, activities = dated_establishments(spark, folder), dim_activity(spark, folder)
+    features = survival.company_features(sites, companies(spark, folder), activities, as_of)
     predictions = survival.predict_survival(features)
     stored = store_with_report(new_warehouse(spark), "survival", predictions, survival.survival_quality)
     return stored.select("cnpj_basico", "teste", "ativa", "probabilidade")
@@ -24,7 +23,7 @@ def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def openings_forecast(spark: SparkSession, folder: str, year: int = AS_OF.year - 1) -> DataFrame:
     """A year's forecast and true openings per state and month; the report gives the error."""
-    months = forecast.forecast_openings(establishments(spark, folder), year)
+    months = forecast.forecast_openings(dated_establishments(spark, folder), year)
     stored = store_with_report(new_warehouse(spark), "forecast", months, forecast.forecast_quality)
     return stored.select("uf", "mes", "aberturas", "previsao")
 

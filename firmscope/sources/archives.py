@@ -1,26 +1,26 @@
 """Reading zipped CSV archives across the cluster, each one wholly or not at all.
 
-A zip member can only be inflated from its start, so one task does that for each archive, and no
-more than that: it cuts the text into blocks of whole records and writes them to shared storage,
-with a verdict on the archive. Parsing and storing the records, which is most of the work, then
-spreads over all executors, even when a single archive holds most of a table.
+A zip member can only be inflated from its start, so one task streams through each archive. It
+only cuts the text into blocks of whole records and writes them to shared storage, with a verdict
+on the archive. Parsing and storing the records, which is most of the work, then spreads over all
+executors, even when a single archive holds most of a table.
 """
 
 import logging
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmscope import schemas
-from firmscope.operators.frames import spread
+from firmscope.operators.frames import literal_rows, spread
 from firmscope.sources import files, unzip
 from firmscope.sources.csv_files import parse_record
 from firmscope.sources.scratch import materialized, new_folder
@@ -39,13 +39,18 @@ ARCHIVE_KEY = ["remessa", "arquivo"]
 _VERDICTS = "verdicts"
 _UNPACKED = (
     "remessa string, arquivo string, tabela string, registros array<string>, "
-    "status string, legivel boolean, linhas bigint, detalhe string, parte string"
+    "status string, legivel boolean, linhas bigint, detalhe string"
 )
 _EXTRACTED = "caminho string, status string, bytes bigint, sha256 string"
 _WIDTHS = {table: len(columns) for table, columns in schemas.STAGING_COLUMNS.items()}
 
 # Row groups are the units in which the blocks of a large archive are shared out among tasks.
-_ROW_GROUP_BYTES = 8 << 20
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.enable.dictionary": False,
+}
 _RECORDS_PER_BATCH = 4096
 
 
@@ -53,13 +58,20 @@ _RECORDS_PER_BATCH = 4096
 class UnpackedArchives:
     """Inflated archives in `folder`, partitioned by table, with one verdict for each."""
 
+    spark: SparkSession
     folder: str
-    parts: DataFrame
 
-    @property
+    def _part(self, name: str) -> DataFrame:
+        """Read by its own path, so that the planner sees how small the verdicts are."""
+        path = f"{self.folder}/parte={name}"
+        if not files.exists(self.spark, path):
+            return literal_rows(self.spark, [], _UNPACKED)
+        return self.spark.read.schema(_UNPACKED).parquet(path)
+
+    @cached_property
     def verdicts(self) -> DataFrame:
         """One row per archive. `legivel` is true if the zip is intact, whatever its records."""
-        return self.parts.where(F.col("parte") == _VERDICTS).drop("registros", "parte")
+        return self._part(_VERDICTS).drop("registros")
 
     @property
     def rejected(self) -> DataFrame:
@@ -68,7 +80,7 @@ class UnpackedArchives:
     def records(self, table: str) -> DataFrame:
         """The records of the table's good archives, after their `remessa` and `arquivo`."""
         return (
-            self.parts.where(F.col("parte") == table)
+            self._part(table)
             .join(self.rejected.select(ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
             .select(*ARCHIVE_KEY, F.explode("registros").alias("registro"))
             .select(*ARCHIVE_KEY, parse_record(F.col("registro"), table).alias("campos"))
@@ -88,9 +100,9 @@ def unpack(archives: DataFrame, folder: str | None = None) -> UnpackedArchives:
     """Inflate and check the rows of `landed_archives`, into a new folder on shared storage."""
     spark = archives.sparkSession
     folder = folder or new_folder(spark, "unpacked")
-    parts = _for_each_archive(archives, _blocks_and_verdict, _UNPACKED)
-    parts.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("parte").parquet(folder)
-    return UnpackedArchives(folder, spark.read.schema(_UNPACKED).parquet(folder))
+    parts = _for_each_archive(archives, _blocks_and_verdict, f"{_UNPACKED}, parte string")
+    parts.write.options(**_SMALL_ROW_GROUPS).partitionBy("parte").parquet(folder)
+    return UnpackedArchives(spark, folder)
 
 
 def extract_archives(archives: DataFrame, destination: str) -> DataFrame:

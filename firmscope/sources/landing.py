@@ -157,12 +157,11 @@ def latest_releases(landing: DataFrame, count: int) -> list[str]:
 
 def pick_release(landing: DataFrame, release: str | None = None) -> str:
     """The named release, or else the latest one. Fails if it has not landed."""
-    if release:
-        landing = landing.where(F.col("caminho").startswith(f"{release}/"))
-        if _in_releases(landing).isEmpty():
-            raise FileNotFoundError(f"release {release} has not landed")
-        return release
-    return latest_releases(landing, 1)[0]
+    if not release:
+        return latest_releases(landing, 1)[0]
+    if _in_releases(landing).where(F.col("remessa") == release).isEmpty():
+        raise FileNotFoundError(f"release {release} has not landed")
+    return release
 
 
 def list_releases(landing: DataFrame, release: str | None = None) -> DataFrame:

@@ -60,6 +60,9 @@ def member_text(archive: Mapping) -> Iterator[str]:
             members = zipped.infolist()
             if len(members) != 1:
                 raise UnreadableArchive(f"the zip has {len(members)} members instead of one")
+            if members[0].compress_type == zipfile.ZIP_BZIP2:
+                # This codec reports bad data as an OSError.
+                damage = (*_DAMAGE, OSError)
             with zipped.open(members[0]) as member:
                 for chunk in iter(lambda: member.read(CHUNK_BYTES), b""):
                     yield chunk.decode(ENCODING)
@@ -68,7 +71,9 @@ def member_text(archive: Mapping) -> Iterator[str]:
 
 
 def _record_or_rest(width: int) -> re.Pattern:
-    return re.compile(rf"({_FIELD}(?:;{_FIELD}){{{width - 1}}}+)\r?\n|\r?\n|(.+)", re.DOTALL)
+    """Matches a whole record, or an empty line, or else all the text that is left."""
+    record = rf"{_FIELD}(?:;{_FIELD}){{{width - 1}}}+"
+    return re.compile(rf"({record})\r?\n|\r?\n|(.+)", re.DOTALL)
 
 
 def record_blocks(chunks: Iterable[str], width: int) -> Iterator[list[str]]:
@@ -76,11 +81,11 @@ def record_blocks(chunks: Iterable[str], width: int) -> Iterator[list[str]]:
 
     Reads to the end even after a bad record, because only the end shows a wrong checksum.
     """
-    rest, count = "", 0
+    pattern, rest, count = _record_or_rest(width), "", 0
     for chunk in chain(chunks, ["\n"]):
         if len(rest) > LONGEST_RECORD:
             continue
-        found = _record_or_rest(width).findall(rest + chunk)
+        found = pattern.findall(rest + chunk)
         rest = found[-1][1]
         if records := [record for record, _ in found if record]:
             count += len(records)
