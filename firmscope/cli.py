@@ -37,7 +37,8 @@ _ARGUMENTS = {
     "--run-id": {"help": "a name for this load; repeating it resumes instead of appending again"},
     "--as-of": {"type": date.fromisoformat, "help": "last day to report on; today by default"},
     "--to": {"help": "export folder; by default the warehouse's own"},
-    "--compact": {"action": "store_true", "help": "then rewrite the mart with its changes folded in"},
+    "--compact": {"action": "store_true", "help": "then fold the changes into the mart"},
+    "--keep-marts": {"action": "store_true", "help": "only the aggregates, as after a merge"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "--states": {"nargs": "+", "default": ()},
     "--sectors": {"nargs": "+", "default": ()},
@@ -91,7 +92,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the marts and aggregates from staging."""
-    build.build_marts(Warehouse(spark, args.warehouse), args.as_of)
+    step = build.build_aggregates if args.keep_marts else build.build_marts
+    step(Warehouse(spark, args.warehouse), args.as_of)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +109,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the whole monthly job: load, rebuild, check and export."""
-    result = refresh_release(args.landing, Warehouse(spark, args.warehouse), args.release, args.as_of)
+    warehouse = Warehouse(spark, args.warehouse)
+    result = refresh_release(args.landing, warehouse, args.release, args.as_of)
     _show(result.quality.orderBy("verificacao", "item"))
     print(result.export_path)
     result.load.raise_if_failed()
@@ -125,7 +128,8 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every archive that has landed since the last run into the staging of its release."""
-    start_archive_load(args.landing, Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    start_archive_load(args.landing, warehouse, args.every).awaitTermination()
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,7 +152,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     declare: ["warehouse"],
     load: ["landing", "warehouse", "--release", "--group", "--file", "--replace", "--run-id"],
     validate: ["warehouse", "--as-of"],
-    rebuild: ["warehouse", "--as-of"],
+    rebuild: ["warehouse", "--as-of", "--keep-marts"],
     check: ["warehouse"],
     export: ["warehouse", "--to", "--release", "--as-of"],
     refresh: ["landing", "warehouse", "--release", "--as-of"],

@@ -18,7 +18,7 @@ def cnpj() -> Column:
 
 
 def cnpj_number() -> Column:
-    """The identifier of a staged establishment as a number; null unless it has 8, 4 and 2 digits."""
+    """A staged establishment's identifier as a number; null unless it has 8, 4 and 2 digits."""
     company, site, check = map(F.col, CNPJ_PARTS)
     well_formed = is_digits(company, 8) & is_digits(site, 4) & is_digits(check, 2)
     return F.when(well_formed, cnpj().try_cast("bigint"))

@@ -30,7 +30,8 @@ def forecast_openings(establishments: DataFrame, year: int) -> DataFrame:
     opened = opened_between(establishments, OPENINGS_SINCE, date(year, 12, 31))
     counts = materialized(
         opened.where(F.isnotnull("uf"))
-        .groupBy("uf", (year - F.year("data_inicio")).alias("lag"), F.month("data_inicio").alias("month"))
+        .withColumns({"lag": year - F.year("data_inicio"), "month": F.month("data_inicio")})
+        .groupBy("uf", "lag", "month")
         .count()
     )
     lag, month = F.col("lag"), F.col("month")

@@ -37,7 +37,9 @@ def predict_sectors(named: DataFrame, hashed_words: int = 1 << 15) -> DataFrame:
     if not sectors:
         return named.withColumn("setor_previsto", F.lit(None).cast("string"))
 
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True)
+    hasher = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=hashed_words, binary=True
+    )
 
     def with_features(rows: DataFrame) -> DataFrame:
         words = F.regexp_extract_all("nome_fantasia", F.lit(r"\p{L}+"), 0)
@@ -64,9 +66,9 @@ def sector_accuracy(predictions: DataFrame) -> DataFrame:
             F.count_if(held_out & (F.col("setor") == F.col("setor_previsto"))).alias("right"),
         )
     )
-    tested = F.sum("tested")
+    tested, in_commonest = F.sum("tested"), F.max_by("tested", F.struct("trained", "setor"))
     return sectors.agg(
         tested.alias("linhas"),
         F.try_divide(F.sum("right"), tested).alias("acuracia"),
-        F.try_divide(F.max_by("tested", F.struct("trained", "setor")), tested).alias("acuracia_base"),
+        F.try_divide(in_commonest, tested).alias("acuracia_base"),
     )

@@ -1,7 +1,5 @@
 """Economic profiles of municipalities: k-means on each one's shares of the sectors."""
 
-from functools import partial
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,17 +7,15 @@ from pyspark.sql import functions as F
 
 from firmscope.codes import SECTOR_NAMES
 from firmscope.functions.numbers import total
-from firmscope.session import run_together
 from firmscope.sources.scratch import materialized
 
 
 def segment_municipalities(
-    mix: DataFrame, groups: int = 5, at_least: int = 10, attempts: int = 4
+    mix: DataFrame, groups: int = 5, at_least: int = 10, seed: int = 0
 ) -> DataFrame:
     """From `sector_mix`, the `segmento` of each municipality with `at_least` active establishments.
 
-    `perfil` holds its sector shares and `distancia` how far they lie from its group's mean. K-means
-    can settle on a poor split, so the tightest of several seeded `attempts` is kept.
+    `perfil` holds its sector shares and `distancia` how far they lie from its group's mean.
     """
     size = F.sum("ativos")
     shares = F.array(*(total("ativos", F.col("setor") == name) / size for name in SECTOR_NAMES))
@@ -30,17 +26,15 @@ def segment_municipalities(
         return towns.withColumns({"segmento": F.lit(0).cast("bigint"), "distancia": F.lit(0.0)})
 
     points = towns.withColumn("features", array_to_vector("perfil"))
-    learners = [
-        KMeans(predictionCol="segmento", k=groups, maxIter=100, seed=seed) for seed in range(attempts)
-    ]
-    models = run_together(mix.sparkSession, [partial(learner.fit, points) for learner in learners])
-    assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    learner = KMeans(predictionCol="segmento", k=groups, maxIter=100, seed=seed)
+    assigned = learner.fit(points).transform(points)
     means = assigned.groupBy("segmento").agg(_mean_profile().alias("mean"))
     gaps = F.zip_with("perfil", "mean", lambda share, mean: share - mean)
+    squared = F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
     return assigned.join(means, "segmento").select(
         *towns.columns,
         F.col("segmento").cast("bigint").alias("segmento"),
-        F.aggregate(gaps, F.lit(0.0), lambda sum_, gap: sum_ + gap * gap, F.sqrt).alias("distancia"),
+        F.sqrt(squared).alias("distancia"),
     )
 
 

@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmscope.frames import largest_first, ranked_per_group
 from firmscope.functions.text import code_set, empty_as_null
 from firmscope.operators import marts
 from firmscope.operators.code_lists import with_sector
-from firmscope.operators.frames import largest_first, ranked_per_group
 from firmscope.sources.scratch import materialized
 
 
 def activity_sets(estabelecimentos: DataFrame) -> DataFrame:
     """Per active staged establishment: its `main` code, and all its distinct `codes` in order."""
-    active = marts.establishments(estabelecimentos, "cnae_fiscal_secundaria").where(marts.is_active())
+    typed = marts.establishments(estabelecimentos, "cnae_fiscal_secundaria")
+    active = typed.where(marts.is_active())
     main = empty_as_null(F.col("cnae"))
     listed = F.array_union(F.array(main), code_set(F.col("cnae_fiscal_secundaria")))
     return active.select(main.alias("main"), F.sort_array(F.array_compact(listed)).alias("codes"))
@@ -61,8 +62,9 @@ def sector_mix(
 ) -> DataFrame:
     """Active establishments per municipality code and sector, where both are listed."""
     active = establishments.where(marts.is_active())
+    located = active.join(municipalities, "municipio_codigo", "left_semi")
     return (
-        with_sector(active.join(municipalities, "municipio_codigo", "left_semi"), activities, "inner")
+        with_sector(located, activities, "inner")
         .groupBy(F.col("municipio_codigo").alias("municipio"), "setor")
         .agg(F.count("*").alias("ativos"))
     )
@@ -75,17 +77,19 @@ def local_specialties(mix: DataFrame, at_least: int = 5, k: int = 3) -> DataFram
     `at_least` local establishments count in the shares but are not ranked.
     """
     count = F.col("ativos")
-    totals = mix.withColumns(
-        {
-            "in_country": F.sum(count).over(Window.partitionBy()),
-            "in_sector": F.sum(count).over(Window.partitionBy("setor")),
-            "in_town": F.sum(count).over(Window.partitionBy("municipio")),
-        }
+    sectors = (
+        mix.groupBy("setor")
+        .agg(F.sum(count).alias("in_sector"))
+        .withColumn("in_country", F.sum("in_sector").over(Window.partitionBy()))
     )
+    in_town = F.sum(count).over(Window.partitionBy("municipio"))
+    totals = mix.join(sectors, "setor").withColumn("in_town", in_town)
     quotient = (count / F.col("in_town")) / (F.col("in_sector") / F.col("in_country"))
     # Within a town the quotient follows this fraction. With 25 decimals, only equal ones tie.
     fraction = count.cast("decimal(25, 12)") / F.col("in_sector").cast("decimal(13, 0)")
     candidates = totals.where(count >= at_least).withColumn("fraction", fraction)
-    return ranked_per_group(candidates, ["municipio"], largest_first("fraction", "setor"), k).select(
+    return ranked_per_group(
+        candidates, ["municipio"], largest_first("fraction", "setor"), k
+    ).select(
         "municipio", "posicao", "setor", "ativos", quotient.alias("quociente")
     )

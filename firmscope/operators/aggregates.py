@@ -7,14 +7,14 @@ establishment has only its current status, so "survival" means being active in t
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.frames import ascending, largest_first, ranked_per_group
 from firmscope.functions.dates import month_of, within, year_of
 from firmscope.functions.numbers import total
 from firmscope.functions.text import email_domain, is_real_name
 from firmscope.operators.code_lists import WEIGHT, join_weighted, with_sector
-from firmscope.operators.frames import ascending, largest_first, ranked_per_group
 from firmscope.operators.marts import is_active, is_active_head_office, is_closed
 from firmscope.operators.quantiles import exact_median
 from firmscope.sources.scratch import materialized
@@ -67,7 +67,7 @@ def flow_events(
 ) -> DataFrame:
     """Every opening and closure in one pass, with its weight in `aberturas` or `baixas`.
 
-    A closure is dated by the day its status was registered, so administrative sweeps show as spikes.
+    A closure is dated by when its status was registered, so administrative sweeps show as spikes.
     """
     days = F.array("data_inicio", F.when(is_closed(), F.col("data_situacao")))
     is_opening = F.col("lado") == 0
@@ -171,21 +171,23 @@ def oldest_active(
     activities: DataFrame,
     after: date = PLACEHOLDER_START,
     k: int = 20,
-    shortlist: int = 1000,
+    earliest_days: int = 100,
 ) -> DataFrame:
     """The `k` oldest active head offices that have a company row, with its legal name.
 
-    If the `shortlist` oldest head offices yield `k` such rows, no younger one can place, and neither
-    table needs a shuffle. Otherwise all head offices are joined. Either way a company enters the
-    join with at most its first `k` sites and `k` names, however often its key is repeated.
+    If those founded on the `earliest_days` yield `k` such rows, no younger one can place, and
+    neither large table needs a shuffle. Otherwise all head offices are joined. Either way a company
+    enters the join with at most its first `k` sites and `k` names, however often its key repeats.
     """
     key = ["cnpj_basico"]
     names = companies.select(*key, "razao_social")
     heads = establishments.where(is_active_head_office() & (F.col("data_inicio") > after)).select(
         *key, "data_inicio", "uf", "cnae"
     )
-    oldest = _earliest_whole_days(heads, shortlist)
-    their_names = names.join(F.broadcast(oldest), key, "left_semi")
+    days = heads.select("data_inicio").distinct().orderBy("data_inicio").limit(earliest_days)
+    last_day = days.agg(F.max("data_inicio")).first()[0]
+    oldest = materialized(heads.where(F.col("data_inicio") <= last_day))
+    their_names = materialized(names.join(oldest, key, "left_semi"))
     if their_names.count() >= k:
         heads, names = oldest, their_names
 
@@ -203,13 +205,6 @@ def oldest_active(
     )
 
 
-def _earliest_whole_days(sites: DataFrame, at_most: int) -> DataFrame:
-    """All sites that started before some day, which is chosen to leave `at_most` that many."""
-    first = sites.orderBy("data_inicio").limit(at_most + 1)
-    first = first.withColumn("cut", F.max("data_inicio").over(Window.partitionBy()))
-    return materialized(first.where(F.col("data_inicio") < F.col("cut")).drop("cut"))
-
-
 def head_offices_per_company(
     establishments: DataFrame, activities: DataFrame, keys: Sequence[str]
 ) -> DataFrame:

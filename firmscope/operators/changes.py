@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope import codes
+from firmscope.frames import latest_per_key, union_all
 from firmscope.functions.identifiers import cnpj, row_fingerprint
 from firmscope.functions.numbers import total
 from firmscope.functions.text import decoded
 from firmscope.operators import marts
-from firmscope.operators.frames import latest_per_key, union_all
-from firmscope.schemas import STAGING_COLUMNS
-
-# A later release wins, then a later delivery within it. The time of arrival plays no part.
-DELIVERY_ORDER = ("remessa", "entrega_id")
+from firmscope.schemas import DELIVERY_ORDER, STAGING_COLUMNS
 
 STATUS_KEYS = ["uf", "setor", "situacao"]
 
@@ -113,3 +110,18 @@ def status_history(estabelecimentos: DataFrame, release: str, deliveries: DataFr
             "situacao",
         )
     )
+
+
+def status_transitions(history: DataFrame) -> DataFrame:
+    """From `status_history`: the establishments that each release moved between two statuses."""
+    earlier = F.lag(F.struct("situacao")).over(Window.partitionBy("cnpj").orderBy("valido_de"))
+    return (
+        history.withColumn("earlier", earlier)
+        .where(F.isnotnull("earlier"))
+        .groupBy(
+            F.col("valido_de").alias("remessa"),
+            F.col("earlier.situacao").alias("situacao_antes"),
+            F.col("situacao").alias("situacao_depois"),
+        )
+        .agg(F.count("*").alias("estabelecimentos"))
+    )

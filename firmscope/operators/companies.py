@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from firmscope.functions.numbers import total
 from firmscope.operators import marts
 from firmscope.operators.code_lists import with_description
 
@@ -60,17 +59,37 @@ def company_profile(
     )
 
 
+def branch_reach(establishments: DataFrame) -> DataFrame:
+    """Active branches, and their companies, by the state of the head office and their own.
+
+    A company with head offices in several states counts under the least; one with none, under null.
+    """
+    homes = (
+        establishments.where("eh_matriz").groupBy("cnpj_basico").agg(F.min("uf").alias("uf_matriz"))
+    )
+    return (
+        establishments.where(marts.is_active() & ~F.col("eh_matriz"))
+        .groupBy("cnpj_basico", F.col("uf").alias("uf_filial"))
+        .count()
+        .join(homes, "cnpj_basico", "left")
+        .groupBy("uf_matriz", "uf_filial")
+        .agg(F.sum("count").alias("filiais"), F.count("*").alias("empresas"))
+    )
+
+
 def shared_emails(establishments: DataFrame, min_companies: int = 2) -> DataFrame:
     """Addresses that active sites of several companies use, such as those of accountants."""
     is_address = F.col("email").rlike(r"\A[^@]++@[^@]++\z")
-    users = establishments.where(marts.is_active() & is_address).withColumn("email", F.lower("email"))
+    users = establishments.where(marts.is_active() & is_address)
+    users = users.withColumn("email", F.lower("email"))
     return (
         _with_each(users, "email", "cnpj_basico", "municipio_codigo")
         .count()
         .groupBy("email")
         .agg(
             F.count("cnpj_basico").alias("empresas"),
-            total("count", F.isnotnull("cnpj_basico")).alias("estabelecimentos"),
+            # Each row was counted twice: under its company and under its municipality.
+            F.floor(F.sum("count") / 2).alias("estabelecimentos"),
             F.count("municipio_codigo").alias("municipios"),
         )
         .where(F.col("empresas") >= min_companies)

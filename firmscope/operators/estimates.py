@@ -63,7 +63,9 @@ def approx_common_trade_names(establishments: DataFrame, min_share: float = 0.00
     """The trade names that at least about `min_share` of a state's active, named sites carry."""
     at_most = math.ceil(1 / min_share)
     tracked = max(_NAMES_TRACKED, 10 * at_most)
-    frequent = F.call_function("approx_top_k", F.col("nome_fantasia"), F.lit(at_most), F.lit(tracked))
+    frequent = F.call_function(
+        "approx_top_k", F.col("nome_fantasia"), F.lit(at_most), F.lit(tracked)
+    )
     return (
         with_real_trade_name(establishments.where(is_active() & F.isnotnull("uf")))
         .groupBy("uf")

@@ -78,7 +78,7 @@ def business_groups(socios: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("grupo"), F.count("*").alias("tamanho")
     )
-    linked = members.join(materialized(groups), "component").withColumnRenamed("node", "cnpj_basico")
+    linked = members.toDF("cnpj_basico", "component").join(materialized(groups), "component")
     companies = socios.select("cnpj_basico").union(ownership.select("target")).distinct()
     return companies.join(linked, "cnpj_basico", "left").select(
         "cnpj_basico",
@@ -95,7 +95,9 @@ def ownership_chains(socios: DataFrame) -> DataFrame:
     chains = shortest_distances(ownership_edges(socios))
     owned = materialized(chains.where(F.col("distance") == 1).select("source").distinct())
     returning = chains.select(
-        F.col("target").alias("source"), F.col("source").alias("target"), F.lit(True).alias("returns")
+        F.col("target").alias("source"),
+        F.col("source").alias("target"),
+        F.lit(True).alias("returns"),
     )
     return (
         chains.join(returning, ["source", "target"], "left")

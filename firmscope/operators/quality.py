@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope import codes
+from firmscope.frames import computed_once, largest_first, union_all
 from firmscope.functions.dates import parse_date
 from firmscope.functions.identifiers import (
     CNPJ_PARTS,
@@ -15,11 +16,11 @@ from firmscope.functions.identifiers import (
     row_fingerprint,
 )
 from firmscope.functions.numbers import total
+from firmscope.functions.text import PADDING
 from firmscope.operators.aggregates import OPENINGS_SINCE
 from firmscope.operators.code_lists import with_listed_flag
-from firmscope.operators.frames import computed_once, largest_first, union_all
 from firmscope.operators.marts import is_active
-from firmscope.operators.profiling import table_sizes
+from firmscope.profiling import table_sizes
 from firmscope.schemas import STAGING_COLUMNS
 
 # Links as (table, column, target table), grouped by the kind of value that they hold.
@@ -58,7 +59,7 @@ def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def missing_start_share(establishments: DataFrame) -> DataFrame:
-    """The percentage of establishments without a valid start date; null if there are none at all."""
+    """The percentage of establishments without a valid start date; null for an empty table."""
     share = F.try_divide(100.0 * F.count_if(F.isnull("data_inicio")), F.count("*"))
     return establishments.agg(F.round(share, 2).alias("pct_nulas"))
 
@@ -115,7 +116,9 @@ def fact_reconciliation(
         "municipios": (is_active(), active_by_municipality, "ativos"),
         "aberturas": (in_series, monthly_openings, "aberturas"),
     }
-    applying = F.array_compact(F.array(*(F.when(test, name) for name, (test, *_) in checks.items())))
+    applying = F.array_compact(
+        F.array(*(F.when(test, name) for name, (test, *_) in checks.items()))
+    )
     in_fact = fact_summary.select(
         F.explode(applying).alias("verificacao"), "uf", F.col("quantidade").alias("no_fato")
     )
@@ -132,7 +135,7 @@ def fact_reconciliation(
 
 
 def orphan_links(staging: Mapping[str, DataFrame]) -> DataFrame:
-    """For each link between staging tables: its filled rows, and the rows and values that dangle."""
+    """For each link between staging tables: its filled rows, and dangling rows and values."""
     return union_all(_broken_links(staging, links) for links in LINKS)
 
 
@@ -164,7 +167,7 @@ def _broken_links(
 
 
 def repeated_keys(staging: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys with more than one row. `versoes` is 1 for plain copies and more for conflicting rows."""
+    """Keys with more than one row. `versoes` is 1 for plain copies, more for conflicting rows."""
     versions = union_all(
         staging[table].select(
             F.lit(table).alias("tabela"),
@@ -183,6 +186,45 @@ def repeated_keys(staging: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_completeness(staging: Mapping[str, DataFrame]) -> DataFrame:
+    """For every staged column: how many values are null, empty or padded, and the longest one.
+
+    Files are bound to columns by position, so a jump in these figures is how a change of layout
+    shows. Each table is scanned once, and only its totals are shuffled.
+    """
+
+    def figures(name: str) -> Column:
+        return F.expr(f"""
+            struct('{name}' AS coluna,
+                   count(*) AS linhas,
+                   count_if({name} IS NULL) AS nulos,
+                   count_if({name} = '') AS vazios,
+                   count_if({name} != btrim({name}, '{PADDING}')) AS com_espacos,
+                   bigint(max(length({name}))) AS maior)
+        """)
+
+    def profile(table: str, rows: DataFrame) -> DataFrame:
+        totals = rows.agg(F.array(*map(figures, rows.columns)).alias("columns"))
+        return totals.select(F.lit(table).alias("tabela"), F.inline("columns"))
+
+    return union_all(profile(*table) for table in staging.items())
+
+
+def irregular_head_offices(establishments: DataFrame) -> DataFrame:
+    """Companies that have no head office, or several, among their distinct identified sites.
+
+    Figures on head offices, such as the median capital, miss these companies or count them again.
+    """
+    return (
+        establishments.where(F.isnotnull("cnpj"))
+        .groupBy("cnpj_basico", "cnpj")
+        .agg(F.bool_or("eh_matriz").alias("eh_matriz"))
+        .groupBy("cnpj_basico")
+        .agg(F.count("*").alias("estabelecimentos"), F.count_if("eh_matriz").alias("matrizes"))
+        .where(F.col("matrizes") != 1)
+    )
+
+
 def with_faults(
     estabelecimentos: DataFrame, cnaes: DataFrame, municipios: DataFrame, as_of: date
 ) -> DataFrame:

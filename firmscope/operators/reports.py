@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope import codes
+from firmscope.frames import ascending, largest_first, ranked
 from firmscope.functions.dates import year_of
 from firmscope.functions.labels import number_label, percent_label, shortened, title_case
 from firmscope.functions.numbers import percentage, total
 from firmscope.operators.aggregates import OLDEST_FIRST
-from firmscope.operators.frames import ascending, largest_first, ranked
 from firmscope.operators.marts import is_active
 from firmscope.operators.selection import (
     NATIONWIDE,
@@ -293,7 +293,7 @@ def domain_share(email_domains: DataFrame, domain: str = "gmail.com") -> DataFra
 
 
 def with_labels(report: DataFrame, text: str, measure: str) -> DataFrame:
-    """Add display labels for a report's `text` column, its `measure`, and its share of the total."""
+    """Add display labels for the `text` column, the `measure`, and its share of the total."""
     overall = _grand_total(measure)
     return report.withColumns(
         {

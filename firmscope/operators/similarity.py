@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.frames import spread
+from firmscope.frames import spread
 from firmscope.sources.scratch import materialized
 
 MAX_EDITS = 2
@@ -53,7 +53,7 @@ def near_spellings(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
-    """Hash each text without segments i and j, as cut from an original `growth` characters shorter."""
+    """Hash each text without segments i and j, as cut from an original shorter by `growth`."""
     text, segments, i, j = map(F.col, ("text", "segments", "i", "j"))
     growth, shift = F.col("alignment")[0], F.col("alignment")[1]
     original = F.col("length") - growth

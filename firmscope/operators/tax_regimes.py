@@ -1,14 +1,15 @@
 """The small-business tax regimes: Simples, and MEI for micro-entrepreneurs."""
 
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.frames import literal_rows
 from firmscope.functions.dates import month_of, months_since, parse_date
 from firmscope.functions.numbers import percentage, total
 from firmscope.operators.aggregates import opened_between
-from firmscope.operators.frames import literal_rows
 
 SIMPLES_CREATED = date(2007, 7, 1)
 MEI_CREATED = date(2009, 7, 1)
@@ -51,9 +52,7 @@ def tax_regime_stock(simples: DataFrame, as_of: date, since: date = SIMPLES_CREA
     company's bitmaps are OR-ed, so overlapping spells count once and no row is expanded by month.
     """
     months = (as_of.year - since.year) * 12 + as_of.month - since.month
-    spans = [
-        (regime, first) for regime in REGIMES for first in range(0, max(months, 1), _MONTHS_PER_BITMAP)
-    ]
+    spans = list(product(REGIMES, range(0, max(months, 1), _MONTHS_PER_BITMAP)))
 
     # A missing date lies after the calendar: no entry gives no months, and no exit gives all.
     month_numbers = {

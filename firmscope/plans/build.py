@@ -6,9 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from firmscope import schemas
 from firmscope.operators import aggregates, marts, quality
-from firmscope.operators.changes import DELIVERY_ORDER
+from firmscope.schemas import DELIVERY_ORDER
 from firmscope.session import run_together
 from firmscope.sources.exports import write_export
 from firmscope.sources.warehouse import Warehouse
@@ -44,7 +43,7 @@ def _aggregate_plans(
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The four stored marts by name, with any merged deliveries applied."""
-    return {name: warehouse.mart(name).read().drop(*DELIVERY_ORDER) for name in schemas.MARTS}
+    return {name: warehouse.mart(name).read().drop(*DELIVERY_ORDER) for name in MART_SOURCES}
 
 
 def read_aggregates(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.frames import union_all
 from firmscope.functions.numbers import total
 from firmscope.operators import reports
-from firmscope.operators.frames import union_all
 from firmscope.operators.selection import NATIONWIDE, Selection
 from firmscope.session import run_together
 from firmscope.sources.exports import read_export

@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 def store_with_report(
     warehouse: Warehouse, name: str, output: DataFrame, report: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Store `output` as result `name`, and its report as `name_report`; return the stored output."""
+    """Store `output` as result `name` and its report as `name_report`; return the former."""
     stored = warehouse.store_result(name, output)
     warehouse.store_result(f"{name}_report", report(stored))
     log.info("the report on %s is in %s", name, warehouse.result(f"{name}_report").folder)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope import schemas
-from firmscope.operators.profiling import load_balance
+from firmscope.profiling import load_balance
 from firmscope.session import run_together
 from firmscope.sources.archives import FAILED, SKIPPED, unpack
 from firmscope.sources.landing import (
@@ -47,7 +47,7 @@ class LoadResult:
             raise LoadFailed(f"{self.failed_files} files of release {self.release} were rejected")
 
     def balance(self) -> DataFrame:
-        """Per staging table: its stored rows before and after, those loaded, and its distinct keys."""
+        """Per staging table: its rows before and after, those loaded, and its distinct keys."""
         before, after = {}, {}
         for name, (old, new) in self.versions.items():
             table = self.warehouse.staging(name)

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.frames import union_all
-from firmscope.operators.profiling import table_sizes
+from firmscope.frames import union_all
 from firmscope.plans import build
 from firmscope.plans.load import LoadResult, declare_staging, load_release, read_staging
+from firmscope.profiling import table_sizes
 from firmscope.sources.landing import read_landing
 from firmscope.sources.warehouse import Warehouse
 

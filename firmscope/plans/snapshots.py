@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmscope.functions.numbers import total
 from firmscope.operators import changes
-from firmscope.sources.archives import UnpackedArchives, unpack
+from firmscope.sources.archives import FAILED, UnpackedArchives, check_archives, unpack
 from firmscope.sources.landing import landed_archives, latest_releases, pick_release
 
 
@@ -25,6 +26,28 @@ def diff_latest_releases(landing: DataFrame) -> DataFrame:
     return changes.release_diff(records, newer=releases[0])
 
 
+def compare_release_volumes(landing: DataFrame) -> DataFrame:
+    """A dry run before a load: per table, the good records of the two latest releases.
+
+    A release is a full snapshot, so a table that shrinks or has rejected archives is incomplete,
+    and replacing staging with it would lose rows. `variacao_pct` is null without earlier records.
+    """
+    releases = latest_releases(landing, 2)
+    archives = landed_archives(landing).where(F.col("remessa").isin(releases))
+    is_newer = F.col("remessa") == releases[0]
+    before, after = F.col("linhas_antes"), F.col("linhas_depois")
+    return (
+        check_archives(archives.where(F.isnotnull("tabela")))
+        .groupBy("tabela")
+        .agg(
+            F.count_if(is_newer & (F.col("status") == FAILED)).alias("arquivos_erro"),
+            total("linhas", ~is_newer).alias("linhas_antes"),
+            total("linhas", is_newer).alias("linhas_depois"),
+        )
+        .withColumn("variacao_pct", F.try_divide(100.0 * (after - before), before))
+    )
+
+
 def _unpack_table(archives: DataFrame, table: str) -> UnpackedArchives:
     unpacked = unpack(archives.where(F.col("tabela") == table))
     unpacked.log_rejected()

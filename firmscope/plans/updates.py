@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from firmscope import schemas
+from firmscope.frames import literal_rows
 from firmscope.functions.identifiers import cnpj
 from firmscope.operators import changes
 from firmscope.operators.aggregates import status_counts
-from firmscope.operators.frames import literal_rows
 from firmscope.session import run_together
 from firmscope.sources.warehouse import Warehouse
 

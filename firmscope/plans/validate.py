@@ -27,7 +27,7 @@ def validate_establishments(
     municipios: DataFrame,
     as_of: date | None = None,
 ) -> Validation:
-    """Store every row, whole, in exactly one of two tables. Quarantined rows list their `falhas`."""
+    """Store every row, whole, in exactly one of two tables. The quarantine adds `falhas`."""
     checked = with_faults(estabelecimentos, cnaes, municipios, as_of or date.today())
     passes = F.col("falhas") == ""
     writes = [

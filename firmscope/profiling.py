@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.operators.frames import literal_rows, union_all
+from firmscope.frames import literal_rows, union_all
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,9 +17,7 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     for name, rows in tables.items():
         measures = [column for column, kind in rows.dtypes if kind == "bigint"]
         measure = F.col(measures[-1]) if measures else F.lit(None).cast("bigint")
-        parts.append(
-            rows.select(F.lit(name).alias("tabela"), F.lit(1).alias("linhas"), measure.alias("total"))
-        )
+        parts.append(rows.select(F.lit(name), F.lit(1), measure).toDF("tabela", "linhas", "total"))
         blanks.append((name, 0, 0 if measures else None))
     blank = literal_rows(parts[0].sparkSession, blanks, "tabela string, linhas int, total bigint")
     return (
@@ -30,7 +28,7 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of each table: its position from 1, name and type, and the table's rows."""
+    """One row per column: its table, position from 1, name and type, and the table's rows."""
     sizes = table_sizes(tables).drop("total")
     columns = [
         (name, position, column, kind)

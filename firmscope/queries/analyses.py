@@ -21,6 +21,11 @@ def company_profile(spark: SparkSession, folder: str) -> DataFrame:
     return companies.company_profile(**read_inputs(spark, folder, tables))
 
 
+def branch_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """From which states the active branches in each state are run."""
+    return companies.branch_reach(establishments(spark, folder))
+
+
 def shared_emails(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail addresses that several active companies share."""
     return companies.shared_emails(establishments(spark, folder))

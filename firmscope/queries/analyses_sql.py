@@ -30,6 +30,13 @@ SELECT *,
 FROM with_sites
 """
 
+BRANCH_REACH = f"""
+WITH sites AS ({ESTABLISHMENTS})
+SELECT uf_matriz, uf AS uf_filial, count(*) AS filiais, count(DISTINCT cnpj_basico) AS empresas
+FROM (SELECT *, min(uf) FILTER (eh_matriz) OVER (PARTITION BY cnpj_basico) AS uf_matriz FROM sites)
+WHERE situacao = 'Ativa' AND NOT eh_matriz GROUP BY uf_matriz, uf
+"""
+
 SHARED_EMAILS = f"""
 SELECT lower(email) AS email, count(DISTINCT cnpj_basico) AS empresas, count(*) AS estabelecimentos,
        count(DISTINCT municipio_codigo) AS municipios
@@ -125,11 +132,12 @@ GROUP BY municipio, setor
 """
 
 LOCAL_SPECIALTIES = f"""
-SELECT municipio, row_number() OVER (PARTITION BY municipio ORDER BY quociente DESC, setor) AS posicao,
+SELECT municipio,
+       row_number() OVER (PARTITION BY municipio ORDER BY quociente DESC, setor) AS posicao,
        setor, ativos, quociente
 FROM (SELECT *, ativos * sum(ativos) OVER ()
-                / (sum(ativos) OVER (PARTITION BY municipio) * sum(ativos) OVER (PARTITION BY setor))
-                AS quociente
+                / (sum(ativos) OVER (PARTITION BY municipio)
+                   * sum(ativos) OVER (PARTITION BY setor)) AS quociente
       FROM ({SECTOR_MIX}))
 WHERE ativos >= 5 QUALIFY posicao <= 3
 """
@@ -158,7 +166,8 @@ pairs AS (
            array_to_string([chr(CAST(code AS INT)) FOR code IN range(1, 128)], '') AS bytes
     FROM names a JOIN names b ON a.cnpj_cpf_socio = b.cnpj_cpf_socio AND a.name < b.name)
 SELECT cnpj_cpf_socio, nome_a, nome_b,
-       levenshtein(translate(nome_a, letters, bytes), translate(nome_b, letters, bytes)) AS distancia
+       levenshtein(translate(nome_a, letters, bytes), translate(nome_b, letters, bytes))
+           AS distancia
 FROM pairs WHERE distancia <= 2
 """
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmscope.operators import changes
 from firmscope.plans import updates
-from firmscope.plans.snapshots import diff_latest_releases
+from firmscope.plans.snapshots import compare_release_volumes, diff_latest_releases
 from firmscope.queries.defaults import STAGED_RELEASE, new_warehouse
 from firmscope.queries.ingest import landed_files
 from firmscope.queries.marts import dim_activity, establishments
@@ -15,6 +16,11 @@ def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     return diff_latest_releases(landed_files(spark, folder))
 
 
+def release_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's loadable records in the latest release against the one before."""
+    return compare_release_volumes(landed_files(spark, folder))
+
+
 def merged_establishments(spark: SparkSession, folder: str) -> DataFrame:
     """Store the establishments, merge the deliveries into them, and return the merged mart."""
     warehouse = new_warehouse(spark)
@@ -39,3 +45,10 @@ def status_history(spark: SparkSession, folder: str, release: str = STAGED_RELEA
     staged = read_input(spark, folder, "estabelecimentos")
     deliveries = read_input(spark, folder, "atualizacoes")
     return updates.write_status_history(new_warehouse(spark), staged, release, deliveries)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many establishments each release moved from one status to another."""
+    staged = read_input(spark, folder, "estabelecimentos")
+    deliveries = read_input(spark, folder, "atualizacoes")
+    return changes.status_transitions(changes.status_history(staged, STAGED_RELEASE, deliveries))

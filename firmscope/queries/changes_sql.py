@@ -43,3 +43,12 @@ SELECT cnpj, min(remessa) AS valido_de,
        lead(min(remessa)) OVER (PARTITION BY cnpj ORDER BY min(remessa)) AS valido_ate, situacao
 FROM runs GROUP BY cnpj, situacao, run
 """
+
+STATUS_TRANSITIONS = f"""
+WITH periods AS ({STATUS_HISTORY})
+SELECT later.valido_de AS remessa, earlier.situacao AS situacao_antes,
+       later.situacao AS situacao_depois, count(*) AS estabelecimentos
+FROM periods earlier JOIN periods later
+     ON earlier.cnpj = later.cnpj AND earlier.valido_ate = later.valido_de
+GROUP BY remessa, situacao_antes, situacao_depois
+"""

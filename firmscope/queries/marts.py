@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmscope.frames import computed_once
 from firmscope.operators import marts
-from firmscope.operators.frames import computed_once
 from firmscope.sources.inputs import read_input
 
 

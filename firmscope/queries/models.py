@@ -13,11 +13,13 @@ from firmscope.sources.inputs import read_input
 
 
 def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each company's estimated chance of being still active; the report scores the held-out ones."""
+    """Each company's chance of being still active; the report scores the held-out ones."""
     sites, activities = dated_establishments(spark, folder), dim_activity(spark, folder)
     features = survival.company_features(sites, companies(spark, folder), activities, as_of)
     predictions = survival.predict_survival(features)
-    stored = store_with_report(new_warehouse(spark), "survival", predictions, survival.survival_quality)
+    stored = store_with_report(
+        new_warehouse(spark), "survival", predictions, survival.survival_quality
+    )
     return stored.select("cnpj_basico", "teste", "ativa", "probabilidade")
 
 
@@ -40,4 +42,6 @@ def sector_from_name(spark: SparkSession, folder: str) -> DataFrame:
     staged = read_input(spark, folder, "estabelecimentos")
     named = sector_names.named_establishments(staged, dim_activity(spark, folder))
     predictions = sector_names.predict_sectors(named)
-    return store_with_report(new_warehouse(spark), "sectors", predictions, sector_names.sector_accuracy)
+    return store_with_report(
+        new_warehouse(spark), "sectors", predictions, sector_names.sector_accuracy
+    )

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.operators.profiling import table_sizes
 from firmscope.operators.selection import Selection
 from firmscope.plans import build
 from firmscope.plans.dashboard import refresh_dashboard
 from firmscope.plans.refresh import refresh_release, warehouse_contents
+from firmscope.profiling import table_sizes
 from firmscope.queries.defaults import AS_OF, FOCUS, STAGED_RELEASE, new_warehouse
 from firmscope.sources.exports import manifest_entries, read_manifest
 from firmscope.sources.inputs import input_path, read_inputs
@@ -54,7 +54,9 @@ def export_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.withColumn("agregados", F.to_json("agregados"))
 
 
-def dashboard_headlines(spark: SparkSession, folder: str, selection: Selection = FOCUS) -> DataFrame:
+def dashboard_headlines(
+    spark: SparkSession, folder: str, selection: Selection = FOCUS
+) -> DataFrame:
     """Publish the aggregates, store the dashboard's tables, and show its ten headline figures."""
     export = published_export(spark, folder)
     return refresh_dashboard(export, new_warehouse(spark), selection).headlines()

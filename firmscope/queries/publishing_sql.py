@@ -36,10 +36,13 @@ _MANIFEST_HEADER = f"""
 
 BUILT_TABLE_SIZES = f"{_AGGREGATE_SIZES} UNION ALL SELECT tabela, linhas, NULL FROM ({ROW_COUNTS})"
 
-MANIFEST_ENTRIES = f"SELECT tabela AS agregado, linhas, {_MANIFEST_HEADER} FROM ({_AGGREGATE_SIZES})"
+MANIFEST_ENTRIES = f"""
+SELECT tabela AS agregado, linhas, {_MANIFEST_HEADER} FROM ({_AGGREGATE_SIZES})
+"""
 
 MANIFEST = f"""
 SELECT {_MANIFEST_HEADER},
-       '{{' || string_agg(printf('"%s":%d', tabela, linhas), ',' ORDER BY tabela) || '}}' AS agregados
+       '{{' || string_agg(printf('"%s":%d', tabela, linhas), ',' ORDER BY tabela) || '}}'
+           AS agregados
 FROM ({_AGGREGATE_SIZES})
 """

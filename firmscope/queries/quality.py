@@ -60,6 +60,16 @@ def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_keys(read_inputs(spark, folder, quality.STAGING_KEYS))
 
 
+def column_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The null, empty and padded values and the greatest length in every staged column."""
+    return quality.column_completeness(read_inputs(spark, folder, schemas.STAGING))
+
+
+def irregular_head_offices(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose sites include no head office, or more than one."""
+    return quality.irregular_head_offices(establishments(spark, folder))
+
+
 def quarantined_establishments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Validate and split the establishments; list the quarantined ones with their faults."""
     tables = read_inputs(spark, folder, ["estabelecimentos", "cnaes", "municipios"])

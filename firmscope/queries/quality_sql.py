@@ -51,9 +51,11 @@ FROM sides GROUP BY verificacao, uf
 
 ORPHAN_LINKS = " UNION ALL ".join(
     f"""
-SELECT '{table}' AS tabela, '{column}' AS coluna, (SELECT count({column}) FROM {table}) AS preenchidas,
+SELECT '{table}' AS tabela, '{column}' AS coluna,
+       (SELECT count({column}) FROM {table}) AS preenchidas,
        count(source.{column}) AS orfas, count(DISTINCT source.{column}) AS codigos_orfaos
-FROM {table} source ANTI JOIN {target} target ON source.{column} = target.{STAGING_COLUMNS[target][0]}
+FROM {table} source ANTI JOIN {target} target
+     ON source.{column} = target.{STAGING_COLUMNS[target][0]}
 """
     for table, column, target in chain(*LINKS)
 )
@@ -68,6 +70,24 @@ WHERE chave IS NOT NULL GROUP BY chave HAVING linhas > 1
     for table, key in STAGING_KEYS.items()
 )
 
+COLUMN_COMPLETENESS = " UNION ALL ".join(
+    f"""
+SELECT '{table}' AS tabela, '{column}' AS coluna, count(*) AS linhas,
+       count(*) - count({column}) AS nulos, count(*) FILTER ({column} = '') AS vazios,
+       count(*) FILTER (list_has_any([{column}[1], {column}[-1]], [' ', chr(160)])) AS com_espacos,
+       max(length({column})) AS maior
+FROM {table}
+"""
+    for table, columns in STAGING_COLUMNS.items()
+    for column in columns
+)
+
+IRREGULAR_HEAD_OFFICES = f"""
+SELECT cnpj_basico, count(DISTINCT cnpj) AS estabelecimentos,
+       count(DISTINCT cnpj) FILTER (eh_matriz) AS matrizes
+FROM ({ESTABLISHMENTS}) GROUP BY cnpj_basico HAVING count(cnpj) > 0 AND matrizes <> 1
+"""
+
 _WITH_FAULTS = f"""
 WITH identified AS (
     SELECT *, CASE WHEN cnpj_basico SIMILAR TO '[0-9]{{8}}' AND cnpj_ordem SIMILAR TO '[0-9]{{4}}'

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmscope.frames import union_all
 from firmscope.functions.dates import year_of
 from firmscope.operators import reports
-from firmscope.operators.frames import union_all
 from firmscope.operators.selection import (
     NATIONWIDE,
     Selection,
@@ -17,7 +17,9 @@ from firmscope.queries import aggregates
 from firmscope.queries.defaults import FOCUS
 
 
-def sliced_by_dimensions(spark: SparkSession, folder: str, selection: Selection = FOCUS) -> DataFrame:
+def sliced_by_dimensions(
+    spark: SparkSession, folder: str, selection: Selection = FOCUS
+) -> DataFrame:
     """Three aggregates under one selection, each cut by the dimensions that it has."""
     layouts = {
         aggregates.status_counts: {"situacao": "detalhe", "estabelecimentos": "quantidade"},
@@ -32,7 +34,9 @@ def sliced_by_dimensions(spark: SparkSession, folder: str, selection: Selection
     ).select("agregado", "uf", "setor", "detalhe", "quantidade")
 
 
-def sliced_by_years(spark: SparkSession, folder: str, selection: Selection = NATIONWIDE) -> DataFrame:
+def sliced_by_years(
+    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+) -> DataFrame:
     """The monthly and the cohort aggregate in the selected years, without the unfinished cohort."""
     months = slice_months(aggregates.monthly_openings(spark, folder), selection).withColumns(
         {"agregado": F.lit("monthly_openings"), "ano": year_of(F.col("mes"))}
@@ -81,7 +85,9 @@ def net_balance(spark: SparkSession, folder: str, selection: Selection = NATIONW
     return reports.net_balance(aggregates.monthly_flows(spark, folder), selection)
 
 
-def survival_curve(spark: SparkSession, folder: str, selection: Selection = NATIONWIDE) -> DataFrame:
+def survival_curve(
+    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+) -> DataFrame:
     """The share of each opening year's establishments that is still active."""
     return reports.survival_curve(aggregates.cohort_survival(spark, folder), selection)
 
@@ -118,7 +124,9 @@ def sector_drilldown(
     return reports.sector_drilldown(aggregates.active_by_activity(spark, folder), selection)
 
 
-def top_activities(spark: SparkSession, folder: str, selection: Selection = NATIONWIDE) -> DataFrame:
+def top_activities(
+    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+) -> DataFrame:
     """The ten activities with the most active establishments."""
     return reports.top_activities(aggregates.active_by_activity(spark, folder), selection)
 
@@ -130,7 +138,9 @@ def top_capital_sectors(
     return reports.top_capital_sectors(aggregates.median_capital(spark, folder), selection)
 
 
-def active_by_state(spark: SparkSession, folder: str, selection: Selection = NATIONWIDE) -> DataFrame:
+def active_by_state(
+    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+) -> DataFrame:
     """Active establishments per state."""
     return reports.active_by_state(aggregates.status_counts(spark, folder), selection)
 

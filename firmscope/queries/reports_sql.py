@@ -27,7 +27,8 @@ def _short(text: str) -> str:
 
 
 def _ranked(rows: str, order: str, k: int) -> str:
-    return f"SELECT row_number() OVER (ORDER BY {order}) AS posicao, * FROM ({rows}) QUALIFY posicao <= {k}"
+    position = f"row_number() OVER (ORDER BY {order})"
+    return f"SELECT {position} AS posicao, * FROM ({rows}) QUALIFY posicao <= {k}"
 
 
 _STATES = "uf IN ('SP', 'MG', 'PR')"
@@ -116,7 +117,9 @@ FROM ({aggregates.ACTIVE_BY_ACTIVITY}) WHERE cnae_descricao IS NOT NULL GROUP BY
 
 TOP_ACTIVITIES = _ranked(_ACTIVITY_TOTALS, "ativos DESC, cnae_descricao", 10)
 
-TOP_CAPITAL_SECTORS = _ranked(aggregates.MEDIAN_CAPITAL, "capital_mediano DESC, setor NULLS LAST", 10)
+TOP_CAPITAL_SECTORS = _ranked(
+    aggregates.MEDIAN_CAPITAL, "capital_mediano DESC, setor NULLS LAST", 10
+)
 
 ACTIVE_BY_STATE = f"""
 SELECT uf, {_sum("estabelecimentos")} AS estabelecimentos FROM ({aggregates.STATUS_COUNTS})
@@ -144,7 +147,8 @@ FROM (SELECT uf, if(situacao IN ('Ativa', 'Baixada'), situacao, 'Outras') AS gru
 
 STATUS_GRID = f"""
 WITH shares AS ({STATUS_SHARE}),
-states AS (SELECT uf, row_number() OVER (ORDER BY pct, uf) AS ordem FROM shares WHERE grupo = 'Ativa')
+states AS (SELECT uf, row_number() OVER (ORDER BY pct, uf) AS ordem
+           FROM shares WHERE grupo = 'Ativa')
 FROM (SELECT uf, unnest(['Ativa', 'Baixada', 'Outras']) AS grupo, ordem FROM states)
 NATURAL LEFT JOIN shares
 """

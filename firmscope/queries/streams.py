@@ -20,8 +20,8 @@ def archive_load_totals(spark: SparkSession, folder: str) -> DataFrame:
 def live_monthly_flows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Stream the establishments into monthly openings and closures per state and sector."""
     warehouse = new_warehouse(spark)
-    rows = stream_input(spark, folder, "estabelecimentos")
-    flows.start_monthly_flows(rows, dim_activity(spark, folder), warehouse, as_of).awaitTermination()
+    rows, activities = stream_input(spark, folder, "estabelecimentos"), dim_activity(spark, folder)
+    flows.start_monthly_flows(rows, activities, warehouse, as_of).awaitTermination()
     return flows.live_flows(warehouse).read()
 
 

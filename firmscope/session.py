@@ -16,15 +16,20 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs run many similar small plans; these two let them share their generated code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 16
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] = {}) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("firmscope").config(map={**SETTINGS, **settings})
+    builder = SparkSession.builder.appName("firmscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

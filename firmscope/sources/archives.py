@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmscope import schemas
-from firmscope.operators.frames import literal_rows, spread
+from firmscope.frames import literal_rows, spread
 from firmscope.sources import files, unzip
 from firmscope.sources.csv_files import parse_record
 from firmscope.sources.scratch import materialized, new_folder
@@ -105,6 +105,11 @@ def unpack(archives: DataFrame, folder: str | None = None) -> UnpackedArchives:
     return UnpackedArchives(spark, folder)
 
 
+def check_archives(archives: DataFrame) -> DataFrame:
+    """The verdicts that `unpack` would give, without storing any records."""
+    return _for_each_archive(archives, _verdict_only, _UNPACKED).drop("registros")
+
+
 def extract_archives(archives: DataFrame, destination: str) -> DataFrame:
     """Write each row of `landed_archives` as `destination/RELEASE/NAME.csv` in UTF-8.
 
@@ -135,6 +140,10 @@ def _blocks_and_verdict(archive: Mapping) -> Iterator[dict]:
         yield {**name, "parte": _VERDICTS, "status": OK, "legivel": True, "linhas": count}
 
 
+def _verdict_only(archive: Mapping) -> Iterator[dict]:
+    return (row for row in _blocks_and_verdict(archive) if row["parte"] == _VERDICTS)
+
+
 def _extract(destination: str, archive: Mapping) -> Iterator[dict]:
     target = f"{destination}/{archive['remessa']}/{archive['arquivo']}.csv"
     try:

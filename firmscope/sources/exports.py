@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope import schemas
-from firmscope.operators.frames import literal_rows
-from firmscope.operators.profiling import column_statistics, table_sizes
+from firmscope.frames import literal_rows
+from firmscope.profiling import column_statistics, table_sizes
 from firmscope.session import run_together
 from firmscope.sources import files
 from firmscope.sources.tables import FINISHED_MARK, FULL, finished_batches, next_batch_path

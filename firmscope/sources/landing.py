@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmscope import schemas
+from firmscope.frames import literal_rows
 from firmscope.functions.numbers import total
-from firmscope.operators.frames import literal_rows
 from firmscope.sources import files, unzip
 from firmscope.sources.inputs import file_stream, stream_parquet
 
@@ -108,7 +108,8 @@ def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
         for entry in system.get_file_info(FileSelector(base, recursive=True))
         if entry.is_file
     }
-    tasks = max(sum(sizes.values()) // ARCHIVE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(sum(sizes.values()) // ARCHIVE_BYTES_PER_TASK, cores)
     listing = literal_rows(spark, sizes.items(), "caminho string, tamanho bigint")
     return listing.repartition(max(1, min(tasks, len(sizes)))).withColumns(
         {"conteudo": F.lit(None).cast("binary"), "uri": F.concat(F.lit(f"{root}/"), "caminho")}

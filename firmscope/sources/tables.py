@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.operators.frames import latest_per_key, literal_rows
+from firmscope.frames import latest_per_key, literal_rows
 from firmscope.sources import files
 
 FULL, ADDED = "full", "added"

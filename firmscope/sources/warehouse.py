@@ -4,8 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope import schemas
-from firmscope.operators.changes import DELIVERY_ORDER
+from firmscope.schemas import AGGREGATES, DELIVERY_ORDER, MARTS, STAGING
 from firmscope.sources import files
 from firmscope.sources.tables import KeyedTable, Table
 
@@ -28,15 +27,15 @@ class Warehouse:
     root: str
 
     def staging(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/staging/{name}", schemas.STAGING[name])
+        return Table(self.spark, f"{self.root}/staging/{name}", STAGING[name])
 
     def mart(self, name: str) -> Table:
         """A mart or aggregate. Establishments also record the delivery that last changed them."""
         folder = f"{self.root}/marts/{name}"
         if name == "estabelecimentos":
-            schema = f"{schemas.MARTS[name]}, remessa string, entrega_id bigint"
+            schema = f"{MARTS[name]}, remessa string, entrega_id bigint"
             return KeyedTable(self.spark, folder, schema, key="cnpj", recency=DELIVERY_ORDER)
-        return Table(self.spark, folder, schemas.MARTS.get(name) or schemas.AGGREGATES.get(name))
+        return Table(self.spark, folder, MARTS.get(name) or AGGREGATES.get(name))
 
     def result(self, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/results/{name}", schema)

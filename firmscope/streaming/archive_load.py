@@ -21,7 +21,8 @@ ARCHIVE_LOG = "archive_log"
 def archive_log(warehouse: Warehouse) -> Table:
     """One row per archive that the stream has seen, with the reason if it was rejected."""
     schema = (
-        "remessa string, arquivo string, tabela string, status string, linhas bigint, detalhe string"
+        "remessa string, arquivo string, tabela string, status string, linhas bigint, "
+        "detalhe string"
     )
     return warehouse.result(ARCHIVE_LOG, schema)
 
@@ -41,7 +42,7 @@ def start_archive_load(
 
     def store(archives: DataFrame, label: str) -> None:
         if not is_file_table(landing_path):
-            archives = archives.unionByName(_new_empty_files(archives.sparkSession, landing_path, log))
+            archives = archives.unionByName(_new_empty_files(spark, landing_path, log))
         load_batch(archives, warehouse, label)
 
     arriving = landed_archives(stream_landing(spark, landing_path, files_per_batch))
@@ -71,7 +72,7 @@ def load_batch(archives: DataFrame, warehouse: Warehouse, label: str) -> None:
 
 
 def load_totals(log: DataFrame) -> DataFrame:
-    """From the archive log: good and rejected archives and stored records, per release and table."""
+    """From the log: good and rejected archives and stored records, per release and table."""
     return log.groupBy("remessa", "tabela").agg(
         F.count_if(F.col("status") == OK).alias("arquivos_ok"),
         F.count_if(F.col("status") == FAILED).alias("arquivos_erro"),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firmscope.functions.dates import parse_date, parse_dashed_date, utc_day
-from firmscope.operators.changes import DELIVERY_ORDER, identified_deliveries
+from firmscope.operators.changes import identified_deliveries
 from firmscope.operators.code_lists import with_listed_flag
+from firmscope.schemas import DELIVERY_ORDER
 from firmscope.sources.tables import KeyedTable, Table
 from firmscope.sources.warehouse import Warehouse
 from firmscope.streaming.runner import start_stream
@@ -63,7 +64,9 @@ def start_current_status(
         if len(table.batches()) > compact_after:
             table.compact()
 
-    return start_stream(statuses, warehouse, CURRENT_STATUS, "update", upsert, every, large_state=True)
+    return start_stream(
+        statuses, warehouse, CURRENT_STATUS, "update", upsert, every, large_state=True
+    )
 
 
 def start_delivery_quality(

@@ -27,7 +27,7 @@ def start_monthly_flows(
     as_of: date,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Count a stream of staged establishments into `live_flows`, one row per month, state and sector.
+    """Count a stream of staged establishments into `live_flows`, by month, state and sector.
 
     Any row may belong to any month, so there is no watermark. The state is bounded all the same,
     by months times states times sectors.

@@ -5,14 +5,14 @@ from datetime import UTC, datetime, timedelta
 
 
 def _table(header: str, *lines: str) -> list[dict]:
-    return [
-        {column: value or None for column, value in zip(header.split(), line.split(";"), strict=True)}
-        for line in lines
-    ]
+    records = ([field or None for field in line.split(";")] for line in lines)
+    return [dict(zip(header.split(), record, strict=True)) for record in records]
 
 
 NINE_SITES = {
-    "cnaes": _table("codigo descricao", "4711302;Supermercados", "4120400;Edifícios", "0400000;Lacuna"),
+    "cnaes": _table(
+        "codigo descricao", "4711302;Supermercados", "4120400;Edifícios", "0400000;Lacuna"
+    ),
     "municipios": _table("codigo descricao", "7107;SAO PAULO", "7535;CURITIBA"),
     "empresas": _table(
         "cnpj_basico razao_social natureza_juridica capital_social porte",
@@ -75,8 +75,8 @@ _VALUES = {
     "uf": ["SP", "SP", "SP", "MG", "PR", "sp", "RJ ", "", None],
     "municipio": ["01", "01", "02", "03", "04", "99", None],
     "correio_eletronico": [
-        " A@CORREIO.EXAMPLE", "a@correio.example", "É@x.example", "é@x.example", "a@b@c", "a@", "@b",
-        "sem-arroba", "", None,
+        " A@CORREIO.EXAMPLE", "a@correio.example", "É@x.example", "é@x.example", "a@b@c",
+        "a@", "@b", "sem-arroba", "", None,
     ],
     "razao_social": _NAMES,
     "natureza_juridica": ["01", "02", "03", "99", None],
@@ -97,7 +97,8 @@ _VALUES = {
     "opcao_simples": ["S", "N", "s", None],
     "opcao_mei": ["S", "N", "N", None],
     **dict.fromkeys(
-        ["data_opcao_simples", "data_exclusao_simples", "data_opcao_mei", "data_exclusao_mei"], _DATES
+        ["data_opcao_simples", "data_exclusao_simples", "data_opcao_mei", "data_exclusao_mei"],
+        _DATES,
     ),
 }
 
@@ -122,13 +123,15 @@ def messy_registry(seed: int = 1) -> dict[str, list[dict]]:
         for number, row in enumerate(rows(200))
     ]
     code_list = _table(
-        "codigo descricao", "01;OLHO D'ÁGUA", "01;OLHO D'ÁGUA", "02;EMBU-GUAÇU", "02;BOM JESUS", "03;",
-        "04;BOM JESUS",
+        "codigo descricao", "01;OLHO D'ÁGUA", "01;OLHO D'ÁGUA", "02;EMBU-GUAÇU", "02;BOM JESUS",
+        "03;", "04;BOM JESUS",
     )
-    long_description = "Comércio varejista de materiais  de construção, não especificados  anteriormente"
-    descriptions = ["Mercados", long_description, "Mercados", None, "Obras", "", long_description]
+    wordy = "Comércio varejista de materiais  de construção, não especificados  anteriormente"
+    descriptions = ["Mercados", wordy, "Mercados", None, "Obras", "", wordy]
     return {
-        **dict.fromkeys(["motivos", "municipios", "naturezas", "paises", "qualificacoes"], code_list),
+        **dict.fromkeys(
+            ["motivos", "municipios", "naturezas", "paises", "qualificacoes"], code_list
+        ),
         "cnaes": [{"codigo": c, "descricao": d} for c, d in zip(_ACTIVITIES, descriptions)] * 2,
         "empresas": rows(80),
         "estabelecimentos": rows(1000),

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.operators.frames import literal_rows
+from firmscope.frames import literal_rows
 from firmscope.sources.inputs import INPUT_SCHEMAS
 from firmscope.sources.tables import Table, next_batch_path
 

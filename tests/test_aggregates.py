@@ -88,18 +88,22 @@ def test_a_domain_must_be_strictly_above_the_threshold(spark, nine_sites):
     assert_same_rows(aggregates.email_domains(sites, more_than=1), everything[:1])
 
 
-@pytest.mark.parametrize("shortlist", [0, 3, 25, 100_000])
+@pytest.mark.parametrize("days", [0, 1, 25, 100_000])
 @pytest.mark.parametrize("folder", ["sample", "messy"], indirect=True)
-def test_the_shortlist_never_changes_who_is_oldest(spark, folder, shortlist):
-    tables = (build(spark, folder) for build in (marts.establishments, marts.companies, marts.dim_activity))
-    oldest = aggregates.oldest_active(*tables, shortlist=shortlist)
+def test_the_shortlist_never_changes_who_is_oldest(spark, folder, days):
+    sites, companies = marts.establishments(spark, folder), marts.companies(spark, folder)
+    activities = marts.dim_activity(spark, folder)
+    oldest = aggregates.oldest_active(sites, companies, activities, earliest_days=days)
     assert_agrees_with_sql(oldest, folder, aggregates_sql.OLDEST_ACTIVE)
 
 
 def test_a_company_repeated_on_both_sides_is_not_multiplied_out(spark, nine_sites):
     copies = 200_000
     one_company = spark.range(copies).withColumn("cnpj_basico", F.lit("00000001"))
-    site = {"eh_matriz": True, "situacao": "Ativa", "data_inicio": JAN_2016, "uf": "SP", "cnae": "4711302"}
+    site = {
+        "eh_matriz": True, "situacao": "Ativa", "data_inicio": JAN_2016,
+        "uf": "SP", "cnae": "4711302",
+    }
     sites = one_company.withColumns({name: F.lit(value) for name, value in site.items()})
     companies = one_company.withColumns(
         {"razao_social": F.format_string("%06d", "id"), "capital_social": F.col("id") + 1.0}

@@ -8,8 +8,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from firmscope.frames import literal_rows
 from firmscope.operators import similarity
-from firmscope.operators.frames import literal_rows
 from firmscope.operators.graphs import connected_components, shortest_distances
 from firmscope.operators.quantiles import exact_median
 from tests.support import assert_same_rows
@@ -45,7 +45,9 @@ def test_connected_components(spark):
             neighbours[b].add(a)
     expected = {frozenset(distances_from(node, neighbours)) for node in neighbours}
 
-    found = connected_components(literal_rows(spark, tangled_edges(), "source string, target string"))
+    found = connected_components(
+        literal_rows(spark, tangled_edges(), "source string, target string")
+    )
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, expected))
 
@@ -96,7 +98,8 @@ def test_near_spellings_finds_every_pair(spark, monkeypatch, growth_per_segment)
         for a, b in combinations(sorted(set(texts)), 2)
         if (distance := edit_distance(a, b)) <= 2
     ]
-    rows = [(key, text) for key, texts in groups.items() for text in texts] + [("hot", None), (None, "A")]
+    rows = [(key, text) for key, texts in groups.items() for text in texts]
+    rows += [("hot", None), (None, "A")]
     found = similarity.near_spellings(literal_rows(spark, rows, "k string, t string"), "k", "t")
     assert_same_rows(found, expected)
 
@@ -110,7 +113,9 @@ def test_near_spellings_compares_long_texts_to_their_end(spark):
 
 def test_near_spellings_copes_with_a_group_too_large_for_all_pairs(spark):
     name = F.md5(F.col("id").cast("string"))
-    names = spark.range(40_000).select(name).union(spark.range(3).select(F.concat(name, F.lit("!"))))
+    names = spark.range(40_000).select(name).union(
+        spark.range(3).select(F.concat(name, F.lit("!")))
+    )
     found = similarity.near_spellings(names.toDF("t").withColumn("k", F.lit("one")), "k", "t")
     assert_same_rows(found.select("distance"), [(1,)] * 3)
 
@@ -132,4 +137,6 @@ def test_exact_median(spark):
     for key, value, weight in rows:
         groups[key] += [value] * weight
     medians = exact_median(literal_rows(spark, rows, "k string, v double, w bigint"), "k", "v", "w")
-    assert_same_rows(medians, [(key, len(all_), statistics.median(all_)) for key, all_ in groups.items()])
+    assert_same_rows(
+        medians, [(key, len(all_), statistics.median(all_)) for key, all_ in groups.items()]
+    )

@@ -58,6 +58,18 @@ def test_everything_in_a_first_release_is_new(spark, messy):
     assert_same_rows(found, [(cnpj, "novo") for cnpj in record_sets(messy, NEW)])
 
 
+@pytest.mark.parametrize("folder", ["sample", "messy"], indirect=True)
+def test_release_volumes_count_what_a_load_would_store(spark, folder):
+    old, new = read_archives(folder, OLD), read_archives(folder, NEW)
+    expected = []
+    for table in {file.table for file in old + new} - {None}:
+        rejected = sum(file.table == table and file.records is None for file in new)
+        before, after = len(good_records(old, table)), len(good_records(new, table))
+        change = 100 * (after - before) / before if before else None
+        expected.append((table, rejected, before, after, change))
+    assert_same_rows(changes.release_volumes(spark, folder), expected)
+
+
 @pytest.fixture
 def deliveries(spark, messy):
     return read_input(spark, messy, "atualizacoes")
@@ -72,7 +84,9 @@ def mart(spark, messy, warehouse):
     return warehouse.mart("estabelecimentos")
 
 
-def test_deliveries_merge_in_any_batches_order_and_number_of_times(messy, warehouse, mart, deliveries):
+def test_deliveries_merge_in_any_batches_order_and_number_of_times(
+    messy, warehouse, mart, deliveries
+):
     def merge(part):
         updates.upsert_establishments(warehouse, deliveries.where(F.col("entrega_id") % 4 == part))
 
@@ -87,21 +101,26 @@ def test_deliveries_merge_in_any_batches_order_and_number_of_times(messy, wareho
 
     assert_agrees_with_sql(mart.read().drop("entrega_id"), messy, changes_sql.MERGED_ESTABLISHMENTS)
     assert_agrees_with_sql(warehouse.mart("agg_situacao").read(), messy, REBUILT_COUNTS)
-    assert_same_rows(
-        warehouse.result(updates.QUARANTINE_TABLE).read().select("entrega_id"),
-        run_sql(messy, "SELECT DISTINCT entrega_id FROM atualizacoes WHERE cnpj_ordem || cnpj_dv IS NULL"),
-    )
+    unidentified = "SELECT DISTINCT entrega_id FROM atualizacoes WHERE cnpj_ordem || cnpj_dv ISNULL"
+    quarantined = warehouse.result(updates.QUARANTINE_TABLE).read()
+    assert_same_rows(quarantined.select("entrega_id"), run_sql(messy, unidentified))
 
 
-def test_a_stopped_merge_leaves_the_old_tables_and_can_be_repeated(messy, warehouse, mart, deliveries):
+def test_a_stopped_merge_leaves_the_old_tables_and_can_be_repeated(
+    messy, warehouse, mart, deliveries
+):
     with stop_before_writing("marts/estabelecimentos"):
         updates.upsert_establishments(warehouse, deliveries)
-    assert_agrees_with_sql(mart.read().drop("remessa", "entrega_id"), messy, marts_sql.ESTABLISHMENTS)
+    assert_agrees_with_sql(
+        mart.read().drop("remessa", "entrega_id"), messy, marts_sql.ESTABLISHMENTS
+    )
 
     updates.upsert_establishments(warehouse, deliveries)
     with stop_before_writing("marts/agg_situacao"):
         updates.refresh_status_counts(warehouse)
-    assert_agrees_with_sql(updates.refresh_status_counts(warehouse), messy, changes_sql.STATUS_MOVEMENT)
+    assert_agrees_with_sql(
+        updates.refresh_status_counts(warehouse), messy, changes_sql.STATUS_MOVEMENT
+    )
 
     updates.upsert_establishments(warehouse, deliveries)
     assert mart.scan(mart.batches()[-1:]).isEmpty()
@@ -113,7 +132,9 @@ def test_a_status_that_returns_opens_a_new_period(spark):
     site = {"cnpj_basico": "1", "cnpj_ordem": "2", "cnpj_dv": "3"}
     staged = [{**site, "situacao_cadastral": status} for status in (None, "02", "01")]
     sent = [("r2", 9, "02"), ("r3", 1, "08"), ("r3", 2, None), ("r4", 3, None), ("r5", 4, "02")]
-    delivered = [{**site, "remessa": r, "entrega_id": n, "situacao_cadastral": s} for r, n, s in sent]
+    delivered = [
+        {**site, "remessa": r, "entrega_id": n, "situacao_cadastral": s} for r, n, s in sent
+    ]
     history = status_history(
         frame(spark, "estabelecimentos", staged), "r1", frame(spark, "atualizacoes", delivered)
     )

@@ -25,7 +25,9 @@ def run(spark, monkeypatch, capsys):
 
 @pytest.fixture
 def landing(tmp_path):
-    files = {f"{NEW}/{name.title()}.zip": archive_of(name, rows) for name, rows in NINE_SITES.items()}
+    files = {
+        f"{NEW}/{name.title()}.zip": archive_of(name, rows) for name, rows in NINE_SITES.items()
+    }
     return land(tmp_path / "landing", files)
 
 
@@ -46,11 +48,15 @@ def test_step_by_step(run, landing, warehouse, tmp_path):
     assert "marts/estabelecimentos/000001-full" in run("superseded", root)
 
     run("export", root, "--release", NEW, *AS_OF)
-    shown = run("dashboard", warehouse.export_folder, tmp_path / "reports", "--states", "SP", *AS_OF)
+    shown = run(
+        "dashboard", warehouse.export_folder, tmp_path / "reports", "--states", "SP", *AS_OF
+    )
     assert "|ativos|NULL|2.0|" in shown and "|mais_antiga|BETASA|1891.0|" in shown
 
 
-def test_a_rejected_file_fails_the_monthly_job_after_it_has_published(run, landing, warehouse, tmp_path):
+def test_a_rejected_file_fails_the_monthly_job_after_it_has_published(
+    run, landing, warehouse, tmp_path
+):
     land(tmp_path / "landing", {f"{NEW}/Socios0.zip": b"made up: not a zip"})
     assert "|linhas|estabelecimentos|9.0|" in run("refresh", landing, warehouse.root, status=1)
 

@@ -11,7 +11,9 @@ from firmscope.operators import estimates as operators
 from firmscope.queries import aggregates_sql, estimates, marts, marts_sql
 from tests.support import rows_of, run_sql, write_tables
 
-registries = pytest.mark.parametrize("folder", ["larger", "crowded", "messy", "empty"], indirect=True)
+registries = pytest.mark.parametrize(
+    "folder", ["larger", "crowded", "messy", "empty"], indirect=True
+)
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +41,9 @@ def test_quantiles_are_within_one_percent_in_rank(spark, folder):
     SELECT uf, setor, list(capital_social) FROM ({aggregates_sql.ACTIVE_HEAD_OFFICES})
     WHERE capital_social > 0 GROUP BY uf, setor
     """
-    exact = {(uf, setor): np.array(values) for uf, setor, values in rows_of(run_sql(folder, statement))}
+    exact = {
+        (uf, setor): np.array(values) for uf, setor, values in rows_of(run_sql(folder, statement))
+    }
     found = estimates.approx_capital_quantiles(spark, folder).collect()
 
     assert Counter((row.uf, row.setor) for row in found) == Counter(exact.keys())
@@ -56,9 +60,12 @@ def test_quantiles_are_within_one_percent_in_rank(spark, folder):
 @registries
 def test_distinct_companies_are_within_five_percent(spark, folder):
     sites, companies = Counter(), defaultdict(set)
-    active = f"SELECT uf, setor, cnpj_basico FROM ({marts_sql.SITES_WITH_SECTOR}) WHERE situacao = 'Ativa'"
+    active = f"""
+    SELECT uf, setor, cnpj_basico FROM ({marts_sql.SITES_WITH_SECTOR}) WHERE situacao = 'Ativa'
+    """
     for uf, setor, company in rows_of(run_sql(folder, active)):
-        for group in [("uf_setor", uf, setor), ("uf", uf, None), ("setor", None, setor), ("total", None, None)]:
+        levels = [("uf_setor", uf, setor), ("uf", uf, None), ("setor", None, setor)]
+        for group in [*levels, ("total", None, None)]:
             sites[group] += 1
             companies[group].add(company)
     found = estimates.approx_distinct_companies(spark, folder).collect()
@@ -97,8 +104,7 @@ def test_sketches_keep_their_bounds_when_they_overflow(spark, nine_sites):
     sites = spark.range(0, 300_000, numPartitions=7).select(
         F.format_string("LOJA %d", name).alias("nome_fantasia"),
         F.floor(number / 2).cast("string").alias("cnpj_basico"),
-        *(F.lit(value).alias(key) for key, value in {"situacao": "Ativa", "uf": "SP", "cnae": ""}.items()),
-    )
+    ).withColumns({"situacao": F.lit("Ativa"), "uf": F.lit("SP"), "cnae": F.lit("")})
     counts = Counter(rows_of(sites.select("uf", "nome_fantasia").toArrow()))
     assert_frequent_names(operators.approx_common_trade_names(sites).collect(), counts)
     levels = operators.approx_distinct_companies(sites, marts.dim_activity(spark, nine_sites))

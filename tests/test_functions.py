@@ -6,8 +6,8 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from firmscope.frames import literal_rows
 from firmscope.functions import dates, identifiers, labels, numbers, text
-from firmscope.operators.frames import literal_rows
 from tests.support import evaluate
 
 NBSP = "\N{NO-BREAK SPACE}"
@@ -60,7 +60,9 @@ def test_amounts(spark):
 
 
 def test_cleaning_strips_only_spaces(spark):
-    cases = {f" {NBSP}a  b{NBSP} ": "a  b", "\ta\n": "\ta\n", f" {NBSP}": None, "": None, None: None}
+    cases = {
+        f" {NBSP}a  b{NBSP} ": "a  b", "\ta\n": "\ta\n", f" {NBSP}": None, "": None, None: None
+    }
     check(spark, text.cleaned, cases)
 
 

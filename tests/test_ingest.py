@@ -65,7 +65,9 @@ def test_requests_for_one_group_or_file(spark, messy):
     assert_same_rows(routed(file="Socios77"), [("Socios77", None, "socios", False)])
 
 
-@pytest.mark.parametrize("request_", [{"group": "outros"}, {"file": "Outros0"}, {"file": "empresas0"}])
+@pytest.mark.parametrize(
+    "request_", [{"group": "outros"}, {"file": "Outros0"}, {"file": "empresas0"}]
+)
 def test_unknown_groups_and_prefixes_are_refused(request_):
     with pytest.raises(ValueError):
         FileRequest(**request_)
@@ -82,12 +84,16 @@ def test_zipped_scan_gives_the_records_of_good_archives_only(spark, folder, capl
 
 def test_one_large_archive_is_parsed_by_several_tasks_or_not_at_all(spark, tmp_path):
     count = 120_000
-    text = csv_text((number, hashlib.sha512(bytes(str(number), "ascii")).hexdigest()) for number in range(count))
-    files = {f"{NEW}/Cnaes.zip": zipped(text), f"{NEW}/Cnaes1.zip": zipped(text + "too;many;fields")}
+    text = csv_text((code, hashlib.sha512(b"%d" % code).hexdigest()) for code in range(count))
+    files = {
+        f"{NEW}/Cnaes.zip": zipped(text), f"{NEW}/Cnaes1.zip": zipped(text + "too;many;fields")
+    }
     archives = landing.landed_archives(landing.read_landing(spark, land(tmp_path, files)))
 
     records = unpack(archives).records("cnaes").withColumn("task", F.spark_partition_id())
-    rows, codes, tasks = records.agg(F.count("*"), *map(F.count_distinct, ["codigo", "task"])).first()
+    rows, codes, tasks = records.agg(
+        F.count("*"), *map(F.count_distinct, ["codigo", "task"])
+    ).first()
     assert rows == codes == count
     assert tasks > 1
 

@@ -41,7 +41,9 @@ def test_declaring_creates_absent_tables_and_keeps_the_others(warehouse):
 
 
 @pytest.mark.parametrize(
-    ("folder", "as_files"), [("sample", False), ("messy", False), ("messy", True)], indirect=["folder"]
+    ("folder", "as_files"), [
+        ("sample", False), ("messy", False), ("messy", True)
+    ], indirect=["folder"]
 )
 def test_each_file_loads_wholly_or_not_at_all(spark, folder, as_files, warehouse, tmp_path):
     if as_files:
@@ -75,14 +77,18 @@ def test_absent_files_do_not_fail_the_run(spark, messy, warehouse):
 def test_loading_again_appends_again(spark, messy, warehouse):
     hold_one_row(warehouse, "municipios")
     for _ in range(2):
-        result = load_release(landed_files(spark, messy), warehouse, NEW, FileRequest(file="Municipios"))
+        result = load_release(
+            landed_files(spark, messy), warehouse, NEW, FileRequest(file="Municipios")
+        )
     others = [(name, False, 0, 0, 0, 0) for name in STAGING_COLUMNS if name != "municipios"]
     assert_same_rows(result.balance(), [("municipios", False, 4, 3, 7, 3), *others])
 
 
 def test_replacing_empties_only_the_tables_that_get_a_readable_archive(spark, messy, warehouse):
     hold_one_row(warehouse, "municipios", "motivos", "paises", "naturezas")
-    result = load_release(landed_files(spark, messy), warehouse, request=FileRequest("refs"), replace=True)
+    result = load_release(
+        landed_files(spark, messy), warehouse, request=FileRequest("refs"), replace=True
+    )
     assert_same_rows(
         result.balance().where("linhas_antes > 0"),
         [
@@ -100,7 +106,9 @@ def test_a_restart_does_not_double_rows(spark, messy, warehouse, mode):
         load_release(landed_files(spark, messy), warehouse, **mode)
     load_release(landed_files(spark, messy), warehouse, **mode)
     for name in ("empresas", "cnaes"):
-        assert_same_rows(warehouse.staging(name).read(), good_records(read_archives(messy, NEW), name))
+        assert_same_rows(
+            warehouse.staging(name).read(), good_records(read_archives(messy, NEW), name)
+        )
 
 
 def test_a_load_leaves_no_working_files(spark, messy, warehouse, tmp_path, monkeypatch):

@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from firmscope.frames import literal_rows
 from firmscope.models import forecast, sector_names, segments, survival
-from firmscope.operators.frames import literal_rows
 from firmscope.queries import analyses, analyses_sql, marts, marts_sql, models
 from firmscope.queries.defaults import AS_OF
 from firmscope.sources.inputs import read_input
@@ -38,13 +38,15 @@ GROUP BY uf, mes
 NAMED_SITES = f"""
 SELECT cnpj_basico, cnpj_ordem, upper(nome_fantasia), setor, right(cnpj_basico, 1) IN ('0', '1')
 FROM ({marts_sql.typed_establishments("estabelecimentos", "cnpj_ordem")})
-NATURAL LEFT JOIN ({marts_sql.SECTOR_OF_CODE}) WHERE regexp_matches(nome_fantasia, '[A-Za-zÀ-ÿ]{{3}}')
+NATURAL LEFT JOIN ({marts_sql.SECTOR_OF_CODE})
+WHERE regexp_matches(nome_fantasia, '[A-Za-zÀ-ÿ]{{3}}')
 """
 
 
 def auc(scores: pd.Series, labels: pd.Series) -> float:
     positives = labels.sum()
-    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / positives / (~labels).sum()
+    pairs_won = scores.rank()[labels].sum() - positives * (positives + 1) / 2
+    return pairs_won / positives / (~labels).sum()
 
 
 @realistic
@@ -60,7 +62,9 @@ def test_survival_model_ranks_better_than_age_and_is_calibrated(spark, folder):
 @awkward
 def test_every_company_gets_a_probability(spark, folder):
     found = models.survival_model(spark, folder)
-    assert_same_rows(found.drop("probabilidade"), run_sql(folder, LABELLED_COMPANIES).drop("started"))
+    assert_same_rows(
+        found.drop("probabilidade"), run_sql(folder, LABELLED_COMPANIES).drop("started")
+    )
     assert all(0 <= row.probabilidade <= 1 for row in found.collect())
 
 
@@ -87,7 +91,8 @@ def test_forecast_beats_repeating_last_year(spark, folder):
     months = forecast.forecast_openings(marts.establishments(spark, folder), 2025)
     found = months.toPandas().merge(truth)
     assert len(found) == len(truth)
-    ratio = (found.previsao - found.aberturas).abs().sum() / (found.last_year - found.aberturas).abs().sum()
+    error = (found.previsao - found.aberturas).abs().sum()
+    ratio = error / (found.last_year - found.aberturas).abs().sum()
     assert ratio <= 0.95
     assert forecast.forecast_quality(months).first().razao == pytest.approx(ratio)
 
@@ -112,7 +117,9 @@ def test_forecast_recovers_a_clean_trend_and_season(spark):
 
     days = [date(year, month, 1) for year in range(2020, 2025) for month in range(1, 13)]
     rows = [("SP", day) for day in days for _ in range(int(openings(day.year, day.month)))]
-    found = forecast.forecast_openings(literal_rows(spark, rows, "uf string, data_inicio date"), 2025)
+    found = forecast.forecast_openings(
+        literal_rows(spark, rows, "uf string, data_inicio date"), 2025
+    )
     for row in found.collect():
         assert row.previsao == pytest.approx(openings(2025, row.mes.month), rel=0.02)
 
@@ -122,11 +129,14 @@ def segment_distances(spark, folder) -> tuple[pd.DataFrame, pd.DataFrame, np.nda
     mix = run_sql(folder, analyses_sql.SECTOR_MIX).to_pandas()
     counts = mix.pivot(index="municipio", columns="setor", values="ativos").fillna(0)
     counts = counts[counts.sum(axis=1) >= 10]
-    found = models.municipality_segments(spark, folder).toPandas().set_index("municipio").sort_index()
+    found = models.municipality_segments(spark, folder).toPandas()
+    found = found.set_index("municipio").sort_index()
     assert found.ativos.to_dict() == counts.sum(axis=1).to_dict()
     profiles = counts.div(found.ativos, axis=0)
     own_means = profiles.groupby(found.segmento).transform("mean")
-    np.testing.assert_allclose(found.distancia, np.linalg.norm(profiles - own_means, axis=1), atol=1e-12)
+    np.testing.assert_allclose(
+        found.distancia, np.linalg.norm(profiles - own_means, axis=1), atol=1e-12
+    )
     gaps = profiles.to_numpy()[:, None] - own_means.drop_duplicates().to_numpy()
     return found, profiles, np.linalg.norm(gaps, axis=2)
 
@@ -169,15 +179,21 @@ def test_every_name_gets_one_sector_seen_in_training(spark, folder):
     predictions = models.sector_from_name(spark, folder)
     assert_same_rows(predictions.drop("setor_previsto"), run_sql(folder, NAMED_SITES))
     rows = predictions.collect()
-    assert {row.setor_previsto for row in rows} <= {row.setor for row in rows if row.setor and not row.teste}
-    assert len({(row.nome_fantasia, row.setor_previsto) for row in rows}) == len({row[2] for row in rows})
+    seen = {row.setor for row in rows if row.setor and not row.teste}
+    assert {row.setor_previsto for row in rows} <= seen
+    answers = {(row.nome_fantasia, row.setor_previsto) for row in rows}
+    assert len(answers) == len(dict(answers))
 
 
 def test_sector_model_ignores_held_out_labels(spark, sample):
     staged = read_input(spark, sample, "estabelecimentos")
     named = sector_names.named_establishments(staged, marts.dim_activity(spark, sample))
-    relabelled = named.withColumn("setor", F.when(F.col("teste"), "Outro").otherwise(F.col("setor")))
-    assert_same_rows(*(sector_names.predict_sectors(rows).drop("setor") for rows in (named, relabelled)))
+    relabelled = named.withColumn(
+        "setor", F.when(F.col("teste"), "Outro").otherwise(F.col("setor"))
+    )
+    assert_same_rows(
+        *(sector_names.predict_sectors(rows).drop("setor") for rows in (named, relabelled))
+    )
 
     untrained = sector_names.predict_sectors(named.where("teste"))
     assert_same_rows(untrained.select("setor_previsto").distinct(), [(None,)])

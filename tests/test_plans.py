@@ -54,7 +54,9 @@ def test_no_python_and_no_cross_joins(spark, sample, plan, query):
 def test_flows_read_five_columns_once_and_broadcast_the_code_list(spark, sample, plan):
     text = plan(aggregates.monthly_flows(spark, sample))
     dates = {"data_situacao_cadastral", "data_inicio_atividade"}
-    assert columns_read(text) == [{*dates, "situacao_cadastral", "cnae_fiscal_principal", "uf"}, {"codigo"}]
+    assert columns_read(text) == [
+        {*dates, "situacao_cadastral", "cnae_fiscal_principal", "uf"}, {"codigo"}
+    ]
     assert [name for name in operators(text) if "Join" in name] == ["BroadcastHashJoin"]
 
 

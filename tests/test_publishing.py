@@ -36,7 +36,9 @@ def staged_by_hand(folder: str, target: Path) -> str:
 
 
 def expected_contents(staged: str) -> list[tuple]:
-    staging = [f"SELECT 'staging', '{name}', count(*), NULL FROM {name}" for name in schemas.STAGING]
+    staging = [
+        f"SELECT 'staging', '{name}', count(*), NULL FROM {name}" for name in schemas.STAGING
+    ]
     marts = f"SELECT 'marts', * FROM ({publishing_sql.BUILT_TABLE_SIZES})"
     return rows_of(run_sql(staged, " UNION ALL ".join([marts, *staging])))
 
@@ -55,7 +57,9 @@ def test_the_monthly_job_can_be_restarted_after_a_stop(spark, messy, warehouse,
     result = refresh_release(landing, warehouse, as_of=AS_OF)
 
     staged = staged_by_hand(messy, tmp_path)
-    assert result.load.failed_files == sum(file.records is None for file in read_archives(messy, NEW))
+    assert result.load.failed_files == sum(
+        file.records is None for file in read_archives(messy, NEW)
+    )
     assert_same_rows(warehouse_contents(warehouse), expected_contents(staged))
     assert_agrees_with_sql(result.quality, staged, quality_sql.QUALITY_CHECKS)
     exported = read_export(spark, warehouse.export_folder, schemas.AGGREGATES).aggregates
@@ -69,7 +73,9 @@ def test_the_monthly_job_can_be_restarted_after_a_stop(spark, messy, warehouse,
     }
 
 
-def test_a_rebuild_leaves_no_stale_rows_and_exports_added_aggregates(spark, messy, nine_sites, warehouse):
+def test_a_rebuild_leaves_no_stale_rows_and_exports_added_aggregates(
+    spark, messy, nine_sites, warehouse
+):
     for folder in (messy, nine_sites):
         build.build_marts(warehouse, AS_OF, read_inputs(spark, folder, schemas.STAGING))
     warehouse.mart("agg_extra").replace(spark.range(3))
@@ -78,7 +84,8 @@ def test_a_rebuild_leaves_no_stale_rows_and_exports_added_aggregates(spark, mess
     stored = build.read_marts(warehouse)["estabelecimentos"]
     assert_agrees_with_sql(stored, nine_sites, marts_sql.ESTABLISHMENTS)
     manifest = json.loads((edition / "meta.json").read_text())
-    counts = {name: rows for name, rows, *_ in rows_of(run_sql(nine_sites, publishing_sql.MANIFEST_ENTRIES))}
+    entries = rows_of(run_sql(nine_sites, publishing_sql.MANIFEST_ENTRIES))
+    counts = {name: rows for name, rows, *_ in entries}
     assert manifest["agregados"] == counts | {"agg_extra": 3}
     assert manifest["remessa"] == ""
     assert {path.stem for path in edition.glob("*.parquet")} == {*schemas.AGGREGATES, "agg_extra"}

@@ -6,8 +6,8 @@ from datetime import date
 import pytest
 
 from firmscope import schemas
+from firmscope.frames import literal_rows
 from firmscope.operators import reports
-from firmscope.operators.frames import literal_rows
 from firmscope.operators.selection import NATIONWIDE, Selection, slice_cohorts, slice_dimensions
 from firmscope.plans.dashboard import HEADER, TABS, plan_dashboard
 from tests.support import assert_same_rows, rows_of
@@ -145,10 +145,11 @@ def test_missing_status_cells_are_null_and_halves_go_to_even(nationwide):
 
 def test_a_selection_that_matches_nothing_still_gives_ten_headlines(tables):
     nowhere = Selection(states=["XX"], sectors=["Nenhum"])
+    figures = ["total", "ativos", "sobrevivencia", "aberturas", "saldo"]
     assert_same_rows(
         plan_dashboard(tables, nowhere).headlines(),
         [
-            *((name, None, 0.0) for name in ["total", "ativos", "sobrevivencia", "aberturas", "saldo"]),
+            *((name, None, 0.0) for name in figures),
             *((name, None, None) for name in ["meia_vida", "uf_lider", "municipio_lider"]),
             ("nome_lider", "Ação", 2.0),
             ("mais_antiga", "BETA SA", 1891.0),
@@ -175,6 +176,8 @@ def test_any_cross_cut_of_the_consolidated_table(tables):
     assert_same_rows(reports.fact_rollup(fact, []), [(12,)])
     assert_same_rows(reports.fact_rollup(fact, ["setor"]), [(BUILDING, 9), (None, 3)])
     assert_same_rows(reports.fact_rollup(fact, ["uf"], {"setor": None}), [("PR", 3)])
-    assert_same_rows(reports.fact_rollup(fact, [], {"uf": ["SP", "RJ"], "ano_abertura": 2021}), [(7,)])
+    assert_same_rows(
+        reports.fact_rollup(fact, [], {"uf": ["SP", "RJ"], "ano_abertura": 2021}), [(7,)]
+    )
     with pytest.raises(ValueError, match="cep"):
         reports.fact_rollup(fact, ["cep"])

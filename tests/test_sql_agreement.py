@@ -75,14 +75,18 @@ STATEMENTS = {
     quality.fact_reconciliation: quality_sql.FACT_RECONCILIATION,
     quality.orphan_links: quality_sql.ORPHAN_LINKS,
     quality.repeated_keys: quality_sql.REPEATED_KEYS,
+    quality.column_completeness: quality_sql.COLUMN_COMPLETENESS,
+    quality.irregular_head_offices: quality_sql.IRREGULAR_HEAD_OFFICES,
     quality.quarantined_establishments: quality_sql.QUARANTINED_ESTABLISHMENTS,
     changes.merged_establishments: changes_sql.MERGED_ESTABLISHMENTS,
     changes.status_history: changes_sql.STATUS_HISTORY,
+    changes.status_transitions: changes_sql.STATUS_TRANSITIONS,
     changes.status_movement: changes_sql.STATUS_MOVEMENT,
     streams.live_monthly_flows: streams_sql.LIVE_MONTHLY_FLOWS,
     streams.current_status: streams_sql.CURRENT_STATUS,
     streams.delivery_quality: streams_sql.DELIVERY_QUALITY,
     analyses.company_profile: analyses_sql.COMPANY_PROFILE,
+    analyses.branch_reach: analyses_sql.BRANCH_REACH,
     analyses.closure_sweeps: analyses_sql.CLOSURE_SWEEPS,
     analyses.mei_openings: analyses_sql.MEI_OPENINGS,
     analyses.tax_regime_stock: analyses_sql.TAX_REGIME_STOCK,

@@ -36,7 +36,9 @@ def test_monthly_flows(spark, messy, warehouse, tmp_path):
         return flows.start_monthly_flows(rows, marts.dim_activity(spark, messy), warehouse, AS_OF)
 
     feed_in_parts(spark, messy, "estabelecimentos", tmp_path, start, flows.LIVE_FLOWS)
-    assert_agrees_with_sql(flows.live_flows(warehouse).read(), messy, streams_sql.LIVE_MONTHLY_FLOWS)
+    assert_agrees_with_sql(
+        flows.live_flows(warehouse).read(), messy, streams_sql.LIVE_MONTHLY_FLOWS
+    )
 
 
 @pytest.mark.parametrize("compact_after", [2, 32])

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from firmscope.operators.frames import literal_rows
+from firmscope.frames import literal_rows
 from firmscope.sources.scratch import shared_root
 from firmscope.sources.tables import KeyedTable, Table
 from tests.support import assert_same_rows

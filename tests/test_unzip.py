@@ -23,7 +23,9 @@ def cut(chunks, width=2) -> list[str]:
 def test_records_come_out_whole_wherever_the_chunks_end(rows, line_end, final_end, chunk_size):
     lines = [";".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows]
     text = line_end.join(lines) + line_end * final_end
-    assert cut(text[start : start + chunk_size] for start in range(0, len(text), chunk_size)) == lines
+    assert cut(
+        text[start : start + chunk_size] for start in range(0, len(text), chunk_size)
+    ) == lines
 
 
 @settings(database=None, deadline=None, max_examples=1000)
