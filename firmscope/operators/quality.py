@@ -52,6 +52,9 @@ STAGING_KEYS = {
     "municipios": ("codigo",),
 }
 
+# Spark compiles an aggregation only if it has fewer than about a hundred running totals.
+_COLUMNS_PER_SCAN = 15
+
 
 def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each table."""
@@ -190,7 +193,7 @@ def column_completeness(staging: Mapping[str, DataFrame]) -> DataFrame:
     """For every staged column: how many values are null, empty or padded, and the longest one.
 
     Files are bound to columns by position, so a jump in these figures is how a change of layout
-    shows. Each table is scanned once, and only its totals are shuffled.
+    shows. Each column is read once, and only its totals are shuffled.
     """
 
     def figures(name: str) -> Column:
@@ -203,11 +206,15 @@ def column_completeness(staging: Mapping[str, DataFrame]) -> DataFrame:
                    bigint(max(length({name}))) AS maior)
         """)
 
-    def profile(table: str, rows: DataFrame) -> DataFrame:
-        totals = rows.agg(F.array(*map(figures, rows.columns)).alias("columns"))
+    def profile(table: str, columns: Sequence[str]) -> DataFrame:
+        totals = staging[table].agg(F.array(*map(figures, columns)).alias("columns"))
         return totals.select(F.lit(table).alias("tabela"), F.inline("columns"))
 
-    return union_all(profile(*table) for table in staging.items())
+    return union_all(
+        profile(table, rows.columns[first : first + _COLUMNS_PER_SCAN])
+        for table, rows in staging.items()
+        for first in range(0, len(rows.columns), _COLUMNS_PER_SCAN)
+    )
 
 
 def irregular_head_offices(establishments: DataFrame) -> DataFrame:

@@ -1,46 +1,57 @@
-"""An exact similarity join on edit distance that never compares a whole group with itself."""
+"""An exact similarity join on edit distance that never compares a large group with itself.
+
+Texts are sorted into buckets such that any two within two edits share at least one, and only texts
+of one bucket are measured. At first a bucket is a key and a length. A crowded bucket is split by
+the pigeonhole rule (Li et al., "Pass-Join", 2011): two edits touch at most two of a text's four
+quarters, so for some choice of two, the other two appear intact in its partner. Each choice makes a
+new bucket, whose texts agree on that half. One that is still crowded, as when many names start
+alike, is split again on the half that remains open.
+
+An entry of a bucket has the whole `text`, the `rest` on which the bucket does not agree yet, and
+its `growth`: how much longer it is than the texts that it looks for. It is an `original` if it was
+cut as it stands, without allowing for any edit. Every pair has an original on its shorter side.
+"""
+
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.frames import spread
+from firmscope.frames import spread, union_all
 from firmscope.sources.scratch import materialized
 
 MAX_EDITS = 2
 
-# How two edits can lengthen a text, and how far they then move the part that lies between them.
-_GROWTH_AND_SHIFT = [
-    (growth, shift)
-    for growth in range(MAX_EDITS + 1)
-    for shift in range(-MAX_EDITS, MAX_EDITS + 1)
-    if abs(shift) + abs(growth - shift) <= MAX_EDITS
+# The two quarters that hold the edits, and by how much the first of them changes its length.
+# That matters only if there is an intact quarter between them for it to move.
+_EDIT_PLACES = [
+    (i, j, shift)
+    for i, j in combinations(range(4), 2)
+    for shift in (range(-1, MAX_EDITS + 1) if j > i + 1 else [0])
 ]
 
-# Texts are cut into one more segment each time their group grows by this factor.
-_GROUP_GROWTH_PER_SEGMENT = 16.0
 
-
-def near_spellings(rows: DataFrame, key: str, text: str) -> DataFrame:
+def near_spellings(rows: DataFrame, key: str, text: str, bucket_size: int = 32) -> DataFrame:
     """Per `key`, all pairs of different texts within two edits: `first`, `second` and `distance`.
 
-    Cut a text into segments. Two edits touch at most two of them, so for some choice of two, the
-    rest appears intact in the other text (the pigeonhole filter of Li et al., "Pass-Join", 2011).
-    Texts meet on a hash of that rest, which scatters even a huge group over the cluster, and only
-    those that meet are measured. Larger groups get finer segments, so that more of a text must
-    agree. The number of hashes per text does not depend on its length.
+    Buckets with more than `bucket_size` originals are split. That changes the work, not the result.
     """
     texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    segments = MAX_EDITS + F.log(_GROUP_GROWTH_PER_SEGMENT, "count").cast("int")
-    groups = texts.groupBy("key").count().where(F.col("count") > 1)
-    groups = materialized(groups.select("key", segments.alias("segments")))
-    texts = spread(materialized(texts.join(groups, "key").distinct()))
-
-    shorter = _signatures(texts, [(0, 0)]).toDF("key", "signature", "a")
-    longer = _signatures(texts, _GROWTH_AND_SHIFT).toDF("key", "signature", "b")
-    in_order = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
+    shared_keys = materialized(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    entries = _by_length(materialized(texts.join(shared_keys, "key", "left_semi").distinct()))
+
+    settled = []
+    while not (crowded := materialized(_crowded_buckets(entries, bucket_size))).isEmpty():
+        settled.append(entries.join(crowded, "bucket", "left_anti"))
+        entries = _split(spread(materialized(entries.join(crowded, "bucket", "left_semi"))))
+    # The planner's size estimate overlooks how many entries a text gives, so it must not broadcast.
+    entries = union_all([*settled, entries]).hint("merge")
+
+    shorter = entries.where("original").select("key", "bucket", F.col("text").alias("a"))
+    longer = entries.select("key", "bucket", F.col("text").alias("b"))
     return (
-        shorter.join(longer, ["signature", "key"])
-        .where(in_order)
+        shorter.join(longer, ["bucket", "key"])
+        .where((F.col("a") < F.col("b")) | (F.length("a") < F.length("b")))
         .select(
             F.col("key").alias(key),
             F.least("a", "b").alias("first"),
@@ -52,28 +63,49 @@ def near_spellings(rows: DataFrame, key: str, text: str) -> DataFrame:
     )
 
 
-def _signatures(texts: DataFrame, alignments: list[tuple[int, int]]) -> DataFrame:
-    """Hash each text without segments i and j, as cut from an original shorter by `growth`."""
-    text, segments, i, j = map(F.col, ("text", "segments", "i", "j"))
-    growth, shift = F.col("alignment")[0], F.col("alignment")[1]
-    original = F.col("length") - growth
+def _by_length(texts: DataFrame) -> DataFrame:
+    """Enter each text in the buckets of its own length and of the two lengths below."""
+    growth = F.col("growth")
+    return texts.withColumn("growth", F.explode(F.lit([*range(MAX_EDITS + 1)]))).withColumns(
+        {
+            "bucket": F.xxhash64("key", F.length("text") - growth),
+            "rest": F.col("text"),
+            "original": growth == 0,
+        }
+    )
+
+
+def _crowded_buckets(entries: DataFrame, bucket_size: int) -> DataFrame:
+    """Originals that differ in no more than two places are all true pairs: nothing to split."""
+    originals = entries.where(F.col("original") & (F.length("rest") > MAX_EDITS))
+    return originals.groupBy("bucket").count().where(F.col("count") > bucket_size).select("bucket")
 
-    def start(segment: Column) -> Column:
-        return F.floor(segment * original / segments).cast("int")
 
-    def piece(first: Column, end: Column, moved: Column | int) -> Column:
-        return text.substr(first + moved + 1, end - first)
+def _split(entries: DataFrame) -> DataFrame:
+    """Enter each entry in one new bucket for every way in which two edits can lie in its rest."""
+    i, j, shift, growth, length = map(F.col, ("i", "j", "shift", "growth", "length"))
 
-    before = piece(F.lit(0), start(i), 0)
-    between = piece(start(i + 1), start(j), shift)
-    after = piece(start(j + 1), original, growth)
+    def start(quarter: Column) -> Column:
+        return (quarter * (length - growth) / 4).cast("int")
+
+    cuts = [
+        F.lit(0), start(i), start(i + 1) + shift, start(j) + shift, start(j + 1) + growth, length
+    ]
+    before, first_edited, between, second_edited, after = (
+        F.col("rest").substr(begin + 1, end - begin) for begin, end in zip(cuts, cuts[1:])
+    )
+    places = ", ".join("struct({} AS i, {} AS j, {} AS shift)".format(*way) for way in _EDIT_PLACES)
     return (
-        texts.withColumn("length", F.length(text))
-        .withColumn("j", F.explode(F.sequence(F.lit(1), segments - 1)))
-        .withColumn("i", F.explode(F.sequence(F.lit(0), j - 1)))
-        .withColumn("alignment", F.explode(F.lit([list(pair) for pair in alignments])))
-        .where((original >= 0) & ((shift == 0) | (j > i + 1)))
-        .select("key", F.xxhash64(original, i, j, before, between, after), text)
-        # The planner's size estimate overlooks how the explosions multiply the rows.
-        .hint("merge")
+        entries.withColumn("length", F.length("rest"))
+        .select("*", F.inline(F.expr(f"array({places})")))
+        .where(F.abs(shift) + F.abs(growth - shift) <= MAX_EDITS)
+        .where((cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        .withColumns(
+            {
+                "bucket": F.xxhash64("bucket", i, j, before, between, after),
+                "rest": F.concat(first_edited, second_edited),
+                "original": F.col("original") & (shift == 0),
+            }
+        )
+        .select(entries.columns)
     )

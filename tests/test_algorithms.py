@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.frames import literal_rows
-from firmscope.operators import similarity
 from firmscope.operators.graphs import connected_components, shortest_distances
 from firmscope.operators.quantiles import exact_median
+from firmscope.operators.similarity import near_spellings
 from tests.support import assert_same_rows
 
 
@@ -83,9 +83,8 @@ def misspelt(text: str, draw: random.Random) -> str:
     return text
 
 
-@pytest.mark.parametrize("growth_per_segment", [16.0, 2.0], ids=["coarse", "fine"])
-def test_near_spellings_finds_every_pair(spark, monkeypatch, growth_per_segment):
-    monkeypatch.setattr(similarity, "_GROUP_GROWTH_PER_SEGMENT", growth_per_segment)
+@pytest.mark.parametrize("bucket_size", [0, 32], ids=["split to the end", "default"])
+def test_near_spellings_finds_every_pair(spark, bucket_size):
     draw = random.Random(7)
     groups = {}
     for key in range(150):
@@ -100,23 +99,24 @@ def test_near_spellings_finds_every_pair(spark, monkeypatch, growth_per_segment)
     ]
     rows = [(key, text) for key, texts in groups.items() for text in texts]
     rows += [("hot", None), (None, "A")]
-    found = similarity.near_spellings(literal_rows(spark, rows, "k string, t string"), "k", "t")
-    assert_same_rows(found, expected)
+    texts = literal_rows(spark, rows, "k string, t string")
+    assert_same_rows(near_spellings(texts, "k", "t", bucket_size), expected)
 
 
 def test_near_spellings_compares_long_texts_to_their_end(spark):
     long = "AB" * 1250
     rows = [("k", text) for text in (long, "X" + long + "X", long + "YYY")]
-    found = similarity.near_spellings(literal_rows(spark, rows, "k string, t string"), "k", "t")
+    found = near_spellings(literal_rows(spark, rows, "k string, t string"), "k", "t")
     assert_same_rows(found, [("k", long, "X" + long + "X", 2)])
 
 
-def test_near_spellings_copes_with_a_group_too_large_for_all_pairs(spark):
-    name = F.md5(F.col("id").cast("string"))
+@pytest.mark.parametrize("common_start", ["", "MARIA APARECIDA " * 8], ids=["unlike", "alike"])
+def test_near_spellings_copes_with_a_group_too_large_for_all_pairs(spark, common_start):
+    name = F.concat(F.lit(common_start), F.md5(F.col("id").cast("string")))
     names = spark.range(40_000).select(name).union(
         spark.range(3).select(F.concat(name, F.lit("!")))
     )
-    found = similarity.near_spellings(names.toDF("t").withColumn("k", F.lit("one")), "k", "t")
+    found = near_spellings(names.toDF("t").withColumn("k", F.lit("one")), "k", "t")
     assert_same_rows(found.select("distance"), [(1,)] * 3)
 
 
