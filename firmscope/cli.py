@@ -17,6 +17,7 @@ from firmscope.plans.validate import validate_establishments
 from firmscope.session import start_session
 from firmscope.sources import landing
 from firmscope.sources.archives import extract_archives
+from firmscope.sources.exports import read_export
 from firmscope.sources.warehouse import Warehouse
 from firmscope.streaming.archive_load import start_archive_load
 
@@ -134,7 +135,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the dashboard's tables for a selection, and show its headline figures."""
-    this_year = (args.as_of or date.today()).year
+    this_year = (read_export(spark, args.export).made_on() or date.today()).year
     first, last = args.years or (NATIONWIDE.first_year, this_year)
     selection = Selection(args.states, args.sectors, first, last, last_full_year=this_year - 1)
     _show(refresh_dashboard(args.export, Warehouse(spark, args.destination), selection).headlines())
@@ -158,7 +159,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     refresh: ["landing", "warehouse", "--release", "--as-of"],
     merge: ["deliveries", "warehouse", "--compact"],
     watch: ["landing", "warehouse", "--every"],
-    dashboard: ["export", "destination", "--states", "--sectors", "--years", "--as-of"],
+    dashboard: ["export", "destination", "--states", "--sectors", "--years"],
     superseded: ["warehouse"],
 }
 

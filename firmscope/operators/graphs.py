@@ -1,30 +1,42 @@
-"""Graph algorithms on an edge list with columns `source` and `target`.
+"""Graph algorithms on an edge list with text columns `source` and `target`.
 
 Both need a number of steps that grows only with the logarithm of the longest path. Every step is
 stored on shared storage, so a lost executor costs one task, not the whole computation. Joins read
 stored tables on both sides, which lets adaptive execution split the partition of a hub.
 """
 
-from itertools import count
+import sys
+from collections.abc import Iterator
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.sources.scratch import materialized, temporary_folder
 
+# Task code is sent along with each job, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds this many Arrow batches at once: a million edges at Spark's default batch size.
+_BATCHES_PER_RUN = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the
-    neighbour, itself included, that ranks first in a fresh pseudo-random order. Edges within one
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): the nodes are put in a fresh
+    pseudo-random order, and each takes the name of the first one in its sight. That covers itself,
+    its neighbours, and whatever else the edges read by one task connect it to. Edges within one
     name vanish, so the graph shrinks by a constant factor per step until no edge is left.
     """
     with temporary_folder(edges.sparkSession, "components") as folder:
         renamings: list[DataFrame] = []
         edges = materialized(_simple_edges(edges), f"{folder}/edges")
         for step in count():
-            names = materialized(_first_ranked_neighbours(edges, step), f"{folder}/names{step}")
+            names = materialized(_first_ranked_in_sight(edges, step), f"{folder}/names{step}")
             renamings.append(names)
             edges = materialized(_renamed(edges, names), f"{folder}/edges{step}")
             if edges.isEmpty():
@@ -58,19 +70,35 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _first_ranked_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranked_ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-        for end in ("source", "target")
-    ]
+def _first_ranked_in_sight(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    ends = F.when(rank("source") < rank("target"), F.array("source", "target"))
+    ends = ends.otherwise(F.array("target", "source"))
     return (
-        edges.withColumn("first", F.least(*ranked_ends))
-        .select(F.explode(F.array("source", "target")).alias("node"), "first")
+        edges.select(ends[0].alias("earlier"), ends[1].alias("later"))
+        .withColumn("rank", rank("earlier"))
+        .mapInPandas(_combine_within_task, "node string, component string")
         .groupBy("node")
-        .agg(F.min("first")["name"].alias("component"))
+        .agg(F.min_by("component", rank("component")).alias("component"))
     )
 
 
+def _combine_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For a bounded run of edges at a time: each node with the first-ranked one that it reaches."""
+    while run := list(islice(batches, _BATCHES_PER_RUN)):
+        edges = pd.concat(run).sort_values("rank")
+        numbers, nodes = pd.factorize(np.concatenate([edges["earlier"], edges["later"]]))
+        ends, roots = numbers.reshape(2, -1), np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pd.DataFrame({"node": nodes, "component": nodes[roots]})
+
+
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """Every `source` with each other `target` that it reaches, and the fewest edges between them.
 

@@ -37,6 +37,11 @@ class Export:
     aggregates: dict[str, DataFrame]
     manifest: DataFrame
 
+    def made_on(self) -> date | None:
+        """The day that the aggregates report up to, if the manifest tells it."""
+        entry = self.manifest.first()
+        return date.fromisoformat(entry.gerado_em) if entry and entry.gerado_em else None
+
     def profile(self) -> DataFrame:
         """Each aggregate's columns with their type, rows, nulls and distinct values, as read."""
         return (

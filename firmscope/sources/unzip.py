@@ -113,12 +113,13 @@ def extract(archive: Mapping, target_uri: str) -> tuple[int, str]:
     draft = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     system.create_dir(folder)
     size, digest = 0, hashlib.sha256()
+    output = system.open_output_stream(draft)
     try:
-        with system.open_output_stream(draft) as output:
+        with output:
             for data in map(str.encode, member_text(archive)):
                 size += output.write(data)
                 digest.update(data)
-    except UnreadableArchive:
+    except Exception:
         system.delete_file(draft)
         raise
     system.move(draft, target)

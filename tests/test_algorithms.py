@@ -37,7 +37,13 @@ def tangled_edges() -> list[tuple[str, str]]:
     ]
 
 
-def test_connected_components(spark):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_connected_components(spark, monkeypatch, request, edges_per_batch):
+    """With one edge at a time, a task sees no further than the neighbours, as on a huge graph."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, edges_per_batch)
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    monkeypatch.setattr("firmscope.operators.graphs._BATCHES_PER_RUN", 1)
     neighbours = defaultdict(set)
     for a, b in tangled_edges():
         if a != b:

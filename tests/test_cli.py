@@ -47,11 +47,13 @@ def test_step_by_step(run, landing, warehouse, tmp_path):
     assert "|Ativa|-1|" in run("merge", tmp_path / "deliveries.parquet", root, "--compact")
     assert "marts/estabelecimentos/000001-full" in run("superseded", root)
 
+    run("rebuild", root, "--keep-marts", *AS_OF)
     run("export", root, "--release", NEW, *AS_OF)
     shown = run(
-        "dashboard", warehouse.export_folder, tmp_path / "reports", "--states", "SP", *AS_OF
+        "dashboard", warehouse.export_folder, tmp_path / "reports", "--states", "SP"
     )
-    assert "|ativos|NULL|2.0|" in shown and "|mais_antiga|BETASA|1891.0|" in shown
+    assert "|ativos|NULL|2.0|" in shown and "|sobrevivencia|NULL|33.3" in shown
+    assert "|mais_antiga|BETASA|1891.0|" in shown
 
 
 def test_a_rejected_file_fails_the_monthly_job_after_it_has_published(
