@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_KEYS = 500_000
+
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as part of the plan: their size is known and they need no Python workers."""
@@ -28,6 +30,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their known `count` allows it; else leave it to Spark.
+
+    Spark goes by file sizes, which overstate a few rows that many tasks have written.
+    """
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
     """The same rows, with a costly derived column evaluated once each.
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.frames import ascending, largest_first, ranked_per_group
+from firmscope.frames import ascending, broadcast_if_few, largest_first, ranked_per_group
 from firmscope.functions.dates import month_of, within, year_of
 from firmscope.functions.numbers import total
 from firmscope.functions.text import email_domain, is_real_name
@@ -187,7 +187,8 @@ def oldest_active(
     days = heads.select("data_inicio").distinct().orderBy("data_inicio").limit(earliest_days)
     last_day = days.agg(F.max("data_inicio")).first()[0]
     oldest = materialized(heads.where(F.col("data_inicio") <= last_day))
-    their_names = materialized(names.join(oldest, key, "left_semi"))
+    their_keys = broadcast_if_few(oldest.select(key), oldest.count())
+    their_names = materialized(names.join(their_keys, key, "left_semi"))
     if their_names.count() >= k:
         heads, names = oldest, their_names
 

@@ -72,9 +72,12 @@ def build_aggregates(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Replace the eleven aggregates from the stored marts, as of today unless told otherwise.
 
     Each is labelled with the version of the establishments that it counts, which is where an
-    incremental refresh takes up.
+    incremental refresh takes up. Merged deliveries are folded into the mart first, once, rather
+    than laid over it for every aggregate.
     """
-    version = warehouse.mart("estabelecimentos").version()
+    establishments = warehouse.mart("estabelecimentos")
+    establishments.compact()
+    version = establishments.version()
     plans = _aggregate_plans(read_marts(warehouse), as_of or date.today())
 
     def build(name: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmscope import schemas
 from firmscope.profiling import load_balance
 from firmscope.session import run_together
-from firmscope.sources.archives import FAILED, SKIPPED, unpack
+from firmscope.sources.archives import SKIPPED, unpack
 from firmscope.sources.landing import (
     ALL_FILES,
     FileRequest,
@@ -96,10 +96,8 @@ def load_release(
     release = pick_release(landing, release)
     with temporary_folder(spark, "load") as folder:
         unpacked = unpack(landed_archives(landing, release, request), f"{folder}/unpacked")
-        touched, failed_files = unpacked.verdicts.agg(
-            F.collect_set(F.when(F.col("legivel"), F.col("tabela"))),
-            F.count_if(F.col("status") == FAILED),
-        ).first()
+        touched = {row.tabela for row in unpacked.tally if row.readable}
+        failed_files = sum(row.rejected for row in unpacked.tally)
 
         def store(name: str) -> tuple[str, tuple[int, int]]:
             table = warehouse.staging(name)

@@ -1,29 +1,35 @@
 """Reading and comparing releases straight from their archives, without loading them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.functions.numbers import total
 from firmscope.operators import changes
-from firmscope.sources.archives import FAILED, UnpackedArchives, check_archives, unpack
+from firmscope.sources.archives import ARCHIVE_KEY, FAILED, check_archives, unpack
 from firmscope.sources.landing import landed_archives, latest_releases, pick_release
 
 
-def scan_release(landing: DataFrame, table: str, release: str | None = None) -> DataFrame:
-    """A table's records in a release, by default the latest, each after its archive's name.
+class FromArchives(NamedTuple):
+    """A result that rests on the good archives alone, and the others with their reasons."""
 
-    An archive with any fault gives no rows; such archives are logged and their verdicts stored.
-    """
-    archives = landed_archives(landing, pick_release(landing, release))
-    return _unpack_table(archives, table).records(table).drop("remessa")
+    rows: DataFrame
+    rejected: DataFrame
+
+
+def scan_release(landing: DataFrame, table: str, release: str | None = None) -> FromArchives:
+    """A table's records in a release, by default the latest, each after its archive's name."""
+    records, rejected = _read_table(landed_archives(landing, pick_release(landing, release)), table)
+    return FromArchives(records.drop("remessa"), rejected)
 
 
-def diff_latest_releases(landing: DataFrame) -> DataFrame:
+def diff_latest_releases(landing: DataFrame) -> FromArchives:
     """The establishments that differ between the two latest releases; a missing one is empty."""
     releases = latest_releases(landing, 2)
     archives = landed_archives(landing).where(F.col("remessa").isin(releases))
-    records = _unpack_table(archives, "estabelecimentos").records("estabelecimentos")
-    return changes.release_diff(records, newer=releases[0])
+    records, rejected = _read_table(archives, "estabelecimentos")
+    return FromArchives(changes.release_diff(records, newer=releases[0]), rejected)
 
 
 def compare_release_volumes(landing: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def compare_release_volumes(landing: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_table(archives: DataFrame, table: str) -> UnpackedArchives:
+def _read_table(archives: DataFrame, table: str) -> FromArchives:
     unpacked = unpack(archives.where(F.col("tabela") == table))
     unpacked.log_rejected()
-    return unpacked
+    return FromArchives(unpacked.records(table), unpacked.rejected.select(*ARCHIVE_KEY, "detalhe"))

@@ -13,7 +13,7 @@ from firmscope.sources.inputs import read_input
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The establishments added, removed or changed between the two latest landed releases."""
-    return diff_latest_releases(landed_files(spark, folder))
+    return diff_latest_releases(landed_files(spark, folder)).rows
 
 
 def release_volumes(spark: SparkSession, folder: str) -> DataFrame:

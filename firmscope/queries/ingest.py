@@ -33,8 +33,8 @@ def extract_archives(spark: SparkSession, folder: str, destination: str | None =
 
 
 def zipped_establishments(spark: SparkSession, folder: str) -> DataFrame:
-    """The establishment records in the latest release's good archives."""
-    return scan_release(landed_files(spark, folder), "estabelecimentos")
+    """The establishment records in the latest release's good archives; the others are logged."""
+    return scan_release(landed_files(spark, folder), "estabelecimentos").rows
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:

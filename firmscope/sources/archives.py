@@ -14,13 +14,13 @@ from functools import cached_property, partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmscope import schemas
-from firmscope.frames import literal_rows, spread
+from firmscope.frames import broadcast_if_few, literal_rows, spread
 from firmscope.sources import files, unzip
 from firmscope.sources.csv_files import parse_record
 from firmscope.sources.scratch import materialized, new_folder
@@ -62,7 +62,6 @@ class UnpackedArchives:
     folder: str
 
     def _part(self, name: str) -> DataFrame:
-        """Read by its own path, so that the planner sees how small the verdicts are."""
         path = f"{self.folder}/parte={name}"
         if not files.exists(self.spark, path):
             return literal_rows(self.spark, [], _UNPACKED)
@@ -77,12 +76,24 @@ class UnpackedArchives:
     def rejected(self) -> DataFrame:
         return self.verdicts.where(F.col("status") == FAILED)
 
+    @cached_property
+    def tally(self) -> list[Row]:
+        """Per `remessa` and `tabela`: how many archives are `readable`, `good` and `rejected`."""
+        counts = self.verdicts.groupBy("remessa", "tabela").agg(
+            F.count_if("legivel").alias("readable"),
+            F.count_if(F.col("status") == OK).alias("good"),
+            F.count_if(F.col("status") == FAILED).alias("rejected"),
+        )
+        return counts.collect()
+
     def records(self, table: str) -> DataFrame:
         """The records of the table's good archives, after their `remessa` and `arquivo`."""
+        blocks = self._part(table)
+        if count := sum(row.rejected for row in self.tally if row.tabela == table):
+            rejected = self.rejected.where(F.col("tabela") == table).select(ARCHIVE_KEY)
+            blocks = blocks.join(broadcast_if_few(rejected, count), ARCHIVE_KEY, "left_anti")
         return (
-            self._part(table)
-            .join(self.rejected.select(ARCHIVE_KEY), ARCHIVE_KEY, "left_anti")
-            .select(*ARCHIVE_KEY, F.explode("registros").alias("registro"))
+            blocks.select(*ARCHIVE_KEY, F.explode("registros").alias("registro"))
             .select(*ARCHIVE_KEY, parse_record(F.col("registro"), table).alias("campos"))
             .select(*ARCHIVE_KEY, "campos.*")
         )

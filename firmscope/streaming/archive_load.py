@@ -65,9 +65,8 @@ def load_batch(archives: DataFrame, warehouse: Warehouse, label: str) -> None:
             staging = warehouse.release(release).staging(table)
             staging.append(records.select(*STAGING_COLUMNS[table]), label)
 
-        good = unpacked.verdicts.where(F.col("status") == OK)
-        targets = good.select("remessa", "tabela").distinct().collect()
-        run_together(warehouse.spark, [partial(append, *target) for target in targets])
+        writes = [partial(append, row.remessa, row.tabela) for row in unpacked.tally if row.good]
+        run_together(warehouse.spark, writes)
         archive_log(warehouse).append(unpacked.verdicts.drop("legivel"), label)
 
 

@@ -12,7 +12,7 @@ from firmscope.frames import literal_rows
 from firmscope.operators.graphs import connected_components, shortest_distances
 from firmscope.operators.quantiles import exact_median
 from firmscope.operators.similarity import near_spellings
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 
 def distances_from(start, neighbours) -> dict:
@@ -38,11 +38,8 @@ def tangled_edges() -> list[tuple[str, str]]:
 
 
 @pytest.mark.parametrize("edges_per_batch", [1, 10_000])
-def test_connected_components(spark, monkeypatch, request, edges_per_batch):
+def test_connected_components(spark, monkeypatch, edges_per_batch):
     """With one edge at a time, a task sees no further than the neighbours, as on a huge graph."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(setting, edges_per_batch)
-    request.addfinalizer(lambda: spark.conf.unset(setting))
     monkeypatch.setattr("firmscope.operators.graphs._BATCHES_PER_RUN", 1)
     neighbours = defaultdict(set)
     for a, b in tangled_edges():
@@ -51,9 +48,9 @@ def test_connected_components(spark, monkeypatch, request, edges_per_batch):
             neighbours[b].add(a)
     expected = {frozenset(distances_from(node, neighbours)) for node in neighbours}
 
-    found = connected_components(
-        literal_rows(spark, tangled_edges(), "source string, target string")
-    )
+    edges = literal_rows(spark, tangled_edges(), "source string, target string")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        found = connected_components(edges)
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, expected))
 

@@ -52,9 +52,15 @@ def test_release_diff_compares_sets_of_records(spark, folder):
     assert_same_rows(changes.release_diff(spark, folder), expected)
 
 
+def test_release_diff_reports_the_archives_rejected_on_either_side(spark, messy):
+    rejected = diff_latest_releases(landed_files(spark, messy)).rejected
+    names = [(OLD, "Estabelecimentos1"), (NEW, "Estabelecimentos2")]
+    assert_same_rows(rejected.where("detalhe != ''").drop("detalhe"), names)
+
+
 def test_everything_in_a_first_release_is_new(spark, messy):
     only_release = landed_files(spark, messy).where(F.col("caminho").startswith(NEW))
-    found = diff_latest_releases(only_release).select("cnpj", "mudanca")
+    found = diff_latest_releases(only_release).rows.select("cnpj", "mudanca")
     assert_same_rows(found, [(cnpj, "novo") for cnpj in record_sets(messy, NEW)])
 
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives the rows, columns and types of that SQL."""
 
+from functools import partial
+
 import pytest
 
 from firmscope.queries import (
@@ -20,6 +22,7 @@ from firmscope.queries import (
     streams,
     streams_sql,
 )
+from firmscope.session import run_together
 from tests.support import assert_agrees_with_sql
 
 STATEMENTS = {
@@ -102,7 +105,13 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("folder", ["sample", "messy", "empty"], indirect=True)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_agrees_with_sql(spark, query, folder):
-    assert_agrees_with_sql(query(spark, folder), folder, STATEMENTS[query])
+def test_query_agrees_with_sql(spark, query, sample, messy, empty):
+    def check(folder: str) -> None:
+        try:
+            assert_agrees_with_sql(query(spark, folder), folder, STATEMENTS[query])
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    run_together(spark, [partial(check, folder) for folder in (sample, messy, empty)])
