@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -25,7 +26,21 @@ log = logging.getLogger(__name__)
 
 _ROWS_SHOWN = 100
 
+
+def file_name(name: str) -> str:
+    return landing.FileRequest(file=name).file
+
+
+def query_name(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"firmscope.queries.{name}")
+    except AttributeError as error:
+        raise ValueError(name) from error
+
+
 _ARGUMENTS = {
+    "name": {"type": query_name, "help": "module and function, such as analyses.business_groups"},
+    "tables": {"help": "a warehouse, or a folder of NAME.parquet tables"},
     "landing": {"help": "folder of RELEASE/NAME.zip files, or a Parquet table of such files"},
     "warehouse": {"help": "folder of the stored tables"},
     "destination": {"help": "folder for the output"},
@@ -33,7 +48,7 @@ _ARGUMENTS = {
     "export": {"help": "folder of the published aggregates"},
     "--release": {"help": "release as YYYY-MM-DD"},
     "--group": {"choices": landing.FILE_GROUPS, "help": "only this group of files"},
-    "--file": {"help": "only this file, such as Empresas3"},
+    "--file": {"type": file_name, "help": "only this file, such as Empresas3"},
     "--replace": {"action": "store_true", "help": "replace the touched tables, do not append"},
     "--run-id": {"help": "a name for this load; repeating it resumes instead of appending again"},
     "--as-of": {"type": date.fromisoformat, "help": "last day to report on; today by default"},
@@ -141,6 +156,11 @@ def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(refresh_dashboard(args.export, Warehouse(spark, args.destination), selection).headlines())
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the result of a ready-made query to a new Parquet folder."""
+    args.name(spark, args.tables).write.parquet(args.destination)
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that later writes have replaced, for a retention job to clear."""
     for path in Warehouse(spark, args.warehouse).superseded():
@@ -160,6 +180,7 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     merge: ["deliveries", "warehouse", "--compact"],
     watch: ["landing", "warehouse", "--every"],
     dashboard: ["export", "destination", "--states", "--sectors", "--years"],
+    query: ["name", "tables", "destination"],
     superseded: ["warehouse"],
 }
 

@@ -20,8 +20,8 @@ from firmscope.sources.scratch import materialized, temporary_folder
 # Task code is sent along with each job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task holds this many Arrow batches at once: a million edges at Spark's default batch size.
-_BATCHES_PER_RUN = 100
+# A task holds this many Arrow batches at once: 250,000 edges at Spark's default batch size.
+_BATCHES_PER_RUN = 25
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

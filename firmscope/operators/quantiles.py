@@ -43,7 +43,8 @@ def exact_median(rows: DataFrame, key: str, value: str, weight: str) -> DataFram
         .drop("n")
     )
     in_middle = F.equal_null(key, "middle_key") & F.equal_null("band", "middle_band")
-    rank = below + F.sum(size).over(Window.partitionBy(key, "band").orderBy(value))
+    so_far = group.orderBy(value)
+    rank = F.min(below).over(so_far) + F.sum(size).over(so_far)
     lower = F.min(F.when(2 * F.col("rank") >= total, F.col(value)))
     upper = F.min(F.when(2 * F.col("rank") > total, F.col(value)))
     return (

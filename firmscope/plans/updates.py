@@ -50,11 +50,10 @@ def refresh_status_counts(warehouse: Warehouse) -> DataFrame:
     if counted < base.number:
         aggregate.replace(status_counts(mart.read(current), activities), str(current))
     elif counted < current:
-        changed = mart.scan([batch for batch in merged if batch.number > counted]).select("cnpj")
-        leaving, entering = (
-            status_counts(mart.read(version).join(changed, "cnpj", "left_semi"), activities)
-            for version in (counted, current)
-        )
+        uncounted = [batch for batch in merged if batch.number > counted]
+        replaced = mart.read(counted).join(mart.scan(uncounted), "cnpj", "left_semi")
+        leaving = status_counts(replaced, activities)
+        entering = status_counts(mart.latest(uncounted), activities)
         aggregate.replace(changes.adjusted_status_counts(before, leaving, entering), str(current))
     return changes.status_movement(before, aggregate.read())
 

@@ -17,16 +17,19 @@ def read_csv(
     table: str,
     encoding: str = "UTF-8",
     line_end: str | None = None,
+    line_breaks_in_fields: bool = True,
 ) -> DataFrame:
     """Read files into the columns of a staging table, by position. Empty fields are null.
 
     A record with the wrong number of fields fails the job, whichever columns are selected.
-    Without `line_end`, each file's first line break tells how its records end. Fields may hold
-    line breaks, so one task reads each file.
+    Without `line_end`, each file's first line break tells how its records end. If fields may hold
+    line breaks, one task must read each file; otherwise Spark splits large files.
     """
     reader = spark.read.schema(schemas.STAGING[table]).options(**DIALECT, columnPruning=False)
     paths = paths if isinstance(paths, str) else list(paths)
-    return reader.csv(paths, encoding=encoding, lineSep=line_end, multiLine=True, mode="FAILFAST")
+    return reader.csv(
+        paths, encoding=encoding, lineSep=line_end, multiLine=line_breaks_in_fields, mode="FAILFAST"
+    )
 
 
 def parse_record(record: Column, table: str) -> Column:

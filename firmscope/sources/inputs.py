@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from firmscope import schemas
 from firmscope.sources import files
+from firmscope.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     **schemas.STAGING,
@@ -20,6 +21,9 @@ def input_path(folder: str, table: str) -> str:
 
 
 def read_input(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The named table. The folder may also be a warehouse, which supplies its staging tables."""
+    if table in schemas.STAGING and (staged := Warehouse(spark, folder).staging(table)).exists():
+        return staged.read()
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(input_path(folder, table))
 
 

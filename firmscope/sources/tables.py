@@ -126,11 +126,13 @@ class KeyedTable(Table):
         base = self.scan(batches[:1])
         if len(batches) == 1:
             return base
-        changes = self.scan(batches[1:])
-        untouched = base.join(changes.select(self.key), self.key, "left_anti")
-        if len(batches) > 2:
-            changes = latest_per_key(changes, [self.key], self.recency)
-        return untouched.unionByName(changes).select(base.columns)
+        untouched = base.join(self.scan(batches[1:]), self.key, "left_anti")
+        return untouched.unionByName(self.latest(batches[1:])).select(base.columns)
+
+    def latest(self, appended: list[Batch]) -> DataFrame:
+        """The row that stands for each key in some of the appended batches."""
+        rows = self.scan(appended)
+        return latest_per_key(rows, [self.key], self.recency) if len(appended) > 1 else rows
 
     def compact(self) -> None:
         """Fold the appended rows into a new full batch, so that readers need no join."""

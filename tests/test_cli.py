@@ -63,9 +63,18 @@ def test_a_rejected_file_fails_the_monthly_job_after_it_has_published(
     assert "|linhas|estabelecimentos|9.0|" in run("refresh", landing, warehouse.root, status=1)
 
 
-def test_watching_fills_the_staging_of_each_release(run, landing, warehouse):
+def test_watching_fills_the_staging_of_each_release(run, landing, warehouse, tmp_path):
     run("watch", landing, warehouse.root)
-    assert warehouse.release(NEW).staging("estabelecimentos").read().count() == 9
+    run("query", "reports.kpi_stock", warehouse.release(NEW).root, tmp_path / "stock")
+    assert pq.read_table(tmp_path / "stock").drop("pct").to_pylist() == [{"total": 9, "ativos": 5}]
+
+
+@pytest.mark.parametrize(
+    "arguments", [["load", "a", "b", "--file", "Outros0"], ["query", "reports.unknown", "a", "b"]]
+)
+def test_unknown_names_are_usage_errors(arguments):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(arguments)
 
 
 def test_missing_input_fails_with_a_message(run, warehouse, caplog):

@@ -12,7 +12,7 @@ from firmscope.sources.archives import extract_archives, unpack
 from firmscope.sources.csv_files import read_csv
 from firmscope.sources.landing import FileRequest
 from tests.landed import NEW, OLD, faulty_landing, read_archives
-from tests.support import assert_agrees_with_sql, assert_same_rows, csv_text, land, zipped
+from tests.support import assert_agrees_with_sql, assert_same_rows, csv_text, land, settings, zipped
 
 both_landings = pytest.mark.parametrize("folder", ["sample", "messy"], indirect=True)
 
@@ -140,6 +140,16 @@ def test_a_stated_line_end_keeps_quoted_breaks_of_any_kind(spark, tmp_path, line
     assert_same_rows(records, [("1", "a\rb\r\nc\nd"), ("2", "e")])
 
 
+def test_files_without_quoted_line_breaks_are_split(spark, tmp_path):
+    records = [(str(code), "A;B") for code in range(1000)]
+    path = tmp_path / "Cnaes.csv"
+    path.write_text(csv_text(records))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        rows = read_csv(spark, str(path), "cnaes", line_breaks_in_fields=False)
+        assert rows.rdd.getNumPartitions() > 1
+        assert_same_rows(rows, records)
+
+
 @pytest.mark.parametrize("bad_record", ["2", "2;b;c"])
 def test_a_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, bad_record):
     path = tmp_path / "Cnaes.csv"
