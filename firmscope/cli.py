@@ -28,10 +28,12 @@ _ROWS_SHOWN = 100
 
 
 def file_name(name: str) -> str:
+    """An argument type that refuses names which no staging table takes."""
     return landing.FileRequest(file=name).file
 
 
 def query_name(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """An argument type that finds a ready-made query."""
     try:
         return pkgutil.resolve_name(f"firmscope.queries.{name}")
     except AttributeError as error:
@@ -197,6 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("firmscope").setLevel(logging.INFO)
     try:
         args.run(start_session(), args)
     except (LoadFailed, FileNotFoundError) as error:

@@ -53,6 +53,7 @@ def ascending(*columns: str) -> list[Column]:
 
 
 def largest_first(measure: str, *tie_breaks: str) -> list[Column]:
+    """The order of a ranking: ties go to the smaller value, with null last."""
     return [F.desc(measure), *ascending(*tie_breaks)]
 
 

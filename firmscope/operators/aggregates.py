@@ -218,6 +218,7 @@ def head_offices_per_company(
 
 
 def declared_capital(companies: DataFrame) -> DataFrame:
+    """The company rows whose share capital is readable and positive."""
     return companies.select("cnpj_basico", "capital_social").where(F.col("capital_social") > 0)
 
 

@@ -30,6 +30,8 @@ TABS = {
 
 @dataclass(frozen=True)
 class Dashboard:
+    """The report tables by name."""
+
     tables: dict[str, DataFrame]
 
     def tab(self, name: str) -> dict[str, DataFrame]:

@@ -15,6 +15,11 @@ def store_with_report(
 ) -> DataFrame:
     """Store `output` as result `name` and its report as `name_report`; return the former."""
     stored = warehouse.store_result(name, output)
-    warehouse.store_result(f"{name}_report", report(stored))
-    log.info("the report on %s is in %s", name, warehouse.result(f"{name}_report").folder)
+    table = f"{name}_report"
+    figures = warehouse.store_result(table, report(stored))
+    if log.isEnabledFor(logging.INFO):
+        first_rows = [row.asDict() for row in figures.take(3)]
+        log.info(
+            "%s is in %s and begins with %s", table, warehouse.result(table).folder, first_rows
+        )
     return stored

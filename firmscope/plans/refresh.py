@@ -16,6 +16,8 @@ from firmscope.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class RefreshResult:
+    """The outcome of the load, the stored quality figures, and the new export edition."""
+
     load: LoadResult
     quality: DataFrame
     export_path: str

@@ -16,6 +16,8 @@ QUARANTINE_TABLE = "quarantined_establishments"
 
 
 class Validation(NamedTuple):
+    """The two stored tables."""
+
     valid: DataFrame
     quarantined: DataFrame
 

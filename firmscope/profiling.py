@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.frames import literal_rows, union_all
+from firmscope.functions.numbers import total
 
 
 def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -41,34 +42,34 @@ def column_layout(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table, empty ones too: its rows, nulls and distinct values."""
-    keys = ["tabela", "coluna", "tipo"]
+    columns = [(name, *column) for name, rows in tables.items() for column in rows.dtypes]
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(column).alias("coluna"),
-                F.lit(kind).alias("tipo"),
-                F.col(column).cast("string").alias("valor"),
-            )
-            for column, kind in rows.dtypes
-        ]
-        return rows.select(F.lit(name).alias("tabela"), F.inline(F.array(*entries)))
+        """Every value under its column's number, which is cheaper to shuffle than the names."""
+        entries = (
+            F.struct(F.lit(number).alias("number"), F.col(column).cast("string").alias("valor"))
+            for number, (table, column, _) in enumerate(columns)
+            if table == name
+        )
+        return rows.select(F.inline(F.array(*entries)))
 
-    values = union_all(cells(*table) for table in tables.items()).groupBy(*keys, "valor").count()
-    blank = literal_rows(
-        values.sparkSession,
-        [(name, *column, None, 0) for name, rows in tables.items() for column in rows.dtypes],
-        "tabela string, coluna string, tipo string, valor string, count bigint",
-    )
-    return (
-        values.unionByName(blank)
-        .groupBy(keys)
+    figures = (
+        union_all(cells(*table) for table in tables.items())
+        .groupBy("number", "valor")
+        .count()
+        .groupBy("number")
         .agg(
-            F.sum("count").alias("linhas"),
-            F.sum(F.when(F.isnull("valor"), F.col("count"))).alias("nulos"),
+            total("count").alias("linhas"),
+            total("count", F.isnull("valor")).alias("nulos"),
             F.count("valor").alias("distintos"),
         )
     )
+    names = literal_rows(
+        figures.sparkSession,
+        [(number, *column) for number, column in enumerate(columns)],
+        "number int, tabela string, coluna string, tipo string",
+    )
+    return names.join(figures, "number", "left").drop("number").fillna(0)
 
 
 def load_balance(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:

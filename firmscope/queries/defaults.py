@@ -19,4 +19,5 @@ FOCUS = Selection(
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse in the shared working folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"))

@@ -101,6 +101,7 @@ def read_export(
 
 
 def read_manifest(spark: SparkSession, edition: str) -> DataFrame:
+    """An edition's manifest as one row, or no row if it has none."""
     path = f"{edition}/{MANIFEST_FILE}"
     if not files.exists(spark, path):
         return literal_rows(spark, [], schemas.MANIFEST)

@@ -25,6 +25,8 @@ _BATCH_NAME = re.compile(rf"/([0-9]+)-({FULL}|{ADDED})(?:-([\w.-]+))?\Z")
 
 @dataclass(frozen=True, order=True)
 class Batch:
+    """One write to a table, as the name of its folder tells it."""
+
     number: int
     kind: str
     label: str | None
@@ -76,6 +78,7 @@ class Table:
         return max((batch.number for batch in self.batches()), default=0)
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The rows now, or at an earlier version. Later writes do not change the DataFrame."""
         return self.scan(self.batches(version))
 
     def scan(self, batches: list[Batch]) -> DataFrame:
@@ -91,6 +94,7 @@ class Table:
             self.replace(literal_rows(self.spark, [], self.schema))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make these rows the whole table, once all of them are written."""
         self._write(rows, FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:

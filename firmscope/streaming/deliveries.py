@@ -4,11 +4,15 @@ A delivery can be sent again at any distance in time and none may be dropped as
 streams have no watermark. They remember every delivery number, in a state store on disk.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firmscope.functions.dates import parse_date, parse_dashed_date, utc_day
+from firmscope.functions.dates import parse_dashed_date, parse_date, utc_day
 from firmscope.operators.changes import identified_deliveries
 from firmscope.operators.code_lists import with_listed_flag
 from firmscope.schemas import DELIVERY_ORDER
@@ -21,6 +25,7 @@ DELIVERY_QUALITY = "delivery_quality"
 
 
 def current_status(warehouse: Warehouse) -> KeyedTable:
+    """One row per delivered establishment. Its count only grows, so it orders the updates."""
     schema = (
         "cnpj string, remessa string, entrega_id bigint, situacao string, data_situacao date, "
         "entregas bigint"
@@ -30,6 +35,7 @@ def current_status(warehouse: Warehouse) -> KeyedTable:
 
 
 def delivery_quality(warehouse: Warehouse) -> Table:
+    """One row per day of arrival and release."""
     schema = (
         "dia date, remessa string, entregas bigint, atrasadas bigint, sem_data bigint, "
         "cnae_orfao bigint"
@@ -37,6 +43,21 @@ def delivery_quality(warehouse: Warehouse) -> Table:
     return warehouse.result(DELIVERY_QUALITY, schema)
 
 
+def _once_each(deliveries: DataFrame) -> DataFrame:
+    """Each delivery once, however often and however late it is sent again.
+
+    On a stream Spark shuffles all copies to one task, so each task first drops those it can see.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = batch["entrega_id"]
+            yield batch.take(pc.index_in(numbers.unique(), numbers))
+
+    thinned = deliveries.mapInArrow(without_nearby_copies, deliveries.schema)
+    return thinned.dropDuplicates(["entrega_id"])
+
+
 def start_current_status(
     deliveries: DataFrame, warehouse: Warehouse, every: str | None = None, compact_after: int = 32
 ) -> StreamingQuery:
@@ -51,7 +72,7 @@ def start_current_status(
     statuses = (
         identified_deliveries(deliveries)
         .select("cnpj", *DELIVERY_ORDER, "situacao", "data_situacao")
-        .dropDuplicates(["entrega_id"])
+        .transform(_once_each)
         .groupBy("cnpj")
         .agg(latest.alias("latest"), F.count("*").alias("entregas"))
         .select("cnpj", "latest.*", "entregas")
@@ -92,7 +113,7 @@ def start_delivery_quality(
         with_listed_flag(deliveries, code, cnaes, "listed")
         .withColumns(faults)
         .select("entrega_id", day.alias("dia"), "remessa", *faults)
-        .dropDuplicates(["entrega_id"])
+        .transform(_once_each)
         .groupBy("dia", "remessa")
         .agg(F.count("*").alias("entregas"), *(F.count_if(name).alias(name) for name in faults))
     )

@@ -17,6 +17,7 @@ LIVE_FLOWS = "live_monthly_flows"
 
 
 def live_flows(warehouse: Warehouse) -> Table:
+    """Like the published flows, except that a null state or sector has one row for both sides."""
     return warehouse.result(LIVE_FLOWS, schemas.AGGREGATES["agg_saldo_mensal"])
 
 

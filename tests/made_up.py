@@ -137,5 +137,5 @@ def messy_registry(seed: int = 1) -> dict[str, list[dict]]:
         "estabelecimentos": rows(1000),
         "socios": rows(150),
         "simples": rows(100),
-        "atualizacoes": deliveries + deliveries[:30],
+        "atualizacoes": deliveries + deliveries[:30] + deliveries[:1] * 120,
     }

@@ -104,6 +104,12 @@ def test_every_state_with_a_history_gets_twelve_forecasts(spark, folder):
     assert all(0 <= row.previsao < float("inf") for row in found.collect())
 
 
+def test_the_quality_report_is_logged(spark, messy, caplog):
+    caplog.set_level("INFO", "firmscope")
+    models.openings_forecast(spark, messy)
+    assert "erro_ano_anterior" in caplog.text
+
+
 def test_forecast_ignores_the_year_that_it_forecasts(spark, sample):
     sites = marts.establishments(spark, sample)
     past_only = sites.where(F.col("data_inicio") < date(2025, 1, 1))
