@@ -1,7 +1,8 @@
 """Starting a Spark session and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,27 @@ def start_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Apply settings to the session within the block, and put the earlier ones back after it."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that small ones fill the gaps that large ones leave.
 

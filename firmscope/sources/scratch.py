@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmscope.session import is_local
 from firmscope.sources import files
 
 
@@ -16,7 +17,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="firmscope-"))
     return context.getCheckpointDir()

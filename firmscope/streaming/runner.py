@@ -1,14 +1,20 @@
 """Starting a stream whose progress is kept in the warehouse, beside the tables that it feeds."""
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmscope.session import changed_settings, is_local
 from firmscope.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SMALL_STATE_PARTITIONS = 32
+
+_STARTING = Lock()
 
 
 def start_stream(
@@ -32,12 +38,17 @@ def start_stream(
         .foreachBatch(lambda batch, number: store(batch, f"batch{number}"))
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = rows.sparkSession.conf
-    if not large_state or settings.get(_STATE_STORE, None):
-        return writer.start()
-    # A stream copies the session's settings as it starts, so the change need not outlast that.
-    settings.set(_STATE_STORE, _ON_DISK)
-    try:
+    spark = rows.sparkSession
+    # A stream copies the session's settings as it starts, so the changes need not outlast that.
+    with _STARTING, changed_settings(spark, _state_settings(spark, large_state)):
         return writer.start()
-    finally:
-        settings.unset(_STATE_STORE)
+
+
+def _state_settings(spark: SparkSession, large_state: bool) -> dict[str, object]:
+    """Every state partition costs files in every micro-batch, and Spark never merges them."""
+    partitions = int(spark.conf.get(_PARTITIONS))
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    if large_state:
+        return {_PARTITIONS: partitions, _STATE_STORE: spark.conf.get(_STATE_STORE, _ON_DISK)}
+    return {_PARTITIONS: min(partitions, _SMALL_STATE_PARTITIONS)}

@@ -19,9 +19,6 @@ from firmscope.frames import literal_rows
 from firmscope.sources.inputs import INPUT_SCHEMAS
 from firmscope.sources.tables import Table, next_batch_path
 
-# How Spark plans when no table looks small.
-WITHOUT_AUTOMATIC_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
-
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -119,18 +116,6 @@ def land(folder: Path, files: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Depart from Spark's defaults within the block."""
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def stop_before_writing(table_path: str) -> Iterator[None]:
     """Expect the job in the block to stop, halfway through writing the table at this path."""

@@ -1,4 +1,4 @@
-"""The general operators, against brute force on random and worst-case input."""
+"""The general operators, against brute force on made-up random and worst-case input."""
 
 import random
 import statistics
@@ -12,7 +12,8 @@ from firmscope.frames import literal_rows
 from firmscope.operators.graphs import connected_components, shortest_distances
 from firmscope.operators.quantiles import exact_median
 from firmscope.operators.similarity import near_spellings
-from tests.support import assert_same_rows, settings
+from firmscope.session import changed_settings
+from tests.support import assert_same_rows
 
 
 def distances_from(start, neighbours) -> dict:
@@ -49,7 +50,7 @@ def test_connected_components(spark, monkeypatch, edges_per_batch):
     expected = {frozenset(distances_from(node, neighbours)) for node in neighbours}
 
     edges = literal_rows(spark, tangled_edges(), "source string, target string")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
         found = connected_components(edges)
     members = found.groupBy("component").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in members) == sorted(map(sorted, expected))

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.queries import ingest, ingest_sql
+from firmscope.session import changed_settings
 from firmscope.sources import landing
 from firmscope.sources.archives import extract_archives, unpack
 from firmscope.sources.csv_files import read_csv
 from firmscope.sources.landing import FileRequest
 from tests.landed import NEW, OLD, faulty_landing, read_archives
-from tests.support import assert_agrees_with_sql, assert_same_rows, csv_text, land, settings, zipped
+from tests.support import assert_agrees_with_sql, assert_same_rows, csv_text, land, zipped
 
 both_landings = pytest.mark.parametrize("folder", ["sample", "messy"], indirect=True)
 
@@ -144,7 +145,7 @@ def test_files_without_quoted_line_breaks_are_split(spark, tmp_path):
     records = [(str(code), "A;B") for code in range(1000)]
     path = tmp_path / "Cnaes.csv"
     path.write_text(csv_text(records))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
         rows = read_csv(spark, str(path), "cnaes", line_breaks_in_fields=False)
         assert rows.rdd.getNumPartitions() > 1
         assert_same_rows(rows, records)

@@ -6,7 +6,7 @@ import pytest
 
 from firmscope.operators.aggregates import active_by_activity
 from firmscope.queries import aggregates, analyses, estimates, ingest, marts, quality, reports
-from tests.support import WITHOUT_AUTOMATIC_BROADCASTS, settings
+from firmscope.session import changed_settings
 
 
 @pytest.fixture
@@ -84,7 +84,7 @@ def test_picking_files_does_not_read_their_content(spark, sample, plan):
 
 
 def test_archive_records_are_parsed_once_and_never_shuffled(spark, sample, plan):
-    with settings(spark, WITHOUT_AUTOMATIC_BROADCASTS):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         text = plan(ingest.zipped_establishments(spark, sample))
     assert "Exchange" not in operators(text)
     assert text.count("from_csv") == 1

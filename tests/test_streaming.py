@@ -10,6 +10,7 @@ import pytest
 
 from firmscope.queries import marts, streams, streams_sql
 from firmscope.queries.defaults import AS_OF
+from firmscope.session import changed_settings
 from firmscope.sources.inputs import read_input, stream_input
 from firmscope.streaming import archive_load, deliveries, flows
 from tests.landed import NEW, OLD, faulty_landing, good_records, read_archives
@@ -63,6 +64,16 @@ def test_delivery_quality(spark, messy, warehouse, tmp_path):
     assert spark.conf.getAll == settings
 
 
+def test_small_state_is_not_spread_over_all_shuffle_partitions(spark, nine_sites, warehouse):
+    rows = stream_input(spark, nine_sites, "estabelecimentos")
+    activities = marts.dim_activity(spark, nine_sites)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        flows.start_monthly_flows(rows, activities, warehouse, AS_OF).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    state = Path(warehouse.stream_folder(flows.LIVE_FLOWS), "state", "0")
+    assert 0 < len(list(state.glob("[0-9]*"))) <= 32
+
+
 def expected_totals(folder: str) -> list[tuple]:
     good, bad, records = Counter(), Counter(), Counter()
     for file in read_archives(folder):
