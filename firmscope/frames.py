@@ -30,12 +30,12 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+def broadcast_if_few(keys: DataFrame, count: int, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Mark narrow rows for broadcast if their known `count` allows it; else leave it to Spark.
 
     Spark goes by file sizes, which overstate a few rows that many tasks have written.
     """
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return F.broadcast(keys) if count <= limit else keys
 
 
 def computed_once(rows: DataFrame, column: str) -> DataFrame:
@@ -47,6 +47,11 @@ def computed_once(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(column)))
 
 
+def each_below(count: Column | str) -> Column:
+    """One row for each number from 0 to `count` - 1, to copy a row to every part of a split key."""
+    return F.explode(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1))
+
+
 def ascending(*columns: str) -> list[Column]:
     """A sort order with nulls last."""
     return [F.asc_nulls_last(column) for column in columns]

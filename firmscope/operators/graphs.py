@@ -1,8 +1,7 @@
-"""Graph algorithms on an edge list with text columns `source` and `target`.
+"""Graph algorithms on an edge list with the columns `source` and `target`.
 
 Both need a number of steps that grows only with the logarithm of the longest path. Every step is
-stored on shared storage, so a lost executor costs one task, not the whole computation. Joins read
-stored tables on both sides, which lets adaptive execution split the partition of a hub.
+stored on shared storage, so a lost executor costs one task, not the whole computation.
 """
 
 import sys
@@ -15,7 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.sources.scratch import materialized, temporary_folder
+from firmscope.frames import each_below
+from firmscope.session import shuffle_partitions
+from firmscope.sources.scratch import materialized, workspace
 
 # Task code is sent along with each job, so the package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,23 +24,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task holds this many Arrow batches at once: 250,000 edges at Spark's default batch size.
 _BATCHES_PER_RUN = 25
 
+# The paths through one node are made in tiles of about this many sources by this many targets.
+_TILE_SIDE = 256
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, path: str | None = None) -> DataFrame:
     """Each `node` that is linked to another, with its `component`, named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): the nodes are put in a fresh
     pseudo-random order, and each takes the name of the first one in its sight. That covers itself,
     its neighbours, and whatever else the edges read by one task connect it to. Edges within one
     name vanish, so the graph shrinks by a constant factor per step until no edge is left.
+    Nodes are strings or numbers. The result is stored at `path`, or in a folder of its own.
     """
-    with temporary_folder(edges.sparkSession, "components") as folder:
+    with workspace(edges.sparkSession, "components") as work:
         renamings: list[DataFrame] = []
-        edges = materialized(_simple_edges(edges), f"{folder}/edges")
+        edges = work.store(_simple_edges(edges))
         for step in count():
-            names = materialized(_first_ranked_in_sight(edges, step), f"{folder}/names{step}")
+            names = work.store(_first_ranked_in_sight(edges, step))
             renamings.append(names)
-            edges = materialized(_renamed(edges, names), f"{folder}/edges{step}")
-            if edges.isEmpty():
+            edges, left = work.counted(_renamed(edges, names))
+            if not left:
                 break
 
         # Following the renamings from the last one back keeps most of the joins small.
@@ -49,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             components = names.join(later, "component", "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        return materialized(components)
+        return materialized(components, path)
 
 
 def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
@@ -74,12 +79,13 @@ def _first_ranked_in_sight(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
+    node = edges.schema["source"].dataType.simpleString()
     ends = F.when(rank("source") < rank("target"), F.array("source", "target"))
     ends = ends.otherwise(F.array("target", "source"))
     return (
         edges.select(ends[0].alias("earlier"), ends[1].alias("later"))
         .withColumn("rank", rank("earlier"))
-        .mapInPandas(_combine_within_task, "node string, component string")
+        .mapInPandas(_combine_within_task, f"node {node}, component {node}")
         .groupBy("node")
         .agg(F.min_by("component", rank("component")).alias("component"))
     )
@@ -99,7 +105,7 @@ def _combine_within_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
         yield pd.DataFrame({"node": nodes, "component": nodes[roots]})
 
 
-def shortest_distances(edges: DataFrame) -> DataFrame:
+def shortest_distances(edges: DataFrame, path: str | None = None) -> DataFrame:
     """Every `source` with each other `target` that it reaches, and the fewest edges between them.
 
     Once all distances up to n are known, a distance up to 2n is one of exactly n followed by a
@@ -107,17 +113,58 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
     """
     pair, no_loop = ["source", "target"], F.col("source") != F.col("target")
     direct = edges.where(no_loop).distinct().withColumn("distance", F.lit(1).cast("bigint"))
-    known = newest = materialized(direct)
-    horizon = 1
-    while not (farthest := newest.where(F.col("distance") == horizon)).isEmpty():
-        newest = materialized(
-            farthest.select("source", F.col("target").alias("via"))
-            .join(known.withColumnRenamed("source", "via"), "via")
-            .where(no_loop)
-            .groupBy(pair)
-            .agg((F.min("distance") + horizon).alias("distance"))
-            .join(known, pair, "left_anti")
-        )
-        known = known.unionByName(newest)
-        horizon *= 2
-    return known
+    with workspace(edges.sparkSession, "distances") as work:
+        known = newest = work.store(direct)
+        for horizon in (2**step for step in count()):
+            farthest = newest.where(F.col("distance") == horizon)
+            arriving = farthest.select("source", F.col("target").alias("via"))
+            leaving = known.withColumnRenamed("source", "via")
+            grids, paths = work.measured(_grids(arriving, leaving), F.sum("paths"))
+            if not paths:
+                return materialized(known, path)
+            newest = work.store(
+                _joined_in_tiles(arriving, leaving, grids, paths)
+                .where(no_loop)
+                .groupBy(pair)
+                .agg((F.min("distance") + horizon).alias("distance"))
+                .join(known, pair, "left_anti")
+            )
+            known = known.unionByName(newest)
+
+
+def _grids(arriving: DataFrame, leaving: DataFrame) -> DataFrame:
+    """For each node that paths pass `via`: their number, and the grid of tiles that holds them."""
+    sources = arriving.groupBy("via").agg(F.count("*").alias("sources"))
+    targets = leaving.groupBy("via").agg(F.count("*").alias("targets"))
+    return sources.join(targets, "via").select(
+        "via",
+        (F.col("sources") * F.col("targets")).alias("paths"),
+        F.ceil(F.col("sources") / _TILE_SIDE).alias("rows"),
+        F.ceil(F.col("targets") / _TILE_SIDE).alias("columns"),
+    )
+
+
+def _joined_in_tiles(
+    arriving: DataFrame, leaving: DataFrame, grids: DataFrame, paths: int
+) -> DataFrame:
+    """The join on `via`, in tasks that are sized by what they produce.
+
+    Adaptive execution goes by what a task reads, and a hub's two sides are tiny beside their product.
+    """
+    tile = ["via", "row", "column"]
+    tasks = min(paths // _TILE_SIDE**2 + 1, shuffle_partitions(grids.sparkSession))
+    sources = arriving.join(grids, "via").select(
+        "source",
+        "via",
+        F.pmod(F.xxhash64("source"), "rows").alias("row"),
+        each_below("columns").alias("column"),
+    )
+    targets = leaving.join(grids, "via").select(
+        *leaving.columns,
+        each_below("rows").alias("row"),
+        F.pmod(F.xxhash64("target"), "columns").alias("column"),
+    )
+    # The hint keeps the tiles in their tasks even where one side is small enough to broadcast.
+    return sources.repartition(tasks, *tile).join(
+        targets.repartition(tasks, *tile).hint("merge"), tile
+    )

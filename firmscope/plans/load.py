@@ -18,7 +18,7 @@ from firmscope.sources.landing import (
     landed_archives,
     pick_release,
 )
-from firmscope.sources.scratch import temporary_folder
+from firmscope.sources.scratch import workspace
 from firmscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,8 +94,8 @@ def load_release(
     """
     spark = warehouse.spark
     release = pick_release(landing, release)
-    with temporary_folder(spark, "load") as folder:
-        unpacked = unpack(landed_archives(landing, release, request), f"{folder}/unpacked")
+    with workspace(spark, "load") as work:
+        unpacked = unpack(landed_archives(landing, release, request), work.new_path())
         touched = {row.tabela for row in unpacked.tally if row.readable}
         failed_files = sum(row.rejected for row in unpacked.tally)
 

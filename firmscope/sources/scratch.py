@@ -1,26 +1,28 @@
 """Working space on shared storage, where intermediate results outlive any one executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from firmscope.session import is_local
+from firmscope.frames import MAX_BROADCAST_KEYS, broadcast_if_few
 from firmscope.sources import files
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firmscope-"))
-    return context.getCheckpointDir()
+    """The folder named by `spark.checkpoint.dir`, or else one in Spark's own table warehouse.
+
+    Every executor of a cluster can reach either of them.
+    """
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    )
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -28,24 +30,59 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/firmscope-{purpose}-{uuid.uuid4().hex}"
 
 
+def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write the rows to shared storage and read them back.
+
+    This cuts their lineage, and tells the planner their real size before it picks a join. Without
+    a `path` they stay in a folder of their own, so use that only for what a job returns.
+    """
+    spark = rows.sparkSession
+    path = path or new_folder(spark, "result")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured(rows: DataFrame, measure: Column, path: str | None = None) -> tuple[DataFrame, Any]:
+    """The rows materialized, and an aggregate of them that is taken while they are written."""
+    seen = Observation()
+    stored = materialized(rows.observe(seen, measure.alias("measure")), path)
+    return stored, seen.get["measure"]
+
+
+def lookup(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS, path: str | None = None) -> DataFrame:
+    """Narrow rows materialized for joining: broadcast up to `limit` rows, and shuffled beyond."""
+    return broadcast_if_few(*measured(keys, F.count("*"), path), limit)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The folder for one job's intermediate steps."""
+
+    folder: str
+
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return materialized(rows, self.new_path())
+
+    def measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        return measured(rows, measure, self.new_path())
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        return self.measured(rows, F.count("*"))
+
+    def lookup(self, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
+        return lookup(keys, limit, self.new_path())
+
+
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
     """Create a new folder on shared storage and remove it again when the block ends."""
     folder = new_folder(spark, purpose)
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
     try:
-        yield folder
+        yield Workspace(folder)
     finally:
         system.delete(location, True)
-
-
-def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to shared storage and read them back.
-
-    This cuts their lineage, and tells the planner their real size before it picks a join.
-    """
-    spark = rows.sparkSession
-    path = path or new_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from firmscope.schemas import STAGING_COLUMNS
 from firmscope.session import run_together
 from firmscope.sources.archives import ARCHIVE_KEY, FAILED, OK, unpack
 from firmscope.sources.landing import is_file_table, landed_archives, read_landing, stream_landing
-from firmscope.sources.scratch import temporary_folder
+from firmscope.sources.scratch import workspace
 from firmscope.sources.tables import Table
 from firmscope.sources.warehouse import Warehouse
 from firmscope.streaming.runner import start_stream
@@ -57,8 +57,8 @@ def _new_empty_files(spark: SparkSession, folder: str, log: Table) -> DataFrame:
 
 def load_batch(archives: DataFrame, warehouse: Warehouse, label: str) -> None:
     """Store one batch of archives. A table takes a label once, so a retry adds what is missing."""
-    with temporary_folder(warehouse.spark, "stream-load") as folder:
-        unpacked = unpack(archives, f"{folder}/unpacked")
+    with workspace(warehouse.spark, "stream-load") as work:
+        unpacked = unpack(archives, work.new_path())
 
         def append(release: str, table: str) -> None:
             records = unpacked.records(table).where(F.col("remessa") == release)
