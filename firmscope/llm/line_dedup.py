@@ -6,7 +6,7 @@ filters thin the pairs out, and the Jaccard similarity of the rest is computed i
 
 Two lossless steps come first, so that the words of most lines are never shuffled. Lines with the
 same tokens are represented by the first of them. And since the prefix filter holds under any order
-of the tokens, a line whose prefix in hash order meets no other has no match.
+of the tokens, a line whose prefix in hash order has too many tokens of its own has no match.
 """
 
 from fractions import Fraction
@@ -16,12 +16,18 @@ from pyspark.sql import functions as F
 
 from firmscope.frames import broadcast_if_few, computed_once
 from firmscope.llm.columns import document_key, exact_threshold, shingle_hashes, uniform, words
+from firmscope.session import changed_settings
 from firmscope.sources.scratch import Workspace, measured, workspace
 
 # Bare 64-bit tokens are narrower than other keys, so more of them may be broadcast.
 _MAX_BROADCAST_TOKENS = 2_000_000
 # Each wave of the join meets this many times more of a token's lines than the wave before.
 _WAVE_GROWTH = 32
+# Matching lines share one more token for each one added to their prefixes. With two more, a stock
+# phrase or a chance collision is no longer enough to make a line a suspect.
+_SCREEN_EXTENSION = 2
+# Every step is stored, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, token_words: int = 5) -> DataFrame:
@@ -41,7 +47,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, token_words: i
     lines = docs.select("doc", F.posexplode_outer("lines").alias("line", "text")).select(
         F.struct("doc.doc_id", "doc.text_hash", "line").alias("place"), "text"
     )
-    with workspace(docs.sparkSession, "lines") as work:
+    spark = docs.sparkSession
+    with workspace(spark, "lines") as work, changed_settings(spark, _FREE_SHUFFLE_FILES):
         copies, suspects = _screen(_token_sets(lines, token_words), threshold, work)
         sets = work.store(
             _token_sets(lines.join(suspects, "place", "left_semi").distinct(), token_words)
@@ -80,10 +87,14 @@ def _prefix_length(size: Column, threshold: Fraction) -> Column:
 
 def _screen(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The places of lines with the very tokens of an earlier one, and of others that may match."""
-    lowest = F.slice(F.sort_array("tokens"), 1, _prefix_length(F.size("tokens"), threshold))
-    digest = F.xxhash64(F.sort_array("tokens"))
-    sketches = work.store(sets.select("place", digest.alias("digest"), lowest.alias("lowest")))
-    sketches = sketches.withColumn("least", F.get("lowest", 0))
+    prefix = _prefix_length(F.size("tokens"), threshold)
+    sketches = sets.select(
+        "place",
+        prefix.alias("prefix"),
+        F.xxhash64(F.sort_array("tokens")).alias("digest"),
+        F.slice(F.sort_array("tokens"), 1, prefix + _SCREEN_EXTENSION).alias("lowest"),
+    )
+    sketches = work.store(sketches).withColumn("least", F.get("lowest", 0))
 
     same_tokens = ["digest", "least"]
     repeated = work.lookup(
@@ -94,10 +105,16 @@ def _screen(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[Data
     marked = sketches.join(repeated, same_tokens, "left")
     is_copy = F.coalesce(F.col("place") > F.col("first"), F.lit(False))
 
-    prefixes = marked.where(~is_copy).select("place", F.explode("lowest").alias("token"))
+    needed = (F.size("lowest") - F.col("prefix") + 1).alias("needed")
+    prefixes = marked.where(~is_copy).select("place", needed, F.explode("lowest").alias("token"))
     shared = prefixes.groupBy("token").count().where(F.col("count") > 1).select("token")
-    suspects = prefixes.join(work.lookup(shared, _MAX_BROADCAST_TOKENS), "token", "left_semi")
-    return marked.where(is_copy).select("place"), work.lookup(suspects.select("place").distinct())
+    suspects = (
+        prefixes.join(work.lookup(shared, _MAX_BROADCAST_TOKENS), "token", "left_semi")
+        .groupBy("place", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+    )
+    return marked.where(is_copy).select("place"), work.lookup(suspects.select("place"))
 
 
 def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
