@@ -1,11 +1,10 @@
 """The published aggregates: Parquet datasets and a JSON manifest that any tool can read.
 
-Each export is a numbered edition inside the export folder:
+    export/agg_situacao.parquet  ...  meta.json
 
-    export/000002-full/agg_situacao.parquet  ...  meta.json  _SUCCESS
-
-Readers take the last finished edition, so a new one replaces all aggregates at the same moment
-and a report never mixes two releases.
+These paths never change. `meta.json` is taken away while they are exchanged and written last, so a
+tool that finds it has one whole export. Each export is also kept as a numbered edition in the same
+folder. This library reads the last finished one, so that a running report never mixes two releases.
 """
 
 import json
@@ -19,10 +18,11 @@ from pyspark.sql import functions as F
 
 from firmscope import schemas
 from firmscope.frames import literal_rows
-from firmscope.profiling import column_statistics, table_sizes
+from firmscope.profiling import column_statistics
 from firmscope.session import run_together
 from firmscope.sources import files
-from firmscope.sources.tables import FINISHED_MARK, FULL, finished_batches, next_batch_path
+from firmscope.sources.scratch import measured
+from firmscope.sources.tables import FULL, Table
 
 MANIFEST_FILE = "meta.json"
 
@@ -58,27 +58,46 @@ def write_export(
     today: date,
     release: str | None = None,
 ) -> str:
-    """Publish a new edition and return its path. The manifest counts the rows as written."""
+    """Publish a new edition, also at the fixed paths, and return the edition's own path.
+
+    The manifest counts the rows as written. Nothing is deleted: what the fixed paths held before is
+    set aside inside the new edition, and is superseded together with it.
+    """
     spark = establishments.sparkSession
-    edition = next_batch_path(spark, folder, FULL)
+    edition = Table(spark, folder).commit(
+        partial(_write_edition, aggregates, establishments, today, release), FULL
+    )
+    for pattern in (MANIFEST_FILE, "agg_*.parquet"):
+        for path in files.glob(spark, f"{folder}/{pattern}"):
+            files.move(spark, path, f"{edition}/_replaced/{path.rpartition('/')[2]}")
+    for name in aggregates:
+        files.move(spark, f"{edition}/_outgoing/{name}.parquet", f"{folder}/{name}.parquet")
+    files.move(spark, f"{edition}/_outgoing/{MANIFEST_FILE}", f"{folder}/{MANIFEST_FILE}")
+    return edition
 
-    def publish(name: str) -> tuple[str, DataFrame]:
-        path = f"{edition}/{name}.parquet"
-        aggregates[name].write.parquet(path)
-        return name, spark.read.schema(aggregates[name].schema).parquet(path)
 
-    written = dict(run_together(spark, [partial(publish, name) for name in aggregates]))
-    sizes = table_sizes({**written, "estabelecimentos": establishments})
-    counts = dict(sizes.select("tabela", "linhas").collect())
+def _write_edition(
+    aggregates: Mapping[str, DataFrame],
+    establishments: DataFrame,
+    today: date,
+    release: str | None,
+    edition: str,
+) -> None:
+    spark, copies = establishments.sparkSession, (edition, f"{edition}/_outgoing")
+    writes = [
+        partial(measured, rows, F.count("*"), f"{copy}/{name}.parquet")
+        for copy in copies
+        for name, rows in aggregates.items()
+    ]
+    loaded, *written = run_together(spark, [establishments.count, *writes])
     manifest = {
         "gerado_em": today.isoformat(),
         "remessa": release or "",
-        "estabelecimentos_carregados": counts.pop("estabelecimentos"),
-        "agregados": dict(sorted(counts.items())),
+        "estabelecimentos_carregados": loaded,
+        "agregados": dict(sorted((name, count) for name, (_, count) in zip(aggregates, written))),
     }
-    files.write_text(spark, f"{edition}/{MANIFEST_FILE}", json.dumps(manifest, indent=2) + "\n")
-    files.write_text(spark, f"{edition}/{FINISHED_MARK}", "")
-    return edition
+    for copy in copies:
+        files.write_text(spark, f"{copy}/{MANIFEST_FILE}", json.dumps(manifest, indent=2) + "\n")
 
 
 def read_export(
@@ -88,7 +107,7 @@ def read_export(
 
     Fails if an aggregate is missing. The manifest is optional.
     """
-    editions = finished_batches(spark, folder)
+    editions = Table(spark, folder).batches()
     edition = editions[-1].path if editions else folder
     paths = {name: f"{edition}/{name}.parquet" for name in names}
     if missing := [name for name, path in paths.items() if not files.exists(spark, path)]:

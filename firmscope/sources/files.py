@@ -1,5 +1,8 @@
 """Folder listings and small text files, on any file system that Spark is configured for."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +34,28 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in system.globStatus(location) or ())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file; fails if it exists."""
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    return [path for path in glob(spark, pattern) if not is_file(spark, path)]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
-    stream = system.create(location, False)
-    try:
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a UTF-8 file that appears whole or not at all; fails if it exists."""
+    draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.unfinished"
+    system, location = locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is still free."""
+    system, location = locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(locate(spark, source)[1], location):
+        raise FileExistsError(f"cannot move {source} to {target}")

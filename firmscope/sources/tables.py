@@ -1,16 +1,21 @@
 """Stored tables that change all at once or not at all.
 
-A table is a folder of numbered batches, each one ordinary Parquet output of Spark:
+A table is a folder of batches, each one ordinary Parquet output of Spark, and of one small file per
+version that names the batches of that version:
 
-    estabelecimentos/000001-full/  000002-added/  000003-added-run7/
+    estabelecimentos/000001-full-3fa85f64/  000002-added-9c1d2e77-run7/  versions/1  versions/2
 
-A batch counts once Spark has put `_SUCCESS` in it. The table's rows are those of the last `full`
-batch and of the `added` batches after it. Nothing is overwritten, so a reader never sees half a
-write and a stopped job leaves the table as it was. One job at a time may write to a table.
+A write stores its batch first and the version's file last. Nothing is overwritten, so a reader never
+sees half a write and a stopped job leaves the table as it was. Neither reading nor writing lists the
+folder, however many batches it has gathered. One job at a time may write to a table.
 """
 
 import re
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +25,10 @@ from firmscope.sources import files
 FULL, ADDED = "full", "added"
 FINISHED_MARK = "_SUCCESS"
 
-_BATCH_NAME = re.compile(rf"/([0-9]+)-({FULL}|{ADDED})(?:-([\w.-]+))?\Z")
+_BATCH_NAME = re.compile(rf"/([0-9]+)-({FULL}|{ADDED})-[0-9a-f]+(?:-([\w.-]+))?\Z")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Batch:
     """One write to a table, as the name of its folder tells it."""
 
@@ -35,23 +40,14 @@ class Batch:
 
 def _batches(paths: list[str]) -> list[Batch]:
     names = filter(None, map(_BATCH_NAME.search, paths))
-    return sorted(Batch(int(name[1]), name[2], name[3], name.string) for name in names)
-
-
-def finished_batches(spark: SparkSession, folder: str) -> list[Batch]:
-    """The folder's finished batches, oldest first."""
-    marks = files.glob(spark, f"{folder}/*/{FINISHED_MARK}")
-    return _batches([mark.removesuffix(f"/{FINISHED_MARK}") for mark in marks])
+    return [Batch(int(name[1]), name[2], name[3], name.string) for name in names]
 
 
-def next_batch_path(spark: SparkSession, folder: str, kind: str, label: str | None = None) -> str:
-    """A path numbered after every batch in the folder, unfinished ones included."""
-    started = _batches(files.glob(spark, f"{folder}/*"))
-    number = started[-1].number + 1 if started else 1
-    name = f"/{number:06d}-{kind}" + (f"-{label}" if label else "")
-    if not _BATCH_NAME.match(name):
+def checked_label(label: str) -> str:
+    """The label, if it can be part of a folder's name."""
+    if not re.fullmatch(r"[\w.-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    return folder + name
+    return label
 
 
 @dataclass(frozen=True)
@@ -62,20 +58,23 @@ class Table:
     folder: str
     schema: str | None = None
 
+    @property
+    def versions_folder(self) -> str:
+        return f"{self.folder}/versions"
+
     def batches(self, version: int | None = None) -> list[Batch]:
         """The batches that make up the table now, or made it up at an earlier version."""
-        live: list[Batch] = []
-        for batch in finished_batches(self.spark, self.folder):
-            if version is None or batch.number <= version:
-                live = [batch] if batch.kind == FULL else [*live, batch]
-        return live
+        version = self.version() if version is None else version
+        names = files.read_text(self.spark, f"{self.versions_folder}/{version}") if version else ""
+        return _batches([f"{self.folder}/{name}" for name in names.split()])
 
     def exists(self) -> bool:
-        return bool(self.batches())
+        return not self._lacks(1)
 
     def version(self) -> int:
-        """The number of the last finished batch, or 0 if there is none."""
-        return max((batch.number for batch in self.batches()), default=0)
+        """The number of the last finished write, or 0. Versions have no gaps, so it is searched."""
+        beyond = next(2**power for power in count() if self._lacks(2**power))
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows now, or at an earlier version. Later writes do not change the DataFrame."""
@@ -98,20 +97,34 @@ class Table:
         self._write(rows, FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows. A `label` is accepted once only, which makes a retry harmless."""
-        stored = finished_batches(self.spark, self.folder) if label else []
-        if all(batch.label != label for batch in stored):
+        """Add rows, unless a batch of the table has this `label`. That makes a retry harmless."""
+        if not label or all(batch.label != label for batch in self.batches()):
             self._write(rows, ADDED, label)
 
+    def commit(self, fill: Callable[[str], None], kind: str, label: str | None = None) -> str:
+        """Have `fill` write a new batch's folder, then make it the next version; returns its path."""
+        version = self.version()
+        ending = f"-{checked_label(label)}" if label else ""
+        path = f"{self.folder}/{version + 1:06d}-{kind}-{uuid.uuid4().hex[:8]}{ending}"
+        fill(path)
+        kept = [batch.path for batch in self.batches(version)] if kind == ADDED else []
+        names = "".join(f"{live.rpartition('/')[2]}\n" for live in [*kept, path])
+        files.write_text(self.spark, f"{self.versions_folder}/{version + 1}", names)
+        return path
+
     def superseded(self) -> list[str]:
         """Folders that no longer contribute rows, for a retention job to clear."""
         live = self.batches()
         started = _batches(files.glob(self.spark, f"{self.folder}/*"))
-        return [batch.path for batch in started if live and batch.number < live[0].number]
+        names = tuple(batch.path.rpartition("/")[2] for batch in live)
+        earlier = (batch.path for batch in started if live and batch.number <= live[-1].number)
+        return [path for path in earlier if not path.endswith(names)]
+
+    def _lacks(self, version: int) -> bool:
+        return not files.exists(self.spark, f"{self.versions_folder}/{version}")
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(next_batch_path(self.spark, self.folder, kind, label))
+        self.commit(rows.write.parquet, kind, label)
 
 
 @dataclass(frozen=True, kw_only=True)

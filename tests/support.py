@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.frames import literal_rows
 from firmscope.sources.inputs import INPUT_SCHEMAS
-from firmscope.sources.tables import Table, next_batch_path
+from firmscope.sources.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -124,7 +124,9 @@ def stop_before_writing(table_path: str) -> Iterator[None]:
     def stopping(table: Table, rows: DataFrame, kind: str, label: str | None) -> None:
         if not table.folder.endswith(table_path):
             return write(table, rows, kind, label)
-        unfinished = next_batch_path(table.spark, table.folder, kind, label)
+        table.commit(write_half, kind, label)
+
+    def write_half(unfinished: str) -> None:
         land(Path(unfinished), {"part-00000.parquet": b"half a file"})
         raise RuntimeError("stopped for the test")
 

@@ -2,14 +2,16 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from firmscope.frames import literal_rows
+from firmscope.sources import files
 from firmscope.sources.scratch import shared_root
 from firmscope.sources.tables import KeyedTable, Table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, land
 
 SCHEMA = "key string, version bigint"
 
@@ -35,7 +37,7 @@ def test_a_table_is_its_last_full_batch_and_what_was_added_since(table, rows):
     assert_same_rows(table.read(), [("b", 2), ("b", 2)])
     assert_same_rows(table.read(version=2), [("b", 2)])
     assert_same_rows(opened_earlier, [("a", 1)])
-    assert [Path(path).name for path in table.superseded()] == ["000001-added"]
+    assert [Path(path).name[:12] for path in table.superseded()] == ["000001-added"]
 
 
 def test_a_failed_write_changes_nothing(spark, table, rows):
@@ -45,6 +47,19 @@ def test_a_failed_write_changes_nothing(spark, table, rows):
         table.replace(failing)
     table.append(rows(("b", 2)))
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    assert [Path(path).name[:11] for path in table.superseded()] == ["000002-full"]
+
+
+def test_a_write_lists_nothing_and_probes_few_of_the_earlier_versions(table, rows):
+    land(Path(table.versions_folder), {str(number): b"" for number in range(1, 1001)})
+    with (
+        mock.patch.object(files, "glob", side_effect=AssertionError),
+        mock.patch.object(files, "exists", wraps=files.exists) as probe,
+    ):
+        table.replace(rows(("a", 1)))
+        assert probe.call_count <= 20
+        assert table.version() == 1001
+        assert_same_rows(table.read(), [("a", 1)])
 
 
 def test_a_label_is_appended_once(table, rows):
@@ -73,7 +88,8 @@ def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert shared_root(cluster_session({"spark.checkpoint.dir": "hdfs:/work"})) == "hdfs:/work"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(cluster_session({}))
+def test_working_space_is_always_in_a_folder_that_the_cluster_shares():
+    settings = {"spark.sql.warehouse.dir": "hdfs:/tables"}
+    assert shared_root(cluster_session(settings)) == "hdfs:/tables/checkpoints"
+    settings["spark.checkpoint.dir"] = "hdfs:/work"
+    assert shared_root(cluster_session(settings)) == "hdfs:/work"
