@@ -1,6 +1,8 @@
-"""Loading a release's archives into the staging tables."""
+"""Loading a release's archives, or the CSV files extracted from them, into the staging tables."""
 
 import logging
+import uuid
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope import schemas
+from firmscope.frames import union_all
 from firmscope.profiling import load_balance
 from firmscope.session import run_together
-from firmscope.sources.archives import SKIPPED, unpack
+from firmscope.sources import unzip
+from firmscope.sources.archives import ARCHIVE_KEY, OK, SKIPPED, unpack
 from firmscope.sources.landing import (
     ALL_FILES,
     FileRequest,
@@ -19,12 +23,14 @@ from firmscope.sources.landing import (
     pick_release,
 )
 from firmscope.sources.scratch import workspace
+from firmscope.sources.tables import checked_label
 from firmscope.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "load_report"
 REPORT_COLUMNS = ["arquivo", "tabela", "status", "linhas", "detalhe"]
+CONTROL_COLUMNS = ["nulos", "caracteres"]
 
 
 class LoadFailed(Exception):
@@ -82,38 +88,54 @@ def load_release(
     request: FileRequest = ALL_FILES,
     replace: bool = False,
     run_id: str | None = None,
+    control_totals: bool = False,
 ) -> LoadResult:
     """Load the requested files of a release, by default the latest, each wholly or not at all.
 
-    Records are appended, repeats and all. To restart a stopped append without doubling rows, pass
-    the same `run_id` again. With `replace`, each table that gets a readable archive loses its old
-    rows instead, which is safe to repeat as it is.
+    Records are appended, repeats and all. Given the `run_id` of earlier attempts, only the files
+    that those have not stored are read, late and repaired ones included. With `replace`, each table
+    that gets a readable file loses its old rows instead, which is safe to repeat as it is.
 
     Absent files are skipped. A rejected file does not stop the others: the run is marked as failed
-    afterwards, in the stored report and in the result.
+    afterwards, in the stored report and in the result. With `control_totals`, the report also counts
+    each file's null fields and characters, at the cost of parsing it twice.
     """
     spark = warehouse.spark
     release = pick_release(landing, release)
+    attempt = run_id and f"{checked_label(run_id)}.{uuid.uuid4().hex[:8]}"
+    receipts = _receipts(warehouse, run_id) if run_id and not replace else []
+    done = [files.where((F.col("remessa") == release) & request.covers()) for files in receipts]
+    pending = landed_archives(landing, release, request)
+    if done:
+        pending = pending.join(union_all(done), ARCHIVE_KEY, "left_anti")
+
     with workspace(spark, "load") as work:
-        unpacked = unpack(landed_archives(landing, release, request), work.new_path())
+        text_of = unzip.plain_text if request.extracted else unzip.member_text
+        unpacked = unpack(pending, work.new_path(), text_of)
         touched = {row.tabela for row in unpacked.tally if row.readable}
         failed_files = sum(row.rejected for row in unpacked.tally)
+        verdicts, columns = unpacked.verdicts, REPORT_COLUMNS
+        if control_totals:
+            verdicts = verdicts.join(work.store(unpacked.control_totals()), ARCHIVE_KEY, "left")
+            verdicts, columns = verdicts.fillna(0, CONTROL_COLUMNS), columns + CONTROL_COLUMNS
+        if attempt:
+            warehouse.receipt(attempt).replace(verdicts.where(F.col("status") == OK))
 
         def store(name: str) -> tuple[str, tuple[int, int]]:
             table = warehouse.staging(name)
             before = table.version()
             if name in touched:
                 records = unpacked.records(name).select(*schemas.STAGING_COLUMNS[name])
-                (table.replace if replace else table.append)(records, run_id)
+                (table.replace if replace else table.append)(records, attempt)
             else:
                 table.declare()
             return name, (before, table.version())
 
         versions = dict(run_together(spark, [partial(store, name) for name in schemas.STAGING]))
-        report = _file_report(unpacked.verdicts, request).withColumns(
-            {"remessa": F.lit(release), "carga_falhou": F.lit(failed_files > 0)}
+        report = _file_report(union_all([verdicts, *done]), request).select(
+            *columns, F.lit(release).alias("remessa"), F.lit(failed_files > 0).alias("carga_falhou")
         )
-        report = warehouse.store_result(REPORT_TABLE, report).select(REPORT_COLUMNS)
+        report = warehouse.store_result(REPORT_TABLE, report).select(columns)
 
     if failed_files:
         where = warehouse.result(REPORT_TABLE).folder
@@ -122,11 +144,27 @@ def load_release(
     return LoadResult(warehouse, release, report, failed_files, replaced, versions)
 
 
+def _receipts(warehouse: Warehouse, run_id: str) -> list[DataFrame]:
+    """The verdicts of the files that earlier attempts of the run have stored.
+
+    An attempt lists its good files before it writes. An entry of that receipt counts from the moment
+    when its table commits a batch with the attempt's label, and for as long as the table has it.
+    """
+    committed = defaultdict(list)
+    for name in schemas.STAGING:
+        for batch in warehouse.staging(name).batches():
+            if (batch.label or "").rpartition(".")[0] == run_id:
+                committed[batch.label].append(name)
+    return [
+        warehouse.receipt(attempt).read().where(F.col("tabela").isin(tables))
+        for attempt, tables in committed.items()
+    ]
+
+
 def _file_report(verdicts: DataFrame, request: FileRequest) -> DataFrame:
     """The verdicts, and a skipped row for each expected file that has none."""
     return (
         expected_files(verdicts.sparkSession, request)
         .join(verdicts, ["arquivo", "tabela"], "full")
         .fillna({"status": SKIPPED, "linhas": 0})
-        .select(REPORT_COLUMNS)
     )

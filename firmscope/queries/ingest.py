@@ -1,14 +1,15 @@
 """The landed archives: releases, routing, extraction, scanning and loading."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmscope.plans.load import load_release
 from firmscope.plans.snapshots import scan_release
 from firmscope.queries.defaults import new_warehouse
-from firmscope.sources import archives, landing
+from firmscope.sources import archives, files, landing
 from firmscope.sources.inputs import input_path
 from firmscope.sources.landing import ALL_FILES, FileRequest
-from firmscope.sources.scratch import new_folder
+from firmscope.sources.scratch import new_folder, workspace
 
 
 def landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,3 +41,21 @@ def zipped_establishments(spark: SparkSession, folder: str) -> DataFrame:
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the latest release, and list which files loaded, were absent or failed."""
     return load_release(landed_files(spark, folder), new_warehouse(spark)).report
+
+
+def load_extracted_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the latest release, load the CSV files, and list each with its control totals."""
+    landed = landed_files(spark, folder)
+    release = landing.pick_release(landed)
+    with workspace(spark, "csv") as work:
+        extracted = work.new_path()
+        # The release has landed even if none of its archives can be extracted.
+        files.write_text(spark, f"{extracted}/{release}/_EXTRACTED", "")
+        archives.extract_archives(landing.landed_archives(landed, release), extracted, work.new_path())
+        load = load_release(
+            landing.read_release(spark, extracted, release),
+            new_warehouse(spark),
+            request=FileRequest(extracted=True),
+            control_totals=True,
+        )
+    return load.report.where(F.col("status") != archives.SKIPPED).drop("detalhe")

@@ -1,4 +1,4 @@
-"""Reading zipped CSV archives across the cluster, each one wholly or not at all.
+"""Reading zipped or plain CSV files across the cluster, each one wholly or not at all.
 
 A zip member can only be inflated from its start, so one task streams through each archive. It
 only cuts the text into blocks of whole records and writes them to shared storage, with a verdict
@@ -20,9 +20,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmscope import schemas
-from firmscope.frames import broadcast_if_few, literal_rows, spread
+from firmscope.frames import broadcast_if_few, literal_rows, union_all
+from firmscope.functions.numbers import total
 from firmscope.sources import files, unzip
-from firmscope.sources.csv_files import parse_record
 from firmscope.sources.scratch import materialized, new_folder
 
 log = logging.getLogger(__name__)
@@ -36,6 +36,16 @@ OK, FAILED, SKIPPED = "ok", "erro", "pulado"
 
 ARCHIVE_KEY = ["remessa", "arquivo"]
 
+VERDICT = "remessa string, arquivo string, tabela string, status string, linhas bigint, detalhe string"
+
+# Spark's defaults would treat a backslash, and inside quotes a NUL, as an escape character.
+DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
+# How a task gets the text of a landed file: `unzip.member_text` or `unzip.plain_text`.
+TextReader = Callable[[Mapping], Iterator[str]]
+
+_BYTES_PER_TASK, _MAX_TASKS = 32 << 20, 50_000
+
 _VERDICTS = "verdicts"
 _UNPACKED = (
     "remessa string, arquivo string, tabela string, registros array<string>, "
@@ -92,12 +102,25 @@ class UnpackedArchives:
         if count := sum(row.rejected for row in self.tally if row.tabela == table):
             rejected = self.rejected.where(F.col("tabela") == table).select(ARCHIVE_KEY)
             blocks = blocks.join(broadcast_if_few(rejected, count), ARCHIVE_KEY, "left_anti")
+        fields = F.from_csv("registro", schemas.STAGING[table], DIALECT)
         return (
             blocks.select(*ARCHIVE_KEY, F.explode("registros").alias("registro"))
-            .select(*ARCHIVE_KEY, parse_record(F.col("registro"), table).alias("campos"))
+            .select(*ARCHIVE_KEY, fields.alias("campos"))
             .select(*ARCHIVE_KEY, "campos.*")
         )
 
+    def control_totals(self) -> DataFrame:
+        """Per good file with records: its null fields `nulos`, and the `caracteres` of the others."""
+        schema = "remessa string, arquivo string, nulos int, caracteres int"
+        sizes = [literal_rows(self.spark, [], schema)]
+        for table in {row.tabela for row in self.tally if row.good}:
+            columns = schemas.STAGING_COLUMNS[table]
+            nulls = sum(F.isnull(column).cast("int") for column in columns).alias("nulos")
+            characters = F.length(F.concat_ws("", *columns)).alias("caracteres")
+            sizes.append(self.records(table).select(*ARCHIVE_KEY, nulls, characters))
+        totals = (F.sum(name).alias(name) for name in ("nulos", "caracteres"))
+        return union_all(sizes).groupBy(ARCHIVE_KEY).agg(*totals)
+
     def log_rejected(self, examples: int = 10) -> None:
         """Warn about rejected archives, and tell where the whole list is stored."""
         first = self.rejected.orderBy(ARCHIVE_KEY).take(examples)
@@ -107,11 +130,14 @@ class UnpackedArchives:
             log.warning("all verdicts are in %s/parte=%s", self.folder, _VERDICTS)
 
 
-def unpack(archives: DataFrame, folder: str | None = None) -> UnpackedArchives:
-    """Inflate and check the rows of `landed_archives`, into a new folder on shared storage."""
+def unpack(
+    archives: DataFrame, folder: str | None = None, text_of: TextReader = unzip.member_text
+) -> UnpackedArchives:
+    """Read and check the rows of `landed_archives`, into a new folder on shared storage."""
     spark = archives.sparkSession
     folder = folder or new_folder(spark, "unpacked")
-    parts = _for_each_archive(archives, _blocks_and_verdict, f"{_UNPACKED}, parte string")
+    rows_of = partial(_blocks_and_verdict, text_of)
+    parts = _for_each_archive(archives, rows_of, f"{_UNPACKED}, parte string")
     parts.write.options(**_SMALL_ROW_GROUPS).partitionBy("parte").parquet(folder)
     return UnpackedArchives(spark, folder)
 
@@ -121,17 +147,36 @@ def check_archives(archives: DataFrame) -> DataFrame:
     return _for_each_archive(archives, _verdict_only, _UNPACKED).drop("registros")
 
 
-def extract_archives(archives: DataFrame, destination: str) -> DataFrame:
+def extract_archives(archives: DataFrame, destination: str, path: str | None = None) -> DataFrame:
     """Write each row of `landed_archives` as `destination/RELEASE/NAME.csv` in UTF-8.
 
     Files that an earlier run finished are kept, so a stopped run resumes where it was. Returns
-    each archive's `status` with the size and SHA-256 of its file.
+    each archive's `status` with the size and SHA-256 of its file, stored at `path` if given.
     """
     write = partial(_extract, files.qualified(archives.sparkSession, destination))
-    return materialized(_for_each_archive(archives, write, _EXTRACTED))
+    return materialized(_for_each_archive(archives, write, _EXTRACTED), path)
+
 
+def placed_by_size(archives: DataFrame) -> DataFrame:
+    """The files dealt out so that each large one has a task to itself, and small ones share.
 
-def _blocks_and_verdict(archive: Mapping) -> Iterator[dict]:
+    A file is large beyond half of an even share, so there are fewer than twice as many as shares.
+    """
+    spark, size = archives.sparkSession, F.col("tamanho")
+    count, all_bytes = archives.agg(F.count("*"), total("tamanho")).first()
+    cores = spark.sparkContext.defaultParallelism
+    share = all_bytes / min(max(all_bytes // _BYTES_PER_TASK, cores), _MAX_TASKS) or 1
+    large = archives.where(size > share / 2).select("tamanho", "caminho").collect()
+    small_bytes = all_bytes - sum(file.tamanho for file in large)
+    shared = max(min(int(2 * small_bytes / share), count - len(large)), 1)
+    largest_first = enumerate(file.caminho for file in sorted(large, reverse=True))
+    own_tasks = F.broadcast(literal_rows(spark, largest_first, "task int, caminho string"))
+    task = F.coalesce("task", len(large) + F.pmod(F.hash("caminho"), shared))
+    placed = archives.join(own_tasks, "caminho", "left").repartitionById(len(large) + shared, task)
+    return placed.drop("task")
+
+
+def _blocks_and_verdict(text_of: TextReader, archive: Mapping) -> Iterator[dict]:
     table = archive["tabela"]
     name = {"remessa": archive["remessa"], "arquivo": archive["arquivo"], "tabela": table}
     failure = {**name, "parte": _VERDICTS, "status": FAILED, "legivel": False, "linhas": 0}
@@ -140,7 +185,7 @@ def _blocks_and_verdict(archive: Mapping) -> Iterator[dict]:
         return
     count = 0
     try:
-        for block in unzip.record_blocks(unzip.member_text(archive), _WIDTHS[table]):
+        for block in unzip.record_blocks(partial(text_of, archive), _WIDTHS[table]):
             count += len(block)
             yield {**name, "parte": table, "registros": block}
     except unzip.UnreadableArchive as error:
@@ -152,7 +197,8 @@ def _blocks_and_verdict(archive: Mapping) -> Iterator[dict]:
 
 
 def _verdict_only(archive: Mapping) -> Iterator[dict]:
-    return (row for row in _blocks_and_verdict(archive) if row["parte"] == _VERDICTS)
+    rows = _blocks_and_verdict(unzip.member_text, archive)
+    return (row for row in rows if row["parte"] == _VERDICTS)
 
 
 def _extract(destination: str, archive: Mapping) -> Iterator[dict]:
@@ -182,4 +228,4 @@ def _for_each_archive(
                     rows, records = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return spread(archives).mapInArrow(in_task, schema)
+    return placed_by_size(archives).mapInArrow(in_task, schema)

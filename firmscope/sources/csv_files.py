@@ -1,37 +1,32 @@
 """The registry's CSV dialect: no header, `;` between fields, `"` quotes, doubled inner quotes."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope import schemas
-
-# Spark's defaults would treat a backslash, and inside quotes a NUL, as an escape character.
-DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+from firmscope.sources.archives import ARCHIVE_KEY, unpack
+from firmscope.sources.unzip import MalformedRecord, plain_text
 
 
 def read_csv(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    table: str,
-    encoding: str = "UTF-8",
-    line_end: str | None = None,
-    line_breaks_in_fields: bool = True,
+    spark: SparkSession, paths: str | Sequence[str], table: str, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Read files into the columns of a staging table, by position. Empty fields are null.
 
-    A record with the wrong number of fields fails the job, whichever columns are selected.
-    Without `line_end`, each file's first line break tells how its records end. If fields may hold
-    line breaks, one task must read each file; otherwise Spark splits large files.
+    Records are cut as those of an archive are: they may end in LF or CRLF, and quoted line breaks
+    stay as they are. Any bad record fails the call, whatever is selected or filtered later.
     """
-    reader = spark.read.schema(schemas.STAGING[table]).options(**DIALECT, columnPruning=False)
-    paths = paths if isinstance(paths, str) else list(paths)
-    return reader.csv(
-        paths, encoding=encoding, lineSep=line_end, multiLine=line_breaks_in_fields, mode="FAILFAST"
+    listing = spark.read.load(paths if isinstance(paths, str) else list(paths), "binaryFile")
+    found = listing.select(
+        *(F.col("path").alias(name) for name in ("caminho", "arquivo", "uri")),
+        F.col("length").alias("tamanho"),
+        F.lit(None).cast("binary").alias("conteudo"),
+        F.lit("").alias("remessa"),
+        F.lit(table).alias("tabela"),
     )
-
-
-def parse_record(record: Column, table: str) -> Column:
-    """One whole record as a struct of a staging table's columns. Empty fields are null."""
-    return F.from_csv(record, schemas.STAGING[table], DIALECT)
+    unpacked = unpack(found, text_of=partial(plain_text, encoding=encoding))
+    if bad := unpacked.rejected.first():
+        raise MalformedRecord(f"{bad.arquivo}: {bad.detalhe}")
+    return unpacked.records(table).drop(*ARCHIVE_KEY)

@@ -5,9 +5,12 @@ either its bytes `conteudo` or the `uri` at which a task can open it.
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyarrow.fs import FileSelector
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from firmscope.functions.numbers import total
 from firmscope.sources import files, unzip
 from firmscope.sources.inputs import file_stream, stream_parquet
 
+# Task code is sent along with each job, so the package need not be installed on executors.
+cloudpickle.register_pickle_by_value(unzip)
+
 # The groups in which the registry publishes its files, with the prefix of each file name.
 FILE_GROUPS = {
     "refs": ("Cnaes", "Motivos", "Municipios", "Naturezas", "Paises", "Qualificacoes"),
@@ -30,20 +36,23 @@ FILE_GROUPS = {
 SPLIT_PREFIXES = ("Empresas", "Estabelecimentos", "Socios")
 EXPECTED_PARTS = 10
 
-ARCHIVE_BYTES_PER_TASK = 32 << 20
-
 _PREFIXES = [prefix for prefixes in FILE_GROUPS.values() for prefix in prefixes]
 _PREFIX = r"\A[A-Za-z]*"
-_IN_RELEASE = r"\A(20[0-9]{2}-[0-9]{2}-[0-9]{2})/"
-_ARCHIVE = _IN_RELEASE + r"([^/]*)\.zip\z"
+_RELEASE = "20[0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
+_IN_RELEASE = rf"\A({_RELEASE})/"
+_ARCHIVE, _EXTRACTED = (rf"{_IN_RELEASE}([^/]*)\.{suffix}\z" for suffix in ("zip", "csv"))
 
 
 @dataclass(frozen=True)
 class FileRequest:
-    """Which files of a release to work on: one named file, else one group, else all."""
+    """Which files of a release to work on: one named file, else one group, else all.
+
+    These are the archives, or with `extracted` the UTF-8 files `NAME.csv` that came out of them.
+    """
 
     group: str | None = None
     file: str | None = None
+    extracted: bool = False
 
     def __post_init__(self) -> None:
         if self.group is not None and self.group not in FILE_GROUPS:
@@ -72,7 +81,16 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The files that have landed in a folder, or in a table of files."""
     if is_file_table(path):
         return from_file_table(spark.read.schema(schemas.LANDED_FILES).parquet(path))
-    return _list_folder(spark, path)
+    return _files_of(spark, path, _release_names(spark, path))
+
+
+def read_release(spark: SparkSession, path: str, release: str | None = None) -> DataFrame:
+    """A landing area to pick this release from, or the latest. No other folder's files are listed."""
+    if is_file_table(path):
+        return read_landing(spark, path)
+    newest_first = reversed(_release_names(spark, path))
+    listings = (_files_of(spark, path, [name]) for name in newest_first if release in (None, name))
+    return next((found for found in listings if not found.isEmpty()), _files_of(spark, path, []))
 
 
 def stream_landing(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -99,19 +117,23 @@ def from_file_table(landed_files: DataFrame) -> DataFrame:
     )
 
 
-def _list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Names and sizes only. Spark's `binaryFile` would skip empty files and refuse large ones."""
+def _release_names(spark: SparkSession, folder: str) -> list[str]:
+    return [path.rpartition("/")[2] for path in files.folders(spark, f"{folder}/{_RELEASE}")]
+
+
+def _files_of(spark: SparkSession, folder: str, releases: list[str]) -> DataFrame:
+    """Names and sizes, by one task per release. `binaryFile` would skip empty and hidden files."""
     root = files.qualified(spark, folder)
-    system, base = unzip.resolve(root)
-    sizes = {
-        entry.path[len(base):].lstrip("/"): entry.size
-        for entry in system.get_file_info(FileSelector(base, recursive=True))
-        if entry.is_file
-    }
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(sum(sizes.values()) // ARCHIVE_BYTES_PER_TASK, cores)
-    listing = literal_rows(spark, sizes.items(), "caminho string, tamanho bigint")
-    return listing.repartition(max(1, min(tasks, len(sizes)))).withColumns(
+
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = unzip.resolve(root)
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            entries = system.get_file_info(FileSelector(f"{base}/{releases[number]}", recursive=True))
+            if sizes := {e.path[len(base) + 1 :]: e.size for e in entries if e.is_file}:
+                yield pa.record_batch({"caminho": list(sizes), "tamanho": list(sizes.values())})
+
+    numbers = spark.range(0, len(releases), 1, len(releases) or 1)
+    return numbers.mapInArrow(list_files, "caminho string, tamanho bigint").withColumns(
         {"conteudo": F.lit(None).cast("binary"), "uri": F.concat(F.lit(f"{root}/"), "caminho")}
     )
 
@@ -135,13 +157,13 @@ def landed_archives(
 
     The name's leading letters pick the table, case-sensitively; it is null for other names.
     """
-    path = F.col("caminho")
+    path, pattern = F.col("caminho"), _EXTRACTED if request.extracted else _ARCHIVE
     if release:
         landing = landing.where(path.startswith(f"{release}/"))
     return (
         _in_releases(landing)
-        .where(path.rlike(_ARCHIVE))
-        .withColumn("arquivo", F.regexp_extract(path, _ARCHIVE, 2))
+        .where(path.rlike(pattern))
+        .withColumn("arquivo", F.regexp_extract(path, pattern, 2))
         .withColumn("tabela", _table_fed_by(F.col("arquivo")))
         .where(request.covers())
     )

@@ -1,10 +1,12 @@
-"""The part of reading archives that runs as Python inside tasks, since Spark has no zip codec.
+"""The part of reading landed files that runs as Python inside tasks.
 
-An archive is a mapping with its bytes in `conteudo` or its location in `uri`. Members are streamed,
-so memory does not grow with their size. This module imports nothing from the package: it travels
-with the tasks, and executors need no installation.
+Spark has no zip codec, and its CSV reader changes line breaks. A file is a mapping with its bytes in
+`conteudo` or its location in `uri`. It is streamed, so memory grows only with its longest good
+record. This module imports nothing from the package: it travels with the tasks, and executors need
+no installation.
 """
 
+import codecs
 import hashlib
 import io
 import lzma
@@ -13,7 +15,8 @@ import struct
 import uuid
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 from urllib.parse import quote
 
@@ -22,8 +25,11 @@ from pyarrow import fs
 ENCODING = "ISO-8859-1"
 CHUNK_BYTES = 1 << 20
 
-# Text this long without the end of a record can only follow a malformed one.
-LONGEST_RECORD = 64 << 20
+# Of a record that has not ended yet, this many characters are held. A longer one is read again.
+HELD_CHARS = 4 << 20
+
+# A Spark row is one Java array.
+_SPARK_ROW_BYTES = (1 << 31) - 1
 
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error,
@@ -33,7 +39,7 @@ _FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^;\r\n]++|\r(?!\n))*+)'
 
 
 class UnreadableArchive(Exception):
-    """The file is not an intact zip with exactly one member."""
+    """The file is not an intact zip with exactly one member, or not text in its encoding."""
 
 
 class MalformedRecord(Exception):
@@ -70,30 +76,98 @@ def member_text(archive: Mapping) -> Iterator[str]:
         raise UnreadableArchive(f"not a readable zip: {error}") from error
 
 
-def _record_or_rest(width: int) -> re.Pattern:
-    """Matches a whole record, or an empty line, or else all the text that is left."""
-    record = rf"{_FIELD}(?:;{_FIELD}){{{width - 1}}}+"
-    return re.compile(rf"({record})\r?\n|\r?\n|(.+)", re.DOTALL)
+def plain_text(file: Mapping, encoding: str = "UTF-8") -> Iterator[str]:
+    """The decoded text of a file that is not zipped, in chunks."""
+    if file["conteudo"] is not None:
+        source = io.BytesIO(file["conteudo"])
+    else:
+        system, path = resolve(file["uri"])
+        source = system.open_input_file(path)
+    try:
+        with source:
+            yield from codecs.iterdecode(iter(lambda: source.read(CHUNK_BYTES), b""), encoding)
+    except UnicodeDecodeError as error:
+        raise UnreadableArchive(f"not {encoding} text: {error.reason}") from error
 
 
-def record_blocks(chunks: Iterable[str], width: int) -> Iterator[list[str]]:
-    """Regroup text into lists of whole, unparsed records of `width` fields; skip empty lines.
+def _record_or_rest(width: int) -> re.Pattern:
+    """Matches a whole record, or an empty line, or else all the text that is left.
 
-    Reads to the end even after a bad record, because only the end shows a wrong checksum.
+    Nearly all records have every field quoted and no inner quote, which is quicker to match.
+    """
+    usual = ";".join(['"[^"]*+"'] * width)
+    record = rf"{_FIELD}(?:;{_FIELD}){{{width - 1}}}+"
+    return re.compile(rf"({usual}|{record})\r?\n|\r?\n|(.+)", re.DOTALL)
+
+
+def _outline(rest: str, width: int) -> str:
+    """A few characters that leave a reader in the same field and state as an unfinished record."""
+    ended, fields, at = re.compile(f"{_FIELD};"), 0, 0
+    while fields < width and (field := ended.match(rest, at)):
+        fields, at = fields + 1, field.end()
+    last = rest[at:]
+    if fields == width or re.match(rf"{_FIELD}\r?\n", last):
+        raise MalformedRecord(f"does not have {width} fields")
+    if not last.startswith('"'):
+        return ";" * fields + last[:1] + last[1:][-1:]
+    after = last[re.match(r'(?:"[^"]*+")*+', last).end() :]
+    if after in ("", "\r"):
+        return ";" * fields + '""' + after
+    if after.startswith('"'):
+        return ";" * fields + '"'
+    raise MalformedRecord("has an unclosed quote")
+
+
+def _span_reader(read: Callable[[], Iterable[str]]) -> Callable[[int, int], str]:
+    """A function that gives ever later spans of the text, all in one further pass."""
+    chunks, chunk, offset = iter(read()), "", 0
+
+    def span(start: int, end: int) -> str:
+        nonlocal chunk, offset
+        parts = []
+        while True:
+            parts.append(chunk[max(start - offset, 0) : end - offset])
+            if offset + len(chunk) >= end:
+                return "".join(parts)
+            chunk, offset = next(chunks), offset + len(chunk)
+
+    return span
+
+
+def record_blocks(read: Callable[[], Iterable[str]], width: int) -> Iterator[list[str]]:
+    """Regroup the text that `read` gives into lists of whole, unparsed records of `width` fields.
+
+    Empty lines are skipped. Only an outline of an unfinished record is matched with the next chunk,
+    so neither the verdict nor the memory for a quote that never closes depends on its length. The
+    text is read to the end even after a bad record, because only the end shows a wrong checksum.
     """
-    pattern, rest, count = _record_or_rest(width), "", 0
+    pattern, chunks, reread = _record_or_rest(width), filter(None, read()), _span_reader(read)
+    outline, held, start, offset, count = "", "", 0, 0, 0
     for chunk in chain(chunks, ["\n"]):
-        if len(rest) > LONGEST_RECORD:
-            continue
-        found = pattern.findall(rest + chunk)
-        rest = found[-1][1]
-        if records := [record for record, _ in found if record]:
+        found = pattern.findall(outline + chunk)
+        records, rest = [record for record, _ in found if record], found[-1][1]
+        if outline and found[0][0]:
+            end = offset + len(records[0]) - len(outline)
+            if end - start > _SPARK_ROW_BYTES:
+                raise OverflowError(f"record {count + 1} is longer than Spark can hold in a row")
+            is_held = len(held) == offset - start
+            records[0] = (held + chunk)[: end - start] if is_held else reread(start, end)
+        if records:
             count += len(records)
             yield records
-    if rest:
-        is_whole = re.match(rf"{_FIELD}(?:;{_FIELD})*+\r?\n", rest)
-        fault = f"does not have {width} fields" if is_whole else "has an unclosed quote"
-        raise MalformedRecord(f"record {count + 1} {fault}")
+
+        offset += len(chunk)
+        if len(rest) <= len(chunk):
+            held, start = rest, offset - len(rest)
+        elif len(held) < HELD_CHARS:
+            held += chunk
+        try:
+            outline = _outline(rest, width)
+        except MalformedRecord as fault:
+            deque(chunks, maxlen=0)
+            raise MalformedRecord(f"record {count + 1} {fault}") from None
+    if outline:
+        raise MalformedRecord(f"record {count + 1} has an unclosed quote")
 
 
 def extract(archive: Mapping, target_uri: str) -> tuple[int, str]:

@@ -1,6 +1,8 @@
 """Where each stored table lives inside a warehouse folder."""
 
 from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +13,30 @@ from firmscope.sources.tables import KeyedTable, Table
 AGGREGATE_PREFIX = "agg_"
 
 
+class Counted(NamedTuple):
+    """What an aggregate reflects: a version of the establishments, and the day it reports up to."""
+
+    version: int
+    as_of: date | None = None
+
+    @classmethod
+    def of(cls, aggregate: Table) -> "Counted":
+        """As the table's label tells it. An absent table counts version 0."""
+        labels = [batch.label for batch in aggregate.batches() if batch.label]
+        version, _, day = (labels[-1] if labels else "0").partition("_")
+        return cls(int(version), date.fromisoformat(day) if day else None)
+
+    @property
+    def label(self) -> str:
+        return f"{self.version}_{self.as_of or ''}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder on storage that the whole cluster can reach.
 
     staging/    the ten all-text tables
+    receipts/   the files that each attempt of a named load was about to store
     marts/      typed tables and aggregates
     results/    what the other jobs store: reports, quarantines, histories, live tables
     releases/   one warehouse per release, filled by the archive stream
@@ -37,6 +58,9 @@ class Warehouse:
             return KeyedTable(self.spark, folder, schema, key="cnpj", recency=DELIVERY_ORDER)
         return Table(self.spark, folder, MARTS.get(name) or AGGREGATES.get(name))
 
+    def receipt(self, attempt: str) -> Table:
+        return Table(self.spark, f"{self.root}/receipts/{attempt}")
+
     def result(self, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, f"{self.root}/results/{name}", schema)
 

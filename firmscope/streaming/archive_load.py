@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from firmscope.schemas import STAGING_COLUMNS
 from firmscope.session import run_together
-from firmscope.sources.archives import ARCHIVE_KEY, FAILED, OK, unpack
+from firmscope.sources.archives import ARCHIVE_KEY, FAILED, OK, VERDICT, unpack
 from firmscope.sources.landing import is_file_table, landed_archives, read_landing, stream_landing
 from firmscope.sources.scratch import workspace
 from firmscope.sources.tables import Table
@@ -20,11 +20,7 @@ ARCHIVE_LOG = "archive_log"
 
 def archive_log(warehouse: Warehouse) -> Table:
     """One row per archive that the stream has seen, with the reason if it was rejected."""
-    schema = (
-        "remessa string, arquivo string, tabela string, status string, linhas bigint, "
-        "detalhe string"
-    )
-    return warehouse.result(ARCHIVE_LOG, schema)
+    return warehouse.result(ARCHIVE_LOG, VERDICT)
 
 
 def start_archive_load(
@@ -32,27 +28,32 @@ def start_archive_load(
     warehouse: Warehouse,
     every: str | None = None,
     files_per_batch: int | None = None,
+    compact_after: int = 32,
 ) -> StreamingQuery:
     """Append each good archive to the staging of `warehouse.release(...)`, and log all of them.
 
-    A file is read once, so it must get its `.zip` name only when it has landed whole.
+    A file is read once, so it must get its `.zip` name only when it has landed whole. After
+    `compact_after` micro-batches, the log is folded into one batch.
     """
     spark, log = warehouse.spark, archive_log(warehouse)
     log.declare()
 
     def store(archives: DataFrame, label: str) -> None:
         if not is_file_table(landing_path):
-            archives = archives.unionByName(_new_empty_files(spark, landing_path, log))
+            archives = archives.unionByName(_passed_over(spark, landing_path, log))
         load_batch(archives, warehouse, label)
+        if len(log.batches()) > compact_after:
+            log.replace(log.read(), label)
 
     arriving = landed_archives(stream_landing(spark, landing_path, files_per_batch))
     return start_stream(arriving, warehouse, ARCHIVE_LOG, "append", store, every)
 
 
-def _new_empty_files(spark: SparkSession, folder: str, log: Table) -> DataFrame:
-    """Spark's file stream passes over zero-byte files, but they belong in the log as failures."""
-    empty = landed_archives(read_landing(spark, folder)).where(F.col("tamanho") == 0)
-    return empty.join(log.read(), ARCHIVE_KEY, "left_anti")
+def _passed_over(spark: SparkSession, folder: str, log: Table) -> DataFrame:
+    """Spark's file stream skips empty files and hidden names, but the log must show them fail."""
+    skipped = (F.col("tamanho") == 0) | F.concat("arquivo", F.lit(".")).rlike(r"\A(\.|_[^=]*\z)")
+    landed = landed_archives(read_landing(spark, folder)).where(skipped)
+    return landed.join(log.read(), ARCHIVE_KEY, "left_anti")
 
 
 def load_batch(archives: DataFrame, warehouse: Warehouse, label: str) -> None:

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.queries import ingest, ingest_sql
-from firmscope.session import changed_settings
 from firmscope.sources import landing
-from firmscope.sources.archives import extract_archives, unpack
+from firmscope.sources.archives import extract_archives, placed_by_size, unpack
 from firmscope.sources.csv_files import read_csv
 from firmscope.sources.landing import FileRequest
+from firmscope.sources.unzip import MalformedRecord
 from tests.landed import NEW, OLD, faulty_landing, read_archives
 from tests.support import assert_agrees_with_sql, assert_same_rows, csv_text, land, zipped
 
@@ -133,27 +133,62 @@ def test_csv_files_keep_every_character(spark, tmp_path, encoding):
     assert_same_rows(read_csv(spark, str(path), "cnaes", encoding), AWKWARD_RECORDS)
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_stated_line_end_keeps_quoted_breaks_of_any_kind(spark, tmp_path, line_end):
-    path = tmp_path / "Cnaes.csv"
-    path.write_bytes(f'1;"a\rb\r\nc\nd"{line_end}2;e{line_end}'.encode())
-    records = read_csv(spark, str(path), "cnaes", line_end=line_end)
-    assert_same_rows(records, [("1", "a\rb\r\nc\nd"), ("2", "e")])
+def test_mixed_line_ends_and_quoted_breaks_read_as_from_a_zip(spark, tmp_path):
+    path = tmp_path / "with space%20.csv"
+    path.write_bytes(b'1;"a\rb\r\nc\nd"\n2;e\r\n\r\n3;"f"\r\n4;g')
+    expected = [("1", "a\rb\r\nc\nd"), ("2", "e"), ("3", "f"), ("4", "g")]
+    assert_same_rows(read_csv(spark, str(path), "cnaes"), expected)
 
 
-def test_files_without_quoted_line_breaks_are_split(spark, tmp_path):
-    records = [(str(code), "A;B") for code in range(1000)]
+def test_a_large_csv_file_is_parsed_by_several_tasks(spark, tmp_path):
+    records = [(str(code), f"{hashlib.sha512(b'%d' % code).hexdigest()}\n;") for code in range(120_000)]
     path = tmp_path / "Cnaes.csv"
     path.write_text(csv_text(records))
-    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
-        rows = read_csv(spark, str(path), "cnaes", line_breaks_in_fields=False)
-        assert rows.rdd.getNumPartitions() > 1
-        assert_same_rows(rows, records)
+    rows = read_csv(spark, str(path), "cnaes")
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    assert_same_rows(rows.toArrow(), records)
 
 
 @pytest.mark.parametrize("bad_record", ["2", "2;b;c"])
-def test_a_wrong_field_count_fails_even_a_narrow_read(spark, tmp_path, bad_record):
+def test_a_wrong_field_count_fails_even_a_narrow_filtered_read(spark, tmp_path, bad_record):
     path = tmp_path / "Cnaes.csv"
     path.write_text(f"1;a\n{bad_record}\n")
-    with pytest.raises(Exception, match="MALFORMED"):
-        read_csv(spark, str(path), "cnaes").select("codigo").collect()
+    with pytest.raises(MalformedRecord, match="Cnaes.csv: record 2 does not have 2 fields"):
+        read_csv(spark, str(path), "cnaes").where("codigo = '1'").select("codigo").collect()
+
+
+def test_a_record_of_any_length_loads_whole(spark, tmp_path):
+    field = ("x" * 1020 + '";\nÇ') * (66 << 10)
+    files = {f"{NEW}/Cnaes.zip": zipped(csv_text([("1", "a"), ("2", field), ("3", "c")]))}
+    archives = landing.landed_archives(landing.read_landing(spark, land(tmp_path, files)))
+    digests = unpack(archives).records("cnaes").select("codigo", F.sha1("descricao"))
+    expected = [hashlib.sha1(text.encode()).hexdigest() for text in ("a", field, "c")]
+    assert_same_rows(digests, zip("123", expected))
+
+
+def test_each_large_archive_gets_a_task_of_its_own(spark, tmp_path):
+    large = {f"{NEW}/Estabelecimentos{part}.zip": bytes(9000 + part) for part in range(10)}
+    small = {f"{NEW}/Socios{part}.zip": bytes(100) for part in range(27)}
+    archives = landing.landed_archives(landing.read_landing(spark, land(tmp_path, large | small)))
+    tasks = dict(placed_by_size(archives).select("caminho", F.spark_partition_id()).collect())
+    assert tasks.keys() == (large | small).keys()
+    assert all(list(tasks.values()).count(tasks[path]) == 1 for path in large)
+
+
+@pytest.mark.parametrize(("asked", "listed"), [(None, NEW), (OLD, OLD)])
+def test_a_load_lists_no_other_release(spark, tmp_path, asked, listed):
+    land(tmp_path, {f"{OLD}/Cnaes.zip": b"", f"{NEW}/Cnaes.zip": b"", "2026-12-31": b""})
+    (tmp_path / "2026-11-30").mkdir()
+    files = landing.read_release(spark, str(tmp_path), asked)
+    assert_same_rows(files.select("caminho"), [(f"{listed}/Cnaes.zip",)])
+
+
+@both_landings
+def test_extracted_files_load_like_their_archives(spark, folder):
+    expected = []
+    for file in read_archives(folder, NEW):
+        fields = [field for record in file.records or () for field in record]
+        totals = len(file.records or ()), fields.count(None), len("".join(filter(None, fields)))
+        if file.text is not None:
+            expected.append((file.name, file.table, "erro" if file.records is None else "ok", *totals))
+    assert_same_rows(ingest.load_extracted_csv(spark, folder), expected)

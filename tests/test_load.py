@@ -16,7 +16,7 @@ from firmscope.schemas import STAGING_COLUMNS
 from firmscope.sources import scratch
 from firmscope.sources.landing import FileRequest, expected_files, read_landing
 from tests.landed import NEW, OLD, faulty_landing, good_records, read_archives
-from tests.support import assert_same_rows, frame, land, rows_of, stop_before_writing
+from tests.support import assert_same_rows, frame, land, rows_of, stop_before_writing, zipped
 
 OLD_ROW = {"codigo": "01", "cnpj_basico": "1"}
 
@@ -111,6 +111,25 @@ def test_a_restart_does_not_double_rows(spark, messy, warehouse, mode):
         )
 
 
+@pytest.mark.parametrize("suffix", ["zip", "csv"])
+def test_a_named_run_adds_exactly_the_files_that_it_has_not_stored(spark, warehouse, tmp_path, suffix):
+    def load(files: dict[str, str], only: str | None = None) -> tuple[dict, list]:
+        content = zipped if suffix == "zip" else str.encode
+        folder = land(tmp_path, {f"{NEW}/{name}.{suffix}": content(text) for name, text in files.items()})
+        request = FileRequest(file=only, extracted=suffix == "csv")
+        result = load_release(read_landing(spark, folder), warehouse, request=request, run_id="july")
+        reported = dict(result.report.where("status = 'ok'").select("arquivo", "linhas").collect())
+        return reported, sorted(row.codigo for row in warehouse.staging("cnaes").read().collect())
+
+    first = {"Cnaes0": "1;a\n2;b", "Cnaes1": "3;c", "Cnaes2": "4;d\nbroken for the test"}
+    assert load(first, only="Cnaes0") == ({"Cnaes0": 2}, list("12"))
+    assert load({}, only="Cnaes1") == ({"Cnaes1": 1}, list("123"))
+    assert load({}) == ({"Cnaes0": 2, "Cnaes1": 1}, list("123"))
+    everything = {"Cnaes0": 2, "Cnaes1": 1, "Cnaes2": 2, "Cnaes3": 1}, list("123456")
+    assert load({"Cnaes2": "4;d\n5;repaired", "Cnaes3": "6;late"}) == everything
+    assert load({}) == everything
+
+
 def test_a_load_leaves_no_working_files(spark, messy, warehouse, tmp_path, monkeypatch):
     shared = tmp_path / "shared"
     land(shared, {"someone-elses.txt": b""})

@@ -1,7 +1,10 @@
 """Cutting archives into records. All damaged input here is made up for the tests."""
 
 import csv
+import tracemalloc
 import zipfile
+from itertools import chain, repeat
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
@@ -14,8 +17,9 @@ fields = st.text('a";\n\r\\ é\0', max_size=5)
 records = st.lists(st.tuples(fields, fields), max_size=6)
 
 
-def cut(chunks, width=2) -> list[str]:
-    return [record for block in unzip.record_blocks(chunks, width) for record in block]
+def cut(text: str, chunk_size: int = 1000) -> list[str]:
+    chunks = [text[start : start + chunk_size] for start in range(0, len(text), chunk_size)]
+    return [record for block in unzip.record_blocks(lambda: chunks, 2) for record in block]
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -23,9 +27,20 @@ def cut(chunks, width=2) -> list[str]:
 def test_records_come_out_whole_wherever_the_chunks_end(rows, line_end, final_end, chunk_size):
     lines = [";".join('"' + field.replace('"', '""') + '"' for field in row) for row in rows]
     text = line_end.join(lines) + line_end * final_end
-    assert cut(
-        text[start : start + chunk_size] for start in range(0, len(text), chunk_size)
-    ) == lines
+    assert cut(text, chunk_size) == lines
+
+
+@settings(database=None, deadline=None, max_examples=2000)
+@given(st.text('aa";;\n\r', max_size=16), st.integers(1, 5), st.sampled_from([0, 3, 100]))
+def test_neither_chunks_nor_held_text_change_records_or_reasons(text, chunk_size, held):
+    def outcome(size: int) -> list[str] | str:
+        try:
+            return cut(text, size)
+        except unzip.MalformedRecord as error:
+            return str(error)
+
+    with mock.patch.object(unzip, "HELD_CHARS", held):
+        assert outcome(chunk_size) == outcome(1000)
 
 
 @settings(database=None, deadline=None, max_examples=1000)
@@ -36,10 +51,10 @@ def test_text_is_accepted_exactly_when_a_strict_csv_reader_accepts_it(text):
     except csv.Error:
         rows = [[]]
     if all(len(row) == 2 for row in rows):
-        assert len(cut([text])) == len(rows)
+        assert len(cut(text)) == len(rows)
     else:
         with pytest.raises(unzip.MalformedRecord):
-            cut([text])
+            cut(text)
 
 
 @pytest.mark.parametrize(
@@ -52,15 +67,19 @@ def test_text_is_accepted_exactly_when_a_strict_csv_reader_accepts_it(text):
 )
 def test_the_reason_names_the_record(text, reason):
     with pytest.raises(unzip.MalformedRecord, match=reason):
-        cut([text])
+        cut(text)
 
 
-def test_text_after_a_bad_record_is_read_but_not_kept(monkeypatch):
-    monkeypatch.setattr(unzip, "LONGEST_RECORD", 100)
-    chunks = iter(['1;"open', *["x" * 60] * 100_000])
+@pytest.mark.parametrize("start", ['1;"open', "1;2;3", "short\n"])
+def test_text_after_a_bad_record_is_read_but_not_kept(start):
+    chunks = chain([start], repeat("x" * unzip.CHUNK_BYTES, 100))
+    tracemalloc.start()
     with pytest.raises(unzip.MalformedRecord):
-        cut(chunks)
+        list(unzip.record_blocks(lambda: chunks, 2))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
     assert next(chunks, None) is None
+    assert peak < 20 * unzip.CHUNK_BYTES
 
 
 @pytest.mark.parametrize("on_disk", [False, True])
