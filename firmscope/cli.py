@@ -1,6 +1,7 @@
 """The jobs as commands, for a scheduler or `spark-submit`."""
 
 import argparse
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -9,18 +10,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope import schemas
-from firmscope.operators.selection import NATIONWIDE, Selection
+from firmscope.operators.selection import Selection
 from firmscope.plans import build, updates
-from firmscope.plans.dashboard import refresh_dashboard
+from firmscope.plans.dashboard import REPORTS, refresh_dashboard, stored_report
+from firmscope.plans.deduplicate import deduplicate_establishments
 from firmscope.plans.load import LoadFailed, declare_staging, load_release, read_staging
-from firmscope.plans.refresh import refresh_release
+from firmscope.plans.refresh import refresh_deliveries, refresh_release
 from firmscope.plans.validate import validate_establishments
+from firmscope.queries import marts, models
+from firmscope.queries.defaults import reporting_day
 from firmscope.session import start_session
 from firmscope.sources import landing
 from firmscope.sources.archives import extract_archives
 from firmscope.sources.exports import read_export
 from firmscope.sources.warehouse import Warehouse
 from firmscope.streaming.archive_load import start_archive_load
+from firmscope.streaming.flows import follow_staging
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +47,8 @@ def query_name(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 _ARGUMENTS = {
     "name": {"type": query_name, "help": "module and function, such as analyses.business_groups"},
+    "report": {"choices": [*REPORTS, "fact_rollup"]},
+    "model": {"choices": models.MODELS},
     "tables": {"help": "a warehouse, or a folder of NAME.parquet tables"},
     "landing": {"help": "folder of RELEASE/NAME.zip files, or a Parquet table of such files"},
     "warehouse": {"help": "folder of the stored tables"},
@@ -51,15 +58,18 @@ _ARGUMENTS = {
     "--release": {"help": "release as YYYY-MM-DD"},
     "--group": {"choices": landing.FILE_GROUPS, "help": "only this group of files"},
     "--file": {"type": file_name, "help": "only this file, such as Empresas3"},
+    "--csv": {"action": "store_true", "help": "load extracted RELEASE/NAME.csv files"},
     "--replace": {"action": "store_true", "help": "replace the touched tables, do not append"},
     "--run-id": {"help": "a name for this load; repeating it resumes instead of appending again"},
-    "--as-of": {"type": date.fromisoformat, "help": "last day to report on; today by default"},
+    "--as-of": {"type": date.fromisoformat, "help": "the last day to report on"},
     "--to": {"help": "export folder; by default the warehouse's own"},
     "--compact": {"action": "store_true", "help": "then fold the changes into the mart"},
     "--keep-marts": {"action": "store_true", "help": "only the aggregates, as after a merge"},
     "--every": {"help": "keep watching at this interval, such as '5 minutes'"},
     "--states": {"nargs": "+", "default": ()},
     "--sectors": {"nargs": "+", "default": ()},
+    "--by": {"nargs": "+", "default": ["uf"], "help": "the keys of fact_rollup"},
+    "--output": {"help": "write the rows to this new Parquet folder instead of showing them"},
     "--years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")},
 }
 
@@ -75,7 +85,11 @@ def releases(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the archives of one release, or of all, as UTF-8 CSV files."""
-    archives = landing.landed_archives(landing.read_landing(spark, args.landing), args.release)
+    if args.release:
+        landed = landing.read_release(spark, args.landing, args.release)
+    else:
+        landed = landing.read_landing(spark, args.landing)
+    archives = landing.landed_archives(landed, args.release)
     _show(extract_archives(archives, args.destination).groupBy("status").count())
 
 
@@ -87,10 +101,10 @@ def declare(spark: SparkSession, args: argparse.Namespace) -> None:
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a release, by default the latest, into staging."""
     result = load_release(
-        landing.read_landing(spark, args.landing),
+        landing.read_release(spark, args.landing, args.release),
         Warehouse(spark, args.warehouse),
         args.release,
-        landing.FileRequest(args.group, args.file),
+        landing.FileRequest(args.group, args.file, args.csv),
         args.replace,
         args.run_id,
     )
@@ -108,6 +122,13 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(outcome.quarantined.groupBy("falhas").count())
 
 
+def deduplicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store one current row per establishment, and the other rows apart."""
+    sites = marts.establishments(spark, args.warehouse)
+    outcome = deduplicate_establishments(Warehouse(spark, args.warehouse), sites)
+    _show(outcome.set_aside.groupBy("motivo").count())
+
+
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the marts and aggregates from staging."""
     step = build.build_aggregates if args.keep_marts else build.build_marts
@@ -135,15 +156,29 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge later deliveries into the establishments, and update the status counts."""
+    """Merge later deliveries into the establishments, and update the status and monthly counts."""
     warehouse = Warehouse(spark, args.warehouse)
     deliveries = spark.read.schema(schemas.DELIVERIES).parquet(args.deliveries)
     updates.upsert_establishments(warehouse, deliveries)
     _show(updates.refresh_status_counts(warehouse).groupBy("situacao").sum("variacao"))
+    updates.refresh_monthly_flows(warehouse, args.as_of)
     if args.compact:
         warehouse.mart("estabelecimentos").compact()
 
 
+def update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge later deliveries, bring all aggregates up to date, and export them."""
+    deliveries = spark.read.schema(schemas.DELIVERIES).parquet(args.deliveries)
+    print(refresh_deliveries(Warehouse(spark, args.warehouse), deliveries, args.to, args.as_of))
+
+
+def follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the live monthly flows in step with the establishments that loads add to staging."""
+    warehouse, activities = Warehouse(spark, args.warehouse), marts.dim_activity(spark, args.warehouse)
+    source, as_of = warehouse.staging("estabelecimentos"), args.as_of or date.today()
+    follow_staging(source, activities, warehouse, as_of, args.every).awaitTermination()
+
+
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every archive that has landed since the last run into the staging of its release."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -152,15 +187,32 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the dashboard's tables for a selection, and show its headline figures."""
-    this_year = (read_export(spark, args.export).made_on() or date.today()).year
-    first, last = args.years or (NATIONWIDE.first_year, this_year)
-    selection = Selection(args.states, args.sectors, first, last, last_full_year=this_year - 1)
+    day = read_export(spark, args.export).made_on() or date.today()
+    selection = Selection.as_of(day, args.states, args.sectors, args.years)
     _show(refresh_dashboard(args.export, Warehouse(spark, args.destination), selection).headlines())
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Answer one report from the stored aggregate that it needs."""
+    choice = args.as_of, args.states, args.sectors, args.years, args.by
+    rows = stored_report(Warehouse(spark, args.warehouse), args.report, *choice)
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        _show(rows)
+
+
+def learn(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model, store its output in the warehouse, and show the report on its quality."""
+    warehouse, day = Warehouse(spark, args.warehouse), reporting_day(spark, args.tables, args.as_of)
+    _show(models.learn(args.model, args.tables, warehouse, day).report)
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a ready-made query to a new Parquet folder."""
-    args.name(spark, args.tables).write.parquet(args.destination)
+    dated = "as_of" in inspect.signature(args.name).parameters
+    day = {"as_of": reporting_day(spark, args.tables, args.as_of)} if dated else {}
+    args.name(spark, args.tables, **day).write.parquet(args.destination)
 
 
 def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -173,16 +225,25 @@ _COMMANDS: dict[Callable[[SparkSession, argparse.Namespace], None], Sequence[str
     releases: ["landing"],
     extract: ["landing", "destination", "--release"],
     declare: ["warehouse"],
-    load: ["landing", "warehouse", "--release", "--group", "--file", "--replace", "--run-id"],
+    load: [
+        "landing", "warehouse", "--release", "--group", "--file", "--csv", "--replace", "--run-id",
+    ],
     validate: ["warehouse", "--as-of"],
+    deduplicate: ["warehouse"],
     rebuild: ["warehouse", "--as-of", "--keep-marts"],
     check: ["warehouse"],
     export: ["warehouse", "--to", "--release", "--as-of"],
     refresh: ["landing", "warehouse", "--release", "--as-of"],
-    merge: ["deliveries", "warehouse", "--compact"],
+    merge: ["deliveries", "warehouse", "--compact", "--as-of"],
+    update: ["deliveries", "warehouse", "--to", "--as-of"],
+    follow: ["warehouse", "--every", "--as-of"],
     watch: ["landing", "warehouse", "--every"],
     dashboard: ["export", "destination", "--states", "--sectors", "--years"],
-    query: ["name", "tables", "destination"],
+    report: [
+        "report", "warehouse", "--as-of", "--states", "--sectors", "--years", "--by", "--output",
+    ],
+    learn: ["model", "tables", "warehouse", "--as-of"],
+    query: ["name", "tables", "destination", "--as-of"],
     superseded: ["warehouse"],
 }
 

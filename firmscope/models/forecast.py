@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from firmscope.functions.numbers import total
 from firmscope.operators.aggregates import OPENINGS_SINCE, opened_between
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Store, materialized
 
 # How much of its weight a year keeps as it moves one further into the past.
 _LEVEL_MEMORY = 0.6
@@ -22,13 +22,15 @@ _TREND_MEMORY = 0.75
 _MONTHS = range(1, 13)
 
 
-def forecast_openings(establishments: DataFrame, year: int) -> DataFrame:
+def forecast_openings(
+    establishments: DataFrame, year: int, store: Store = materialized
+) -> DataFrame:
     """Forecast each month of `year` from the years before it alone.
 
     Beside `previsao` stand the true `aberturas` and, as a baseline, those of `ano_anterior`.
     """
     opened = opened_between(establishments, OPENINGS_SINCE, date(year, 12, 31))
-    counts = materialized(
+    counts = store(
         opened.where(F.isnotnull("uf"))
         .withColumns({"lag": year - F.year("data_inicio"), "month": F.month("data_inicio")})
         .groupBy("uf", "lag", "month")

@@ -13,7 +13,7 @@ from firmscope.models.holdout import is_held_out
 from firmscope.operators import marts
 from firmscope.operators.aggregates import with_real_trade_name
 from firmscope.operators.code_lists import with_sector
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Store, materialized
 
 
 def named_establishments(estabelecimentos: DataFrame, activities: DataFrame) -> DataFrame:
@@ -24,13 +24,15 @@ def named_establishments(estabelecimentos: DataFrame, activities: DataFrame) ->
     )
 
 
-def predict_sectors(named: DataFrame, hashed_words: int = 1 << 15) -> DataFrame:
+def predict_sectors(
+    named: DataFrame, hashed_words: int = 1 << 15, store: Store = materialized
+) -> DataFrame:
     """Learn from the rows that have a sector and are not held out; add `setor_previsto` to all.
 
     A name counts by the logarithm of its rows, so a large chain does not drown out other evidence.
     """
     training = named.where(~F.col("teste") & F.isnotnull("setor"))
-    examples = materialized(
+    examples = store(
         training.groupBy("nome_fantasia", "setor").agg((1 + F.log(F.count("*"))).alias("weight"))
     )
     sectors = sorted(row.setor for row in examples.select("setor").distinct().collect())

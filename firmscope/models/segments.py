@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from firmscope.codes import SECTOR_NAMES
 from firmscope.functions.numbers import total
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Store, materialized
 
 
 def segment_municipalities(
-    mix: DataFrame, groups: int = 5, at_least: int = 10, seed: int = 0
+    mix: DataFrame, groups: int = 5, at_least: int = 10, seed: int = 0, store: Store = materialized
 ) -> DataFrame:
     """From `sector_mix`, the `segmento` of each municipality with `at_least` active establishments.
 
@@ -20,7 +20,7 @@ def segment_municipalities(
     size = F.sum("ativos")
     shares = F.array(*(total("ativos", F.col("setor") == name) / size for name in SECTOR_NAMES))
     towns = mix.groupBy("municipio").agg(size.alias("ativos"), shares.alias("perfil"))
-    towns = materialized(towns.where(F.col("ativos") >= at_least))
+    towns = store(towns.where(F.col("ativos") >= at_least))
     groups = towns.select("perfil").distinct().limit(groups).count()
     if groups < 2:
         return towns.withColumns({"segmento": F.lit(0).cast("bigint"), "distancia": F.lit(0.0)})

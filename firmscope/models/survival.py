@@ -12,7 +12,7 @@ from firmscope.models.holdout import area_under_curve, is_held_out
 from firmscope.operators.aggregates import OPENINGS_SINCE, opened_between
 from firmscope.operators.code_lists import with_sector
 from firmscope.operators.marts import is_active
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Store, materialized
 
 # The status, its date and its reason would give the answer away, so they are not among these.
 FEATURES = ["age", "log_age", "setor", "uf", "porte", "natureza_juridica", "capital_digits"]
@@ -45,15 +45,15 @@ def company_features(
     )
 
 
-def predict_survival(features: DataFrame) -> DataFrame:
+def predict_survival(features: DataFrame, store: Store = materialized) -> DataFrame:
     """Learn from the companies that are not held out, and give every company a `probabilidade`.
 
     Companies with equal features become one weighted example, so the passes of the optimiser cost
     the same however large the registry is.
     """
-    features = materialized(features)
+    features = store(features)
     label = F.col("ativa").cast("double").alias("label")
-    examples = materialized(features.where(~F.col("teste")).groupBy(*FEATURES, label).count())
+    examples = store(features.where(~F.col("teste")).groupBy(*FEATURES, label).count())
     if examples.isEmpty():
         return features.withColumn("probabilidade", F.lit(0.5)).drop(*FEATURES)
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)

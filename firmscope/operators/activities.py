@@ -7,7 +7,7 @@ from firmscope.frames import largest_first, ranked_per_group
 from firmscope.functions.text import code_set, empty_as_null
 from firmscope.operators import marts
 from firmscope.operators.code_lists import with_sector
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import materialized, workspace
 
 
 def activity_sets(estabelecimentos: DataFrame) -> DataFrame:
@@ -38,7 +38,12 @@ def activity_pairs(estabelecimentos: DataFrame) -> DataFrame:
     Pairs come from each establishment's own list, never from a join of establishments. Equal lists
     are counted first, so a chain with one long list at all its sites is expanded once.
     """
-    lists = materialized(activity_sets(estabelecimentos).groupBy("codes").count())
+    with workspace(estabelecimentos.sparkSession, "activities") as work:
+        lists = work.store(activity_sets(estabelecimentos).groupBy("codes").count())
+        return materialized(_pairs_with_lift(lists))
+
+
+def _pairs_with_lift(lists: DataFrame) -> DataFrame:
     population = lists.where(F.size("codes") > 0).agg(F.sum("count")).scalar()
     reach = lists.select(F.explode("codes").alias("cnae"), "count").groupBy("cnae").sum("count")
     later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))

@@ -17,7 +17,7 @@ from firmscope.functions.text import email_domain, is_real_name
 from firmscope.operators.code_lists import WEIGHT, join_weighted, with_sector
 from firmscope.operators.marts import is_active, is_active_head_office, is_closed
 from firmscope.operators.quantiles import exact_median
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import materialized, workspace
 
 # The first days that the opening series and the opening-and-closure series cover.
 OPENINGS_SINCE = date(1990, 1, 1)
@@ -33,26 +33,54 @@ def opened_between(establishments: DataFrame, since: date, as_of: date) -> DataF
     return establishments.where(within(F.col("data_inicio"), since, as_of))
 
 
-def monthly_openings(
+def _dated(establishments: DataFrame, activities: DataFrame, since: date, as_of: date) -> DataFrame:
+    """The establishments with their sector, and in `mes` their month of opening if it is covered."""
+    start = F.col("data_inicio")
+    month = F.when(within(start, since, as_of), month_of(start))
+    return with_sector(establishments, activities).withColumn("mes", month)
+
+
+def opening_counts(
     establishments: DataFrame, activities: DataFrame, as_of: date, since: date = OPENINGS_SINCE
 ) -> DataFrame:
-    """Establishments opened per month, state and sector, whatever their status now."""
+    """One count, from which `openings_of`, `stock_of` and `cohorts_of` need no further scan."""
     return (
-        with_sector(opened_between(establishments, since, as_of), activities)
-        .groupBy(month_of(F.col("data_inicio")).alias("mes"), "uf", "setor")
-        .agg(F.sum(WEIGHT).alias("aberturas"))
+        _dated(establishments, activities, since, as_of)
+        .groupBy("mes", "uf", "setor", "situacao")
+        .agg(F.sum(WEIGHT).alias(WEIGHT))
     )
 
 
-def status_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame:
-    """The stock of establishments per state, sector and status."""
+def openings_of(counts: DataFrame) -> DataFrame:
+    opened = counts.where(F.isnotnull("mes"))
+    return opened.groupBy("mes", "uf", "setor").agg(F.sum(WEIGHT).alias("aberturas"))
+
+
+def stock_of(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("uf", "setor", "situacao").agg(F.sum(WEIGHT).alias("estabelecimentos"))
+
+
+def cohorts_of(counts: DataFrame) -> DataFrame:
     return (
-        with_sector(establishments, activities)
-        .groupBy("uf", "setor", "situacao")
-        .agg(F.sum(WEIGHT).alias("estabelecimentos"))
+        counts.where(F.isnotnull("mes"))
+        .groupBy(year_of(F.col("mes")).alias("ano_abertura"), "uf", "setor")
+        .agg(F.sum(WEIGHT).alias("abertas"), total(WEIGHT, is_active()).alias("ativas"))
     )
 
 
+def monthly_openings(
+    establishments: DataFrame, activities: DataFrame, as_of: date, since: date = OPENINGS_SINCE
+) -> DataFrame:
+    """Establishments opened per month, state and sector, whatever their status now."""
+    opened = opened_between(establishments, since, as_of)
+    return openings_of(_dated(opened, activities, since, as_of))
+
+
+def status_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame:
+    """The stock of establishments per state, sector and status."""
+    return stock_of(with_sector(establishments, activities))
+
+
 def active_by_activity(establishments: DataFrame, activities: DataFrame) -> DataFrame:
     """Active establishments per state, sector and activity description; unknown codes drop out."""
     return (
@@ -106,11 +134,8 @@ def cohort_survival(
     establishments: DataFrame, activities: DataFrame, as_of: date, since: date = OPENINGS_SINCE
 ) -> DataFrame:
     """Establishments opened in each year and those still active, per state and sector."""
-    return (
-        with_sector(opened_between(establishments, since, as_of), activities)
-        .groupBy(year_of(F.col("data_inicio")).alias("ano_abertura"), "uf", "setor")
-        .agg(F.sum(WEIGHT).alias("abertas"), total(WEIGHT, is_active()).alias("ativas"))
-    )
+    opened = opened_between(establishments, since, as_of)
+    return cohorts_of(_dated(opened, activities, since, as_of))
 
 
 def active_by_municipality(establishments: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -186,12 +211,17 @@ def oldest_active(
     )
     days = heads.select("data_inicio").distinct().orderBy("data_inicio").limit(earliest_days)
     last_day = days.agg(F.max("data_inicio")).first()[0]
-    oldest = materialized(heads.where(F.col("data_inicio") <= last_day))
-    their_keys = broadcast_if_few(oldest.select(key), oldest.count())
-    their_names = materialized(names.join(their_keys, key, "left_semi"))
-    if their_names.count() >= k:
-        heads, names = oldest, their_names
+    with workspace(heads.sparkSession, "oldest") as work:
+        oldest, count = work.counted(heads.where(F.col("data_inicio") <= last_day))
+        their_keys = broadcast_if_few(oldest.select(key), count)
+        their_names, count = work.counted(names.join(their_keys, key, "left_semi"))
+        if count >= k:
+            return materialized(_first_pairs(oldest, their_names, activities, k))
+    return _first_pairs(heads, names, activities, k)
 
+
+def _first_pairs(heads: DataFrame, names: DataFrame, activities: DataFrame, k: int) -> DataFrame:
+    key = ["cnpj_basico"]
     sites = with_sector(heads, activities)
     first_sites = ranked_per_group(sites, key, ascending("data_inicio", "uf", "setor"), k)
     first_names = ranked_per_group(names, key, ascending("razao_social"), k)
@@ -206,36 +236,29 @@ def oldest_active(
     )
 
 
-def head_offices_per_company(
-    establishments: DataFrame, activities: DataFrame, keys: Sequence[str]
+def head_office_capital(
+    establishments: DataFrame, companies: DataFrame, activities: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Each company's active head offices, counted as `sites` per value of the `keys`."""
+    """The positive `capital_social` of active head offices per value of the `keys`, with its weight.
+
+    Both sides are counted before they meet, so a company that is repeated a million times on each
+    side yields a large weight instead of a trillion rows.
+    """
+    declared = companies.where(F.col("capital_social") > 0)
     return (
         with_sector(establishments.where(is_active_head_office()), activities)
         .groupBy("cnpj_basico", *keys)
         .agg(F.sum(WEIGHT).alias("sites"))
+        .join(declared.groupBy("cnpj_basico", "capital_social").count(), "cnpj_basico")
+        .withColumn(WEIGHT, F.col("sites") * F.col("count"))
     )
 
 
-def declared_capital(companies: DataFrame) -> DataFrame:
-    """The company rows whose share capital is readable and positive."""
-    return companies.select("cnpj_basico", "capital_social").where(F.col("capital_social") > 0)
-
-
 def median_capital(
     establishments: DataFrame, companies: DataFrame, activities: DataFrame
 ) -> DataFrame:
-    """The count and exact median share capital, in whole units, of active head offices by sector.
-
-    Only positive capital counts. Both sides are counted before they meet, so a company that is
-    repeated a million times on each side yields a large weight instead of a trillion rows.
-    """
-    amounts = declared_capital(companies).groupBy("cnpj_basico", "capital_social").count()
-    pairs = (
-        head_offices_per_company(establishments, activities, ["setor"])
-        .join(amounts, "cnpj_basico")
-        .withColumn(WEIGHT, F.col("sites") * F.col("count"))
-    )
+    """The count and exact median of active head offices' positive capital by sector, in whole units."""
+    pairs = head_office_capital(establishments, companies, activities, ["setor"])
     return exact_median(pairs, "setor", "capital_social", WEIGHT).select(
         "setor", F.col("total").alias("empresas"), F.round("median").alias("capital_mediano")
     )

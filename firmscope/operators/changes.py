@@ -11,8 +11,6 @@ from firmscope.functions.text import decoded
 from firmscope.operators import marts
 from firmscope.schemas import DELIVERY_ORDER, STAGING_COLUMNS
 
-STATUS_KEYS = ["uf", "setor", "situacao"]
-
 
 def identified_deliveries(deliveries: DataFrame) -> DataFrame:
     """The deliveries with a full identifier, typed as establishments."""
@@ -31,31 +29,61 @@ def pending_changes(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(applied, outdated, "left_anti")
 
 
-def adjusted_status_counts(counts: DataFrame, leaving: DataFrame, entering: DataFrame) -> DataFrame:
-    """Status counts minus those of replaced rows, plus those of new ones; empty groups go."""
-    negated = leaving.withColumn("estabelecimentos", -F.col("estabelecimentos"))
+def adjusted_counts(counts: DataFrame, leaving: DataFrame, *entering: DataFrame) -> DataFrame:
+    """An aggregate minus the counts of replaced rows, plus those of new ones; empty groups go.
+
+    As in the monthly flows, a group with an unknown state or sector has one row for each measure.
+    """
+    keys, measures = _keys_and_measures(counts)
+    negated = leaving.withColumns({name: -F.col(name) for name in measures})
+    side = F.when(F.isnull("uf") | F.isnull("setor"), F.col(measures[0]) != 0)
     return (
-        union_all([counts, negated, entering])
-        .groupBy(STATUS_KEYS)
-        .agg(F.sum("estabelecimentos").alias("estabelecimentos"))
-        .where(F.col("estabelecimentos") != 0)
+        union_all([counts, negated, *entering])
+        .groupBy(*keys, side)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .where(sum(map(F.col, measures)) != 0)
+        .select(counts.columns)
     )
 
 
-def status_movement(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two versions of the status counts side by side, with their difference."""
+def movement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two versions of an aggregate side by side, one row per group and `medida` that is not 0."""
+    keys, measures = _keys_and_measures(before)
     sides = [
-        before.withColumnRenamed("estabelecimentos", "antes"),
-        after.withColumnRenamed("estabelecimentos", "depois"),
+        before.unpivot(keys, measures, "medida", "antes"),
+        after.unpivot(keys, measures, "medida", "depois"),
     ]
     return (
         union_all(sides)
-        .groupBy(STATUS_KEYS)
+        .groupBy("medida", *keys)
         .agg(total("antes").alias("antes"), total("depois").alias("depois"))
+        .where(F.greatest("antes", "depois") > 0)
         .withColumn("variacao", F.col("depois") - F.col("antes"))
     )
 
 
+def _keys_and_measures(counts: DataFrame) -> tuple[list[str], list[str]]:
+    measures = [name for name, kind in counts.dtypes if kind == "bigint"]
+    return [name for name in counts.columns if name not in measures], measures
+
+
+def current_establishments(establishments: DataFrame) -> DataFrame:
+    """One row per identifier, with the number of its other rows in `descartadas`.
+
+    The row with the latest status date stays whole. Ties go to the least row, column by column with
+    nulls last. Rows without a full identifier cannot be told apart and are left out.
+    """
+    columns = [column for column in establishments.columns if column != "cnpj"]
+    order = [-F.unix_date("data_situacao"), *map(F.col, columns)]
+    rank = F.struct(*(part for value in order for part in (value.isNull(), value)))
+    return (
+        establishments.where(F.isnotnull("cnpj"))
+        .groupBy("cnpj")
+        .agg(F.min(rank).alias("kept"), (F.count("*") - 1).alias("descartadas"))
+        .select("cnpj", *(f"kept.{column}" for column in columns), "descartadas")
+    )
+
+
 def release_diff(records: DataFrame, newer: str) -> DataFrame:
     """The establishments that are new, removed or changed between two snapshots.
 

@@ -1,15 +1,19 @@
 """Who is behind the companies: partners, their spellings, ownership chains and business groups."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmscope import codes
+from firmscope.frames import ranked_per_group, union_all
+from firmscope.functions.numbers import total
 from firmscope.functions.text import cleaned, empty_as_null, is_digits
 from firmscope.operators.code_lists import with_description
 from firmscope.operators.graphs import connected_components, shortest_distances
-from firmscope.operators.marts import is_active_head_office
+from firmscope.operators.marts import is_active, is_active_head_office, is_closed
 from firmscope.operators.similarity import near_spellings
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Workspace, materialized, workspace
 
 # The registry masks personal numbers, so it takes the name as well to tell people apart.
 _PERSON = ["nome_socio", "cnpj_cpf_socio"]
@@ -55,17 +59,22 @@ def ownership_edges(socios: DataFrame) -> DataFrame:
     )
 
 
-def shared_partner_edges(socios: DataFrame) -> DataFrame:
-    """Edges that connect each person's companies: all to the least one, rather than all to all."""
+def _seats(socios: DataFrame) -> DataFrame:
+    """Each company with the people among its partners who can be told apart."""
     is_named = (F.trim("nome_socio") != "") & (F.trim("cnpj_cpf_socio") != "")
-    seats = _people(socios).where(is_named).withColumnRenamed("cnpj_basico", "source")
+    return _people(socios).where(is_named).select("cnpj_basico", *_PERSON)
+
+
+def _shared_partner_edges(socios: DataFrame, work: Workspace) -> DataFrame:
+    """Edges that connect each person's companies: all to the least one, rather than all to all."""
+    seats = _seats(socios).withColumnRenamed("cnpj_basico", "source")
     in_several = (
         seats.groupBy(_PERSON)
         .agg(F.min("source").alias("target"), F.max("source").alias("last"))
         .where(F.col("target") != F.col("last"))
         .drop("last")
     )
-    return seats.join(materialized(in_several), _PERSON).select("source", "target")
+    return seats.join(work.store(in_several), _PERSON).select("source", "target")
 
 
 def business_groups(socios: DataFrame) -> DataFrame:
@@ -74,16 +83,97 @@ def business_groups(socios: DataFrame) -> DataFrame:
     `grupo` is the group's least company number and `tamanho` its size, 1 for an unlinked company.
     """
     ownership = ownership_edges(socios)
-    members = connected_components(ownership.unionByName(shared_partner_edges(socios)))
-    groups = members.groupBy("component").agg(
-        F.min("node").alias("grupo"), F.count("*").alias("tamanho")
-    )
-    linked = members.toDF("cnpj_basico", "component").join(materialized(groups), "component")
     companies = socios.select("cnpj_basico").union(ownership.select("target")).distinct()
-    return companies.join(linked, "cnpj_basico", "left").select(
-        "cnpj_basico",
-        F.coalesce("grupo", "cnpj_basico").alias("grupo"),
-        F.coalesce("tamanho", F.lit(1)).alias("tamanho"),
+    with workspace(socios.sparkSession, "groups") as work:
+        edges = ownership.unionByName(_shared_partner_edges(socios, work))
+        members = connected_components(edges, work.new_path())
+        groups = members.groupBy("component").agg(
+            F.min("node").alias("grupo"), F.count("*").alias("tamanho")
+        )
+        linked = members.toDF("cnpj_basico", "component").join(work.store(groups), "component")
+        return materialized(
+            companies.join(linked, "cnpj_basico", "left").select(
+                "cnpj_basico",
+                F.coalesce("grupo", "cnpj_basico").alias("grupo"),
+                F.coalesce("tamanho", F.lit(1)).alias("tamanho"),
+            )
+        )
+
+
+def group_footprint(groups: DataFrame, establishments: DataFrame, companies: DataFrame) -> DataFrame:
+    """From `business_groups`: each group's companies, active sites, states and summed capital.
+
+    `establishments` must carry `cnpj_ordem`. A member counts once, with the greatest capital of its
+    rows; holdings within the group are not netted out.
+    """
+    key, active = "cnpj_basico", establishments.where(is_active())
+    facts = union_all(
+        [
+            active.select(key, "cnpj_ordem").dropna().distinct().groupBy(key).count(),
+            active.select(key, "uf").dropna().distinct(),
+            companies.groupBy(key).agg(F.max("capital_social").alias("capital_social")),
+        ]
+    )
+    return (
+        groups.join(facts, key, "left")
+        .groupBy("grupo", F.col("tamanho").alias("empresas"))
+        .agg(
+            total("count").alias("ativos"),
+            F.count_distinct("uf").alias("ufs"),
+            F.sum("capital_social").alias("capital_social"),
+        )
+    )
+
+
+def successor_companies(establishments: DataFrame, socios: DataFrame, as_of: date) -> DataFrame:
+    """Each closed company with the next one that any of its people started, `dias` days later.
+
+    A company is dated by its head offices. `socios` counts the people that the two share. Each
+    person's days are swept in order, so one who sits in very many companies yields no pairs of them.
+    """
+    start, closure = F.col("data_inicio"), F.col("data_situacao")
+    dates = establishments.where("eh_matriz").groupBy("cnpj_basico").agg(
+        F.min(F.when(start <= as_of, start)).alias("data_inicio"),
+        F.max(F.when(is_closed() & (closure <= as_of), closure)).alias("data_baixa"),
+    )
+    with workspace(socios.sparkSession, "successors") as work:
+        seats = work.store(_seats(socios).join(work.store(dates), "cnpj_basico").distinct())
+        # Faulty dates can let a company start after its own closure.
+        is_itself = F.col("next.sucessora") == F.col("cnpj_basico")
+        successor = F.when(is_itself, F.col("after_next")).otherwise(F.col("next"))
+        return materialized(
+            seats.join(work.store(_next_starts(seats)), [*_PERSON, "data_baixa"])
+            .where(successor.isNotNull())
+            .groupBy("cnpj_basico", "data_baixa", successor.alias("successor"))
+            .count()
+            .groupBy("cnpj_basico", "data_baixa")
+            .agg(F.min(F.struct("successor.*", "count")).alias("first"))
+            .select(
+                "cnpj_basico",
+                "data_baixa",
+                "first.sucessora",
+                "first.data_inicio",
+                F.datediff("first.data_inicio", "data_baixa").cast("bigint").alias("dias"),
+                F.col("first.count").alias("socios"),
+            )
+        )
+
+
+def _next_starts(seats: DataFrame) -> DataFrame:
+    """For each person and day of a closure, the first two of their companies to start after it."""
+    company = F.struct("data_inicio", F.col("cnpj_basico").alias("sucessora"))
+    person, day = Window.partitionBy(_PERSON), [*_PERSON, "data_inicio"]
+    starts = ranked_per_group(seats.dropna(subset="data_inicio"), day, [F.col("cnpj_basico")], 2)
+    following = F.lead(company).over(person.orderBy("data_inicio", "cnpj_basico"))
+    both = F.struct(company.alias("next"), following.alias("after_next")).alias("both")
+    closures = seats.select(*_PERSON, "data_baixa").dropna().distinct()
+    either_day = F.coalesce("data_baixa", "data_inicio")
+    backwards = person.orderBy(either_day.desc(), F.desc_nulls_first("both"))
+    return (
+        union_all([closures, starts.select(*day, both)])
+        .select(*closures.columns, F.last("both", ignorenulls=True).over(backwards).alias("found"))
+        .dropna()
+        .select(*closures.columns, "found.*")
     )
 
 
@@ -92,21 +182,23 @@ def ownership_chains(socios: DataFrame) -> DataFrame:
 
     `topo` marks owners that nobody owns, and `circular` those that the company owns in turn.
     """
-    chains = shortest_distances(ownership_edges(socios))
-    owned = materialized(chains.where(F.col("distance") == 1).select("source").distinct())
-    returning = chains.select(
-        F.col("target").alias("source"),
-        F.col("source").alias("target"),
-        F.lit(True).alias("returns"),
-    )
-    return (
-        chains.join(returning, ["source", "target"], "left")
-        .join(owned.toDF("target").withColumn("owned", F.lit(True)), "target", "left")
-        .select(
-            F.col("source").alias("cnpj_basico"),
-            F.col("target").alias("controladora"),
-            F.col("distance").alias("distancia"),
-            F.isnull("owned").alias("topo"),
-            F.isnotnull("returns").alias("circular"),
+    with workspace(socios.sparkSession, "chains") as work:
+        chains = shortest_distances(ownership_edges(socios), work.new_path())
+        owned = work.lookup(chains.where(F.col("distance") == 1).select("source").distinct())
+        returning = chains.select(
+            F.col("target").alias("source"),
+            F.col("source").alias("target"),
+            F.lit(True).alias("returns"),
+        )
+        # A hub's pairs compress so well that their file size would pass for a broadcast.
+        return materialized(
+            chains.join(returning.hint("merge"), ["source", "target"], "left")
+            .join(owned.toDF("target").withColumn("owned", F.lit(True)), "target", "left")
+            .select(
+                F.col("source").alias("cnpj_basico"),
+                F.col("target").alias("controladora"),
+                F.col("distance").alias("distancia"),
+                F.isnull("owned").alias("topo"),
+                F.isnotnull("returns").alias("circular"),
+            )
         )
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope import codes
-from firmscope.frames import computed_once, largest_first, union_all
+from firmscope.frames import computed_once, largest_first, literal_rows, union_all
 from firmscope.functions.dates import parse_date
 from firmscope.functions.identifiers import (
     CNPJ_PARTS,
@@ -55,6 +55,8 @@ STAGING_KEYS = {
 # Spark compiles an aggregation only if it has fewer than about a hundred running totals.
 _COLUMNS_PER_SCAN = 15
 
+_STATUS_AND_CODE_COUNTS = "situacao string, cnae string, n bigint, undated bigint"
+
 
 def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each table."""
@@ -80,25 +82,43 @@ def status_distribution(establishments: DataFrame) -> DataFrame:
 
 
 def quality_checks(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The four checks on the marts, given by table name, as one row per figure."""
-    establishments = marts["estabelecimentos"]
+    """The four checks on the marts, given by table name, as one row per figure.
+
+    The establishments are scanned once. Their count is rolled up by status, with a row of weight 0
+    so that an empty table has a grand total too.
+    """
+    sites, size, undated = marts["estabelecimentos"], F.col("n"), F.isnull("data_inicio")
+    listed = marts["dim_cnae"].select("cnae", F.lit(True).alias("listed")).distinct()
+    counts = sites.groupBy("situacao", "cnae").agg(F.count("*").alias("n"), F.count_if(undated))
+    nothing = literal_rows(sites.sparkSession, [(None, None, 0, 0)], _STATUS_AND_CODE_COUNTS)
 
-    def figures(check: str, rows: DataFrame, item: str | None, value: str) -> DataFrame:
-        return rows.select(
+    def figure(check: str, item: Column | str | None, value: Column) -> Column:
+        return F.struct(
             F.lit(check).alias("verificacao"),
-            (F.col(item) if item else F.lit(None).cast("string")).alias("item"),
-            F.col(value).cast("double").alias("valor"),
+            F.lit(item).cast("string").alias("item"),
+            value.cast("double").alias("valor"),
         )
 
-    orphans = orphan_activities(establishments, marts["dim_cnae"])
-    return union_all(
-        [
-            figures("linhas", row_counts(marts), "tabela", "linhas"),
-            figures("pct_nulas", missing_start_share(establishments), None, "pct_nulas"),
-            figures("cnaes_orfaos", orphans, None, "cnaes_orfaos"),
-            figures("situacao", status_distribution(establishments), "situacao", "n"),
-        ]
+    overall = F.array(
+        figure("linhas", "estabelecimentos", size),
+        figure("pct_nulas", None, F.round(F.try_divide(100.0 * F.col("undated"), size), 2)),
+        figure("cnaes_orfaos", None, F.col("orphans")),
+    )
+    by_status = F.array(figure("situacao", F.col("situacao"), size))
+    of_sites = (
+        nothing.union(counts)
+        .join(listed, "cnae", "left")
+        .rollup("situacao")
+        .agg(
+            (F.grouping_id() == 1).alias("overall"),
+            F.sum("n").alias("n"),
+            F.sum("undated").alias("undated"),
+            F.count_distinct(F.when(F.isnull("listed"), F.col("cnae"))).alias("orphans"),
+        )
+        .select(F.inline(F.when(F.col("overall"), overall).when(size > 0, by_status)))
     )
+    others = row_counts({name: rows for name, rows in marts.items() if rows is not sites})
+    return of_sites.union(others.select(F.lit("linhas"), "tabela", F.col("linhas").cast("double")))
 
 
 def fact_reconciliation(

@@ -5,8 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmscope.sources.scratch import materialized
-
 # Values within about 0.1% of each other share a band.
 _BANDS_PER_LOG_UNIT = 1024
 
@@ -61,28 +59,6 @@ def _sketch_points(value: str) -> Column:
     return F.percentile_approx(value, F.expr(f"array({shares})"), _SKETCH_ACCURACY)
 
 
-def condensed(rows: DataFrame, key: str, value: str, more_than: int = 1000) -> DataFrame:
-    """Each key's values with a `count`, where a key with `more_than` rows keeps only a sketch.
-
-    The counts of a key still sum to its rows, and no rank moves by more than 0.4% of them.
-    """
-    crowded = materialized(rows.groupBy(key).count().where(F.col("count") > more_than).select(key))
-
-    def rows_before(step: Column) -> Column:
-        return F.floor(step * F.col("rows") / _SKETCH_POINTS)
-
-    step = F.col("step")
-    sketched = (
-        rows.join(crowded, key, "left_semi")
-        .groupBy(key)
-        .agg(F.count("*").alias("rows"), _sketch_points(value).alias("points"))
-        .select(key, "rows", F.posexplode("points").alias("step", value))
-        .select(key, value, (rows_before(step + 1) - rows_before(step)).alias("count"))
-    )
-    exact = rows.join(crowded, key, "left_anti").select(key, value, F.lit(1).alias("count"))
-    return exact.unionByName(sketched)
-
-
 def approx_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, weight: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

@@ -24,6 +24,17 @@ class Selection:
     last_year: int = 2026
     last_full_year: int = 2025
 
+    @classmethod
+    def as_of(
+        cls,
+        day: date,
+        states: Sequence[str] = (),
+        sectors: Sequence[str] = (),
+        years: Sequence[int] | None = None,
+    ) -> "Selection":
+        """The selection on a given day; without `years`, from twenty years back to its own."""
+        return cls(states, sectors, *(years or (day.year - 20, day.year)), day.year - 1)
+
 
 NATIONWIDE = Selection()
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.frames import spread, union_all
-from firmscope.sources.scratch import materialized
+from firmscope.sources.scratch import Workspace, materialized, workspace
 
 MAX_EDITS = 2
 
@@ -37,13 +37,18 @@ def near_spellings(rows: DataFrame, key: str, text: str, bucket_size: int = 32)
     Buckets with more than `bucket_size` originals are split. That changes the work, not the result.
     """
     texts = rows.select(F.col(key).alias("key"), F.col(text).alias("text")).dropna()
-    shared_keys = materialized(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
-    entries = _by_length(materialized(texts.join(shared_keys, "key", "left_semi").distinct()))
+    with workspace(rows.sparkSession, "spellings") as work:
+        return materialized(_near_pairs(texts, bucket_size, work).withColumnRenamed("key", key))
+
+
+def _near_pairs(texts: DataFrame, bucket_size: int, work: Workspace) -> DataFrame:
+    shared_keys = work.store(texts.groupBy("key").count().where(F.col("count") > 1).select("key"))
+    entries = _by_length(work.store(texts.join(shared_keys, "key", "left_semi").distinct()))
 
     settled = []
-    while not (crowded := materialized(_crowded_buckets(entries, bucket_size))).isEmpty():
+    while not (crowded := work.store(_crowded_buckets(entries, bucket_size))).isEmpty():
         settled.append(entries.join(crowded, "bucket", "left_anti"))
-        entries = _split(spread(materialized(entries.join(crowded, "bucket", "left_semi"))))
+        entries = _split(spread(work.store(entries.join(crowded, "bucket", "left_semi"))))
     # The planner's size estimate overlooks how many entries a text gives, so it must not broadcast.
     entries = union_all([*settled, entries]).hint("merge")
 
@@ -53,7 +58,7 @@ def near_spellings(rows: DataFrame, key: str, text: str, bucket_size: int = 32)
         shorter.join(longer, ["bucket", "key"])
         .where((F.col("a") < F.col("b")) | (F.length("a") < F.length("b")))
         .select(
-            F.col("key").alias(key),
+            "key",
             F.least("a", "b").alias("first"),
             F.greatest("a", "b").alias("second"),
             F.levenshtein("a", "b", MAX_EDITS).cast("bigint").alias("distance"),

@@ -10,7 +10,8 @@ from firmscope.operators import aggregates, marts, quality
 from firmscope.schemas import DELIVERY_ORDER
 from firmscope.session import run_together
 from firmscope.sources.exports import write_export
-from firmscope.sources.warehouse import Warehouse
+from firmscope.sources.scratch import workspace
+from firmscope.sources.warehouse import Counted, Warehouse
 
 # Each mart with the staging table that it types.
 MART_SOURCES = {
@@ -20,6 +21,13 @@ MART_SOURCES = {
     "estabelecimentos": ("estabelecimentos", marts.establishments),
 }
 
+# The aggregates that are re-summed from one shared count of the establishments.
+_FROM_OPENING_COUNTS = {
+    "agg_abertura_mensal": aggregates.openings_of,
+    "agg_situacao": aggregates.stock_of,
+    "agg_sobrevivencia": aggregates.cohorts_of,
+}
+
 
 def _aggregate_plans(
     tables: Mapping[str, DataFrame], as_of: date
@@ -27,11 +35,8 @@ def _aggregate_plans(
     sites, companies = tables["estabelecimentos"], tables["empresas"]
     activities, towns = tables["dim_cnae"], tables["dim_municipio"]
     return {
-        "agg_abertura_mensal": partial(aggregates.monthly_openings, sites, activities, as_of),
-        "agg_situacao": partial(aggregates.status_counts, sites, activities),
         "agg_atividades_ativas": partial(aggregates.active_by_activity, sites, activities),
         "agg_saldo_mensal": partial(aggregates.monthly_flows, sites, activities, as_of),
-        "agg_sobrevivencia": partial(aggregates.cohort_survival, sites, activities, as_of),
         "agg_municipios": partial(aggregates.active_by_municipality, sites, towns),
         "agg_fato_empresas": partial(aggregates.fact_summary, sites, activities, towns),
         "agg_nomes_fantasia": partial(aggregates.trade_name_counts, sites),
@@ -71,19 +76,27 @@ def build_marts(
 def build_aggregates(warehouse: Warehouse, as_of: date | None = None) -> None:
     """Replace the eleven aggregates from the stored marts, as of today unless told otherwise.
 
-    Each is labelled with the version of the establishments that it counts, which is where an
-    incremental refresh takes up. Merged deliveries are folded into the mart first, once, rather
-    than laid over it for every aggregate.
+    Each is labelled with the version of the establishments and the day that it counts, which is
+    where an incremental refresh takes up. Merged deliveries are folded into the mart first, once,
+    rather than laid over it for every aggregate.
     """
     establishments = warehouse.mart("estabelecimentos")
     establishments.compact()
-    version = establishments.version()
-    plans = _aggregate_plans(read_marts(warehouse), as_of or date.today())
+    spark, tables, as_of = warehouse.spark, read_marts(warehouse), as_of or date.today()
+    label = Counted(establishments.version(), as_of).label
 
-    def build(name: str) -> None:
-        warehouse.mart(name).replace(plans[name](), label=str(version))
+    def build(name: str, plan: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        warehouse.mart(name).replace(plan(*inputs), label)
+
+    def build_from_one_scan() -> None:
+        counts = aggregates.opening_counts(tables["estabelecimentos"], tables["dim_cnae"], as_of)
+        with workspace(spark, "counts") as work:
+            stored = work.store(counts)
+            sums = [partial(build, *entry, stored) for entry in _FROM_OPENING_COUNTS.items()]
+            run_together(spark, sums)
 
-    run_together(warehouse.spark, [partial(build, name) for name in plans])
+    others = [partial(build, *entry) for entry in _aggregate_plans(tables, as_of).items()]
+    run_together(spark, [build_from_one_scan, *others])
 
 
 def check_marts(warehouse: Warehouse) -> DataFrame:

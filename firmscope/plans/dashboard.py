@@ -1,7 +1,8 @@
-"""Everything that the dashboard shows for one selection, from the exported aggregates alone."""
+"""The dashboard for one selection, or any one of its reports, from the aggregates alone."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from firmscope.frames import union_all
 from firmscope.functions.numbers import total
 from firmscope.operators import reports
-from firmscope.operators.selection import NATIONWIDE, Selection
+from firmscope.operators.selection import NATIONWIDE, Selection, slice_dimensions
 from firmscope.session import run_together
 from firmscope.sources.exports import read_export
-from firmscope.sources.warehouse import Warehouse
+from firmscope.sources.warehouse import Counted, Warehouse
 
 # The report tables above the tabs, and those of each of the five tabs.
 HEADER = ("filter_options", "kpi_stock", "kpi_year_openings", "kpi_cohort_survival")
@@ -27,6 +28,31 @@ TABS = {
     "curiosidades": ("top_trade_names", "oldest_companies", "domain_share"),
 }
 
+# The aggregate that each report is made from.
+SOURCES = {
+    reports.filter_options: "agg_situacao",
+    reports.kpi_stock: "agg_situacao",
+    reports.kpi_year_openings: "agg_abertura_mensal",
+    reports.kpi_cohort_survival: "agg_sobrevivencia",
+    reports.openings_moving_avg: "agg_abertura_mensal",
+    reports.net_balance: "agg_saldo_mensal",
+    reports.sector_map: "agg_atividades_ativas",
+    reports.top_activities: "agg_atividades_ativas",
+    reports.top_capital_sectors: "agg_capital_setor",
+    reports.active_by_state: "agg_situacao",
+    reports.leading_state: "agg_situacao",
+    reports.top_municipalities: "agg_municipios",
+    reports.status_grid: "agg_situacao",
+    reports.status_pivot: "agg_situacao",
+    reports.survival_curve: "agg_sobrevivencia",
+    reports.half_survival_cohort: "agg_sobrevivencia",
+    reports.top_trade_names: "agg_nomes_fantasia",
+    reports.oldest_companies: "agg_mais_antigas",
+    reports.domain_share: "agg_dominios_email",
+}
+REPORTS = {report.__name__: report for report in SOURCES}
+_ALWAYS_NATIONWIDE = ("filter_options", *TABS["curiosidades"])
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -72,35 +98,38 @@ def plan_dashboard(
     aggregates: Mapping[str, DataFrame], selection: Selection = NATIONWIDE
 ) -> Dashboard:
     """The dashboard as lazy DataFrames. Each report takes from the selection what it obeys."""
-    status, openings = aggregates["agg_situacao"], aggregates["agg_abertura_mensal"]
-    cohorts, activities = aggregates["agg_sobrevivencia"], aggregates["agg_atividades_ativas"]
-    selected = {
-        reports.kpi_stock: status,
-        reports.kpi_year_openings: openings,
-        reports.kpi_cohort_survival: cohorts,
-        reports.openings_moving_avg: openings,
-        reports.net_balance: aggregates["agg_saldo_mensal"],
-        reports.sector_map: activities,
-        reports.top_activities: activities,
-        reports.top_capital_sectors: aggregates["agg_capital_setor"],
-        reports.active_by_state: status,
-        reports.leading_state: status,
-        reports.top_municipalities: aggregates["agg_municipios"],
-        reports.status_grid: status,
-        reports.status_pivot: status,
-        reports.survival_curve: cohorts,
-        reports.half_survival_cohort: cohorts,
-    }
-    nationwide = {
-        reports.filter_options: status,
-        reports.top_trade_names: aggregates["agg_nomes_fantasia"],
-        reports.oldest_companies: aggregates["agg_mais_antigas"],
-        reports.domain_share: aggregates["agg_dominios_email"],
-    }
-    return Dashboard(
-        {report.__name__: report(source, selection) for report, source in selected.items()}
-        | {report.__name__: report(source) for report, source in nationwide.items()}
-    )
+    sources = {name: aggregates[SOURCES[report]] for name, report in REPORTS.items()}
+    return Dashboard({name: _report(name, rows, selection) for name, rows in sources.items()})
+
+
+def _report(name: str, aggregate: DataFrame, selection: Selection) -> DataFrame:
+    report = REPORTS[name]
+    return report(aggregate) if name in _ALWAYS_NATIONWIDE else report(aggregate, selection)
+
+
+def stored_report(
+    warehouse: Warehouse,
+    name: str,
+    as_of: date | None = None,
+    states: Sequence[str] = (),
+    sectors: Sequence[str] = (),
+    years: Sequence[int] | None = None,
+    by: Sequence[str] = ("uf",),
+) -> DataFrame:
+    """One dashboard report, or `fact_rollup`, read from the one stored aggregate that it needs.
+
+    The default years follow from `as_of`, which is by default the day that the aggregate counts up
+    to. `fact_rollup` sums `by` the given keys, over the openings of the `years` or of that day's year.
+    """
+    if name not in (*REPORTS, "fact_rollup"):
+        raise ValueError(f"unknown report {name!r}; choose fact_rollup or {', '.join(REPORTS)}")
+    table = warehouse.mart(SOURCES[REPORTS[name]] if name in REPORTS else "agg_fato_empresas")
+    day = as_of or Counted.of(table).as_of or date.today()
+    selection = Selection.as_of(day, states, sectors, years)
+    if name in REPORTS:
+        return _report(name, table.read(), selection)
+    opened = table.read().where(F.col("ano_abertura").between(*(years or (day.year, day.year))))
+    return reports.fact_rollup(slice_dimensions(opened, selection), by)
 
 
 def refresh_dashboard(

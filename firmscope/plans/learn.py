@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -10,10 +11,17 @@ from firmscope.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+class Learned(NamedTuple):
+    """A model's stored output, and the stored report on it."""
+
+    output: DataFrame
+    report: DataFrame
+
+
 def store_with_report(
     warehouse: Warehouse, name: str, output: DataFrame, report: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store `output` as result `name` and its report as `name_report`; return the former."""
+) -> Learned:
+    """Store `output` as result `name` and its report as `name_report`."""
     stored = warehouse.store_result(name, output)
     table = f"{name}_report"
     figures = warehouse.store_result(table, report(stored))
@@ -22,4 +30,4 @@ def store_with_report(
         log.info(
             "%s is in %s and begins with %s", table, warehouse.result(table).folder, first_rows
         )
-    return stored
+    return Learned(stored, figures)

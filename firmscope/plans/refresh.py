@@ -1,4 +1,4 @@
-"""The monthly job: from landed archives to the published report data."""
+"""The monthly job, from landed archives to published report data, and the update in between."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from firmscope.frames import union_all
 from firmscope.plans import build
 from firmscope.plans.load import LoadResult, declare_staging, load_release, read_staging
+from firmscope.plans.updates import upsert_establishments
 from firmscope.profiling import table_sizes
-from firmscope.sources.landing import read_landing
+from firmscope.sources.exports import read_export
+from firmscope.sources.landing import read_release
 from firmscope.sources.warehouse import Warehouse
 
 
@@ -32,7 +34,7 @@ def refresh_release(
     again. Rejected files are flagged in the load result and do not stop the later steps.
     """
     as_of = as_of or date.today()
-    landing = read_landing(warehouse.spark, landing_path)
+    landing = read_release(warehouse.spark, landing_path, release)
     declare_staging(warehouse)
     load = load_release(landing, warehouse, release, replace=True)
     build.build_marts(warehouse, as_of)
@@ -41,6 +43,28 @@ def refresh_release(
     return RefreshResult(load, quality, export_path)
 
 
+def refresh_deliveries(
+    warehouse: Warehouse,
+    deliveries: DataFrame,
+    export_folder: str | None = None,
+    as_of: date | None = None,
+) -> str:
+    """Merge later deliveries, bring all aggregates to `as_of`, and export; returns the edition.
+
+    Rankings and medians cannot be adjusted, so all aggregates are counted again from the marts; no
+    staged text is read. The manifest names the latest merged release, or else the one it named
+    before. Like the monthly job, this one can simply be run again after a stop.
+    """
+    folder, as_of = export_folder or warehouse.export_folder, as_of or date.today()
+    upsert_establishments(warehouse, deliveries)
+    build.build_aggregates(warehouse, as_of)
+    (release,) = warehouse.mart("estabelecimentos").read().agg(F.max("remessa")).first()
+    if release is None:
+        earlier = read_export(warehouse.spark, folder, names=()).manifest.first()
+        release = earlier and earlier.remessa
+    return build.export_aggregates(warehouse, folder, release, as_of)
+
+
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:
     """The layer, rows and control total of every staging table, mart and aggregate."""
     layers = {

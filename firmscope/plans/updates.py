@@ -1,18 +1,28 @@
 """Applying later deliveries to the stored tables, without a full rebuild."""
 
+from collections.abc import Callable
+from datetime import date, timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmscope import schemas
-from firmscope.frames import literal_rows
+from firmscope.frames import literal_rows, union_all
 from firmscope.functions.identifiers import cnpj
-from firmscope.operators import changes
-from firmscope.operators.aggregates import status_counts
+from firmscope.operators import aggregates, changes
 from firmscope.session import run_together
-from firmscope.sources.warehouse import Warehouse
+from firmscope.sources.warehouse import Counted, Warehouse
 
 QUARANTINE_TABLE = "unidentified_deliveries"
 HISTORY_TABLE = "status_history"
 
+# The monthly aggregates, with how each is counted and the first day that it covers.
+_MONTHLY = {
+    "agg_abertura_mensal": (aggregates.monthly_openings, aggregates.OPENINGS_SINCE),
+    "agg_saldo_mensal": (aggregates.monthly_flows, aggregates.FLOWS_SINCE),
+}
+
 
 def upsert_establishments(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Let each establishment's latest delivery replace its rows in the mart, or add it.
@@ -33,29 +43,55 @@ def upsert_establishments(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 
 def refresh_status_counts(warehouse: Warehouse) -> DataFrame:
-    """Bring the stored status counts up to date with the mart, and return what moved.
+    """Bring the stored status counts up to date with the mart, and return what moved."""
+    return _refresh(warehouse, "agg_situacao", aggregates.status_counts).drop("medida")
+
+
+def refresh_monthly_flows(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
+    """Bring the stored openings and closures up to the mart and to `as_of`; return what moved."""
+
+    def refresh(name: str) -> DataFrame:
+        moved = _refresh(warehouse, name, *_MONTHLY[name], as_of or date.today())
+        return moved.select(F.lit(name).alias("agregado"), "*")
+
+    return union_all(run_together(warehouse.spark, [partial(refresh, name) for name in _MONTHLY]))
 
-    The aggregate's label tells which version of the mart it counts. Only the establishments merged
-    since then are counted out and in again, so a repeated or restarted run changes nothing. Without
-    earlier counts, or if the mart has been rewritten in the meantime, it is counted afresh.
+
+def _refresh(
+    warehouse: Warehouse,
+    name: str,
+    counts_of: Callable[..., DataFrame],
+    since: date | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Update an aggregate that covers the days from `since` to `as_of`, or has no dates.
+
+    Its label tells which version of the mart it counts, and up to which day. Only the establishments
+    merged since then are counted out and in again, and only the days since then are added, so a
+    repeated or restarted run changes nothing. Without earlier counts, if the mart has been rewritten
+    in the meantime, or for an earlier day, it is counted afresh.
     """
-    mart, aggregate = warehouse.mart("estabelecimentos"), warehouse.mart("agg_situacao")
-    activities, current = warehouse.mart("dim_cnae").read(), mart.version()
-    base, *merged = mart.batches(current)
-    if aggregate.exists():
-        before, counted = aggregate.read(), int(aggregate.batches()[-1].label or 0)
+    mart, aggregate = warehouse.mart("estabelecimentos"), warehouse.mart(name)
+    old, new = Counted.of(aggregate), Counted(mart.version(), as_of)
+    activities, (base, *merged) = warehouse.mart("dim_cnae").read(), mart.batches(new.version)
+    before = aggregate.read() if old.version else literal_rows(warehouse.spark, [], aggregate.schema)
+
+    def count(sites: DataFrame, *days: date | None) -> DataFrame:
+        return counts_of(sites, activities, *(days if as_of else ()))
+
+    if old.version < base.number or (as_of and as_of < old.as_of):
+        aggregate.replace(count(mart.read(new.version), as_of), new.label)
     else:
-        before, counted = literal_rows(warehouse.spark, [], aggregate.schema), 0
-
-    if counted < base.number:
-        aggregate.replace(status_counts(mart.read(current), activities), str(current))
-    elif counted < current:
-        uncounted = [batch for batch in merged if batch.number > counted]
-        replaced = mart.read(counted).join(mart.scan(uncounted), "cnpj", "left_semi")
-        leaving = status_counts(replaced, activities)
-        entering = status_counts(mart.latest(uncounted), activities)
-        aggregate.replace(changes.adjusted_status_counts(before, leaving, entering), str(current))
-    return changes.status_movement(before, aggregate.read())
+        leaving, entering = before.limit(0), []
+        if uncounted := [batch for batch in merged if batch.number > old.version]:
+            replaced = mart.read(old.version).join(mart.scan(uncounted), "cnpj", "left_semi")
+            leaving, entering = count(replaced, old.as_of), [count(mart.latest(uncounted), old.as_of)]
+        if as_of and as_of > old.as_of:
+            first_new_day = max(old.as_of + timedelta(days=1), since)
+            entering.append(count(mart.read(new.version), as_of, first_new_day))
+        if entering:
+            aggregate.replace(changes.adjusted_counts(before, leaving, *entering), new.label)
+    return changes.movement(before, aggregate.read())
 
 
 def write_status_history(

@@ -1,80 +1,124 @@
-"""The eleven published aggregates, computed straight from the input tables."""
+"""The eleven published aggregates: as a warehouse has stored them, or else from the marts."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firmscope.frames import computed_once
 from firmscope.operators import aggregates
-from firmscope.queries.defaults import AS_OF
+from firmscope.queries.defaults import reporting_day
 from firmscope.queries.marts import (
+    active_establishments,
     companies,
-    dated_establishments,
     dim_activity,
     dim_municipality,
     establishments,
+    opened_establishments,
 )
+from firmscope.sources.warehouse import Counted, Warehouse
 
+_FIRST_YEAR = aggregates.OPENINGS_SINCE.year
 
-def monthly_openings(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+
+def _aggregate(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    count: Callable[..., DataFrame],
+    *marts: Callable[[SparkSession, str], DataFrame],
+    as_of: date | None = None,
+) -> DataFrame:
+    """The stored table if it counts the present establishments up to `as_of`; else a new count."""
+    warehouse = Warehouse(spark, folder)
+    counted = Counted.of(warehouse.mart(name))
+    is_current = counted.version and counted.version == warehouse.mart("estabelecimentos").version()
+    if is_current and as_of in (None, counted.as_of):
+        return warehouse.mart(name).read()
+    inputs = [mart(spark, folder) for mart in marts]
+    return count(*inputs, as_of) if as_of else count(*inputs)
+
+
+def _opened_from(year: int, as_of: date) -> Callable[[SparkSession, str], DataFrame]:
+    return partial(opened_establishments, first=date(max(year, _FIRST_YEAR), 1, 1), last=as_of)
+
+
+def monthly_openings(
+    spark: SparkSession, folder: str, as_of: date | None = None, first_year: int = _FIRST_YEAR
+) -> DataFrame:
     """Establishments opened per month, state and sector."""
-    sites = dated_establishments(spark, folder)
-    return aggregates.monthly_openings(sites, dim_activity(spark, folder), as_of)
+    day = reporting_day(spark, folder, as_of)
+    plan = aggregates.monthly_openings, _opened_from(first_year, day), dim_activity
+    months = _aggregate(spark, folder, "agg_abertura_mensal", *plan, as_of=day)
+    return months.where(F.year("mes") >= first_year)
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments per state, sector and status."""
-    return aggregates.status_counts(establishments(spark, folder), dim_activity(spark, folder))
+    plan = aggregates.status_counts, establishments, dim_activity
+    return _aggregate(spark, folder, "agg_situacao", *plan)
 
 
 def active_by_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Active establishments per state, sector and activity description."""
-    return aggregates.active_by_activity(establishments(spark, folder), dim_activity(spark, folder))
+    plan = aggregates.active_by_activity, active_establishments, dim_activity
+    return _aggregate(spark, folder, "agg_atividades_ativas", *plan)
 
 
-def monthly_flows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def monthly_flows(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Openings beside closures per month, state and sector."""
-    sites = establishments(spark, folder)
-    return aggregates.monthly_flows(sites, dim_activity(spark, folder), as_of)
+    day = reporting_day(spark, folder, as_of)
+    plan = aggregates.monthly_flows, establishments, dim_activity
+    return _aggregate(spark, folder, "agg_saldo_mensal", *plan, as_of=day)
 
 
-def cohort_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def cohort_survival(
+    spark: SparkSession, folder: str, as_of: date | None = None, first_year: int = _FIRST_YEAR
+) -> DataFrame:
     """Establishments opened per year, state and sector, and those still active."""
-    sites = dated_establishments(spark, folder)
-    return aggregates.cohort_survival(sites, dim_activity(spark, folder), as_of)
+    day = reporting_day(spark, folder, as_of)
+    plan = aggregates.cohort_survival, _opened_from(first_year, day), dim_activity
+    cohorts = _aggregate(spark, folder, "agg_sobrevivencia", *plan, as_of=day)
+    return cohorts.where(F.col("ano_abertura") >= first_year)
 
 
 def active_by_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """Active establishments per municipality name and state."""
-    sites = establishments(spark, folder)
-    return aggregates.active_by_municipality(sites, dim_municipality(spark, folder))
+    plan = aggregates.active_by_municipality, active_establishments, dim_municipality
+    return _aggregate(spark, folder, "agg_municipios", *plan)
 
 
 def fact_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The consolidated count by opening year, state, municipality, sector and status."""
-    return aggregates.fact_summary(
-        establishments(spark, folder), dim_activity(spark, folder), dim_municipality(spark, folder)
-    )
+    plan = aggregates.fact_summary, establishments, dim_activity, dim_municipality
+    return _aggregate(spark, folder, "agg_fato_empresas", *plan)
 
 
 def trade_name_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The 100 commonest trade names of active establishments."""
-    return aggregates.trade_name_counts(establishments(spark, folder))
+    plan = aggregates.trade_name_counts, active_establishments
+    return _aggregate(spark, folder, "agg_nomes_fantasia", *plan)
 
 
 def email_domains(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 commonest e-mail domains of active establishments, if used over 1000 times."""
-    return aggregates.email_domains(establishments(spark, folder))
+    plan = aggregates.email_domains, active_establishments
+    return _aggregate(spark, folder, "agg_dominios_email", *plan)
 
 
 def oldest_active(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 oldest active head offices with their legal names."""
-    return aggregates.oldest_active(
-        dated_establishments(spark, folder), companies(spark, folder), dim_activity(spark, folder)
-    )
+
+    def oldest(sites: DataFrame, *others: DataFrame) -> DataFrame:
+        return aggregates.oldest_active(computed_once(sites, "data_inicio"), *others)
+
+    plan = oldest, active_establishments, companies, dim_activity
+    return _aggregate(spark, folder, "agg_mais_antigas", *plan)
 
 
 def median_capital(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median share capital of active head offices per sector."""
-    return aggregates.median_capital(
-        establishments(spark, folder), companies(spark, folder), dim_activity(spark, folder)
-    )
+    plan = aggregates.median_capital, active_establishments, companies, dim_activity
+    return _aggregate(spark, folder, "agg_capital_setor", *plan)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.operators import activities, companies, lifecycle, partners, tax_regimes
+from firmscope.operators import activities, companies, lifecycle, marts, partners, tax_regimes
 from firmscope.queries.defaults import AS_OF
 from firmscope.queries.marts import (
     dated_establishments,
@@ -96,3 +96,16 @@ def business_groups(spark: SparkSession, folder: str) -> DataFrame:
 def ownership_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Every company's direct and indirect corporate owners, with circular ownership flagged."""
     return partners.ownership_chains(read_input(spark, folder, "socios"))
+
+
+def group_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Each business group's active establishments, states and summed share capital."""
+    sites = marts.establishments(read_input(spark, folder, "estabelecimentos"), "cnpj_ordem")
+    members = marts.companies(read_input(spark, folder, "empresas"))
+    return partners.group_footprint(business_groups(spark, folder), sites, members)
+
+
+def successor_companies(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The next company that the partners of each closed one started."""
+    socios = read_input(spark, folder, "socios")
+    return partners.successor_companies(establishments(spark, folder), socios, as_of)

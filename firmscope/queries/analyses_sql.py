@@ -206,3 +206,32 @@ SELECT *, controladora NOT IN (SELECT company FROM owners) AS topo,
        [cnpj_basico, controladora] IN (SELECT [controladora, cnpj_basico] FROM chains) AS circular
 FROM chains
 """
+
+GROUP_FOOTPRINT = f"""
+WITH members AS ({BUSINESS_GROUPS}),
+sites AS (
+    SELECT grupo, count(DISTINCT [cnpj_basico, cnpj_ordem]) FILTER (cnpj_ordem IS NOT NULL) AS sites,
+           count(DISTINCT uf) AS states
+    FROM members NATURAL JOIN ({typed_establishments("estabelecimentos", "cnpj_ordem")})
+    WHERE situacao = 'Ativa' GROUP BY grupo),
+capital AS (SELECT cnpj_basico, max(capital_social) AS amount FROM ({COMPANIES}) GROUP BY 1)
+SELECT grupo, count(*) AS empresas, coalesce(max(sites), 0) AS ativos,
+       coalesce(max(states), 0) AS ufs, sum(amount) AS capital_social
+FROM members NATURAL LEFT JOIN sites NATURAL LEFT JOIN capital GROUP BY grupo
+"""
+
+SUCCESSOR_COMPANIES = f"""
+WITH dates AS (
+    SELECT cnpj_basico, min(data_inicio) FILTER (data_inicio <= {TODAY}) AS data_inicio,
+           max(data_situacao) FILTER (situacao = 'Baixada' AND data_situacao <= {TODAY}) AS data_baixa
+    FROM ({ESTABLISHMENTS}) WHERE eh_matriz GROUP BY cnpj_basico),
+seats AS (
+    SELECT DISTINCT dates.*, nome_socio, cnpj_cpf_socio FROM socios NATURAL JOIN dates
+    WHERE identificador_socio = '2' AND trim(nome_socio, ' ') <> ''
+          AND trim(cnpj_cpf_socio, ' ') <> '')
+SELECT DISTINCT ON (old.cnpj_basico) old.cnpj_basico, old.data_baixa, new.cnpj_basico AS sucessora,
+       new.data_inicio, new.data_inicio - old.data_baixa AS dias, count(*) AS socios
+FROM seats old JOIN seats new USING (nome_socio, cnpj_cpf_socio)
+WHERE new.data_inicio > old.data_baixa AND new.cnpj_basico <> old.cnpj_basico
+GROUP BY 1, 2, 3, 4 ORDER BY old.cnpj_basico, new.data_inicio, sucessora
+"""

@@ -1,14 +1,18 @@
 """What later releases and deliveries change."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators import changes
 from firmscope.plans import updates
+from firmscope.plans.deduplicate import deduplicate_establishments
 from firmscope.plans.snapshots import compare_release_volumes, diff_latest_releases
-from firmscope.queries.defaults import STAGED_RELEASE, new_warehouse
+from firmscope.queries.defaults import AS_OF, STAGED_RELEASE, UPDATED_AS_OF, new_warehouse
 from firmscope.queries.ingest import landed_files
 from firmscope.queries.marts import dim_activity, establishments
 from firmscope.sources.inputs import read_input
+from firmscope.sources.warehouse import Warehouse
 
 
 def release_diff(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,11 +34,29 @@ def merged_establishments(spark: SparkSession, folder: str) -> DataFrame:
     return mart.read().drop("entrega_id")
 
 
-def status_movement(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the status counts, update them for the deliveries, and show what moved."""
+def current_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per establishment; copies, older versions and unidentified rows are set aside."""
+    return deduplicate_establishments(new_warehouse(spark), establishments(spark, folder)).kept
+
+
+def _stored_sites(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = new_warehouse(spark)
     warehouse.mart("dim_cnae").replace(dim_activity(spark, folder))
     warehouse.mart("estabelecimentos").replace(establishments(spark, folder))
+    return warehouse
+
+
+def flow_movement(spark: SparkSession, folder: str, as_of: date = UPDATED_AS_OF) -> DataFrame:
+    """Store openings and closures, bring them to the deliveries and a new day, and show what moved."""
+    warehouse = _stored_sites(spark, folder)
+    updates.refresh_monthly_flows(warehouse, AS_OF)
+    updates.upsert_establishments(warehouse, read_input(spark, folder, "atualizacoes"))
+    return updates.refresh_monthly_flows(warehouse, as_of)
+
+
+def status_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the status counts, update them for the deliveries, and show what moved."""
+    warehouse = _stored_sites(spark, folder)
     updates.refresh_status_counts(warehouse)
     updates.upsert_establishments(warehouse, read_input(spark, folder, "atualizacoes"))
     return updates.refresh_status_counts(warehouse)

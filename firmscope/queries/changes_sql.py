@@ -1,8 +1,8 @@
 """Merges and status histories in DuckDB SQL, each as a full recomputation."""
 
-from firmscope.queries.aggregates_sql import STATUS_COUNTS
-from firmscope.queries.defaults import STAGED_RELEASE
-from firmscope.queries.marts_sql import DIM_ACTIVITY, ESTABLISHMENTS, typed_establishments
+from firmscope.queries.aggregates_sql import MONTHLY_FLOWS, MONTHLY_OPENINGS, STATUS_COUNTS
+from firmscope.queries.defaults import STAGED_RELEASE, UPDATED_AS_OF
+from firmscope.queries.marts_sql import DIM_ACTIVITY, ESTABLISHMENTS, TODAY, typed_establishments
 
 TYPED_DELIVERIES = typed_establishments("atualizacoes", "remessa", "entrega_id")
 
@@ -52,3 +52,32 @@ FROM periods earlier JOIN periods later
      ON earlier.cnpj = later.cnpj AND earlier.valido_ate = later.valido_de
 GROUP BY remessa, situacao_antes, situacao_depois
 """
+
+CURRENT_ESTABLISHMENTS = f"""
+SELECT DISTINCT ON (cnpj) *, count(*) OVER (PARTITION BY cnpj) - 1 AS descartadas
+FROM ({ESTABLISHMENTS}) WHERE cnpj IS NOT NULL
+ORDER BY cnpj, data_situacao DESC NULLS LAST, cnpj_basico, eh_matriz, nome_fantasia, situacao,
+         data_inicio, cnae, uf, municipio_codigo, email, cep
+"""
+
+
+def after_deliveries(statement: str) -> str:
+    """The statement over the merged establishments, as of the later day."""
+    merged = f"SELECT * EXCLUDE (remessa) FROM ({MERGED_ESTABLISHMENTS})"
+    return statement.replace(ESTABLISHMENTS, merged).replace(TODAY, f"DATE '{UPDATED_AS_OF}'")
+
+
+_MONTHLY_COUNTS = f"""
+SELECT 'agg_abertura_mensal' AS agregado, 'aberturas' AS medida, mes, uf, setor, aberturas AS n
+FROM ({MONTHLY_OPENINGS})
+UNION ALL SELECT 'agg_saldo_mensal', 'aberturas', mes, uf, setor, aberturas FROM ({MONTHLY_FLOWS})
+UNION ALL SELECT 'agg_saldo_mensal', 'baixas', mes, uf, setor, baixas FROM ({MONTHLY_FLOWS})
+"""
+
+FLOW_MOVEMENT = f"""
+SELECT agregado, medida, mes, uf, setor, CAST(sum(n * (1 - later)) AS BIGINT) AS antes,
+       CAST(sum(n * later) AS BIGINT) AS depois, depois - antes AS variacao
+FROM (SELECT *, 0 AS later FROM ({_MONTHLY_COUNTS})
+      UNION ALL SELECT *, 1 FROM ({after_deliveries(_MONTHLY_COUNTS)}))
+WHERE n > 0 GROUP BY agregado, medida, mes, uf, setor
+"""

@@ -6,12 +6,15 @@ from pyspark.sql import SparkSession
 
 from firmscope.operators.selection import Selection
 from firmscope.sources.scratch import new_folder
-from firmscope.sources.warehouse import Warehouse
+from firmscope.sources.warehouse import Counted, Warehouse
 
 # The release that the input tables hold, and the day on which it is reported.
 STAGED_RELEASE = "2026-07-19"
 AS_OF = date(2026, 8, 6)
 
+# The day on which the later deliveries of the input tables are reported.
+UPDATED_AS_OF = date(2026, 12, 31)
+
 # The market that the selective reports look at unless they are given another.
 FOCUS = Selection(
     states=("SP", "MG", "PR"), sectors=("Comércio", "Construção"), first_year=2010, last_year=2025
@@ -21,3 +24,12 @@ FOCUS = Selection(
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the shared working folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"))
+
+
+def reporting_day(spark: SparkSession, folder: str, as_of: date | None = None) -> date:
+    """The given day, or the folder's own: `AS_OF` for input tables, and for a warehouse the day
+    that its openings are counted up to, or today if they are not counted yet.
+    """
+    warehouse = Warehouse(spark, folder)
+    day = as_of or Counted.of(warehouse.mart("agg_abertura_mensal")).as_of
+    return day or (date.today() if warehouse.staging("estabelecimentos").exists() else AS_OF)

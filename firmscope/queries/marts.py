@@ -1,30 +1,54 @@
-"""The four typed marts."""
+"""The four typed marts: as a warehouse has stored them, or else typed from the staged tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from firmscope import codes
 from firmscope.frames import computed_once
-from firmscope.operators import marts
+from firmscope.operators.aggregates import opened_between
+from firmscope.operators.marts import is_active
+from firmscope.plans.build import MART_SOURCES
+from firmscope.schemas import DELIVERY_ORDER
 from firmscope.sources.inputs import read_input
+from firmscope.sources.warehouse import Warehouse
+
+
+def _mart(spark: SparkSession, folder: str, name: str, needed: Column | None = None) -> DataFrame:
+    """`needed` narrows the staged rows by their raw text, which a Parquet scan can do itself."""
+    if (stored := Warehouse(spark, folder).mart(name)).exists():
+        return stored.read().drop(*DELIVERY_ORDER)
+    source, typed = MART_SOURCES[name]
+    staged = read_input(spark, folder, source)
+    return typed(staged if needed is None else staged.where(needed))
 
 
 def dim_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity codes with their division and sector."""
-    return marts.dim_activity(read_input(spark, folder, "cnaes"))
+    return _mart(spark, folder, "dim_cnae")
 
 
 def dim_municipality(spark: SparkSession, folder: str) -> DataFrame:
     """Municipality codes with their names."""
-    return marts.dim_municipality(read_input(spark, folder, "municipios"))
+    return _mart(spark, folder, "dim_municipio")
 
 
 def companies(spark: SparkSession, folder: str) -> DataFrame:
     """Companies with clean names, numeric capital and decoded size."""
-    return marts.companies(read_input(spark, folder, "empresas"))
+    return _mart(spark, folder, "empresas")
 
 
 def establishments(spark: SparkSession, folder: str) -> DataFrame:
     """Establishments with full identifiers, decoded status and real dates."""
-    return marts.establishments(read_input(spark, folder, "estabelecimentos"))
+    return _mart(spark, folder, "estabelecimentos")
+
+
+def active_establishments(spark: SparkSession, folder: str) -> DataFrame:
+    """The active establishments."""
+    spellings = next(entry for entry in codes.STATUSES.items() if codes.ACTIVE in entry)
+    needed = F.col("situacao_cadastral").isin(*spellings)
+    return _mart(spark, folder, "estabelecimentos", needed).where(is_active())
 
 
 def dated_establishments(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +56,13 @@ def dated_establishments(spark: SparkSession, folder: str) -> DataFrame:
     return computed_once(establishments(spark, folder), "data_inicio")
 
 
+def opened_establishments(spark: SparkSession, folder: str, first: date, last: date) -> DataFrame:
+    """The establishments that opened from the `first` to the `last` day."""
+    needed = F.col("data_inicio_atividade").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}")
+    sites = computed_once(_mart(spark, folder, "estabelecimentos", needed), "data_inicio")
+    return opened_between(sites, first, last)
+
+
 def all_marts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The four marts under the names that they have in a warehouse."""
     return {

@@ -5,43 +5,70 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.models import forecast, sector_names, segments, survival
-from firmscope.plans.learn import store_with_report
+from firmscope.plans.learn import Learned, store_with_report
 from firmscope.queries.analyses import sector_mix
 from firmscope.queries.defaults import AS_OF, new_warehouse
 from firmscope.queries.marts import companies, dated_establishments, dim_activity
 from firmscope.sources.inputs import read_input
+from firmscope.sources.scratch import Store, workspace
+from firmscope.sources.warehouse import Warehouse
 
 
-def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each company's chance of being still active; the report scores the held-out ones."""
+def _survival(spark: SparkSession, folder: str, as_of: date, store: Store) -> DataFrame:
     sites, activities = dated_establishments(spark, folder), dim_activity(spark, folder)
     features = survival.company_features(sites, companies(spark, folder), activities, as_of)
-    predictions = survival.predict_survival(features)
-    stored = store_with_report(
-        new_warehouse(spark), "survival", predictions, survival.survival_quality
-    )
-    return stored.select("cnpj_basico", "teste", "ativa", "probabilidade")
+    return survival.predict_survival(features, store)
+
+
+def _forecast(spark: SparkSession, folder: str, as_of: date, store: Store) -> DataFrame:
+    return forecast.forecast_openings(dated_establishments(spark, folder), as_of.year - 1, store)
+
+
+def _segments(spark: SparkSession, folder: str, as_of: date, store: Store) -> DataFrame:
+    return segments.segment_municipalities(sector_mix(spark, folder), store=store)
+
+
+def _sectors(spark: SparkSession, folder: str, as_of: date, store: Store) -> DataFrame:
+    staged = read_input(spark, folder, "estabelecimentos")
+    named = sector_names.named_establishments(staged, dim_activity(spark, folder))
+    return sector_names.predict_sectors(named, store=store)
 
 
-def openings_forecast(spark: SparkSession, folder: str, year: int = AS_OF.year - 1) -> DataFrame:
-    """A year's forecast and true openings per state and month; the report gives the error."""
-    months = forecast.forecast_openings(dated_establishments(spark, folder), year)
-    stored = store_with_report(new_warehouse(spark), "forecast", months, forecast.forecast_quality)
-    return stored.select("uf", "mes", "aberturas", "previsao")
+# How each model is fitted, and how its output is judged.
+MODELS = {
+    "survival": (_survival, survival.survival_quality),
+    "forecast": (_forecast, forecast.forecast_quality),
+    "segments": (_segments, segments.segment_profiles),
+    "sectors": (_sectors, sector_names.sector_accuracy),
+}
+
+
+def learn(name: str, folder: str, warehouse: Warehouse, as_of: date = AS_OF) -> Learned:
+    """Fit one of the `MODELS`. Its output and report are all that stays, in the given warehouse."""
+    fit, report = MODELS[name]
+    with workspace(warehouse.spark, name) as work:
+        output = fit(warehouse.spark, folder, as_of, work.store)
+        return store_with_report(warehouse, name, output, report)
+
+
+def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Each company's chance of being still active; the report scores the held-out ones."""
+    learned = learn("survival", folder, new_warehouse(spark), as_of)
+    return learned.output.select("cnpj_basico", "teste", "ativa", "probabilidade")
+
+
+def openings_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Forecast and true openings of the last full year per state and month; the report has the error."""
+    learned = learn("forecast", folder, new_warehouse(spark), as_of)
+    return learned.output.select("uf", "mes", "aberturas", "previsao")
 
 
 def municipality_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Municipalities in five groups by their sector mix; the report gives each group's profile."""
-    towns = segments.segment_municipalities(sector_mix(spark, folder))
-    stored = store_with_report(new_warehouse(spark), "segments", towns, segments.segment_profiles)
-    return stored.select("municipio", "ativos", "segmento", "distancia")
+    learned = learn("segments", folder, new_warehouse(spark))
+    return learned.output.select("municipio", "ativos", "segmento", "distancia")
 
 
 def sector_from_name(spark: SparkSession, folder: str) -> DataFrame:
     """The sector that each trade name suggests; the report gives the held-out accuracy."""
-    staged = read_input(spark, folder, "estabelecimentos")
-    named = sector_names.named_establishments(staged, dim_activity(spark, folder))
-    predictions = sector_names.predict_sectors(named)
-    return store_with_report(
-        new_warehouse(spark), "sectors", predictions, sector_names.sector_accuracy
-    )
+    return learn("sectors", folder, new_warehouse(spark)).output

@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmscope import schemas
+from firmscope.frames import union_all
 from firmscope.operators.selection import Selection
 from firmscope.plans import build
-from firmscope.plans.dashboard import refresh_dashboard
-from firmscope.plans.refresh import refresh_release, warehouse_contents
+from firmscope.plans.dashboard import refresh_dashboard, stored_report
+from firmscope.plans.refresh import refresh_deliveries, refresh_release, warehouse_contents
 from firmscope.profiling import table_sizes
-from firmscope.queries.defaults import AS_OF, FOCUS, STAGED_RELEASE, new_warehouse
+from firmscope.queries.defaults import AS_OF, FOCUS, STAGED_RELEASE, UPDATED_AS_OF, new_warehouse
 from firmscope.sources.exports import manifest_entries, read_manifest
-from firmscope.sources.inputs import input_path, read_inputs
+from firmscope.sources.inputs import input_path, read_input, read_inputs
 from firmscope.sources.warehouse import Warehouse
 
 
@@ -60,3 +62,37 @@ def dashboard_headlines(
     """Publish the aggregates, store the dashboard's tables, and show its ten headline figures."""
     export = published_export(spark, folder)
     return refresh_dashboard(export, new_warehouse(spark), selection).headlines()
+
+
+def delivery_refresh(spark: SparkSession, folder: str, as_of: date = UPDATED_AS_OF) -> DataFrame:
+    """Publish the aggregates, update them for the deliveries, and list what the fixed paths hold."""
+    warehouse = built_warehouse(spark, folder)
+    first = build.export_aggregates(warehouse, release=STAGED_RELEASE, today=AS_OF)
+    refresh_deliveries(warehouse, read_input(spark, folder, "atualizacoes"), as_of=as_of)
+    export = warehouse.export_folder
+    published = {
+        name: spark.read.schema(schema).parquet(f"{export}/{name}.parquet")
+        for name, schema in schemas.AGGREGATES.items()
+    }
+    return (
+        manifest_entries(read_manifest(spark, first))
+        .select("agregado", F.col("linhas").alias("linhas_antes"))
+        .join(table_sizes(published).withColumnRenamed("tabela", "agregado"), "agregado")
+        .join(manifest_entries(read_manifest(spark, export)).drop("linhas"), "agregado")
+    )
+
+
+def stored_reports(spark: SparkSession, folder: str, as_of: date = UPDATED_AS_OF) -> DataFrame:
+    """Five reports from the stored aggregates of an updated warehouse, as one row per figure."""
+    warehouse = built_warehouse(spark, folder)
+    refresh_deliveries(warehouse, read_input(spark, folder, "atualizacoes"), as_of=as_of)
+
+    def figures(name: str, key: str | None = None) -> DataFrame:
+        report = stored_report(warehouse, name, as_of)
+        item = (F.col(key) if key else F.lit(None)).cast("string").alias("item")
+        values = [F.col(column).cast("double") for column in report.columns if column != key]
+        named = report.select(F.lit(name).alias("relatorio"), item, *values)
+        return named.unpivot(["relatorio", "item"], None, "medida", "valor")
+
+    headlines = map(figures, ["kpi_stock", "kpi_year_openings", "kpi_cohort_survival"])
+    return union_all([*headlines, figures("net_balance", "mes"), figures("fact_rollup", "uf")])

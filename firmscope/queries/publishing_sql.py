@@ -1,7 +1,9 @@
 """The summaries of the build and export jobs in DuckDB SQL."""
 
 from firmscope.queries import aggregates_sql as aggregates
-from firmscope.queries.defaults import AS_OF, STAGED_RELEASE
+from firmscope.queries import reports_sql as reports
+from firmscope.queries.changes_sql import MERGED_ESTABLISHMENTS, after_deliveries
+from firmscope.queries.defaults import AS_OF, STAGED_RELEASE, UPDATED_AS_OF
 from firmscope.queries.quality_sql import ROW_COUNTS
 
 # Each stored aggregate's rows, and the column that its control total sums.
@@ -46,3 +48,35 @@ SELECT {_MANIFEST_HEADER},
            AS agregados
 FROM ({_AGGREGATE_SIZES})
 """
+
+REFRESHED_EXPORT = f"""
+SELECT tabela AS agregado, first.linhas AS linhas_antes, second.linhas, second.total,
+       '{UPDATED_AS_OF}' AS gerado_em, mart.*
+FROM ({_AGGREGATE_SIZES}) first JOIN ({after_deliveries(_AGGREGATE_SIZES)}) second USING (tabela),
+     (SELECT coalesce(max(remessa), '{STAGED_RELEASE}') AS remessa,
+             count(*) AS estabelecimentos_carregados FROM ({MERGED_ESTABLISHMENTS})) mart
+"""
+
+
+def _figures(name: str, rows: str, item: str, *measures: str) -> str:
+    return f"""
+SELECT '{name}' AS relatorio, CAST({item} AS VARCHAR) AS item, unnest({list(measures)}) AS medida,
+       CAST(unnest([{", ".join(measures)}]) AS DOUBLE) AS valor
+FROM ({after_deliveries(rows)})
+"""
+
+
+_OPENED_THIS_YEAR = f"""
+SELECT uf, sum(quantidade) AS quantidade FROM ({aggregates.FACT_SUMMARY})
+WHERE ano_abertura = {UPDATED_AS_OF.year} GROUP BY uf
+"""
+
+REPORT_FIGURES = "UNION ALL".join(
+    [
+        _figures("kpi_stock", reports.KPI_STOCK, "NULL", "total", "ativos", "pct"),
+        _figures("kpi_year_openings", reports.KPI_YEAR_OPENINGS, "NULL", "aberturas", "por_dia_util"),
+        _figures("kpi_cohort_survival", reports.KPI_COHORT_SURVIVAL, "NULL", "pct"),
+        _figures("net_balance", reports.NET_BALANCE, "mes", "aberturas", "baixas", "saldo"),
+        _figures("fact_rollup", _OPENED_THIS_YEAR, "uf", "quantidade"),
+    ]
+)

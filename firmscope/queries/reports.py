@@ -1,4 +1,6 @@
-"""The report tables and headline figures, computed straight from the input tables."""
+"""The report tables and headline figures."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,15 @@ from firmscope.operators.selection import (
     slice_months,
 )
 from firmscope.queries import aggregates
-from firmscope.queries.defaults import FOCUS
+from firmscope.queries.defaults import FOCUS, reporting_day
+
+
+def _dated(
+    spark: SparkSession, folder: str, selection: Selection | None, as_of: date | None
+) -> tuple[date, Selection]:
+    """The day to report up to, and the selection, whose default years follow from that day."""
+    day = reporting_day(spark, folder, as_of)
+    return day, selection or Selection.as_of(day)
 
 
 def sliced_by_dimensions(
@@ -35,14 +45,15 @@ def sliced_by_dimensions(
 
 
 def sliced_by_years(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The monthly and the cohort aggregate in the selected years, without the unfinished cohort."""
-    months = slice_months(aggregates.monthly_openings(spark, folder), selection).withColumns(
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    months = slice_months(aggregates.monthly_openings(spark, folder, as_of), selection).withColumns(
         {"agregado": F.lit("monthly_openings"), "ano": year_of(F.col("mes"))}
     )
     cohorts = (
-        slice_cohorts(aggregates.cohort_survival(spark, folder), selection)
+        slice_cohorts(aggregates.cohort_survival(spark, folder, as_of), selection)
         .withColumnsRenamed({"ano_abertura": "ano", "abertas": "aberturas"})
         .withColumn("agregado", F.lit("cohort_survival"))
     )
@@ -60,43 +71,57 @@ def kpi_stock(spark: SparkSession, folder: str, selection: Selection = NATIONWID
 
 
 def kpi_year_openings(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The openings of the last full year, in all and per business day."""
-    return reports.kpi_year_openings(aggregates.monthly_openings(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.monthly_openings(spark, folder, as_of, selection.last_full_year)
+    return reports.kpi_year_openings(counts, selection)
 
 
 def kpi_cohort_survival(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The share of the establishments opened ten years ago that is still active."""
-    return reports.kpi_cohort_survival(aggregates.cohort_survival(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.cohort_survival(spark, folder, as_of, selection.last_full_year - 9)
+    return reports.kpi_cohort_survival(counts, selection)
 
 
 def openings_moving_avg(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Monthly openings with their trailing twelve-point mean."""
-    return reports.openings_moving_avg(aggregates.monthly_openings(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.monthly_openings(spark, folder, as_of, selection.first_year)
+    return reports.openings_moving_avg(counts, selection)
 
 
-def net_balance(spark: SparkSession, folder: str, selection: Selection = NATIONWIDE) -> DataFrame:
+def net_balance(
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
+) -> DataFrame:
     """Monthly openings, closures and their difference."""
-    return reports.net_balance(aggregates.monthly_flows(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.monthly_flows(spark, folder, as_of)
+    return reports.net_balance(counts, selection)
 
 
 def survival_curve(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The share of each opening year's establishments that is still active."""
-    return reports.survival_curve(aggregates.cohort_survival(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.cohort_survival(spark, folder, as_of, selection.first_year)
+    return reports.survival_curve(counts, selection)
 
 
 def half_survival_cohort(
-    spark: SparkSession, folder: str, selection: Selection = NATIONWIDE
+    spark: SparkSession, folder: str, selection: Selection | None = None, as_of: date | None = None
 ) -> DataFrame:
     """The earliest opening year of which at least half is still active."""
-    return reports.half_survival_cohort(aggregates.cohort_survival(spark, folder), selection)
+    as_of, selection = _dated(spark, folder, selection, as_of)
+    counts = aggregates.cohort_survival(spark, folder, as_of, selection.first_year)
+    return reports.half_survival_cohort(counts, selection)
 
 
 def cohort_by_town(

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmscope.queries.defaults import AS_OF, new_warehouse
+from firmscope.queries.defaults import new_warehouse, reporting_day
 from firmscope.queries.marts import dim_activity
 from firmscope.sources.inputs import input_path, read_input, stream_input
+from firmscope.sources.warehouse import Warehouse
 from firmscope.streaming import archive_load, deliveries, flows
 
 
@@ -17,11 +18,15 @@ def archive_load_totals(spark: SparkSession, folder: str) -> DataFrame:
     return archive_load.load_totals(archive_load.archive_log(warehouse).read())
 
 
-def live_monthly_flows(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def live_monthly_flows(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Stream the establishments into monthly openings and closures per state and sector."""
-    warehouse = new_warehouse(spark)
-    rows, activities = stream_input(spark, folder, "estabelecimentos"), dim_activity(spark, folder)
-    flows.start_monthly_flows(rows, activities, warehouse, as_of).awaitTermination()
+    warehouse, staging = new_warehouse(spark), Warehouse(spark, folder).staging("estabelecimentos")
+    target = dim_activity(spark, folder), warehouse, reporting_day(spark, folder, as_of)
+    if staging.exists():
+        stream = flows.follow_staging(staging, *target)
+    else:
+        stream = flows.start_monthly_flows(stream_input(spark, folder, "estabelecimentos"), *target)
+    stream.awaitTermination()
     return flows.live_flows(warehouse).read()
 
 

@@ -1,7 +1,7 @@
 """Working space on shared storage, where intermediate results outlive any one executor."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from firmscope.frames import MAX_BROADCAST_KEYS, broadcast_if_few
 from firmscope.sources import files
 
+# Where an operator keeps what its result reads: `materialized`, or a workspace's `store`.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, or else one in Spark's own table warehouse.

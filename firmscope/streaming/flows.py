@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from firmscope import schemas
 from firmscope.operators import marts
 from firmscope.operators.aggregates import flow_events
+from firmscope.sources.inputs import file_stream
 from firmscope.sources.tables import Table
-from firmscope.sources.warehouse import Warehouse
+from firmscope.sources.warehouse import Counted, Warehouse
 from firmscope.streaming.runner import start_stream
 
 LIVE_FLOWS = "live_monthly_flows"
@@ -35,9 +36,35 @@ def start_monthly_flows(
     """
     table = live_flows(warehouse)
     table.declare()
-    flows = (
-        flow_events(marts.establishments(estabelecimentos), activities, as_of)
-        .groupBy("mes", "uf", "setor")
-        .agg(F.sum("aberturas").alias("aberturas"), F.sum("baixas").alias("baixas"))
-    )
+    flows = _summed(flow_events(marts.establishments(estabelecimentos), activities, as_of))
     return start_stream(flows, warehouse, LIVE_FLOWS, "complete", table.replace, every)
+
+
+def follow_staging(
+    source: Table, activities: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+) -> StreamingQuery:
+    """Keep `live_flows` in step with a staging table of establishments that loads are adding to.
+
+    The stream watches the table's versions, so it never sees an unfinished batch. Added batches are
+    counted on top of the stored flows. A replacing batch starts the count afresh, and so does a new
+    `as_of` with the next load. The flows are labelled with what they count, so a retry is harmless.
+    """
+    table = live_flows(warehouse)
+    table.declare()
+    source.declare()
+
+    def catch_up(_versions: DataFrame, _label: str) -> None:
+        batches, counted = source.batches(), Counted.of(table)
+        goes_on = counted.as_of == as_of and counted.version >= batches[0].number
+        if new := [batch for batch in batches if not goes_on or batch.number > counted.version]:
+            events = flow_events(marts.establishments(source.scan(new)), activities, as_of)
+            flows = _summed(events.unionByName(table.read()) if goes_on else events)
+            table.replace(flows, Counted(new[-1].number, as_of).label)
+
+    versions = file_stream(source.spark, "value string", None).text(source.versions_folder)
+    return start_stream(versions, warehouse, f"{LIVE_FLOWS}_of_staging", "append", catch_up, every)
+
+
+def _summed(events: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("aberturas", "baixas"))
+    return events.groupBy("mes", "uf", "setor").agg(*sums)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firmscope.frames import literal_rows
+from firmscope.operators import graphs
 from firmscope.operators.graphs import connected_components, shortest_distances
 from firmscope.operators.quantiles import exact_median
 from firmscope.operators.similarity import near_spellings
@@ -144,3 +145,18 @@ def test_exact_median(spark):
     assert_same_rows(
         medians, [(key, len(all_), statistics.median(all_)) for key, all_ in groups.items()]
     )
+
+
+def test_no_task_makes_most_of_the_paths_through_a_hub(spark, monkeypatch):
+    join, paths_per_task = graphs._joined_in_tiles, []
+
+    def counting(*sides):
+        tasks = join(*sides).groupBy(F.spark_partition_id()).count()
+        paths_per_task.extend(row["count"] for row in tasks.collect())
+        return join(*sides)
+
+    monkeypatch.setattr(graphs, "_joined_in_tiles", counting)
+    edges = [edge for n in range(1500) for edge in ((f"held{n}", "hub"), ("hub", f"owner{n}"))]
+    distances = shortest_distances(literal_rows(spark, edges, "source string, target string"))
+    assert_same_rows(distances.groupBy("distance").count(), [(1, 3000), (2, 1500**2)])
+    assert sum(paths_per_task) == 1500**2 and max(paths_per_task) < 1500**2 / 3

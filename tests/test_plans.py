@@ -1,11 +1,16 @@
 """The physical plans keep the properties that make them scale."""
 
 import re
+from contextlib import contextmanager
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmscope.operators.aggregates import active_by_activity
+from firmscope.plans import build
 from firmscope.queries import aggregates, analyses, estimates, ingest, marts, quality, reports
+from firmscope.queries.publishing import built_warehouse
 from firmscope.session import changed_settings
 
 
@@ -19,6 +24,19 @@ def plan(capsys):
     return explained
 
 
+@contextmanager
+def stored_steps():
+    """Gathers the DataFrames that the block writes, whose plans its result no longer shows."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        steps.append(writer._df)
+        write(writer, *arguments)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield steps
+
+
 def operators(text: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
 
@@ -41,13 +59,16 @@ def columns_read(text: str) -> list[set[str]]:
         analyses.company_profile,
         analyses.local_specialties,
         analyses.partner_name_matches,
+        analyses.successor_companies,
         analyses.tax_regime_stock,
         estimates.approx_capital_quantiles,
     ],
     ids=lambda query: query.__name__,
 )
 def test_no_python_and_no_cross_joins(spark, sample, plan, query):
-    used = " ".join(operators(plan(query(spark, sample))))
+    with stored_steps() as steps:
+        steps.append(query(spark, sample))
+    used = " ".join(name for step in steps for name in operators(plan(step)))
     assert "Scan" in used
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", used)
 
@@ -88,3 +109,28 @@ def test_archive_records_are_parsed_once_and_never_shuffled(spark, sample, plan)
         text = plan(ingest.zipped_establishments(spark, sample))
     assert "Exchange" not in operators(text)
     assert text.count("from_csv") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (aggregates.trade_name_counts, "In(situacao_cadastral, [02,Ativa])"),
+        (reports.kpi_year_openings, "GreaterThanOrEqual(data_inicio_atividade,20250101)"),
+        (reports.kpi_cohort_survival, "GreaterThanOrEqual(data_inicio_atividade,20160101)"),
+    ],
+)
+def test_status_and_date_filters_reach_the_staged_text(spark, sample, plan, query, pushed):
+    assert pushed in plan(query(spark, sample))
+
+
+def test_the_quality_checks_scan_the_establishments_once(spark, sample, plan):
+    assert plan(quality.quality_checks(spark, sample)).count("estabelecimentos.parquet") == 1
+
+
+def test_stock_openings_and_cohorts_share_one_scan(spark, nine_sites):
+    warehouse = built_warehouse(spark, nine_sites)
+    with stored_steps() as steps:
+        build.build_aggregates(warehouse)
+    shared = [step for step in steps if step.columns[-1] in ("estabelecimentos", "aberturas", "ativas")]
+    (inputs,) = {tuple(step.inputFiles()) for step in shared}
+    assert len(shared) == 3 and not any("/marts/" in path for path in inputs)

@@ -3,13 +3,15 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from firmscope import schemas
 from firmscope.plans import build
-from firmscope.plans.refresh import refresh_release, warehouse_contents
+from firmscope.plans.refresh import refresh_deliveries, refresh_release, warehouse_contents
 from firmscope.queries import marts_sql, publishing, publishing_sql, quality_sql
-from firmscope.queries.defaults import AS_OF
+from firmscope.queries.changes_sql import after_deliveries
+from firmscope.queries.defaults import AS_OF, UPDATED_AS_OF
 from firmscope.queries.marts import establishments
 from firmscope.sources.exports import read_export, write_export
 from firmscope.sources.inputs import read_inputs
@@ -103,6 +105,20 @@ def test_readers_see_the_last_finished_export(spark, nine_sites, tmp_path):
     with pytest.raises(Exception, match="made to fail"):
         export("raise_error('made to fail')")
     assert_same_rows(read_export(spark, str(tmp_path), [name]).aggregates[name], [("x.example", 2)])
+    assert_same_rows(pq.read_table(tmp_path / f"{name}.parquet"), [("x.example", 2)])
+    assert json.loads((tmp_path / "meta.json").read_text())["agregados"] == {name: 1}
+
+
+def test_the_update_between_rebuilds_survives_a_stop_and_any_order(spark, messy):
+    warehouse = publishing.built_warehouse(spark, messy)
+    deliveries = read_inputs(spark, messy, ["atualizacoes"])["atualizacoes"]
+    refresh_deliveries(warehouse, deliveries.where("entrega_id % 2 = 1"), as_of=AS_OF)
+    with stop_before_writing("marts/agg_municipios"):
+        refresh_deliveries(warehouse, deliveries, as_of=UPDATED_AS_OF)
+    refresh_deliveries(warehouse, deliveries, as_of=UPDATED_AS_OF)
+    for name, (statement, _) in publishing_sql.AGGREGATE_TABLES.items():
+        published = pq.read_table(f"{warehouse.export_folder}/{name}.parquet")
+        assert_same_rows(published, run_sql(messy, after_deliveries(statement)))
 
 
 def test_the_manifest_is_optional_but_the_aggregates_are_not(spark, tmp_path):

@@ -102,6 +102,12 @@ STATEMENTS = {
     analyses.partner_name_matches: analyses_sql.PARTNER_NAME_MATCHES,
     analyses.business_groups: analyses_sql.BUSINESS_GROUPS,
     analyses.ownership_chains: analyses_sql.OWNERSHIP_CHAINS,
+    analyses.group_footprint: analyses_sql.GROUP_FOOTPRINT,
+    analyses.successor_companies: analyses_sql.SUCCESSOR_COMPANIES,
+    publishing.delivery_refresh: publishing_sql.REFRESHED_EXPORT,
+    publishing.stored_reports: publishing_sql.REPORT_FIGURES,
+    changes.flow_movement: changes_sql.FLOW_MOVEMENT,
+    changes.current_establishments: changes_sql.CURRENT_ESTABLISHMENTS,
 }
 
 

@@ -8,13 +8,23 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from firmscope.plans.load import load_release
 from firmscope.queries import marts, streams, streams_sql
 from firmscope.queries.defaults import AS_OF
 from firmscope.session import changed_settings
 from firmscope.sources.inputs import read_input, stream_input
+from firmscope.sources.landing import FileRequest, read_landing
 from firmscope.streaming import archive_load, deliveries, flows
 from tests.landed import NEW, OLD, faulty_landing, good_records, read_archives
-from tests.support import assert_agrees_with_sql, assert_same_rows, land, stop_before_writing
+from tests.made_up import NINE_SITES
+from tests.support import (
+    archive_of,
+    assert_agrees_with_sql,
+    assert_same_rows,
+    land,
+    stop_before_writing,
+    zipped,
+)
 
 
 def feed_in_parts(spark, source: str, table: str, target: Path, start, result: str) -> None:
@@ -42,6 +52,31 @@ def test_monthly_flows(spark, messy, warehouse, tmp_path):
     )
 
 
+def test_monthly_flows_follow_the_loads_of_a_warehouse(spark, nine_sites, warehouse, tmp_path):
+    name = "estabelecimentos"
+    parts = {f"{NEW}/{name.title()}{n}.zip": archive_of(name, NINE_SITES[name][n::2]) for n in (0, 1)}
+    landing = read_landing(spark, land(tmp_path / "landing", parts))
+
+    def follow():
+        activities = marts.dim_activity(spark, nine_sites)
+        flows.follow_staging(warehouse.staging(name), activities, warehouse, AS_OF).awaitTermination()
+        return flows.live_flows(warehouse).read()
+
+    load_release(landing, warehouse, request=FileRequest(file="Estabelecimentos0"))
+    with stop_before_writing(f"staging/{name}"):
+        load_release(landing, warehouse)
+    assert not follow().isEmpty()
+    load_release(landing, warehouse, request=FileRequest(file="Estabelecimentos1"))
+    with stop_before_writing(flows.LIVE_FLOWS):
+        follow()
+    assert_agrees_with_sql(follow(), nine_sites, streams_sql.LIVE_MONTHLY_FLOWS)
+
+    load_release(landing, warehouse, replace=True)
+    assert_agrees_with_sql(follow(), nine_sites, streams_sql.LIVE_MONTHLY_FLOWS)
+    warehouse.staging("cnaes").replace(read_input(spark, nine_sites, "cnaes"))
+    assert_same_rows(streams.live_monthly_flows(spark, warehouse.root, AS_OF), follow())
+
+
 @pytest.mark.parametrize("compact_after", [2, 32])
 def test_current_status(spark, messy, warehouse, tmp_path, compact_after):
     def start(rows):
@@ -107,3 +142,13 @@ def test_archives_that_land_late_load_once_across_a_stop(messy, warehouse, tmp_p
     for release in (OLD, NEW):
         stored = warehouse.release(release).staging("estabelecimentos").read()
         assert_same_rows(stored, good_records(read_archives(messy, release), "estabelecimentos"))
+
+
+def test_hidden_names_are_logged_once_and_the_log_stays_compact(warehouse, tmp_path):
+    hidden, plain = ["_x", ".y", "_a=b", ""], ["Cnaes0", "Cnaes1", "Cnaes2"]
+    landing = land(tmp_path / "landing", {f"{NEW}/{name}.zip": zipped("1;a") for name in hidden + plain})
+    archive_load.start_archive_load(landing, warehouse, None, 2, compact_after=1).awaitTermination()
+    log = archive_load.archive_log(warehouse)
+    expected = [(name, "ok" if name in plain else "erro") for name in hidden + plain]
+    assert_same_rows(log.read().select("arquivo", "status"), expected)
+    assert len(log.batches()) == 1
