@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +16,8 @@ from firmscope.sources import files
 # Where an operator keeps what its result reads: `materialized`, or a workspace's `store`.
 Store = Callable[[DataFrame], DataFrame]
 
+_ENCLOSING_FOLDER: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, or else one in Spark's own table warehouse.
@@ -30,7 +33,8 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder on shared storage that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/firmscope-{purpose}-{uuid.uuid4().hex}"
+    root = _ENCLOSING_FOLDER.get() or shared_root(spark)
+    return f"{root.rstrip('/')}/firmscope-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialized(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -78,6 +82,15 @@ class Workspace:
     def lookup(self, keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> DataFrame:
         return lookup(keys, limit, self.new_path())
 
+    @contextmanager
+    def enclosing(self) -> Iterator[None]:
+        """Also take in the results of the jobs that the block calls, as steps of this one."""
+        earlier = _ENCLOSING_FOLDER.set(self.folder)
+        try:
+            yield
+        finally:
+            _ENCLOSING_FOLDER.reset(earlier)
+
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
