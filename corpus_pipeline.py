@@ -18,7 +18,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in none of the labelled languages, null and empty ones too, and fill in null `lang`."""
+    """Drop texts in no labelled language, null and empty ones too, and fill in a null `lang`."""
     identifier = language_id.fit_language_identifier(docs)
     # Spark would run a deterministic function once for the filter and again for the label.
     found = F.explode(F.array(identifier.identify("text"))).alias("found")
@@ -27,7 +27,7 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each class of similar texts. Texts without words stay."""
+    """Keep one row of each class of similar texts, by lowest id. Texts without words stay."""
     grouped = jaccard_join.near_duplicate_classes(docs).where(F.col("class_size") > 1)
     firsts = _among(docs, grouped.where("kept"), "left_semi").groupBy("doc_id", "text")
     rest = F.min(F.struct("lang", "source", "n_chars")).alias("rest")
@@ -42,7 +42,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half the tokens in the standard mix. Null sources and languages are a level of their own."""
+    """Draw half the tokens in the standard mix. A null source or language is its own level."""
     return _among(docs, standard_mix(docs).where("selected"), "left_semi")
 
 
@@ -66,12 +66,11 @@ def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> Dat
     Every stage is written to shared storage as Parquet and read back by the next one.
     """
     *filters, (_, pack) = STAGES
-    docs = read_table(spark, sf_dir)
-    with workspace(spark, "corpus") as work:
+    docs, destination = read_table(spark, sf_dir), destination or new_folder(spark, "sequences")
+    with workspace(spark, "corpus") as work, work.enclosing():
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
-        sequences = pack(spark, docs, sf_dir)
-        return packing.write_sequences(sequences, destination or new_folder(spark, "sequences"))
+        return packing.write_sequences(pack(spark, docs, sf_dir), destination)
 
 
 def _among(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
