@@ -6,7 +6,8 @@ A pair at the threshold so stays together on one path on average, while a less s
 dies out. Small buckets are searched by brute force on the tokens. A large bucket whose sets are
 mostly similar would never get small, so it is passed on whole.
 
-All runs of this recursion go through the same Spark jobs, and there are as many as the recall needs.
+All runs of this recursion go through the same Spark jobs, and there are as many as the recall
+needs.
 """
 
 import math
@@ -63,7 +64,7 @@ class Search:
 
     @property
     def depth(self) -> int:
-        """The splits after which even all sets would be in small buckets if each split halved them."""
+        """The splits that would leave only small buckets if each one halved them."""
         halvings = math.log2(max(self.sets / self.bucket_size, 2))
         return self.stride * math.ceil(halvings / self.stride)
 
@@ -133,8 +134,10 @@ def _split(members: DataFrame, search: Search) -> DataFrame:
     return members.select("path", "set")
 
 
-def _with_density(members: DataFrame, sets: DataFrame, search: Search, work: Workspace) -> DataFrame:
-    """The members with their bucket's `leader`, and whether it is `dense` around a random member."""
+def _with_density(
+    members: DataFrame, sets: DataFrame, search: Search, work: Workspace
+) -> DataFrame:
+    """The members with their bucket's `leader`, and whether it is `dense` around a random one."""
     members = work.store(members.select("path", "set").join(sets.select("set", "bits"), "set"))
     pivots = members.groupBy("path").agg(
         F.min("set").alias("leader"), F.min_by("bits", F.xxhash64("path", "set")).alias("pivot")

@@ -44,7 +44,7 @@ def shingle_hashes(word_list: Column, width: int) -> Column:
 
 
 def uniform(*values: Column | str) -> Column:
-    """A number in [0, 1) that looks random but is fixed by the values, so a retry draws the same."""
+    """A random-looking number in [0, 1) that the values fix, so that a retry draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 

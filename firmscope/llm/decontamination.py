@@ -81,7 +81,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _candidate_places(
     docs: DataFrame, windows: DataFrame, widths: list[int], work: Workspace
 ) -> DataFrame:
-    """Each `doc` with the `spans` at which the rarest shingle of some window lies where it should."""
+    """Each `doc` with the `spans` in which some window's rarest shingle is where it should be."""
     tokens = windows.select(
         "words", F.posexplode(shingle_hashes(F.col("words"), widths[-1])).alias("offset", "shingle")
     )

@@ -51,7 +51,9 @@ class SnapshotStore:
     def snapshots(self) -> list[str]:
         """The finished snapshots. What a stopped job left behind does not count."""
         mark = f"/filters/{FINISHED_MARK}"
-        return [path.removesuffix(mark) for path in files.glob(self.spark, f"{self.folder}/*{mark}")]
+        return [
+            path.removesuffix(mark) for path in files.glob(self.spark, f"{self.folder}/*{mark}")
+        ]
 
     def ingest(self, batch: DataFrame, path: str | None = None) -> DataFrame:
         """Each row's `doc_id`, `digest` and `keep_id`, stored at `path` or in a folder of its own.
@@ -69,13 +71,14 @@ class SnapshotStore:
             repeated = digests.where(F.col("count") > 1).select("digest")
             doubtful = work.lookup(positives.union(repeated))
 
-            checked = self._checked(staged.join(doubtful, "digest", "left_semi"), positives, work)
+            suspects = staged.join(doubtful, "digest", "left_semi")
+            checked, new = self._checked(suspects, positives, work)
             certain = staged.join(doubtful, "digest", "left_anti").withColumn(
                 "keep_id", F.col("doc_id")
             )
-            verdicts = union_all([certain, checked["verdicts"]]).select("doc_id", "digest", "keep_id")
+            verdicts = union_all([certain, checked]).select("doc_id", "digest", "keep_id")
             verdicts = materialized(verdicts, path)
-            self._add_snapshot(union_all([certain, checked["new"]]), count)
+            self._add_snapshot(union_all([certain, new]), count)
             return verdicts
 
     def _screened(self, digests: DataFrame, count: int) -> DataFrame:
@@ -100,8 +103,8 @@ class SnapshotStore:
 
     def _checked(
         self, suspects: DataFrame, positives: DataFrame, work: Workspace
-    ) -> dict[str, DataFrame]:
-        """The suspects' `verdicts` by their bytes, and the distinct `new` texts among them."""
+    ) -> tuple[DataFrame, DataFrame]:
+        """The suspects with the `keep_id` that their bytes give, and the new texts among them."""
         same_bytes = ["digest", "body"]
         folders = [f"{snapshot}/texts" for snapshot in self.snapshots()]
         stored = (
@@ -117,8 +120,7 @@ class SnapshotStore:
             .withColumn("keep_id", F.nvl2("known", "keep_id", "largest"))
         )
         # Both sides are stored tables, so adaptive execution can split a huge group of copies.
-        verdicts = suspects.join(groups, same_bytes)
-        return {"verdicts": verdicts, "new": groups.where(F.col("known").isNull())}
+        return suspects.join(groups, same_bytes), groups.where(F.col("known").isNull())
 
     def _add_snapshot(self, texts: DataFrame, at_most: int) -> None:
         if texts.isEmpty():

@@ -27,7 +27,7 @@ class FuseFilter:
 
 
 def build_filter(keys: np.ndarray) -> FuseFilter:
-    """A filter that holds the keys, which may repeat. The sizes are those that the paper advises."""
+    """A filter that holds the keys, which may repeat. It is sized as the paper advises."""
     keys = np.unique(keys)
     scale = math.log(max(len(keys), 2))
     segment_length = 1 << min(int(scale / math.log(3.33) + 2.25), 18)

@@ -74,7 +74,7 @@ def near_duplicate_classes(
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For a run of texts at a time: each one's distinct shingle hashes in order, and their bounds."""
+    """Per run of texts: each one's distinct shingle hashes in order, and their bounds."""
     for data, byte_bounds in arrays.text_runs(texts):
         starts, ends = arrays.token_spans(arrays.WORD_BYTES[data])
         words = arrays.span_hashes(_LOWER_CASE[data], starts, ends)
@@ -91,13 +91,15 @@ def _sketch_batches(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         for shingles, bounds in _shingle_sets(batch["text"], width):
             sets = np.split(shingles, bounds[1:-1])
             digests = [xxhash.xxh3_128_digest(own) if len(own) else None for own in sets]
-            keys = {"doc": batch["doc"].slice(done, len(sets)), "digest": pa.array(digests, "binary")}
+            keys = {
+                "doc": batch["doc"].slice(done, len(sets)), "digest": pa.array(digests, "binary")
+            }
             yield pa.record_batch(keys | sketches(shingles, bounds))
             done += len(sets)
 
 
 def _distinct_sets(sketched: DataFrame) -> DataFrame:
-    """Each set once, with its first `doc` and its `weight` in rows, numbered in a scrambled order."""
+    """Each set once, with its first `doc` and its `weight` in rows, numbered in hash order."""
     sketch = (F.any_value(column).alias(column) for column in ("signature", "bits"))
     return (
         sketched.dropna(subset="digest")
@@ -121,7 +123,7 @@ def _with_shingles(members: DataFrame, width: int) -> DataFrame:
 
 
 def _classes(sets: DataFrame, tallies: DataFrame, work: Workspace) -> DataFrame:
-    """For each `digest` that has links: their number, and the `first` document and size of its class."""
+    """Each `digest` with links, their number, and its class's `first` document and size."""
     edges = tallies.select(F.col("set").alias("source"), F.col("root").alias("target"))
     components = connected_components(edges, work.new_path()).toDF("set", "component")
     linked = tallies.groupBy("set").agg(F.sum("links").alias("links")).join(components, "set")

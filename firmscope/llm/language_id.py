@@ -47,7 +47,7 @@ class SortedHashes:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Each n-gram's discounted share of its context, and what each context leaves to shorter ones."""
+    """Each n-gram's discounted share of its context, and what contexts leave to shorter ones."""
 
     shares: SortedHashes
     leftovers: SortedHashes
@@ -120,7 +120,7 @@ def fit_language_identifier(
     false_rejections: float = 0.002,
     least_margin: float = 1.0,
 ) -> LanguageIdentifier:
-    """Learn from `text` and `lang` of all rows. Those with a null in either, or no letter, are ignored.
+    """Learn from `text` and `lang` of all rows that have a language and a letter.
 
     Repeated rows count again, and other columns are not read. The models hold `max_entries` n-grams
     at most: beyond that, the rarest leave their share to the shorter contexts. The margin rejects
@@ -253,7 +253,7 @@ def _calibrated(
 
 
 def _posteriors(entropies: np.ndarray, sizes: np.ndarray, sharpness: float) -> np.ndarray:
-    """Characters are far from independent, so evidence is let grow with the root of their number."""
+    """Characters are far from independent, so evidence grows with the root of their number."""
     behind = entropies - entropies.min(axis=1, keepdims=True)
     odds = np.exp2(-sharpness * np.sqrt(sizes)[:, None] * behind)
     return odds / odds.sum(axis=1, keepdims=True)

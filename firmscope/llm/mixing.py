@@ -1,4 +1,4 @@
-"""Mixing a corpus to target weights by iterative proportional fitting, in DataFrame functions alone.
+"""Mixing to target weights by iterative proportional fitting, in DataFrame functions alone.
 
 Tokens are summed per cell, a combination such as one source, one language and one topic. Raking
 then scales the cells' weights to each marginal's targets in turn until all hold at once. A cell's
@@ -74,7 +74,9 @@ def mix_to_targets(
         raise ValueError(f"the fraction to draw lies in [0, 1], not at {fraction}")
     tokens = F.size(words(text_or_empty())) if tokens is None else F.coalesce(tokens, F.lit(0))
     strata = F.struct(*(F.col(m.column).cast("string").alias(m.column) for m in marginals))
-    sized = docs.select(document_key(), strata.alias("strata"), tokens.cast("long").alias("n_tokens"))
+    sized = docs.select(
+        document_key(), strata.alias("strata"), tokens.cast("long").alias("n_tokens")
+    )
 
     with workspace(docs.sparkSession, "mixing") as work:
         sized, total = work.measured(sized, F.coalesce(F.sum("n_tokens"), F.lit(0)))
@@ -98,7 +100,7 @@ def mix_to_targets(
 def _levels(
     sized: DataFrame, marginal: Marginal, total: int, budget: float
 ) -> tuple[Column, list[float]]:
-    """A document's level in the marginal, with 0 for the pool, and each level's target in tokens."""
+    """A document's level in the marginal, 0 for the pool, and each level's target in tokens."""
     value = F.col("strata")[marginal.column]
     sizes = sized.groupBy(value.alias("value")).agg(F.sum("n_tokens").alias("tokens")).dropna()
     if marginal.weights is None:

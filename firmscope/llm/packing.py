@@ -96,7 +96,7 @@ class OpenBins:
 
 
 def best_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[list[int]]:
-    """The items of each bin. From the largest item down, each goes where it leaves the least room."""
+    """The items of each bin. From the largest down, each goes where it leaves the least room."""
     bins: list[list[int]] = []
     open_bins = OpenBins(capacity)
     for item in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):

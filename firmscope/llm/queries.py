@@ -83,7 +83,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
-    """Where each document has secrets. Given the `ledger` of an earlier run, old texts are skipped."""
+    """Where each document has secrets. With an earlier run's `ledger`, old texts are skipped."""
     blobs = secret_scan.open_ledger(spark, ledger or new_folder(spark, "ledger"))
     scanned = secret_scan.scan_versions(read_table(spark, folder), blobs, ["doc_id"])
 

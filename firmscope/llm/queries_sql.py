@@ -23,7 +23,8 @@ WITH rules(verdict, rule_host, rule_path) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(verdict, 'allow') AS verdict
-FROM parts LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
+FROM parts LEFT JOIN rules
+    ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """
 
@@ -32,13 +33,13 @@ WITH items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchm
 docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS (
     SELECT item_id, least(len(words), 13) AS size,
-        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))])
-            AS passage
+        unnest([array_to_string(words[i:i + 12], ' ')
+            FOR i IN range(1, greatest(len(words) - 11, 2))]) AS passage
     FROM items WHERE len(words) > 0
 ), passages AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
-            AS passage
+        unnest([array_to_string(words[i:i + size - 1], ' ')
+            FOR i IN range(1, len(words) - size + 2)]) AS passage
     FROM docs, (SELECT DISTINCT size FROM windows)
 ), hits AS (
     SELECT doc_id, count(DISTINCT word) AS words_hit, list_sort(list(DISTINCT item_id)) AS item_ids

@@ -17,7 +17,8 @@ from firmscope.llm.columns import text_or_empty
 from firmscope.sources.scratch import Workspace, workspace
 from firmscope.sources.tables import Table
 
-_LEDGER = "blob string, rules array<string>, findings array<struct<rule:string,start:long,end:long>>"
+_FINDINGS = "array<struct<rule: string, start: long, end: long>>"
+_LEDGER = f"blob string, rules array<string>, findings {_FINDINGS}"
 # A pending blob's row holds its address and rule versions, so fewer of them are broadcast.
 _MAX_BROADCAST_BLOBS = 100_000
 
@@ -45,7 +46,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -63,7 +65,7 @@ RULES = (
 
 
 def open_ledger(spark: SparkSession, folder: str) -> Table:
-    """The ledger in a shared folder, created if absent. Each run adds to it wholly or not at all."""
+    """The ledger in a shared folder, created if absent. A run adds to it wholly or not at all."""
     ledger = Table(spark, folder, _LEDGER)
     if not ledger.exists():
         nothing = F.lit(None).cast(f"array<struct<{_LEDGER}>>")
@@ -79,9 +81,9 @@ def scan_versions(
 ) -> DataFrame:
     """For each row, its `keys`, the `blob` that addresses its `text`, and the `findings` in it.
 
-    A finding has a `kind`, a `start` and an `end`, in code points from 0 with the end left out. They
-    are in order of start, and of the rules where starts tie. A null text is empty. Keys may be null
-    or repeat, and every row is answered for its own text. Other columns are not read.
+    A finding has a `kind`, a `start` and an `end`, in code points from 0 with the end left out.
+    They are in order of start, and of the rules where starts tie. A null text is empty. Keys may be
+    null or repeat, and every row is answered for its own text. Other columns are not read.
     """
     rows = versions.select(
         F.struct(*keys).alias("place"),
@@ -112,7 +114,9 @@ def _versions(rules: Sequence[Rule]) -> Column:
     return F.lit([rule.version for rule in rules])
 
 
-def _unseen(rows: DataFrame, ledger: DataFrame, rules: Sequence[Rule], work: Workspace) -> DataFrame:
+def _unseen(
+    rows: DataFrame, ledger: DataFrame, rules: Sequence[Rule], work: Workspace
+) -> DataFrame:
     """One text for each blob that some `rules` have not seen. Its other copies are passed over."""
     rows = rows.select("blob", F.xxhash64("place").alias("copy"), "text")
     seen = ledger.groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))

@@ -62,10 +62,15 @@ def _parts(
     members: DataFrame, threshold: Fraction, block_size: int, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
     """The members with their `part`, which is the `core` of a cell or its rest, and the parts."""
-    large, any_large = work.counted(members.groupBy("cell").count().where(F.col("count") > block_size))
+    large, any_large = work.counted(
+        members.groupBy("cell").count().where(F.col("count") > block_size)
+    )
     core = _cores(members, large, threshold, work) if any_large else members.select("set").limit(0)
-    members = members.join(core.withColumn("core", F.lit(True)), "set", "left").fillna({"core": False})
-    members = members.withColumn("part", 2 * F.col("cell") + F.col("core").cast("long"))
+    members = (
+        members.join(core.withColumn("core", F.lit(True)), "set", "left")
+        .fillna({"core": False})
+        .withColumn("part", 2 * F.col("cell") + F.col("core").cast("long"))
+    )
     blocks = F.greatest(F.count("*") / block_size, F.sum(F.size("shingles")) / _BLOCK_SHINGLES)
     parts = members.groupBy("cell", "core", "part").agg(
         F.count("*").alias("sets"),
@@ -79,8 +84,8 @@ def _parts(
 def _cores(members: DataFrame, large: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """The sets of large cells that are close to the template: the shingles that most of them have.
 
-    Two sets share the template less what either lacks of it, and their union is at most the template
-    plus what either adds. So they are linked if each uses up half the slack or less.
+    Two sets share the template less what either lacks of it, and their union is at most the
+    template plus what either adds. So they are linked if each uses up half the slack or less.
     """
     templates = work.store(
         members.join(large.withColumnRenamed("count", "sets"), "cell")
@@ -100,14 +105,14 @@ def _cores(members: DataFrame, large: DataFrame, threshold: Fraction, work: Work
 
 
 def _meeting_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cells that share a group. Even a huge group has few, as all are named by still lower leaders."""
+    """Cells that share a group. Even a huge one has few, as they are named by lower leaders."""
     met = groups.join(members.select("set", "cell"), "set").select("leader", "cell").distinct()
     pairs = met.toDF("leader", "cell_a").join(met.toDF("leader", "cell_b"), "leader")
     return pairs.where(F.col("cell_a") <= F.col("cell_b")).select("cell_a", "cell_b").distinct()
 
 
 def _tiles(cell_pairs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Each tile with the `part` and `block` on each `side` of it; one side if these are the same."""
+    """Each tile with the `part` and `block` on each `side`; one side only if these are the same."""
     tiles, named = cell_pairs, ("cell", "core", "part", "blocks")
     for side in "ab":
         own = parts.select(*(F.col(name).alias(f"{name}_{side}") for name in named))
@@ -142,7 +147,8 @@ def _tally(tile: tuple, members: Iterator[tuple], threshold: Fraction) -> Iterat
     shared = _overlaps(shingles, sizes)
     union = sizes[:, None] + sizes - shared
     teams = np.arange(len(sets)) if tile[:2] == tile[2:] else np.array(sides)
-    linked = (shared * threshold.denominator >= union * threshold.numerator) & (teams[:, None] != teams)
+    similar = shared * threshold.denominator >= union * threshold.numerator
+    linked = similar & (teams[:, None] != teams)
     for own, root, links in zip(sets, first_connected(linked), linked @ np.array(weights)):
         if links:
             yield own, sets[root], links
@@ -150,7 +156,9 @@ def _tally(tile: tuple, members: Iterator[tuple], threshold: Fraction) -> Iterat
 
 def _overlaps(shingles: tuple[np.ndarray, ...], sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two sets share, by a product over those that occur more than once."""
-    _, numbers, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    _, numbers, counts = np.unique(
+        np.concatenate(shingles), return_inverse=True, return_counts=True
+    )
     repeated = counts > 1
     rows = np.repeat(np.arange(len(sizes)), sizes)[repeated[numbers]]
     columns = (np.cumsum(repeated) - 1)[numbers[repeated[numbers]]]

@@ -42,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     The host follows the first `://` and ends before `/`, `?` or `#`; only its A-Z lose their case.
     A URL that is null or has no `://` has an empty host and path. Rules with a null host or verdict
-    are ignored, and a null path is empty. Page ids may be null or repeat. Other columns are not read.
+    are ignored, and a null path is empty. Page ids may be null or repeat. Other columns are not
+    read.
     """
     url = F.coalesce("url", F.lit(""))
     pages = pages.select(
@@ -68,7 +69,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
             .select("page", "best.rule", "best.verdict")
         )
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return pages.join(winners, "page", "left").select("page.page_id", "host", "path", "rule", verdict)
+    return pages.join(winners, "page", "left").select(
+        "page.page_id", "host", "path", "rule", verdict
+    )
 
 
 def _host_key() -> Column:
@@ -135,7 +138,7 @@ def _enclosing(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _cuts(keys: DataFrame) -> list[str]:
-    """Sorted keys between ranges of about equal size. The sample sways the balance, not the result."""
+    """Sorted keys between ranges of about equal size. The sample sways only the balance."""
     ranges = min(shuffle_partitions(keys.sparkSession) * _RANGES_PER_PARTITION, _MAX_RANGES)
     sample = keys.orderBy(F.xxhash64("at")).limit(ranges * _SAMPLES_PER_RANGE)
     ordered = F.sort_array(F.collect_set("at"))

@@ -22,7 +22,9 @@ CLASHING = """blob body cell count digest doc draw found good held_out host kept
 def prose(seed: object, count: int) -> str:
     """Invented words, of which two seeds share no five in a row."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("aeioulmnrst", k=draw.randint(2, 7))) for _ in range(count))
+    return " ".join(
+        "".join(draw.choices("aeioulmnrst", k=draw.randint(2, 7))) for _ in range(count)
+    )
 
 
 def edited(text: str, seed: object, changes: int) -> str:
@@ -92,5 +94,7 @@ def assert_agrees_with_sql(result: DataFrame, folder: str, statement: str) -> No
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = pa.table(connection.sql(statement))
     actual = result.toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert (actual.column_names, actual.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert_same_rows(actual, expected)

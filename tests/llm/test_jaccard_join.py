@@ -65,7 +65,8 @@ def test_recall_at_the_threshold_and_a_crowd_without_comparisons(spark, monkeypa
 
 
 def test_more_recall_and_more_sets_take_more_runs():
-    runs = [Search(*case, 128).runs for case in [(1000, 0.8, 0.9), (1000, 0.8, 0.99), (10**10, 0.8, 0.99)]]
+    cases = [(1000, 0.9), (1000, 0.99), (10**10, 0.99)]
+    runs = [Search(sets, 0.8, recall, 128).runs for sets, recall in cases]
     assert runs == sorted(set(runs)) and Search(1000, 1.0, 0.99, 128).runs == 1
     with pytest.raises(ValueError):
         Search(1000, 0.8, 1.0, 128)

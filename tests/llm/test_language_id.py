@@ -23,12 +23,16 @@ EXAMPLES += [(n, other_tongue(n, 60), "bb") for n in range(60, 120)]
 @pytest.fixture(scope="module")
 def identifier(spark):
     ignored = [(200, None, "aa"), (201, "123", "cc"), (None, "no label", None)]
-    return language_id.fit_language_identifier(documents(spark, EXAMPLES + ignored, "lang string"), 3)
+    return language_id.fit_language_identifier(
+        documents(spark, EXAMPLES + ignored, "lang string"), 3
+    )
 
 
 def kneser_ney(texts: list[str]):
     """The interpolated model of order 3, straight from its definition."""
-    counts = {3: Counter(f"  {text} "[at : at + 3] for text in texts for at in range(len(text) + 1))}
+    counts = {
+        3: Counter(f"  {text} "[at : at + 3] for text in texts for at in range(len(text) + 1))
+    }
     for n in (2, 1):
         counts[n] = Counter(gram[1:] for gram in counts[n + 1])
 

@@ -42,7 +42,9 @@ def test_near_copies_of_lines_go_and_odd_rows_stay(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_single_words_of_a_small_vocabulary(spark, threshold):
     draw = random.Random(threshold)
-    lines = [" ".join(draw.choices("abcdefghijklmnopqrst", k=draw.randint(1, 14))) for _ in range(600)]
+    lines = [
+        " ".join(draw.choices("abcdefghijklmnopqrst", k=draw.randint(1, 14))) for _ in range(600)
+    ]
     rows = [(n, "\n".join(lines[n::100])) for n in range(100)]
     result = remove_similar_lines(documents(spark, rows), threshold, token_words=1)
     assert_same_rows(result, brute_force(rows, threshold, 1))

@@ -25,13 +25,13 @@ def flat(mixed) -> list:
 
 def test_three_marginals_are_met_at_once_and_the_draw_follows(spark):
     draw = random.Random(0)
+    origins = [("web", "en")] * 6 + [("web", "de")] * 6 + [("books", "en")] * 3 + [("books", "de")]
     rows = [
-        (n, "", source, draw.choice(["en", "en", "de" if source == "web" else "en", "de"]), topic, size)
-        for n in range(6000)
-        for source, topic in [(draw.choice(["web", "web", "web", "books"]), draw.choice("xy"))]
-        for size in [draw.randint(1, 100)]
+        (n, "", *draw.choice(origins), draw.choice("xy"), draw.randint(1, 100)) for n in range(6000)
     ]
-    shares = {"source": {"web": 3, "books": 2}, "lang": {"en": 1, "de": 1}, "topic": {"x": 1, "y": 2}}
+    shares = {
+        "source": {"web": 3, "books": 2}, "lang": {"en": 1, "de": 1}, "topic": {"x": 1, "y": 2}
+    }
     docs = documents(spark, rows, "source string, lang string, topic string, size int")
     marginals = [Marginal(column, weights) for column, weights in shares.items()]
     mixed = flat(mix_to_targets(docs, marginals, 0.25, tokens=F.col("size")))
@@ -48,10 +48,14 @@ def test_three_marginals_are_met_at_once_and_the_draw_follows(spark):
 
 
 def test_a_small_source_gives_all_and_an_unnamed_one_nothing(spark):
-    rows = [(1, "a " * 10, "small"), (2, "a " * 90, "large"), (3, "a " * 50, "other"), (4, "a", None)]
+    rows = [
+        (1, "a " * 10, "small"), (2, "a " * 90, "large"), (3, "a " * 50, "other"), (4, "a", None)
+    ]
     marginal = Marginal("source", {"small": 1, "large": 1, "absent": 5})
     mixed = mix_to_targets(documents(spark, rows, "source string"), [marginal], 55 / 151)
-    assert_same_rows(mixed.select("doc_id", "probability"), [(1, 1.0), (2, 0.5), (3, 0.0), (4, 0.0)])
+    assert_same_rows(
+        mixed.select("doc_id", "probability"), [(1, 1.0), (2, 0.5), (3, 0.0), (4, 0.0)]
+    )
 
 
 def test_odd_rows_and_values_beyond_the_largest_are_pooled(spark):
@@ -66,7 +70,9 @@ def test_odd_rows_and_values_beyond_the_largest_are_pooled(spark):
 
 
 def test_contradicting_targets_end_at_the_last_marginal(spark):
-    docs = documents(spark, [(1, "a " * 50, "p", "p"), (2, "a " * 50, "q", "q")], "a string, b string")
+    docs = documents(
+        spark, [(1, "a " * 50, "p", "p"), (2, "a " * 50, "q", "q")], "a string, b string"
+    )
     marginals = [Marginal("a", {"p": 9, "q": 1}), Marginal("b", {"p": 1, "q": 4})]
     mixed = mix_to_targets(docs, marginals, 0.5, max_sweeps=5)
     assert_same_rows(mixed.select("doc_id", "probability"), [(1, 0.2), (2, 0.8)])

@@ -72,7 +72,9 @@ def test_odd_rows_lose_no_token(spark, vocabulary, length):
     assert_same_rows(segments_of(packed.collect(), length, end), expected)
 
 
-def test_written_sequences_decode_to_the_texts_and_are_nearly_full(spark, sample, vocabulary, tmp_path):
+def test_written_sequences_decode_to_the_texts_and_are_nearly_full(
+    spark, sample, vocabulary, tmp_path
+):
     queries.packed_sequences(spark, sample, str(tmp_path / "packed"))
     rows = spark.read.parquet(str(tmp_path / "packed")).collect()
     tokens, decode = {}, vocabulary.encoding().decode
