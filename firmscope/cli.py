@@ -174,7 +174,8 @@ def update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the live monthly flows in step with the establishments that loads add to staging."""
-    warehouse, activities = Warehouse(spark, args.warehouse), marts.dim_activity(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse)
+    activities = marts.dim_activity(spark, args.warehouse)
     source, as_of = warehouse.staging("estabelecimentos"), args.as_of or date.today()
     follow_staging(source, activities, warehouse, as_of, args.every).awaitTermination()
 

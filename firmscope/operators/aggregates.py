@@ -34,7 +34,7 @@ def opened_between(establishments: DataFrame, since: date, as_of: date) -> DataF
 
 
 def _dated(establishments: DataFrame, activities: DataFrame, since: date, as_of: date) -> DataFrame:
-    """The establishments with their sector, and in `mes` their month of opening if it is covered."""
+    """The establishments with their sector, and their opening month `mes` if it is covered."""
     start = F.col("data_inicio")
     month = F.when(within(start, since, as_of), month_of(start))
     return with_sector(establishments, activities).withColumn("mes", month)
@@ -239,7 +239,7 @@ def _first_pairs(heads: DataFrame, names: DataFrame, activities: DataFrame, k: i
 def head_office_capital(
     establishments: DataFrame, companies: DataFrame, activities: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The positive `capital_social` of active head offices per value of the `keys`, with its weight.
+    """Active head offices' positive `capital_social` per value of the `keys`, with its weight.
 
     Both sides are counted before they meet, so a company that is repeated a million times on each
     side yields a large weight instead of a trillion rows.
@@ -257,7 +257,7 @@ def head_office_capital(
 def median_capital(
     establishments: DataFrame, companies: DataFrame, activities: DataFrame
 ) -> DataFrame:
-    """The count and exact median of active head offices' positive capital by sector, in whole units."""
+    """The count and exact, rounded median of active head offices' positive capital by sector."""
     pairs = head_office_capital(establishments, companies, activities, ["setor"])
     return exact_median(pairs, "setor", "capital_social", WEIGHT).select(
         "setor", F.col("total").alias("empresas"), F.round("median").alias("capital_mediano")

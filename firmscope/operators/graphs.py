@@ -149,7 +149,8 @@ def _joined_in_tiles(
 ) -> DataFrame:
     """The join on `via`, in tasks that are sized by what they produce.
 
-    Adaptive execution goes by what a task reads, and a hub's two sides are tiny beside their product.
+    Adaptive execution goes by what a task reads, and a hub's two sides are tiny beside their
+    product.
     """
     tile = ["via", "row", "column"]
     tasks = min(paths // _TILE_SIDE**2 + 1, shuffle_partitions(grids.sparkSession))

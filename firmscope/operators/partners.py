@@ -100,7 +100,9 @@ def business_groups(socios: DataFrame) -> DataFrame:
         )
 
 
-def group_footprint(groups: DataFrame, establishments: DataFrame, companies: DataFrame) -> DataFrame:
+def group_footprint(
+    groups: DataFrame, establishments: DataFrame, companies: DataFrame
+) -> DataFrame:
     """From `business_groups`: each group's companies, active sites, states and summed capital.
 
     `establishments` must carry `cnpj_ordem`. A member counts once, with the greatest capital of its
@@ -129,7 +131,8 @@ def successor_companies(establishments: DataFrame, socios: DataFrame, as_of: dat
     """Each closed company with the next one that any of its people started, `dias` days later.
 
     A company is dated by its head offices. `socios` counts the people that the two share. Each
-    person's days are swept in order, so one who sits in very many companies yields no pairs of them.
+    person's days are swept in order, so one who sits in very many companies yields no pairs of
+    them.
     """
     start, closure = F.col("data_inicio"), F.col("data_situacao")
     dates = establishments.where("eh_matriz").groupBy("cnpj_basico").agg(

@@ -119,7 +119,8 @@ def stored_report(
     """One dashboard report, or `fact_rollup`, read from the one stored aggregate that it needs.
 
     The default years follow from `as_of`, which is by default the day that the aggregate counts up
-    to. `fact_rollup` sums `by` the given keys, over the openings of the `years` or of that day's year.
+    to. `fact_rollup` sums `by` the given keys, over the openings of the `years` or of that day's
+    year.
     """
     if name not in (*REPORTS, "fact_rollup"):
         raise ValueError(f"unknown report {name!r}; choose fact_rollup or {', '.join(REPORTS)}")

@@ -24,7 +24,7 @@ class Deduplicated(NamedTuple):
 
 
 def deduplicate_establishments(warehouse: Warehouse, establishments: DataFrame) -> Deduplicated:
-    """Replace both result tables from typed establishments. Staging and the marts stay as they are."""
+    """Replace both result tables from typed establishments. Staging and the marts do not change."""
     kept = warehouse.store_result(KEPT_TABLE, current_establishments(establishments))
     contested = kept.where(F.col("descartadas") > 0).drop("descartadas")
     with workspace(warehouse.spark, "repeats") as work:

@@ -97,8 +97,8 @@ def load_release(
     that gets a readable file loses its old rows instead, which is safe to repeat as it is.
 
     Absent files are skipped. A rejected file does not stop the others: the run is marked as failed
-    afterwards, in the stored report and in the result. With `control_totals`, the report also counts
-    each file's null fields and characters, at the cost of parsing it twice.
+    afterwards, in the stored report and in the result. With `control_totals`, the report also
+    counts each file's null fields and characters, at the cost of parsing it twice.
     """
     spark = warehouse.spark
     release = pick_release(landing, release)
@@ -147,8 +147,9 @@ def load_release(
 def _receipts(warehouse: Warehouse, run_id: str) -> list[DataFrame]:
     """The verdicts of the files that earlier attempts of the run have stored.
 
-    An attempt lists its good files before it writes. An entry of that receipt counts from the moment
-    when its table commits a batch with the attempt's label, and for as long as the table has it.
+    An attempt lists its good files before it writes. An entry of that receipt counts from the
+    moment when its table commits a batch with the attempt's label, and for as long as the table has
+    it.
     """
     committed = defaultdict(list)
     for name in schemas.STAGING:

@@ -66,15 +66,16 @@ def _refresh(
 ) -> DataFrame:
     """Update an aggregate that covers the days from `since` to `as_of`, or has no dates.
 
-    Its label tells which version of the mart it counts, and up to which day. Only the establishments
-    merged since then are counted out and in again, and only the days since then are added, so a
-    repeated or restarted run changes nothing. Without earlier counts, if the mart has been rewritten
-    in the meantime, or for an earlier day, it is counted afresh.
+    Its label tells which version of the mart it counts, and up to which day. Only the
+    establishments merged since then are counted out and in again, and only the days since then are
+    added, so a repeated or restarted run changes nothing. Without earlier counts, if the mart has
+    been rewritten in the meantime, or for an earlier day, it is counted afresh.
     """
     mart, aggregate = warehouse.mart("estabelecimentos"), warehouse.mart(name)
     old, new = Counted.of(aggregate), Counted(mart.version(), as_of)
     activities, (base, *merged) = warehouse.mart("dim_cnae").read(), mart.batches(new.version)
-    before = aggregate.read() if old.version else literal_rows(warehouse.spark, [], aggregate.schema)
+    nothing = literal_rows(warehouse.spark, [], aggregate.schema)
+    before = aggregate.read() if aggregate.exists() else nothing
 
     def count(sites: DataFrame, *days: date | None) -> DataFrame:
         return counts_of(sites, activities, *(days if as_of else ()))
@@ -82,10 +83,11 @@ def _refresh(
     if old.version < base.number or (as_of and as_of < old.as_of):
         aggregate.replace(count(mart.read(new.version), as_of), new.label)
     else:
-        leaving, entering = before.limit(0), []
+        leaving, entering = nothing, []
         if uncounted := [batch for batch in merged if batch.number > old.version]:
             replaced = mart.read(old.version).join(mart.scan(uncounted), "cnpj", "left_semi")
-            leaving, entering = count(replaced, old.as_of), [count(mart.latest(uncounted), old.as_of)]
+            leaving = count(replaced, old.as_of)
+            entering.append(count(mart.latest(uncounted), old.as_of))
         if as_of and as_of > old.as_of:
             first_new_day = max(old.as_of + timedelta(days=1), since)
             entering.append(count(mart.read(new.version), as_of, first_new_day))

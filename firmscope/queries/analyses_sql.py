@@ -210,7 +210,8 @@ FROM chains
 GROUP_FOOTPRINT = f"""
 WITH members AS ({BUSINESS_GROUPS}),
 sites AS (
-    SELECT grupo, count(DISTINCT [cnpj_basico, cnpj_ordem]) FILTER (cnpj_ordem IS NOT NULL) AS sites,
+    SELECT grupo,
+           count(DISTINCT [cnpj_basico, cnpj_ordem]) FILTER (cnpj_ordem IS NOT NULL) AS sites,
            count(DISTINCT uf) AS states
     FROM members NATURAL JOIN ({typed_establishments("estabelecimentos", "cnpj_ordem")})
     WHERE situacao = 'Ativa' GROUP BY grupo),
@@ -223,7 +224,8 @@ FROM members NATURAL LEFT JOIN sites NATURAL LEFT JOIN capital GROUP BY grupo
 SUCCESSOR_COMPANIES = f"""
 WITH dates AS (
     SELECT cnpj_basico, min(data_inicio) FILTER (data_inicio <= {TODAY}) AS data_inicio,
-           max(data_situacao) FILTER (situacao = 'Baixada' AND data_situacao <= {TODAY}) AS data_baixa
+           max(data_situacao) FILTER (situacao = 'Baixada' AND data_situacao <= {TODAY})
+               AS data_baixa
     FROM ({ESTABLISHMENTS}) WHERE eh_matriz GROUP BY cnpj_basico),
 seats AS (
     SELECT DISTINCT dates.*, nome_socio, cnpj_cpf_socio FROM socios NATURAL JOIN dates

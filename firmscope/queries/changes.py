@@ -35,7 +35,7 @@ def merged_establishments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_establishments(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per establishment; copies, older versions and unidentified rows are set aside."""
+    """One current row per establishment; all other rows are set aside."""
     return deduplicate_establishments(new_warehouse(spark), establishments(spark, folder)).kept
 
 
@@ -47,7 +47,7 @@ def _stored_sites(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def flow_movement(spark: SparkSession, folder: str, as_of: date = UPDATED_AS_OF) -> DataFrame:
-    """Store openings and closures, bring them to the deliveries and a new day, and show what moved."""
+    """Store the monthly flows, update them for deliveries and a new day, and show what moved."""
     warehouse = _stored_sites(spark, folder)
     updates.refresh_monthly_flows(warehouse, AS_OF)
     updates.upsert_establishments(warehouse, read_input(spark, folder, "atualizacoes"))

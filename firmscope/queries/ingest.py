@@ -51,7 +51,9 @@ def load_extracted_csv(spark: SparkSession, folder: str) -> DataFrame:
         extracted = work.new_path()
         # The release has landed even if none of its archives can be extracted.
         files.write_text(spark, f"{extracted}/{release}/_EXTRACTED", "")
-        archives.extract_archives(landing.landed_archives(landed, release), extracted, work.new_path())
+        archives.extract_archives(
+            landing.landed_archives(landed, release), extracted, work.new_path()
+        )
         load = load_release(
             landing.read_release(spark, extracted, release),
             new_warehouse(spark),

@@ -58,7 +58,7 @@ def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 
 def openings_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Forecast and true openings of the last full year per state and month; the report has the error."""
+    """Last year's forecast and true openings per state and month; the report gives the error."""
     learned = learn("forecast", folder, new_warehouse(spark), as_of)
     return learned.output.select("uf", "mes", "aberturas", "previsao")
 

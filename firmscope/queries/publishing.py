@@ -65,7 +65,7 @@ def dashboard_headlines(
 
 
 def delivery_refresh(spark: SparkSession, folder: str, as_of: date = UPDATED_AS_OF) -> DataFrame:
-    """Publish the aggregates, update them for the deliveries, and list what the fixed paths hold."""
+    """Publish the aggregates, update them for the deliveries, and list both exports."""
     warehouse = built_warehouse(spark, folder)
     first = build.export_aggregates(warehouse, release=STAGED_RELEASE, today=AS_OF)
     refresh_deliveries(warehouse, read_input(spark, folder, "atualizacoes"), as_of=as_of)

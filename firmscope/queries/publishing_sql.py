@@ -74,7 +74,9 @@ WHERE ano_abertura = {UPDATED_AS_OF.year} GROUP BY uf
 REPORT_FIGURES = "UNION ALL".join(
     [
         _figures("kpi_stock", reports.KPI_STOCK, "NULL", "total", "ativos", "pct"),
-        _figures("kpi_year_openings", reports.KPI_YEAR_OPENINGS, "NULL", "aberturas", "por_dia_util"),
+        _figures(
+            "kpi_year_openings", reports.KPI_YEAR_OPENINGS, "NULL", "aberturas", "por_dia_util"
+        ),
         _figures("kpi_cohort_survival", reports.KPI_COHORT_SURVIVAL, "NULL", "pct"),
         _figures("net_balance", reports.NET_BALANCE, "mes", "aberturas", "baixas", "saldo"),
         _figures("fact_rollup", _OPENED_THIS_YEAR, "uf", "quantidade"),

@@ -36,7 +36,9 @@ OK, FAILED, SKIPPED = "ok", "erro", "pulado"
 
 ARCHIVE_KEY = ["remessa", "arquivo"]
 
-VERDICT = "remessa string, arquivo string, tabela string, status string, linhas bigint, detalhe string"
+VERDICT = (
+    "remessa string, arquivo string, tabela string, status string, linhas bigint, detalhe string"
+)
 
 # Spark's defaults would treat a backslash, and inside quotes a NUL, as an escape character.
 DIALECT = {"sep": ";", "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -110,7 +112,7 @@ class UnpackedArchives:
         )
 
     def control_totals(self) -> DataFrame:
-        """Per good file with records: its null fields `nulos`, and the `caracteres` of the others."""
+        """Per good file with records: its null fields `nulos`, and the others' `caracteres`."""
         schema = "remessa string, arquivo string, nulos int, caracteres int"
         sizes = [literal_rows(self.spark, [], schema)]
         for table in {row.tabela for row in self.tally if row.good}:

@@ -85,7 +85,7 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_release(spark: SparkSession, path: str, release: str | None = None) -> DataFrame:
-    """A landing area to pick this release from, or the latest. No other folder's files are listed."""
+    """A landing area to pick this release from, or the latest. No other release is listed."""
     if is_file_table(path):
         return read_landing(spark, path)
     newest_first = reversed(_release_names(spark, path))
@@ -128,7 +128,9 @@ def _files_of(spark: SparkSession, folder: str, releases: list[str]) -> DataFram
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = unzip.resolve(root)
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            entries = system.get_file_info(FileSelector(f"{base}/{releases[number]}", recursive=True))
+            entries = system.get_file_info(
+                FileSelector(f"{base}/{releases[number]}", recursive=True)
+            )
             if sizes := {e.path[len(base) + 1 :]: e.size for e in entries if e.is_file}:
                 yield pa.record_batch({"caminho": list(sizes), "tamanho": list(sizes.values())})
 

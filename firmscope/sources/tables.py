@@ -5,9 +5,9 @@ version that names the batches of that version:
 
     estabelecimentos/000001-full-3fa85f64/  000002-added-9c1d2e77-run7/  versions/1  versions/2
 
-A write stores its batch first and the version's file last. Nothing is overwritten, so a reader never
-sees half a write and a stopped job leaves the table as it was. Neither reading nor writing lists the
-folder, however many batches it has gathered. One job at a time may write to a table.
+A write stores its batch first and the version's file last. Nothing is overwritten, so a reader
+never sees half a write and a stopped job leaves the table as it was. Neither reading nor writing
+lists the folder, however many batches it has gathered. One job at a time may write to a table.
 """
 
 import re
@@ -102,7 +102,7 @@ class Table:
             self._write(rows, ADDED, label)
 
     def commit(self, fill: Callable[[str], None], kind: str, label: str | None = None) -> str:
-        """Have `fill` write a new batch's folder, then make it the next version; returns its path."""
+        """Have `fill` write a batch's folder, make it the next version, and return its path."""
         version = self.version()
         ending = f"-{checked_label(label)}" if label else ""
         path = f"{self.folder}/{version + 1:06d}-{kind}-{uuid.uuid4().hex[:8]}{ending}"

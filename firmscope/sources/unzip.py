@@ -1,7 +1,7 @@
 """The part of reading landed files that runs as Python inside tasks.
 
-Spark has no zip codec, and its CSV reader changes line breaks. A file is a mapping with its bytes in
-`conteudo` or its location in `uri`. It is streamed, so memory grows only with its longest good
+Spark has no zip codec, and its CSV reader changes line breaks. A file is a mapping with its bytes
+in `conteudo` or its location in `uri`. It is streamed, so memory grows only with its longest good
 record. This module imports nothing from the package: it travels with the tasks, and executors need
 no installation.
 """

@@ -41,7 +41,11 @@ def start_monthly_flows(
 
 
 def follow_staging(
-    source: Table, activities: DataFrame, warehouse: Warehouse, as_of: date, every: str | None = None
+    source: Table,
+    activities: DataFrame,
+    warehouse: Warehouse,
+    as_of: date,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep `live_flows` in step with a staging table of establishments that loads are adding to.
 

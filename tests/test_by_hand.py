@@ -87,7 +87,9 @@ def test_company_profile(result):
 
 
 def test_branch_reach(result):
-    sites = [site(uf="SP"), site(uf="MG", status="08"), site("2", uf="MG"), site("3", "0002", uf="BA")]
+    sites = [
+        site(uf="SP"), site(uf="MG", status="08"), site("2", uf="MG"), site("3", "0002", uf="BA")
+    ]
     sites += [site("1", "0002", uf="BA"), site("1", "0003", uf="BA"), site("2", "0002", uf="BA")]
     sites += [site("2", "0003", "08", uf="BA")]
     found = result(analyses.branch_reach, estabelecimentos=sites)
@@ -129,7 +131,7 @@ def test_tax_regime_stock_includes_the_entry_day_and_not_the_exit_day(result):
     assert_same_rows(
         [row for row in found if row.optantes],
         [
-            *(("Simples", date(2020, month, 1), count) for month, count in [(1, 1), (2, 2), (3, 1)]),
+            *(("Simples", date(2020, month, 1), n) for month, n in [(1, 1), (2, 2), (3, 1)]),
             *(("MEI", date(2026, month, 1), 1) for month in (6, 7)),
         ],
     )
@@ -205,7 +207,9 @@ def test_shared_emails_need_two_companies_and_one_at_sign(result):
     sites += [site("1", order, email="own@x.example") for order in ("0001", "0002")]
     sites += [site("2", status="08", email="own@x.example"), site("2", email=" É@X.example\xa0")]
     sites += [site("1", email="é@x.example", municipio="7")] * 2
-    assert_same_rows(result(analyses.shared_emails, estabelecimentos=sites), [("é@x.example", 2, 3, 1)])
+    assert_same_rows(
+        result(analyses.shared_emails, estabelecimentos=sites), [("é@x.example", 2, 3, 1)]
+    )
 
 
 def test_fact_reconciliation_shows_unknown_towns_and_late_openings(result):
@@ -237,7 +241,9 @@ def test_each_of_the_twelve_links_points_to_its_own_table(result):
             "natureza_juridica": "naturezas",
             "qualificacao_responsavel": "qualificacoes",
         },
-        "socios": {"cnpj_basico": "empresas", "qualificacao_socio": "qualificacoes", "pais": "paises"},
+        "socios": {
+            "cnpj_basico": "empresas", "qualificacao_socio": "qualificacoes", "pais": "paises"
+        },
         "simples": {"cnpj_basico": "empresas"},
     }
     # Each table's only real key is its own name, so a value fits just the table that it names.
@@ -300,7 +306,9 @@ def test_group_footprint_counts_each_member_once(result):
     found = result(
         analyses.group_footprint,
         socios=[person("1", "ANA"), person("2", "ANA"), person("3", "JO")],
-        estabelecimentos=[site(uf="SP"), site(uf="sp"), site("2", uf="SP"), site("2", None, uf="BA")]
+        estabelecimentos=[
+            site(uf="SP"), site(uf="sp"), site("2", uf="SP"), site("2", None, uf="BA")
+        ]
         + [site("3", status="08", uf="MG"), site("4")],
         empresas=[{"cnpj_basico": company, "capital_social": text} for company, text in amounts],
     )

@@ -60,15 +60,21 @@ def test_step_by_step(run, landing, warehouse, tmp_path):
 def test_reports_and_queries_follow_a_merge_and_the_date(run, landing, warehouse, tmp_path):
     root = warehouse.root
     run("extract", landing, tmp_path / "csv", "--release", NEW)
-    assert "|Estabelecimentos|estabelecimentos|ok|9|" in run("load", tmp_path / "csv", root, "--csv")
+    assert "|Estabelecimentos|estabelecimentos|ok|9|" in run(
+        "load", tmp_path / "csv", root, "--csv"
+    )
     run("rebuild", root, *AS_OF)
     opening = {"cnpj_ordem": "0077", "data_inicio_atividade": "20270301", "uf": "AC"}
-    delivery = NINE_SITES["estabelecimentos"][0] | opening | {"remessa": "2027-03-14", "entrega_id": 1}
+    delivery = NINE_SITES["estabelecimentos"][0] | opening | {
+        "remessa": "2027-03-14", "entrega_id": 1
+    }
     pq.write_table(arrow_table("atualizacoes", [delivery]), tmp_path / "deliveries.parquet")
     run("merge", tmp_path / "deliveries.parquet", root, "--as-of", "2027-03-31")
 
     stock = reports.kpi_stock(warehouse.spark, root)
-    assert stock.first()[:2] == (10, 6) and all("agg_situacao" in path for path in stock.inputFiles())
+    assert stock.first()[:2] == (10, 6) and all(
+        "agg_situacao" in path for path in stock.inputFiles()
+    )
     assert "|2027-03-01|1|0|1|" in run("report", "net_balance", root, "--states", "AC")
     for day, months in (("2027-02-28", 0), ("2027-03-01", 1)):
         run("query", "reports.net_balance", root, tmp_path / day, "--as-of", day)

@@ -141,7 +141,9 @@ def test_mixed_line_ends_and_quoted_breaks_read_as_from_a_zip(spark, tmp_path):
 
 
 def test_a_large_csv_file_is_parsed_by_several_tasks(spark, tmp_path):
-    records = [(str(code), f"{hashlib.sha512(b'%d' % code).hexdigest()}\n;") for code in range(120_000)]
+    records = [
+        (str(code), f"{hashlib.sha512(b'%d' % code).hexdigest()}\n;") for code in range(120_000)
+    ]
     path = tmp_path / "Cnaes.csv"
     path.write_text(csv_text(records))
     rows = read_csv(spark, str(path), "cnaes")
@@ -190,5 +192,7 @@ def test_extracted_files_load_like_their_archives(spark, folder):
         fields = [field for record in file.records or () for field in record]
         totals = len(file.records or ()), fields.count(None), len("".join(filter(None, fields)))
         if file.text is not None:
-            expected.append((file.name, file.table, "erro" if file.records is None else "ok", *totals))
+            expected.append(
+                (file.name, file.table, "erro" if file.records is None else "ok", *totals)
+            )
     assert_same_rows(ingest.load_extracted_csv(spark, folder), expected)

@@ -112,12 +112,18 @@ def test_a_restart_does_not_double_rows(spark, messy, warehouse, mode):
 
 
 @pytest.mark.parametrize("suffix", ["zip", "csv"])
-def test_a_named_run_adds_exactly_the_files_that_it_has_not_stored(spark, warehouse, tmp_path, suffix):
+def test_a_named_run_adds_exactly_the_files_that_it_has_not_stored(
+    spark, warehouse, tmp_path, suffix
+):
     def load(files: dict[str, str], only: str | None = None) -> tuple[dict, list]:
         content = zipped if suffix == "zip" else str.encode
-        folder = land(tmp_path, {f"{NEW}/{name}.{suffix}": content(text) for name, text in files.items()})
+        folder = land(
+            tmp_path, {f"{NEW}/{name}.{suffix}": content(text) for name, text in files.items()}
+        )
         request = FileRequest(file=only, extracted=suffix == "csv")
-        result = load_release(read_landing(spark, folder), warehouse, request=request, run_id="july")
+        result = load_release(
+            read_landing(spark, folder), warehouse, request=request, run_id="july"
+        )
         reported = dict(result.report.where("status = 'ok'").select("arquivo", "linhas").collect())
         return reported, sorted(row.codigo for row in warehouse.staging("cnaes").read().collect())
 

@@ -131,6 +131,8 @@ def test_stock_openings_and_cohorts_share_one_scan(spark, nine_sites):
     warehouse = built_warehouse(spark, nine_sites)
     with stored_steps() as steps:
         build.build_aggregates(warehouse)
-    shared = [step for step in steps if step.columns[-1] in ("estabelecimentos", "aberturas", "ativas")]
+    shared = [
+        step for step in steps if step.columns[-1] in ("estabelecimentos", "aberturas", "ativas")
+    ]
     (inputs,) = {tuple(step.inputFiles()) for step in shared}
     assert len(shared) == 3 and not any("/marts/" in path for path in inputs)

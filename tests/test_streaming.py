@@ -54,12 +54,16 @@ def test_monthly_flows(spark, messy, warehouse, tmp_path):
 
 def test_monthly_flows_follow_the_loads_of_a_warehouse(spark, nine_sites, warehouse, tmp_path):
     name = "estabelecimentos"
-    parts = {f"{NEW}/{name.title()}{n}.zip": archive_of(name, NINE_SITES[name][n::2]) for n in (0, 1)}
+    parts = {
+        f"{NEW}/{name.title()}{n}.zip": archive_of(name, NINE_SITES[name][n::2]) for n in (0, 1)
+    }
     landing = read_landing(spark, land(tmp_path / "landing", parts))
 
     def follow():
         activities = marts.dim_activity(spark, nine_sites)
-        flows.follow_staging(warehouse.staging(name), activities, warehouse, AS_OF).awaitTermination()
+        flows.follow_staging(
+            warehouse.staging(name), activities, warehouse, AS_OF
+        ).awaitTermination()
         return flows.live_flows(warehouse).read()
 
     load_release(landing, warehouse, request=FileRequest(file="Estabelecimentos0"))
@@ -146,7 +150,9 @@ def test_archives_that_land_late_load_once_across_a_stop(messy, warehouse, tmp_p
 
 def test_hidden_names_are_logged_once_and_the_log_stays_compact(warehouse, tmp_path):
     hidden, plain = ["_x", ".y", "_a=b", ""], ["Cnaes0", "Cnaes1", "Cnaes2"]
-    landing = land(tmp_path / "landing", {f"{NEW}/{name}.zip": zipped("1;a") for name in hidden + plain})
+    landing = land(
+        tmp_path / "landing", {f"{NEW}/{name}.zip": zipped("1;a") for name in hidden + plain}
+    )
     archive_load.start_archive_load(landing, warehouse, None, 2, compact_after=1).awaitTermination()
     log = archive_load.archive_log(warehouse)
     expected = [(name, "ok" if name in plain else "erro") for name in hidden + plain]
