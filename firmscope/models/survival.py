@@ -1,11 +1,11 @@
 """How likely a company is to be still active, by logistic regression."""
 
+import json
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.models.holdout import area_under_curve, is_held_out
@@ -58,9 +58,20 @@ def predict_survival(features: DataFrame, store: Store = materialized) -> DataFr
         return features.withColumn("probabilidade", F.lit(0.5)).drop(*FEATURES)
     hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
     learner = LogisticRegression(family="binomial", weightCol="count", regParam=0.01, tol=1e-4)
-    scored = learner.fit(hasher.transform(examples)).transform(hasher.transform(features))
-    probability = vector_to_array("probability")[1].alias("probabilidade")
-    return scored.select(*features.columns, probability).drop(*FEATURES)
+    probability = _probability(learner.fit(hasher.transform(examples))).alias("probabilidade")
+    return hasher.transform(features).select(*features.columns, probability).drop(*FEATURES)
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's prediction from the sparse `features`, as a plain expression.
+
+    Its own `transform` sends the session along to the tasks, which Spark 4.1 cannot do once any job
+    of that session has observed a metric.
+    """
+    weights = F.from_json(F.lit(json.dumps(model.coefficients.toArray().tolist())), "array<double>")
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, x: F.get(weights, at) * x)
+    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.intercept), lambda a, b: a + b)))
 
 
 def survival_quality(predictions: DataFrame) -> DataFrame:
