@@ -139,14 +139,17 @@ def _raked(
 ) -> DataFrame:
     """Each `cell` that has tokens, with its `weight`."""
     drawn = F.col("tokens") * F.least("weight", F.lit(1.0))
-    corrections = []
+    corrections, used_up = [], F.lit(False)
     for axis, wanted in enumerate(targets):
-        level = F.get("cell", axis)
-        reached = F.sum(drawn).over(Window.partitionBy(level))
-        corrections.append(F.coalesce(F.try_divide(F.get(F.lit(wanted), level), reached), F.lit(1)))
+        level = Window.partitionBy(F.get("cell", axis))
+        target = F.get(F.lit(wanted), F.get("cell", axis))
+        corrections.append(F.coalesce(F.try_divide(target, F.sum(drawn).over(level)), F.lit(1)))
+        used_up |= target >= F.sum("tokens").over(level)
     miss = F.array_max(F.array(*(F.abs(correction - 1) for correction in corrections)))
 
-    cells = cells.where(F.col("tokens") > 0).withColumn("weight", F.lit(1.0))
+    # A level that must give all it has starts there, since raking would only creep towards it.
+    start = F.when(used_up, _LARGEST_WEIGHT).otherwise(1.0)
+    cells = cells.where(F.col("tokens") > 0).withColumn("weight", start)
     for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
         # The marginals bound the cells, so one task can sweep them without any shuffle.
         cells = cells.coalesce(1)
