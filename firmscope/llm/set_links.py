@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmscope.frames import each_below
+from firmscope.frames import broadcast_if_few, each_below
 from firmscope.llm.chosen_path import first_connected
 from firmscope.session import shuffle_partitions
 from firmscope.sources.scratch import Workspace
@@ -62,10 +62,10 @@ def _parts(
     members: DataFrame, threshold: Fraction, block_size: int, work: Workspace
 ) -> tuple[DataFrame, DataFrame]:
     """The members with their `part`, which is the `core` of a cell or its rest, and the parts."""
-    large, any_large = work.counted(
-        members.groupBy("cell").count().where(F.col("count") > block_size)
-    )
-    core = _cores(members, large, threshold, work) if any_large else members.select("set").limit(0)
+    large, count = work.counted(members.groupBy("cell").count().where(F.col("count") > block_size))
+    core = members.select("set").limit(0)
+    if count:
+        core = _cores(members, broadcast_if_few(large, count), threshold, work)
     members = (
         members.join(core.withColumn("core", F.lit(True)), "set", "left")
         .fillna({"core": False})

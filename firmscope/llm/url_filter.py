@@ -15,12 +15,10 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from firmscope.llm.columns import ascii_lower
+from firmscope.llm.columns import ascii_lower, uniform
 from firmscope.session import shuffle_partitions
 from firmscope.sources.scratch import materialized, workspace
 
-ALLOW, BLOCK = "allow", "block"
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _RANGES_PER_PARTITION, _SAMPLES_PER_RANGE, _MAX_RANGES = 4, 20, 20_000
 _BITS_PER_MASK = 62
@@ -33,7 +31,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return rows.select(*(F.get("rule", at) for at in range(3))).toDF("verdict", "host", "path")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """For each row of `page_id` and `url`: `page_id`, `host`, `path`, `rule` and `verdict`.
 
     `rules` has `verdict`, `host` and `path`. A rule fits its host and all subdomains, where the
@@ -140,19 +138,18 @@ def _enclosing(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _cuts(keys: DataFrame) -> list[str]:
     """Sorted keys between ranges of about equal size. The sample sways only the balance."""
     ranges = min(shuffle_partitions(keys.sparkSession) * _RANGES_PER_PARTITION, _MAX_RANGES)
-    sample = keys.orderBy(F.xxhash64("at")).limit(ranges * _SAMPLES_PER_RANGE)
+    sample = keys.where(uniform("at") * keys.count() < ranges * _SAMPLES_PER_RANGE)
     ordered = F.sort_array(F.collect_set("at"))
     return sample.agg(F.filter(ordered, lambda _, at: at % _SAMPLES_PER_RANGE == 0)).first()[0]
 
 
 def _range_of(key: Column, cuts: list[str]) -> Column:
     """How many cuts lie at or below the key, by binary search."""
+    # One literal is far cheaper to build and to plan than thousands.
     table = F.split(F.lit(",".join(cuts)), ",")
     steps = F.lit([1 << power for power in reversed(range(len(cuts).bit_length() + 1))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: F.when(F.get(table, below + step - 1) <= key, below + step).otherwise(
-            below
-        ),
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(table, below + step - 1) <= key, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
