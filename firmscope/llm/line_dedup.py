@@ -23,9 +23,11 @@ from firmscope.sources.scratch import Workspace, measured, workspace
 _MAX_BROADCAST_TOKENS = 2_000_000
 # Each wave of the join meets this many times more of a token's lines than the wave before.
 _WAVE_GROWTH = 32
-# Matching lines share one more token for each one added to their prefixes. With two more, a stock
-# phrase or a chance collision is no longer enough to make a line a suspect.
-_SCREEN_EXTENSION = 2
+# Matching lines share one more token for each one added to their prefixes. With a quarter more,
+# stock phrases and chance collisions are not enough to make a line of any length a suspect.
+_SCREEN_EXTENSION = 0.25
+# So many line numbers take about the room of one key in a broadcast.
+_LINES_PER_KEY = 16
 # Every step is stored, so its shuffle files need not wait for a garbage collection.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
@@ -57,7 +59,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, token_words: i
             copies.unionByName(_later_matches(sets, threshold, work))
             .groupBy(F.struct("place.doc_id", "place.text_hash").alias("doc"))
             .agg(F.sort_array(F.collect_set("place.line")).alias("removed_lines")),
-            F.sum(F.size("removed_lines")),
+            F.sum(1 + F.size("removed_lines") / _LINES_PER_KEY),
         )
 
     gone = F.coalesce("removed_lines", F.array().cast("array<int>"))
@@ -88,11 +90,12 @@ def _prefix_length(size: Column, threshold: Fraction) -> Column:
 def _screen(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """The places of lines with the very tokens of an earlier one, and of others that may match."""
     prefix = _prefix_length(F.size("tokens"), threshold)
+    extended = prefix + F.ceil(prefix * _SCREEN_EXTENSION).cast("int")
     sketches = sets.select(
         "place",
         prefix.alias("prefix"),
         F.xxhash64(F.sort_array("tokens")).alias("digest"),
-        F.slice(F.sort_array("tokens"), 1, prefix + _SCREEN_EXTENSION).alias("lowest"),
+        F.slice(F.sort_array("tokens"), 1, extended).alias("lowest"),
     )
     sketches = work.store(sketches).withColumn("least", F.get("lowest", 0))
 
