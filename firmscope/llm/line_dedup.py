@@ -21,8 +21,9 @@ from firmscope.sources.scratch import Workspace, measured, workspace
 
 # Bare 64-bit tokens are narrower than other keys, so more of them may be broadcast.
 _MAX_BROADCAST_TOKENS = 2_000_000
-# Each wave of the join meets this many times more of a token's lines than the wave before.
-_WAVE_GROWTH = 32
+# The first wave of the join meets about this many of a token's lines, and each later one so many
+# times more.
+_FIRST_WAVE, _WAVE_GROWTH = 4, 16
 # Matching lines share one more token for each one added to their prefixes. With a quarter more,
 # stock phrases and chance collisions are not enough to make a line of any length a suspect.
 _SCREEN_EXTENSION = 0.25
@@ -32,7 +33,9 @@ _LINES_PER_KEY = 16
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
-def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, token_words: int = 5) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, threshold: float = 0.8, token_words: int = 5
+) -> DataFrame:
     """Each document without the lines that match an earlier line anywhere in the corpus.
 
     Lines end at line feeds and are in order of `doc_id` and line number; a tie between different
@@ -129,12 +132,12 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     tokens = sets.select("place", size, F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("place").orderBy(F.desc("count"), F.desc("token"))
-    turn = F.greatest(uniform("place") * F.col("count"), F.lit(1.0))
+    turn = F.greatest(uniform("place") * F.col("count") / _FIRST_WAVE, F.lit(1.0))
     return (
         tokens.join(frequencies, "token")
         .withColumn("left", F.row_number().over(commonest_first).cast("long"))
         .where(F.col("size") - F.col("left") < _prefix_length(F.col("size"), threshold))
-        .withColumn("wave", F.floor(F.log(float(_WAVE_GROWTH), turn)))
+        .withColumn("wave", F.ceil(F.log(float(_WAVE_GROWTH), turn)))
         .drop("count")
     )
 
