@@ -9,6 +9,7 @@ from firmscope.functions.numbers import total
 from firmscope.operators import changes
 from firmscope.sources.archives import ARCHIVE_KEY, FAILED, check_archives, unpack
 from firmscope.sources.landing import landed_archives, latest_releases, pick_release
+from firmscope.sources.scratch import materialized, workspace
 
 
 class FromArchives(NamedTuple):
@@ -28,8 +29,10 @@ def diff_latest_releases(landing: DataFrame) -> FromArchives:
     """The establishments that differ between the two latest releases; a missing one is empty."""
     releases = latest_releases(landing, 2)
     archives = landed_archives(landing).where(F.col("remessa").isin(releases))
-    records, rejected = _read_table(archives, "estabelecimentos")
-    return FromArchives(changes.release_diff(records, newer=releases[0]), rejected)
+    with workspace(landing.sparkSession, "diff") as work:
+        records, rejected = _read_table(archives, "estabelecimentos", work.new_path())
+        differences = changes.release_diff(records, newer=releases[0])
+        return FromArchives(materialized(differences), materialized(rejected))
 
 
 def compare_release_volumes(landing: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def compare_release_volumes(landing: DataFrame) -> DataFrame:
     )
 
 
-def _read_table(archives: DataFrame, table: str) -> FromArchives:
-    unpacked = unpack(archives.where(F.col("tabela") == table))
+def _read_table(archives: DataFrame, table: str, folder: str | None = None) -> FromArchives:
+    unpacked = unpack(archives.where(F.col("tabela") == table), folder)
     unpacked.log_rejected()
     return FromArchives(unpacked.records(table), unpacked.rejected.select(*ARCHIVE_KEY, "detalhe"))

@@ -124,12 +124,9 @@ class UnpackedArchives:
         return union_all(sizes).groupBy(ARCHIVE_KEY).agg(*totals)
 
     def log_rejected(self, examples: int = 10) -> None:
-        """Warn about rejected archives, and tell where the whole list is stored."""
-        first = self.rejected.orderBy(ARCHIVE_KEY).take(examples)
-        for archive in first:
+        """Warn about the first few rejected archives."""
+        for archive in self.rejected.orderBy(ARCHIVE_KEY).take(examples):
             log.warning("rejected %s/%s: %s", archive.remessa, archive.arquivo, archive.detalhe)
-        if first:
-            log.warning("all verdicts are in %s/parte=%s", self.folder, _VERDICTS)
 
 
 def unpack(

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from firmscope import schemas
 from firmscope.sources import files
+from firmscope.sources.tables import Table
 from firmscope.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
@@ -41,6 +42,8 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A Parquet file, or a folder that gains files over time, as a stream."""
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is a stored table; `follow_staging` streams its batches")
     if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

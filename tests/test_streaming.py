@@ -12,7 +12,7 @@ from firmscope.plans.load import load_release
 from firmscope.queries import marts, streams, streams_sql
 from firmscope.queries.defaults import AS_OF
 from firmscope.session import changed_settings
-from firmscope.sources.inputs import read_input, stream_input
+from firmscope.sources.inputs import read_input, stream_input, stream_parquet
 from firmscope.sources.landing import FileRequest, read_landing
 from firmscope.streaming import archive_load, deliveries, flows
 from tests.landed import NEW, OLD, faulty_landing, good_records, read_archives
@@ -79,6 +79,8 @@ def test_monthly_flows_follow_the_loads_of_a_warehouse(spark, nine_sites, wareho
     assert_agrees_with_sql(follow(), nine_sites, streams_sql.LIVE_MONTHLY_FLOWS)
     warehouse.staging("cnaes").replace(read_input(spark, nine_sites, "cnaes"))
     assert_same_rows(streams.live_monthly_flows(spark, warehouse.root, AS_OF), follow())
+    with pytest.raises(ValueError, match="follow_staging"):
+        stream_parquet(spark, warehouse.staging(name).folder, "uf string")
 
 
 @pytest.mark.parametrize("compact_after", [2, 32])
