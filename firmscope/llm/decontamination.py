@@ -34,8 +34,10 @@ def find_contamination(
     - `item_ids`: the items of those windows, as sorted text;
     - `contaminated`: whether some words are hit, and `percent` of them at least.
 
-    Null and empty texts have no words, so they neither hit nor are hit. Rows of one `item_id` are
-    one item, and a null `item_id` is the empty text. An empty benchmark leaves all documents clean.
+    Null and empty texts have no words, so they neither hit nor are hit; long ones are read whole.
+    Rows of one `item_id` are one item, and a null `item_id` is the empty text. Document ids may be
+    null or repeat, and each row is answered for its own text. Other columns are not read. An empty
+    benchmark leaves all documents clean, and no documents give no rows.
     """
     docs = docs.select(document_key(), text_or_empty().alias("text"))
     with workspace(docs.sparkSession, "decontamination") as work:

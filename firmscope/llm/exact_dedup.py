@@ -150,9 +150,12 @@ def _screen_shard(keys: pa.Table, filters: pa.Table) -> pa.Table:
 def group_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """Each document's `doc_id`, `keep_id`, `group_size`, `kept` and `digest`, its text's SHA-256.
 
-    Of texts that are equal but for the case of A-Z, the largest id stays; null counts as empty. The
-    corpus is ingested in `batches` ranges of ids from the highest down, so that only one range is
-    staged at a time. Repeated rows count in the size of their group and share one verdict.
+    Of texts that are equal but for the case of A-Z, the largest id stays. The corpus is ingested in
+    `batches` ranges of ids from the highest down, so that only one range is staged at a time.
+
+    Whole texts are compared, and null counts as empty. A null id is the lowest. Repeated rows count
+    in the size of their group and share one verdict. Other columns are not read, and no documents
+    give no rows.
     """
     shares = [part / batches for part in range(1, batches)]
     cuts = sorted({int(cut) for cut in docs.approxQuantile("doc_id", shares, 0.01)}, reverse=True)

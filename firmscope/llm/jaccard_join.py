@@ -39,9 +39,11 @@ def near_duplicate_classes(
     text is one shingle. No link is false. One right at the threshold is found with the chance
     `recall` at least, a closer one more surely, and one between equal sets always.
 
-    A class is what links connect. It is named after its lowest id, which is the one `kept`.
-    `n_links` counts the other rows that a row is linked to, its copies and repeats included. A text
-    that is null, empty or without words has no links and is a class of its own.
+    A class is what links connect. It is named after its lowest id, null first, which is the one
+    `kept`; different texts of that id go by their hash. `n_links` counts the other rows that a row
+    is linked to, its copies and repeats included. A text that is null, empty or without words has
+    no links and is a class of its own, and a long one is read whole. Other columns are not read,
+    and no documents give no rows.
 
     Buckets of up to `bucket_size` sets are searched by brute force, and one task compares about
     `block_size` sets with as many others.

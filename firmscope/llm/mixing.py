@@ -68,7 +68,9 @@ def mix_to_targets(
     that contradict each other stop it after `max_sweeps`, nearest to the last marginal's.
 
     A null or empty text has no tokens. It is drawn like the others of its cell, and never if the
-    whole cell has none. Among values of equal size, the first by name count as the largest.
+    whole cell has none. A long text counts whole and is drawn whole. Among values of equal size,
+    the first by name count as the largest. Ids may be null, and repeated rows are drawn together.
+    Other columns are not read, and no documents give no rows.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction to draw lies in [0, 1], not at {fraction}")

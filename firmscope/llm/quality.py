@@ -39,7 +39,10 @@ class QualityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is good. Null and empty texts get the intercept's."""
+        """The probability that a text of any length is good; the same for equal texts.
+
+        Null and empty texts have no n-grams, so the intercept alone decides.
+        """
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:

@@ -39,9 +39,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     and then to `block`. Without one, `rule` is null and the verdict is `default`.
 
     The host follows the first `://` and ends before `/`, `?` or `#`; only its A-Z lose their case.
-    A URL that is null or has no `://` has an empty host and path. Rules with a null host or verdict
-    are ignored, and a null path is empty. Page ids may be null or repeat. Other columns are not
-    read.
+    A URL may have any length. One that is null or has no `://` has an empty host and path. Rules
+    with a null host or verdict are ignored, a null path is empty, and repeated rules count once.
+    Page ids may be null or repeat. Other columns are not read, and either table may be empty.
     """
     url = F.coalesce("url", F.lit(""))
     pages = pages.select(
