@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of input
 tables. All but the last return the five columns of `documents`; other columns are left behind. An
-empty input gives an empty result, and ids may be null or repeat.
+empty input gives an empty result, texts of any length are read whole, and ids may be null. Repeated
+rows stay or go together, except that the near-duplicate stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
