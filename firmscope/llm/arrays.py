@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Whether a byte of UTF-8 belongs to a word: ASCII letters and digits, and all that is not ASCII.
 WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
@@ -14,6 +15,17 @@ WORD_BYTES = np.array([code > 127 or chr(code).isalnum() for code in range(256)]
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send 4 MB at a time to Python, unless it has been given a size of its own.
+
+    Spark's default of 64 MB is held several times over by each task. The setting stays in place,
+    because it counts when a result is computed, not when it is planned. No result depends on it.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one."""

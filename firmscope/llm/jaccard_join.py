@@ -49,6 +49,7 @@ def near_duplicate_classes(
     `block_size` sets with as many others.
     """
     exact = exact_threshold(threshold)
+    arrays.use_small_batches(docs.sparkSession)
     docs = docs.select(document_key(), "text")
     key = docs.schema["doc"].dataType.simpleString()
     with workspace(docs.sparkSession, "jaccard") as work:

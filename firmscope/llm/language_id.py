@@ -127,6 +127,7 @@ def fit_language_identifier(
     the share `false_rejections` of held-out texts, but is never below `least_margin` bits. With too
     few examples to hold any out, no text that has a letter is rejected.
     """
+    arrays.use_small_batches(examples.sparkSession)
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "text", "lang", (F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0).alias("held_out")
     )

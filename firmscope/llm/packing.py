@@ -44,6 +44,7 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for a token, but its length is {length}")
+    arrays.use_small_batches(docs.sparkSession)
     pack = partial(_pack_in_task, vocabulary, length, pool_tokens)
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _SEQUENCES)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")

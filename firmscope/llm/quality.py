@@ -73,6 +73,7 @@ def fit_quality_model(
     Rows with a null label are ignored, a null text is empty, and other columns are not read. A text
     with both labels counts for both. Without any example, every score is 0.5.
     """
+    arrays.use_small_batches(examples.sparkSession)
     examples = examples.where(F.col("label").isNotNull()).select(
         "text", (F.col("label") == 1).alias("good"), F.xxhash64("text").alias("draw")
     )
