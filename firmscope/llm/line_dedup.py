@@ -145,19 +145,31 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _later_matches(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """The places of the lines that match an earlier one.
 
-    One match settles a line. So a token's lines are met in growing waves, and only unsettled lines
-    go on to the next. Among a million variants of one line, nearly all leave after a few pairs,
-    while a line without a match has met every candidate by the last wave.
+    One match settles a line. So a token's lines are met in growing waves, the likeliest originals
+    first, and only unsettled lines go on to the next. Among a million variants of one line, nearly
+    all leave after a few pairs, while a line without a match has met every candidate by the end.
     """
     prefixes, waves = work.measured(_rare_prefixes(sets, threshold), F.collect_set("wave"))
     settled = sets.select("place").limit(0)
-    for wave in sorted(waves):
+    for wave in sorted({0, *waves}):
+        index = prefixes.where(F.col("wave") == wave).drop("wave")
+        if wave == 0:
+            index = index.unionByName(_likely_originals(prefixes.where(F.col("wave") > 0)))
         unsettled = prefixes.join(settled, "place", "left_anti")
-        pairs = _candidate_pairs(unsettled, prefixes.where(F.col("wave") == wave), threshold)
-        settled = settled.unionByName(work.store(_verified(pairs, sets, threshold)))
+        pairs, count = work.counted(_candidate_pairs(unsettled, index, threshold))
+        if count:
+            settled = settled.unionByName(work.store(_verified(pairs, count, sets, threshold)))
     return settled
 
 
+def _likely_originals(prefixes: DataFrame) -> DataFrame:
+    """Each token's earliest line, and the one with the fewest rarer tokens before it."""
+    entry, rarer = F.struct("place", "size", "left"), F.col("size") - F.col("left")
+    both = F.array(F.min(entry), F.min_by(entry, F.struct(rarer, "place")))
+    chosen = prefixes.groupBy("token").agg(F.array_distinct(both).alias("entries"))
+    return chosen.select("token", F.inline("entries"))
+
+
 def _enough(overlap: Column, total_size: Column, threshold: Fraction) -> Column:
     """Whether two sets of this total size match when they share `overlap` tokens."""
     share = threshold / (1 + threshold)
@@ -170,19 +182,25 @@ def _candidate_pairs(probes: DataFrame, index: DataFrame, threshold: Fraction) -
     length_filter = smaller * threshold.denominator >= larger * threshold.numerator
     positional_filter = _enough(F.least("left", "earlier_left"), smaller + larger, threshold)
     return (
-        probes.join(index.drop("wave").withColumnsRenamed(renamed), "token")
+        probes.join(index.withColumnsRenamed(renamed), "token")
         .where(length_filter & positional_filter & (F.col("earlier") < F.col("place")))
         .select("place", "earlier")
         .distinct()
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    overlap = F.size(F.array_intersect("tokens", "earlier_tokens"))
+def _verified(pairs: DataFrame, count: int, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The later lines of those among the `count` pairs that do match."""
+
+    def tokens_of(side: str) -> DataFrame:
+        wanted = broadcast_if_few(pairs.select(side), count)
+        return sets.toDF(side, f"{side}_tokens").join(wanted, side, "left_semi")
+
+    overlap = F.size(F.array_intersect("place_tokens", "earlier_tokens"))
     return (
-        pairs.join(sets.toDF("earlier", "earlier_tokens"), "earlier")
-        .join(sets, "place")
-        .where(_enough(overlap, F.size("tokens") + F.size("earlier_tokens"), threshold))
+        pairs.join(tokens_of("earlier"), "earlier")
+        .join(tokens_of("place"), "place")
+        .where(_enough(overlap, F.size("place_tokens") + F.size("earlier_tokens"), threshold))
         .select("place")
         .distinct()
     )

@@ -50,7 +50,14 @@ def test_single_words_of_a_small_vocabulary(spark, threshold):
     assert_same_rows(result, brute_force(rows, threshold, 1))
 
 
-def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch):
+CROWDS = {
+    "all alike": [f"{prose('footer', 30)} {n}" for n in range(1500)],
+    "alike only to the first": [edited(prose("notice", 60), n, min(n, 1)) for n in range(1500)],
+}
+
+
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch, crowd):
     verified, compared = line_dedup._verified, []
 
     def counting(pairs, *others):
@@ -58,7 +65,7 @@ def test_a_crowd_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch):
         return verified(pairs, *others)
 
     monkeypatch.setattr(line_dedup, "_verified", counting)
-    rows = [(n, f"{prose('footer', 30)} {n}") for n in range(1500)]
+    rows = list(enumerate(CROWDS[crowd]))
     result = remove_similar_lines(documents(spark, rows))
     assert_same_rows(result.where("text != ''").select("doc_id"), [(0,)])
     assert sum(compared) < len(rows) ** 2 / 20
