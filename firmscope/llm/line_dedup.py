@@ -45,7 +45,9 @@ def remove_similar_lines(
     not it is removed itself.
 
     The result has `doc_id`, the remaining `text`, `n_lines` before, and `removed_lines` numbered
-    from 0. Lines without a word always stay. A null text stays null and has no lines.
+    from 0. Lines without a word always stay. A null text stays null and has no lines, and an empty
+    one is one such line. Lines of any length count whole. A null id comes first. Repeated rows are
+    one document and get the same result. Other columns are not read, and no documents give no rows.
     """
     threshold = exact_threshold(threshold)
     docs = docs.select(document_key(), F.split("text", "\n").alias("lines"))
