@@ -19,8 +19,6 @@ from firmscope.sources.tables import Table
 
 _FINDINGS = "array<struct<rule: string, start: long, end: long>>"
 _LEDGER = f"blob string, rules array<string>, findings {_FINDINGS}"
-# A pending blob's row holds its address and rule versions, so fewer of them are broadcast.
-_MAX_BROADCAST_BLOBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -128,7 +126,8 @@ def _unseen(
         .select("blob", "copy", missing.alias("rules"))
         .where(F.size("rules") > 0)
     )
-    return rows.join(work.lookup(pending, _MAX_BROADCAST_BLOBS), ["blob", "copy"])
+    # Spark knows the stored size, so a later run with few new blobs shuffles no text.
+    return rows.join(work.store(pending), ["blob", "copy"])
 
 
 def _matches(rule: Rule) -> Column:
