@@ -80,8 +80,9 @@ def scan_versions(
     """For each row, its `keys`, the `blob` that addresses its `text`, and the `findings` in it.
 
     A finding has a `kind`, a `start` and an `end`, in code points from 0 with the end left out.
-    They are in order of start, and of the rules where starts tie. A null text is empty. Keys may be
-    null or repeat, and every row is answered for its own text. Other columns are not read.
+    They are in order of start, and of the rules where starts tie. A null text is empty and has no
+    findings, and a long one is scanned whole. Keys may be null or repeat, and every row is answered
+    for its own text. Other columns are not read, and an empty table gives no rows.
     """
     rows = versions.select(
         F.struct(*keys).alias("place"),
