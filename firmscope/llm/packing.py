@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmscope.llm import arrays
-from firmscope.llm.tokenizer import Vocabulary
+from firmscope.llm.tokenizer import Encoder, Vocabulary
 
 _SEQUENCES = """input_ids binary, position_ids binary, cu_seqlens array<int>,
     doc_ids array<long>, doc_offsets array<long>"""
@@ -46,7 +46,8 @@ def pack_documents(
         raise ValueError(f"a sequence needs room for a token, but its length is {length}")
     arrays.use_small_batches(docs.sparkSession)
     pack = partial(_pack_in_task, vocabulary, length, pool_tokens)
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, _SEQUENCES)
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    packed = texts.mapInArrow(pack, _SEQUENCES)
     return packed.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
@@ -114,7 +115,7 @@ def _pack_in_task(
 ) -> Iterator[pa.RecordBatch]:
     end = vocabulary.end_of_text
     padding = np.array(end, "<u2" if max(end, length) < 1 << 16 else "<u4")
-    encode = vocabulary.encoder(padding.dtype)
+    encode = Encoder(vocabulary, padding.dtype).encode
     pool, pooled = [], 0
     for batch in batches:
         for doc_id, tokens in zip(batch["doc_id"].to_pylist(), encode(batch["text"]), strict=True):

@@ -2,9 +2,9 @@
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,10 +22,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _VISIBLE = np.arange(256) > ord(" ")
 _VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-_RUN_BYTES = 1 << 22
-_CACHED_WORDS = 200_000
+_RUN_BYTES = 1 << 23
 # Merging takes quadratic time, so a longer word is encoded in parts of this many characters.
 _LONGEST_WORD = 10_000
+_WORDS_PER_CALL = 100
 
 
 @dataclass(frozen=True)
@@ -43,26 +43,43 @@ class Vocabulary:
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
-    def encoder(self, dtype: np.dtype) -> Callable[[pa.Array], Iterator[np.ndarray]]:
-        """A function that yields the ids of each text, followed by the end mark."""
-        encode, end = self.encoding().encode_ordinary, np.array([self.end_of_text], dtype)
 
-        @lru_cache(_CACHED_WORDS)
-        def ids_of(word: bytes) -> bytes:
-            text = word.decode(errors="replace")
-            parts = (text[at : at + _LONGEST_WORD] for at in range(0, len(text), _LONGEST_WORD))
-            return np.array([token for part in parts for token in encode(part)], dtype).tobytes()
-
-        def encode_texts(texts: pa.Array) -> Iterator[np.ndarray]:
-            for data, bounds in arrays.text_runs(texts, _RUN_BYTES, end=b""):
-                words, first_words = _words(data, bounds)
-                distinct = pa.array(map(ids_of, words.dictionary.to_pylist()), pa.large_binary())
-                _, offsets, ids = distinct.take(words.indices).buffers()
-                cuts = np.frombuffer(offsets, np.int64)[first_words] // dtype.itemsize
-                for tokens in np.split(np.frombuffer(ids, dtype, cuts[-1]), cuts[1:-1]):
-                    yield np.concatenate([tokens, end])
-
-        return encode_texts
+class Encoder:
+    """Turns the texts of one task into ids of a given type."""
+
+    def __init__(self, vocabulary: Vocabulary, dtype: np.dtype) -> None:
+        self._encoding = vocabulary.encoding()
+        self._end = np.array([vocabulary.end_of_text], dtype)
+        self._token_bytes = np.zeros(vocabulary.end_of_text, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, which must be valid UTF-8 or null, followed by the end mark."""
+        for data, bounds in arrays.text_runs(texts, _RUN_BYTES, end=b""):
+            words, first_words = _words(data, bounds)
+            ids = self._ids_of(words.dictionary)
+            for first, last in pairwise(first_words):
+                own = ids.take(words.indices[first:last]).values
+                yield np.concatenate([own.to_numpy(), self._end])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Words that begin a token anyway share calls of the encoder."""
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(words) + 1)
+        sizes = np.diff(offsets)
+        alone = ~_word_starts(np.frombuffer(data, np.uint8, offsets[-1]))[offsets[:-1]]
+        alone |= (sizes < 2) | (sizes > _LONGEST_WORD // _WORDS_PER_CALL)
+        new_call = alone | np.roll(alone, 1) | (np.arange(len(words)) % _WORDS_PER_CALL == 0)
+
+        parts = [self._end[:0]]
+        for start, end in pairwise([*offsets[:-1][new_call], offsets[-1]]):
+            text = str(data[start:end], "utf-8")
+            for at in range(0, len(text), _LONGEST_WORD):
+                ids = self._encoding.encode_ordinary(text[at : at + _LONGEST_WORD])
+                parts.append(np.array(ids, self._end.dtype))
+        ids = np.concatenate(parts)
+        first_ids = np.searchsorted(arrays.bounds_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(first_ids, ids)
 
 
 def read_vocabulary(path: str | None = None) -> Vocabulary:
@@ -75,10 +92,17 @@ def read_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in entries})
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Marks each space before a visible character, and has one more place for the end."""
+    begins = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    begins[spaces] = _VISIBLE[data[1:][spaces]]
+    return begins
+
+
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The texts cut into words, and the number of each text's first word."""
-    begins = np.zeros(len(data) + 1, bool)
-    begins[np.flatnonzero((data[:-1] == ord(" ")) & _VISIBLE[data[1:]])] = True
+    begins = _word_starts(data)
     begins[bounds] = True
     offsets = np.flatnonzero(begins)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from firmscope.llm import queries
 from firmscope.llm.packing import as_matrix, best_fit_decreasing, pack_documents
-from firmscope.llm.tokenizer import read_vocabulary
+from firmscope.llm.tokenizer import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tests.support import assert_same_rows
 
@@ -22,7 +22,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def encoders(vocabulary):
-    return vocabulary.encoder(np.dtype("<u2")), vocabulary.encoding()
+    return Encoder(vocabulary, np.dtype("<u2")).encode, vocabulary.encoding()
 
 
 @settings(database=None, deadline=None)
