@@ -40,7 +40,8 @@ def pack_documents(
     - `doc_ids` and `doc_offsets` tell each segment's document and first token in it.
 
     Every text ends with the end-of-text id, which is all that a null or empty one has. A repeated
-    row is packed again, ids may be null, and segments of equal length keep their order.
+    row is packed again, ids may be null, and segments of equal length keep their order. A long text
+    fills as many sequences as it needs. Other columns are not read, and no documents give no rows.
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for a token, but its length is {length}")
