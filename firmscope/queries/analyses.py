@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmscope.operators import activities, companies, lifecycle, marts, partners, tax_regimes
-from firmscope.queries.defaults import AS_OF
+from firmscope.queries.defaults import reporting_day
 from firmscope.queries.marts import (
     dated_establishments,
     dim_activity,
@@ -31,27 +31,28 @@ def shared_emails(spark: SparkSession, folder: str) -> DataFrame:
     return companies.shared_emails(establishments(spark, folder))
 
 
-def closure_sweeps(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def closure_sweeps(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The days of mass closures behind the spikes in the closure series, with their reason."""
     tables = read_inputs(spark, folder, ["estabelecimentos", "motivos"])
-    return lifecycle.closure_sweeps(**tables, as_of=as_of)
+    return lifecycle.closure_sweeps(**tables, as_of=reporting_day(spark, folder, as_of))
 
 
-def lifetime_survival(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def lifetime_survival(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Survival by age in each sector, allowing for establishments that are still open."""
-    sites = dated_establishments(spark, folder)
-    return lifecycle.lifetime_survival(sites, dim_activity(spark, folder), as_of)
+    sites, day = dated_establishments(spark, folder), reporting_day(spark, folder, as_of)
+    return lifecycle.lifetime_survival(sites, dim_activity(spark, folder), day)
 
 
-def mei_openings(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def mei_openings(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The micro-entrepreneurs' share of each month's and state's new companies."""
-    simples = read_input(spark, folder, "simples")
-    return tax_regimes.mei_openings(dated_establishments(spark, folder), simples, as_of)
+    simples, day = read_input(spark, folder, "simples"), reporting_day(spark, folder, as_of)
+    return tax_regimes.mei_openings(dated_establishments(spark, folder), simples, day)
 
 
-def tax_regime_stock(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def tax_regime_stock(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The companies inside each small-business tax regime at every month's end."""
-    return tax_regimes.tax_regime_stock(read_input(spark, folder, "simples"), as_of)
+    simples, day = read_input(spark, folder, "simples"), reporting_day(spark, folder, as_of)
+    return tax_regimes.tax_regime_stock(simples, day)
 
 
 def secondary_activity_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +106,7 @@ def group_footprint(spark: SparkSession, folder: str) -> DataFrame:
     return partners.group_footprint(business_groups(spark, folder), sites, members)
 
 
-def successor_companies(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def successor_companies(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """The next company that the partners of each closed one started."""
-    socios = read_input(spark, folder, "socios")
-    return partners.successor_companies(establishments(spark, folder), socios, as_of)
+    socios, day = read_input(spark, folder, "socios"), reporting_day(spark, folder, as_of)
+    return partners.successor_companies(establishments(spark, folder), socios, day)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firmscope.models import forecast, sector_names, segments, survival
 from firmscope.plans.learn import Learned, store_with_report
 from firmscope.queries.analyses import sector_mix
-from firmscope.queries.defaults import AS_OF, new_warehouse
+from firmscope.queries.defaults import new_warehouse, reporting_day
 from firmscope.queries.marts import companies, dated_establishments, dim_activity
 from firmscope.sources.inputs import read_input
 from firmscope.sources.scratch import Store, workspace
@@ -43,21 +43,22 @@ MODELS = {
 }
 
 
-def learn(name: str, folder: str, warehouse: Warehouse, as_of: date = AS_OF) -> Learned:
+def learn(name: str, folder: str, warehouse: Warehouse, as_of: date | None = None) -> Learned:
     """Fit one of the `MODELS`. Its output and report are all that stays, in the given warehouse."""
     fit, report = MODELS[name]
+    day = reporting_day(warehouse.spark, folder, as_of)
     with workspace(warehouse.spark, name) as work:
-        output = fit(warehouse.spark, folder, as_of, work.store)
+        output = fit(warehouse.spark, folder, day, work.store)
         return store_with_report(warehouse, name, output, report)
 
 
-def survival_model(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def survival_model(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Each company's chance of being still active; the report scores the held-out ones."""
     learned = learn("survival", folder, new_warehouse(spark), as_of)
     return learned.output.select("cnpj_basico", "teste", "ativa", "probabilidade")
 
 
-def openings_forecast(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def openings_forecast(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Last year's forecast and true openings per state and month; the report gives the error."""
     learned = learn("forecast", folder, new_warehouse(spark), as_of)
     return learned.output.select("uf", "mes", "aberturas", "previsao")

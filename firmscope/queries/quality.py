@@ -9,7 +9,7 @@ from firmscope.functions.identifiers import CNPJ_PARTS
 from firmscope.operators import quality
 from firmscope.plans.validate import validate_establishments
 from firmscope.queries import aggregates
-from firmscope.queries.defaults import AS_OF, new_warehouse
+from firmscope.queries.defaults import new_warehouse, reporting_day
 from firmscope.queries.marts import all_marts, dim_activity, establishments
 from firmscope.sources.inputs import read_inputs
 
@@ -39,14 +39,15 @@ def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return quality.status_distribution(establishments(spark, folder))
 
 
-def fact_reconciliation(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def fact_reconciliation(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Per state, how far the consolidated table is from re-summing to three other aggregates."""
+    day = reporting_day(spark, folder, as_of)
     return quality.fact_reconciliation(
         aggregates.fact_summary(spark, folder),
         aggregates.status_counts(spark, folder),
         aggregates.active_by_municipality(spark, folder),
-        aggregates.monthly_openings(spark, folder, as_of),
-        as_of,
+        aggregates.monthly_openings(spark, folder, day),
+        day,
     )
 
 
@@ -70,8 +71,11 @@ def irregular_head_offices(spark: SparkSession, folder: str) -> DataFrame:
     return quality.irregular_head_offices(establishments(spark, folder))
 
 
-def quarantined_establishments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+def quarantined_establishments(
+    spark: SparkSession, folder: str, as_of: date | None = None
+) -> DataFrame:
     """Validate and split the establishments; list the quarantined ones with their faults."""
     tables = read_inputs(spark, folder, ["estabelecimentos", "cnaes", "municipios"])
-    outcome = validate_establishments(new_warehouse(spark), **tables, as_of=as_of)
+    day = reporting_day(spark, folder, as_of)
+    outcome = validate_establishments(new_warehouse(spark), **tables, as_of=day)
     return outcome.quarantined.select(*CNPJ_PARTS, "falhas")
