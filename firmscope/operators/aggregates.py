@@ -152,11 +152,31 @@ def fact_summary(
     establishments: DataFrame, activities: DataFrame, municipalities: DataFrame
 ) -> DataFrame:
     """The count by opening year, state, municipality, sector and status, with no date cut."""
-    located = join_weighted(establishments, municipalities, "municipio_codigo", "inner")
-    year = year_of(F.col("data_inicio")).alias("ano_abertura")
+    dated = establishments.withColumn("ano_abertura", year_of(F.col("data_inicio")))
+    return summary_of(with_sector(dated, activities), municipalities)
+
+
+def local_counts(
+    establishments: DataFrame, activities: DataFrame, as_of: date, since: date = OPENINGS_SINCE
+) -> DataFrame:
+    """The consolidated count by municipality code, so that unknown municipalities are still in it.
+
+    `summary_of` and `stock_of` re-sum it with no further scan. `na_serie` tells the openings that
+    the monthly series covers, and `linhas` is the count that repeated activity codes do not raise.
+    """
+    start = F.col("data_inicio")
+    year, covered = year_of(start).alias("ano_abertura"), within(start, since, as_of)
+    return (
+        with_sector(establishments, activities)
+        .groupBy(year, covered.alias("na_serie"), "uf", "municipio_codigo", "setor", "situacao")
+        .agg(F.sum(WEIGHT).alias(WEIGHT), F.count("*").alias("linhas"))
+    )
+
+
+def summary_of(counts: DataFrame, municipalities: DataFrame) -> DataFrame:
     return (
-        with_sector(located, activities)
-        .groupBy(year, "uf", "municipio_nome", "setor", "situacao")
+        join_weighted(counts, municipalities, "municipio_codigo", "inner")
+        .groupBy("ano_abertura", "uf", "municipio_nome", "setor", "situacao")
         .agg(F.sum(WEIGHT).alias("quantidade"))
     )
 

@@ -17,11 +17,12 @@ from firmscope.functions.identifiers import (
 )
 from firmscope.functions.numbers import total
 from firmscope.functions.text import PADDING
-from firmscope.operators.aggregates import OPENINGS_SINCE
-from firmscope.operators.code_lists import with_listed_flag
+from firmscope.operators import aggregates
+from firmscope.operators.code_lists import WEIGHT, with_listed_flag
 from firmscope.operators.marts import is_active
 from firmscope.profiling import table_sizes
 from firmscope.schemas import STAGING_COLUMNS
+from firmscope.sources.scratch import materialized, workspace
 
 # Links as (table, column, target table), grouped by the kind of value that they hold.
 # Each points to the first column of its target.
@@ -133,7 +134,7 @@ def fact_reconciliation(
     They differ by unknown municipalities, repeated codes and start dates later in the year than
     `as_of`, which the consolidated table and the aggregates treat differently.
     """
-    in_series = F.col("ano_abertura").between(OPENINGS_SINCE.year, as_of.year)
+    in_series = F.col("ano_abertura").between(aggregates.OPENINGS_SINCE.year, as_of.year)
     checks = {
         "situacao": (F.lit(True), status_counts, "estabelecimentos"),
         "municipios": (is_active(), active_by_municipality, "ativos"),
@@ -157,6 +158,21 @@ def fact_reconciliation(
     )
 
 
+def reconcile_marts(marts: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """`fact_reconciliation` where no aggregate is stored, from one scan of the establishments."""
+    sites, towns = computed_once(marts["estabelecimentos"], "data_inicio"), marts["dim_municipio"]
+    with workspace(sites.sparkSession, "reconciliation") as work:
+        counts = work.store(aggregates.local_counts(sites, marts["dim_cnae"], as_of))
+        differences = fact_reconciliation(
+            aggregates.summary_of(counts, towns),
+            aggregates.stock_of(counts),
+            aggregates.active_by_municipality(counts.withColumn(WEIGHT, F.col("linhas")), towns),
+            counts.where("na_serie").withColumnRenamed(WEIGHT, "aberturas"),
+            as_of,
+        )
+        return materialized(differences)
+
+
 def orphan_links(staging: Mapping[str, DataFrame]) -> DataFrame:
     """For each link between staging tables: its filled rows, and dangling rows and values."""
     return union_all(_broken_links(staging, links) for links in LINKS)

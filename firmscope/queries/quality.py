@@ -12,6 +12,7 @@ from firmscope.queries import aggregates
 from firmscope.queries.defaults import new_warehouse, reporting_day
 from firmscope.queries.marts import all_marts, dim_activity, establishments
 from firmscope.sources.inputs import read_inputs
+from firmscope.sources.warehouse import Warehouse
 
 
 def quality_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +43,8 @@ def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
     """Per state, how far the consolidated table is from re-summing to three other aggregates."""
     day = reporting_day(spark, folder, as_of)
+    if not Warehouse(spark, folder).mart("agg_fato_empresas").exists():
+        return quality.reconcile_marts(all_marts(spark, folder), day)
     return quality.fact_reconciliation(
         aggregates.fact_summary(spark, folder),
         aggregates.status_counts(spark, folder),

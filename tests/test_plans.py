@@ -12,6 +12,7 @@ from firmscope.plans import build
 from firmscope.queries import aggregates, analyses, estimates, ingest, marts, quality, reports
 from firmscope.queries.publishing import built_warehouse
 from firmscope.session import changed_settings
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -127,6 +128,22 @@ def test_the_quality_checks_scan_the_establishments_once(spark, sample, plan):
     assert plan(quality.quality_checks(spark, sample)).count("estabelecimentos.parquet") == 1
 
 
+def test_reconciliation_scans_five_staged_columns_once(spark, sample, plan):
+    with stored_steps() as steps:
+        steps.append(quality.fact_reconciliation(spark, sample))
+    text = "".join(map(plan, steps))
+    assert text.count("estabelecimentos.parquet") == 1
+    assert columns_read(text)[0] == {
+        "situacao_cadastral", "data_inicio_atividade", "cnae_fiscal_principal", "uf", "municipio"
+    }
+
+
+def test_reconciliation_of_a_warehouse_reads_only_its_aggregates(spark, messy):
+    stored = quality.fact_reconciliation(spark, built_warehouse(spark, messy).root)
+    assert all("/marts/agg_" in path for path in stored.inputFiles())
+    assert_same_rows(stored, quality.fact_reconciliation(spark, messy))
+
+
 def test_stock_openings_and_cohorts_share_one_scan(spark, nine_sites):
     warehouse = built_warehouse(spark, nine_sites)
     with stored_steps() as steps:
