@@ -57,9 +57,8 @@ def remove_similar_lines(
     spark = docs.sparkSession
     with workspace(spark, "lines") as work, changed_settings(spark, _FREE_SHUFFLE_FILES):
         copies, suspects = _screen(_token_sets(lines, token_words), threshold, work)
-        sets = work.store(
-            _token_sets(lines.join(suspects, "place", "left_semi").distinct(), token_words)
-        )
+        sets = _token_sets(lines.join(suspects, "place", "left_semi").distinct(), token_words)
+        sets = work.store(sets.withColumn("set", F.monotonically_increasing_id()))
         removed, count = measured(
             copies.unionByName(_later_matches(sets, threshold, work))
             .groupBy(F.struct("place.doc_id", "place.text_hash").alias("doc"))
@@ -81,9 +80,10 @@ def remove_similar_lines(
 def _token_sets(lines: DataFrame, token_words: int) -> DataFrame:
     """The `place` and distinct `tokens` of each line that has words."""
     worded = computed_once(lines.select("place", words(F.lower("text")).alias("words")), "words")
-    tokens = F.array_distinct(shingle_hashes(F.col("words"), token_words))
-    sets = worded.where(F.size("words") > 0).select("place", tokens.alias("tokens"))
-    return computed_once(sets, "tokens")
+    tokens = shingle_hashes(F.col("words"), token_words).alias("tokens")
+    # An expression with a lambda is interpreted, so the steps after it are kept apart from it.
+    hashed = computed_once(worded.where(F.size("words") > 0).select("place", tokens), "tokens")
+    return hashed.withColumn("tokens", F.array_distinct("tokens"))
 
 
 def _prefix_length(size: Column, threshold: Fraction) -> Column:
@@ -96,11 +96,11 @@ def _screen(sets: DataFrame, threshold: Fraction, work: Workspace) -> tuple[Data
     """The places of lines with the very tokens of an earlier one, and of others that may match."""
     prefix = _prefix_length(F.size("tokens"), threshold)
     extended = prefix + F.ceil(prefix * _SCREEN_EXTENSION).cast("int")
-    sketches = sets.select(
+    sketches = sets.withColumn("tokens", F.sort_array("tokens")).select(
         "place",
         prefix.alias("prefix"),
-        F.xxhash64(F.sort_array("tokens")).alias("digest"),
-        F.slice(F.sort_array("tokens"), 1, extended).alias("lowest"),
+        F.xxhash64("tokens").alias("digest"),
+        F.slice("tokens", 1, extended).alias("lowest"),
     )
     sketches = work.store(sketches).withColumn("least", F.get("lowest", 0))
 
@@ -129,18 +129,21 @@ def _rare_prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each line's prefix in order of rarity, with the number of tokens `left` from each one on.
 
     Tokens of one line only come first in that order and can meet nothing, so they are left out.
+    Tokens are shuffled with their line's number `set`, which is narrower than its place and sorts
+    faster.
     """
     size = F.size("tokens").cast("long").alias("size")
-    tokens = sets.select("place", size, F.explode("tokens").alias("token"))
+    tokens = sets.select("set", size, F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count().where(F.col("count") > 1)
-    commonest_first = Window.partitionBy("place").orderBy(F.desc("count"), F.desc("token"))
+    commonest_first = Window.partitionBy("set").orderBy(F.desc("count"), F.desc("token"))
     turn = F.greatest(uniform("place") * F.col("count") / _FIRST_WAVE, F.lit(1.0))
     return (
         tokens.join(frequencies, "token")
         .withColumn("left", F.row_number().over(commonest_first).cast("long"))
         .where(F.col("size") - F.col("left") < _prefix_length(F.col("size"), threshold))
+        .join(sets.select("set", "place"), "set")
         .withColumn("wave", F.ceil(F.log(float(_WAVE_GROWTH), turn)))
-        .drop("count")
+        .drop("set", "count")
     )
 
 
@@ -196,7 +199,7 @@ def _verified(pairs: DataFrame, count: int, sets: DataFrame, threshold: Fraction
 
     def tokens_of(side: str) -> DataFrame:
         wanted = broadcast_if_few(pairs.select(side), count)
-        return sets.toDF(side, f"{side}_tokens").join(wanted, side, "left_semi")
+        return sets.drop("set").toDF(side, f"{side}_tokens").join(wanted, side, "left_semi")
 
     overlap = F.size(F.array_intersect("place_tokens", "earlier_tokens"))
     return (
