@@ -11,10 +11,11 @@ also by their bytes. All other texts are known to be new without being compared
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ from firmscope.sources.tables import FINISHED_MARK
 
 _TEXTS = "digest string, body string, keep_id long"
 _FILTERS = "shard long, seed long, segment_length long, fingerprints binary"
+# A task holds one shard's filter of so many snapshots, each of about a byte per key.
+_FILTERS_PER_TASK = 32
 
 
 def sha256(body: Column) -> Column:
@@ -82,14 +85,17 @@ class SnapshotStore:
             return verdicts
 
     def _screened(self, digests: DataFrame, count: int) -> DataFrame:
-        """The digests that the filter of some snapshot lets pass."""
+        """The digests that the filter of some snapshot lets pass.
+
+        Snapshots with the same number of shards are met in one shuffle of the digests.
+        """
         key = F.xxhash64("digest")
         passed = [digests.select("digest").limit(0)]
-        for snapshot in self.snapshots():
-            shards = int(snapshot.rpartition("-")[2])
+        for shards, snapshots in _sharded_alike(self.snapshots()):
             # A batch far larger than the snapshot meets each filter in several parts.
             parts = count // (shards * self.shard_keys) + 1
-            filters = self.spark.read.schema(_FILTERS).parquet(f"{snapshot}/filters")
+            folders = [f"{snapshot}/filters" for snapshot in snapshots]
+            filters = self.spark.read.schema(_FILTERS).parquet(*folders)
             filters = filters.withColumn("part", each_below(F.lit(parts).cast("long")))
             keys = digests.select(
                 "digest",
@@ -125,7 +131,9 @@ class SnapshotStore:
     def _add_snapshot(self, texts: DataFrame, at_most: int) -> None:
         if texts.isEmpty():
             return
-        shards = max(at_most // self.shard_keys + 1, shuffle_partitions(self.spark))
+        needed = max(at_most // self.shard_keys + 1, shuffle_partitions(self.spark))
+        # A power of two, so that batches of about the same size are sharded alike.
+        shards = 1 << (needed - 1).bit_length()
         snapshot = f"{self.folder}/{uuid.uuid4().hex}-{shards}"
         texts = materialized(texts.select("digest", "body", "keep_id"), f"{snapshot}/texts")
         keys = texts.select(F.xxhash64("digest").alias("key"))
@@ -134,6 +142,17 @@ class SnapshotStore:
         writer.parquet(f"{snapshot}/filters")
 
 
+def _sharded_alike(snapshots: list[str]) -> Iterator[tuple[int, tuple[str, ...]]]:
+    """The snapshots in bounded groups, each with the number of shards that its members have."""
+
+    def shards_of(snapshot: str) -> int:
+        return int(snapshot.rpartition("-")[2])
+
+    for shards, alike in groupby(sorted(snapshots, key=shards_of), shards_of):
+        for group in batched(alike, _FILTERS_PER_TASK):
+            yield shards, group
+
+
 def _build_shard(shard: tuple[pa.Scalar], keys: pa.Table) -> pa.Table:
     built = build_filter(keys["key"].to_numpy())
     return pa.Table.from_pylist([{"shard": shard[0].as_py(), **asdict(built)}])
@@ -143,8 +162,10 @@ def _screen_shard(keys: pa.Table, filters: pa.Table) -> pa.Table:
     digests = keys.select(["digest"])
     if not len(keys) or not len(filters):
         return digests.slice(0, 0)
-    (stored,) = filters.select(["seed", "segment_length", "fingerprints"]).to_pylist()
-    return digests.filter(FuseFilter(**stored).may_contain(keys["key"].to_numpy()))
+    wanted, passed = keys["key"].to_numpy(), np.zeros(len(keys), bool)
+    for stored in filters.select(["seed", "segment_length", "fingerprints"]).to_pylist():
+        passed |= FuseFilter(**stored).may_contain(wanted)
+    return digests.filter(passed)
 
 
 def group_copies(docs: DataFrame, batches: int = 2) -> DataFrame:

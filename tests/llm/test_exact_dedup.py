@@ -54,5 +54,17 @@ def test_bytes_decide_where_digests_collide_and_snapshots_never_change(spark, tm
     assert all(path.read_bytes() == content for path, content in first.items())
 
 
+def test_snapshots_that_are_sharded_alike_are_screened_in_one_pass(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    for row in [(1, "one"), (2, "two")]:
+        store.ingest(documents(spark, [row]))
+    later = store.ingest(documents(spark, [(3, "ONE"), (4, "Two"), (5, "three")]))
+    assert_same_rows(later.select("doc_id", "keep_id"), [(3, 1), (4, 2), (5, 5)])
+
+    passed = store._screened(later.select("digest"), 3)
+    assert len(store.snapshots()) == passed.count() == 3
+    assert passed._jdf.queryExecution().optimizedPlan().toString().count("CoGroups") == 1
+
+
 def test_no_documents(spark):
     assert group_copies(documents(spark, [])).collect() == []
