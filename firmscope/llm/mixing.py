@@ -21,7 +21,9 @@ TOPIC_PHRASES = {
     "technical": ("://", " = ", "();", "</"),
 }
 
-_SWEEPS_PER_JOB = 5
+_SWEEPS_PER_CHECK = 5
+# Up to so many cells are swept faster by one task than by joins. The weights are the same.
+_CELLS_IN_ONE_TASK = 50_000
 _LARGEST_WEIGHT = 1e12
 
 
@@ -32,14 +34,13 @@ class Marginal:
     `weights` states them in proportion. Without it, a value's weight is its tokens to the power
     `exponent`: 1 keeps the corpus's own mix and 0 makes all values equal.
 
-    Null and the values that `weights` does not name, or those beyond the `largest` by tokens, are
-    raked as one pool, whose stated weight has the key None. This bounds the number of cells.
+    Without `weights`, every value has a target of its own, and so has null. With them, null and the
+    values that they do not name are raked as one pool, whose stated weight has the key None.
     """
 
     column: str
     weights: Mapping[str | None, float] | None = None
     exponent: float = 0.5
-    largest: int = 100
 
 
 def phrase_topic(text: Column, phrases: Mapping[str, Sequence[str]] = TOPIC_PHRASES) -> Column:
@@ -68,9 +69,8 @@ def mix_to_targets(
     that contradict each other stop it after `max_sweeps`, nearest to the last marginal's.
 
     A null or empty text has no tokens. It is drawn like the others of its cell, and never if the
-    whole cell has none. A long text counts whole and is drawn whole. Among values of equal size,
-    the first by name count as the largest. Ids may be null, and repeated rows are drawn together.
-    Other columns are not read, and no documents give no rows.
+    whole cell has none. A long text counts whole and is drawn whole. Ids may be null, and repeated
+    rows are drawn together. Other columns are not read, and no documents give no rows.
     """
     if not 0 <= fraction <= 1:
         raise ValueError(f"the fraction to draw lies in [0, 1], not at {fraction}")
@@ -82,13 +82,14 @@ def mix_to_targets(
 
     with workspace(docs.sparkSession, "mixing") as work:
         sized, total = work.measured(sized, F.coalesce(F.sum("n_tokens"), F.lit(0)))
-        levels, targets = zip(*(_levels(sized, m, total, fraction * total) for m in marginals))
-        sized = sized.withColumn("cell", F.array(*levels))
-        cells, count = work.counted(sized.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")))
-        raked = _raked(cells, targets, tolerance, max_sweeps, work)
+        cells = sized.groupBy("strata").agg(F.sum("n_tokens").alias("tokens"))
+        cells = cells.withColumn("levels", F.array(*map(_level, marginals)))
+        cells, count = work.counted(cells.where(F.col("tokens") > 0))
+        cells = _with_targets(cells, count, marginals, fraction * total, work)
+        raked = _raked(cells, count, len(marginals), tolerance, max_sweeps, work)
         probability = F.least(F.coalesce("weight", F.lit(0.0)), F.lit(1.0))
         return materialized(
-            sized.join(broadcast_if_few(raked, count), "cell", "left").select(
+            sized.join(broadcast_if_few(raked, count), "strata", "left").select(
                 "doc",
                 "doc.doc_id",
                 "strata",
@@ -99,66 +100,107 @@ def mix_to_targets(
         )
 
 
-def _levels(
-    sized: DataFrame, marginal: Marginal, total: int, budget: float
-) -> tuple[Column, list[float]]:
-    """A document's level in the marginal, 0 for the pool, and each level's target in tokens."""
+def _level(marginal: Marginal) -> Column:
+    """A cell's value in the marginal, or null if stated weights leave it to the pool."""
     value = F.col("strata")[marginal.column]
-    sizes = sized.groupBy(value.alias("value")).agg(F.sum("n_tokens").alias("tokens")).dropna()
+    return value if marginal.weights is None else F.when(value.isin(list(marginal.weights)), value)
+
+
+def _claim(marginal: Marginal) -> Column:
+    """The weight of a `level` that has `available` tokens."""
     if marginal.weights is None:
-        named = sizes.orderBy(F.desc("tokens"), "value").limit(marginal.largest)
-    else:
-        named = sizes.where(F.col("value").isin(list(marginal.weights)))
-    named = dict(sorted(named.collect()))
-
-    available = {None: total - sum(named.values())} | named
-    weights = marginal.weights
-    if weights is None:
-        weights = {name: size**marginal.exponent for name, size in available.items()}
-    position = F.array_position(F.lit(list(named)).cast("array<string>"), value)
-    level = F.coalesce(position.cast("int"), F.lit(0))
-    return level, list(_shared_out(budget, weights, available).values())
-
-
-def _shared_out(budget: float, weights: Mapping, available: Mapping) -> dict:
-    """The budget in proportion to the weights, but never more of a level than is available."""
-    targets = dict.fromkeys(available, 0.0)
-    takers = [name for name in available if weights.get(name, 0) > 0]
-    takers.sort(key=lambda name: available[name] / weights[name])
-    for turn, name in enumerate(takers):
-        fair = budget * weights[name] / sum(weights[other] for other in takers[turn:])
-        targets[name] = float(min(fair, available[name]))
-        budget -= targets[name]
-    return targets
+        return F.pow("available", float(marginal.exponent))
+    named = {name: float(weight) for name, weight in marginal.weights.items() if name is not None}
+    stated = F.map_from_arrays(
+        F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
+    )
+    return F.coalesce(stated[F.col("level")], F.lit(float(marginal.weights.get(None, 0))))
 
 
-def _raked(
-    cells: DataFrame,
-    targets: Sequence[list[float]],
-    tolerance: float,
-    max_sweeps: int,
-    work: Workspace,
-) -> DataFrame:
-    """Each `cell` that has tokens, with its `weight`."""
-    drawn = F.col("tokens") * F.least("weight", F.lit(1.0))
-    corrections, used_up = [], F.lit(False)
-    for axis, wanted in enumerate(targets):
-        level = Window.partitionBy(F.get("cell", axis))
-        target = F.get(F.lit(wanted), F.get("cell", axis))
-        corrections.append(F.coalesce(F.try_divide(target, F.sum(drawn).over(level)), F.lit(1)))
-        used_up |= target >= F.sum("tokens").over(level)
-    miss = F.array_max(F.array(*(F.abs(correction - 1) for correction in corrections)))
+def _joined_by_level(cells: DataFrame, count: int, axis: int, per_level: DataFrame) -> DataFrame:
+    """The `count` cells, each with the columns of its `level` in one marginal."""
+    same_level = F.get("levels", axis).eqNullSafe(F.col("level"))
+    return cells.join(broadcast_if_few(per_level, count), same_level).drop("level")
+
 
+def _with_targets(
+    cells: DataFrame, count: int, marginals: Sequence[Marginal], budget: float, work: Workspace
+) -> DataFrame:
+    """The cells with the `targets` of their levels in tokens, and a first `weight`."""
+    claims = (F.when(F.col("axis") == axis, _claim(m)) for axis, m in enumerate(marginals))
+    levels = work.store(
+        cells.select(F.posexplode("levels").alias("axis", "level"), "tokens")
+        .groupBy("axis", "level")
+        .agg(F.sum("tokens").alias("available"))
+        .withColumn("claim", F.greatest(*claims, F.lit(0.0)))
+    )
+    cells = cells.withColumns({"targets": F.array().cast("array<double>"), "weight": F.lit(1.0)})
     # A level that must give all it has starts there, since raking would only creep towards it.
-    start = F.when(used_up, _LARGEST_WEIGHT).otherwise(1.0)
-    cells = cells.where(F.col("tokens") > 0).withColumn("weight", start)
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        # The marginals bound the cells, so one task can sweep them without any shuffle.
-        cells = cells.coalesce(1)
-        for correction in corrections * _SWEEPS_PER_JOB:
-            corrected = F.least(F.col("weight") * correction, F.lit(_LARGEST_WEIGHT))
-            cells = cells.select("cell", "tokens", corrected.alias("weight"))
-        cells, worst = work.measured(cells.withColumn("miss", miss), F.max("miss"))
-        if (worst or 0) <= tolerance:
+    used_up = F.col("target") >= F.col("available")
+    updated = {
+        "targets": F.array_append("targets", F.col("target")),
+        "weight": F.when(used_up, _LARGEST_WEIGHT).otherwise(F.col("weight")),
+    }
+    for axis in range(len(marginals)):
+        targets = _shared_out(budget, levels.where(F.col("axis") == axis))
+        cells = _joined_by_level(cells, count, axis, targets)
+        cells = cells.withColumns(updated).drop("target", "available")
+    return work.store(cells)
+
+
+def _shared_out(budget: float, levels: DataFrame) -> DataFrame:
+    """The budget in proportion to the claims, but never more of a level than is available.
+
+    Each pass shares among the other levels what the used-up ones leave, until no more are used up.
+    """
+    available, claim = F.col("available"), F.col("claim")
+    scale = 0.0
+    while True:
+        used_up = claim * scale >= available
+        given, left, claims = levels.where(claim > 0).agg(
+            F.coalesce(F.sum(F.when(used_up, available)), F.lit(0)),
+            F.coalesce(F.sum(F.when(~used_up, available)), F.lit(0)),
+            F.sum(F.when(~used_up, claim)),
+        ).first()
+        if not left or given + left <= budget:
+            target = F.when(claim > 0, available).otherwise(0.0)
+            break
+        if (budget - given) / claims <= scale:
+            target = F.least(claim * scale, available)
+            break
+        scale = (budget - given) / claims
+    return levels.select("level", "available", target.alias("target"))
+
+
+def _raked(
+    cells: DataFrame, count: int, axes: int, tolerance: float, max_sweeps: int, work: Workspace
+) -> DataFrame:
+    """The `strata` of each of the `count` cells, with its `weight`."""
+    drawn = F.sum(F.col("tokens") * F.least("weight", F.lit(1.0)))
+
+    def correction(target: Column, reached: Column) -> Column:
+        return F.coalesce(F.try_divide(target, reached), F.lit(1.0))
+
+    def corrected(cells: DataFrame, axis: int, reached: Column) -> DataFrame:
+        weight = F.col("weight") * correction(F.get("targets", axis), reached)
+        return cells.withColumn("weight", F.least(weight, F.lit(_LARGEST_WEIGHT)))
+
+    for _ in range(0, max_sweeps, _SWEEPS_PER_CHECK):
+        turns = list(range(axes)) * _SWEEPS_PER_CHECK
+        if count <= _CELLS_IN_ONE_TASK:
+            cells = cells.coalesce(1)
+            for axis in turns:
+                level = Window.partitionBy(F.get("levels", axis))
+                cells = corrected(cells, axis, drawn.over(level))
+            cells = work.store(cells)
+        else:
+            for axis in turns:
+                sums = cells.groupBy(F.get("levels", axis).alias("level")).agg(drawn.alias("drawn"))
+                cells = _joined_by_level(cells, count, axis, sums)
+                cells = work.store(corrected(cells, axis, F.col("drawn")).drop("drawn"))
+        miss = F.abs(correction(F.first(F.get("targets", F.col("axis"))), drawn) - 1)
+        by_level = cells.select("*", F.posexplode("levels").alias("axis", "level"))
+        misses = by_level.groupBy("axis", "level").agg(miss.alias("miss"))
+        if (misses.agg(F.max("miss")).first()[0] or 0) <= tolerance:
             break
-    return cells.select("cell", "weight")
+    return cells.select("strata", "weight")

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from firmscope.llm import queries
+from firmscope.llm import mixing, queries
 from firmscope.llm.mixing import Marginal, mix_to_targets, phrase_topic
 from tests.llm.corpus import ODD_ROWS, documents, words
 from tests.support import assert_same_rows, evaluate
@@ -58,17 +58,43 @@ def test_a_small_source_gives_all_and_an_unnamed_one_nothing(spark):
     )
 
 
-def test_odd_rows_and_values_beyond_the_largest_are_pooled(spark):
+def test_odd_rows_count_and_null_is_a_value_of_its_own(spark):
     rows = [(*row, "big") for row in ODD_ROWS]
     rows += [(1, "a b", "tied1"), (2, "a b", "tied2"), (3, "a b", None), (4, "", "hollow")]
     docs = documents(spark, rows, "source string")
     total = sum(len(words(row[1])) for row in rows)
-    mixed = flat(mix_to_targets(docs, [Marginal("source", exponent=0, largest=2)], 3 / total))
+    mixed = flat(mix_to_targets(docs, [Marginal("source", exponent=0)], 3 / total))
     assert sorted(row.n_tokens for row in mixed) == sorted(len(words(row[1])) for row in rows)
-    wanted = {"big": 1, "tied1": 1, "tied2": 0.5, None: 0.5, "hollow": 0}
+    wanted = {"big": 0.75, "tied1": 0.75, "tied2": 0.75, None: 0.75, "hollow": 0}
     assert expected_tokens(mixed, "source") == pytest.approx(wanted)
 
 
+def test_each_of_a_thousand_sources_has_its_own_target(spark):
+    sizes = {"hot": 49_950} | {f"small{n}": 100 for n in range(999)}
+    rows = [(n, "", *source) for n, source in enumerate(sizes.items())]
+    docs = documents(spark, rows, "source string, size int")
+    mixed = flat(mix_to_targets(docs, [Marginal("source")], tokens=F.col("size")))
+    scale = sum(sizes.values()) / 2 / sum(size**0.5 for size in sizes.values())
+    wanted = {name: scale * size**0.5 for name, size in sizes.items()}
+    assert expected_tokens(mixed, "source")["hot"] == pytest.approx(wanted["hot"])
+    assert expected_tokens(mixed, "source") == pytest.approx(wanted)
+
+
+def test_raking_by_joins_gives_the_weights_of_one_task(spark, monkeypatch):
+    draw = random.Random(1)
+    rows = [
+        (n, "", f"site{n % 1000}", draw.choice(["en", "en", "de", None]), draw.randint(1, 9) ** 3)
+        for n in range(4000)
+    ]
+    docs = documents(spark, rows, "source string, lang string, size int")
+    marginals = [Marginal("lang", exponent=0.7), Marginal("source")]
+    in_one_task = flat(mix_to_targets(docs, marginals, tokens=F.col("size")))
+    monkeypatch.setattr(mixing, "_CELLS_IN_ONE_TASK", 0)
+    by_joins = flat(mix_to_targets(docs, marginals, tokens=F.col("size")))
+    wanted = {row.doc_id: row.probability for row in in_one_task}
+    assert {row.doc_id: row.probability for row in by_joins} == pytest.approx(wanted)
+
+
 def test_contradicting_targets_end_at_the_last_marginal(spark):
     docs = documents(
         spark, [(1, "a " * 50, "p", "p"), (2, "a " * 50, "q", "q")], "a string, b string"
