@@ -21,9 +21,7 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in no labelled language, null and empty ones too, and fill in a null `lang`."""
     identifier = language_id.fit_language_identifier(docs)
-    # Spark would run a deterministic function once for the filter and again for the label.
-    found = F.explode(F.array(identifier.identify("text"))).alias("found")
-    accepted = docs.select(*COLUMNS, found).where(~F.col("found.rejected"))
+    accepted = identifier.identified(docs.select(*COLUMNS)).where(~F.col("found.rejected"))
     return accepted.withColumn("lang", F.coalesce("lang", "found.lang")).select(*COLUMNS)
 
 

@@ -4,10 +4,14 @@ Spark counts the character n-grams of all labelled texts and derives the continu
 shorter ones. Each language's model is two pairs of arrays, sorted by hash. A text gets the language
 under which it costs the fewest bits per character, and is rejected if even that is more than
 held-out texts of the language make plausible.
+
+No n-gram is dropped. Models too large for memory stay in a table and are applied in parts. Apart
+from single characters, all that a character's chance depends on has the same pivot, the character
+before it. So the parts are cut by language and pivot, and a text's bits are the sum over the parts.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -17,9 +21,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmscope.frames import literal_rows
+from firmscope.frames import computed_once, literal_rows, union_all
 from firmscope.llm import arrays
-from firmscope.sources.scratch import Workspace, workspace
+from firmscope.llm.columns import text_or_empty
+from firmscope.sources.scratch import Workspace, lookup, materialized, workspace
 
 _CODE_POINTS = 0x110000
 # So many characters are hashed at once. A longer text is taken in overlapping pieces.
@@ -29,6 +34,7 @@ _CALIBRATION_ONE_IN = 10
 # At this length, chance moves a text's cross-entropy as much as its subject does.
 _NOISY_CHARS = 100
 _SHARPNESS_CHOICES = [2.0**power for power in range(-3, 4)]
+_VERDICT = "lang string, score double, cross_entropy double, rejected boolean"
 
 
 @dataclass(frozen=True)
@@ -47,10 +53,23 @@ class SortedHashes:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Each n-gram's discounted share of its context, and what contexts leave to shorter ones."""
+    """Each n-gram's discounted share of its context, and what contexts leave to shorter ones.
+
+    A part of a model answers only for the characters that follow one of its `pivots`.
+    """
 
     shares: SortedHashes
     leftovers: SortedHashes
+    pivots: range = range(_CODE_POINTS)
+
+    def costs(self, grams: np.ndarray) -> np.ndarray:
+        """The bits of each row's last code point, or 0 where another part answers for it."""
+        if len(self.pivots) == _CODE_POINTS:
+            return -np.log2(self.probabilities(grams))
+        own = (grams[:, -2] >= self.pivots.start) & (grams[:, -2] < self.pivots.stop)
+        costs = np.zeros(len(grams))
+        costs[own] = -np.log2(self.probabilities(grams[own]))
+        return costs
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each row of code points, the chance of its last one after the others."""
@@ -75,6 +94,14 @@ class LanguageIdentifier:
     margin: float = float("inf")
     sharpness: float = 1.0
 
+    @property
+    def languages(self) -> list[str]:
+        return list(self.models)
+
+    def identified(self, docs: DataFrame) -> DataFrame:
+        """The rows with what `identify` says of their `text`, in the column `found`."""
+        return computed_once(docs.withColumn("found", self.identify("text")), "found")
+
     def identify(self, text: Column | str) -> Column:
         """A struct of `lang`, its probability `score`, `cross_entropy` in bits, and `rejected`.
 
@@ -83,22 +110,9 @@ class LanguageIdentifier:
         was learnt is `und`, with score 0 and no cross-entropy, and is rejected.
         """
 
-        @F.arrow_udf("lang string, score double, cross_entropy double, rejected boolean")
+        @F.arrow_udf(_VERDICT)
         def language(texts: pa.Array) -> pa.Array:
-            entropies, sizes = self.cross_entropies(texts)
-            known = _has_letter(texts) & bool(self.models)
-            names = list(self.models) or ["und"]
-            best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-            loosest = max(self.typical.values(), default=0.0)
-            typical = np.array([self.typical.get(name, loosest) for name in names])
-            excess = (lowest - typical[best]) / np.sqrt(1 + _NOISY_CHARS / sizes)
-            verdict = {
-                "lang": np.where(known, np.array(names)[best], "und"),
-                "score": known * _posteriors(entropies, sizes, self.sharpness).max(axis=1),
-                "cross_entropy": pa.array(lowest, mask=~known),
-                "rejected": ~known | (excess > self.margin),
-            }
-            return pa.record_batch(verdict).to_struct_array()
+            return _judge(self)(*self.cross_entropies(texts), _has_letter(texts))
 
         return language(text)
 
@@ -108,37 +122,108 @@ class LanguageIdentifier:
         for rows, bounds, numbers, grams in _gram_runs(texts, self.order):
             np.add.at(sizes, rows, np.diff(bounds))
             for column, model in enumerate(self.models.values()):
-                costs = -np.log2(model.probabilities(grams))
+                costs = model.costs(grams)
                 np.add.at(bits[:, column], rows, np.add.reduceat(costs[numbers], bounds[:-1]))
         return bits / sizes[:, None], sizes
 
 
+@dataclass(frozen=True)
+class StoredIdentifier:
+    """A `LanguageIdentifier` whose models stay in the table `shares` and are read part by part.
+
+    Each of the `parts` names some languages, with the pivots that it answers for.
+    """
+
+    order: int
+    shares: DataFrame
+    parts: list[dict[str, range]]
+    typical: dict[str, float] = field(default_factory=dict)
+    margin: float = float("inf")
+    sharpness: float = 1.0
+
+    @property
+    def languages(self) -> list[str]:
+        return sorted({lang for part in self.parts for lang in part})
+
+    def identified(self, docs: DataFrame) -> DataFrame:
+        """The rows with the whole models' verdict on their `text`, in the column `found`."""
+        judge, width = _judge(self), len(self.languages)
+
+        def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                has_letter = batch["has_letter"].to_numpy(zero_copy_only=False)
+                found = judge(*_entropies_in(width, batch), has_letter)
+                yield pa.record_batch({"digest": batch["digest"], "found": found})
+
+        with workspace(docs.sparkSession, "entropies") as work:
+            schema = f"digest string, found struct<{_VERDICT}>"
+            found = lookup(self.entropy_table(docs, work).mapInArrow(verdicts, schema))
+        joined = docs.drop("found").join(found, _digest() == found["digest"], "left")
+        return joined.drop(found["digest"])
+
+    def models_of(self, part: dict[str, range]) -> dict[str, CharacterModel]:
+        """One part in memory."""
+        bounds = [(lang, pivots.start, pivots.stop - 1) for lang, pivots in part.items()]
+        bounds = literal_rows(self.shares.sparkSession, bounds, "lang string, low int, high int")
+        wanted = (F.col("n") == 1) | F.col("pivot").between(F.col("low"), F.col("high"))
+        models = _models(self.shares.join(bounds, "lang").where(wanted).toArrow(), self.order)
+        return {lang: replace(model, pivots=part[lang]) for lang, model in models.items()}
+
+    def entropy_table(self, docs: DataFrame, work: Workspace) -> DataFrame:
+        """Per `digest` of a text: its `entropies` by language, its `size` and `has_letter`.
+
+        The texts are read once for each part, and are not shuffled.
+        """
+        texts, passes = docs.select(_digest().alias("digest"), "text"), []
+        schema = "digest string, size double, has_letter boolean, entropies array<double>"
+        for number, part in enumerate(self.parts):
+            held = LanguageIdentifier(self.order, self.models_of(part))
+            scored = texts.mapInArrow(partial(_score_in_task, held, self.languages), schema)
+            passes.append(work.store(scored.withColumn("part", F.lit(number))))
+        summed = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("part", "entropies"))),
+            F.array_repeat(F.lit(0.0), len(self.languages)),
+            lambda sums, part: F.zip_with(sums, part["entropies"], lambda a, b: a + b),
+        )
+        once = union_all(passes).dropDuplicates(["digest", "part"])
+        return once.groupBy("digest", "size", "has_letter").agg(summed.alias("entropies"))
+
+
+Identifier = LanguageIdentifier | StoredIdentifier
+
+
 def fit_language_identifier(
     examples: DataFrame,
     order: int = 4,
     max_entries: int = 2_000_000,
     false_rejections: float = 0.002,
     least_margin: float = 1.0,
-) -> LanguageIdentifier:
+) -> Identifier:
     """Learn from `text` and `lang` of all rows that have a language and a letter.
 
-    Repeated rows count again, and other columns are not read. The models hold `max_entries` n-grams
-    at most: beyond that, the rarest leave their share to the shorter contexts. The margin rejects
-    the share `false_rejections` of held-out texts, but is never below `least_margin` bits. With too
-    few examples to hold any out, no text that has a letter is rejected.
+    Repeated rows count again, and other columns are not read. Models of over `max_entries` n-grams
+    are held in parts of that size, or of one pivot's n-grams if those are more. That costs a pass
+    over the texts per part and changes no result. The margin rejects the share `false_rejections`
+    of held-out texts, but is never below `least_margin` bits. With too few examples to hold any
+    out, no text that has a letter is rejected.
     """
     arrays.use_small_batches(examples.sparkSession)
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "text", "lang", (F.pmod(F.xxhash64("text"), _CALIBRATION_ONE_IN) == 0).alias("held_out")
     )
     with workspace(examples.sparkSession, "languages") as work:
-        shares = _discounted_shares(_gram_counts(examples, order, work), max_entries).toArrow()
-        trial, final = (
-            LanguageIdentifier(order, _models(shares.filter(pc.field("trial") == is_trial), order))
-            for is_trial in (True, False)
-        )
-        held_out = examples.where(F.col("held_out") & F.col("lang").isin(list(trial.models)))
-        trials, count = work.counted(_tried_on(held_out, trial))
+        shares, entries = _discounted_shares(_gram_counts(examples, order, work))
+        if entries <= max_entries:
+            held = shares.toArrow()
+            trial = LanguageIdentifier(order, _models(held.filter(pc.field("trial")), order))
+            final = LanguageIdentifier(order, _models(held.filter(~pc.field("trial")), order))
+        else:
+            trial = _in_parts(work.store(shares.where("trial")), order, max_entries)
+            final = _in_parts(materialized(shares.where(~F.col("trial"))), order, max_entries)
+        if not trial.languages:
+            return final
+        held_out = examples.where(F.col("held_out") & F.col("lang").isin(trial.languages))
+        trials, count = work.counted(_tried_on(held_out, trial, work))
         return _calibrated(final, trials, false_rejections, least_margin) if count else final
 
 
@@ -172,34 +257,43 @@ def _count_in_task(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
                 yield pa.record_batch(labels | counted)
 
 
-def _discounted_shares(counts: DataFrame, max_entries: int) -> DataFrame:
-    """The frequent n-grams, `max_entries` at most, with their discounted share of their context."""
+def _discounted_shares(counts: DataFrame) -> tuple[DataFrame, int]:
+    """Every n-gram with its discounted share of its context, and how many the final models have."""
     table, count = ["trial", "lang", "n"], F.col("count")
-    counts = counts.withColumn("band", F.length(F.bin(count)))
-    bands = counts.groupBy(*table, "band").agg(F.count("*"), F.count_if(count == 2)).collect()
-    room = max_entries // max(len({(band.lang, band.n) for band in bands}), 1)
-
-    entries, once, twice, lowest_band = Counter(), Counter(), Counter(), {}
-    for *key, band, grams, seen_twice in sorted(bands, key=lambda row: -row.band):
-        key = tuple(key)
-        entries[key] += grams
-        once[key] += grams * (band == 1)
-        twice[key] += seen_twice
-        if entries[key] <= room:
-            lowest_band[key] = band
+    once, twice = F.count_if(count == 1), F.count_if(count == 2)
     # Ney's estimate of the discount, kept away from 0 and 1 where few n-grams are rare.
-    rules = [
-        (*key, band, (once[key] + 1) / (once[key] + 2 * twice[key] + 2))
-        for key, band in lowest_band.items()
-    ]
-    schema = "trial boolean, lang string, n int, lowest_band int, discount double"
+    discount = (once + 1) / (once + 2 * twice + 2)
+    tables = counts.groupBy(table).agg(F.count("*").alias("entries"), discount).collect()
+    schema = "trial boolean, lang string, n int, entries long, discount double"
     context = Window.partitionBy("trial", "lang", F.left("gram", F.col("n") - 1))
-    return (
+    shares = (
         counts.withColumn("total", F.sum(count).over(context))
-        .join(literal_rows(counts.sparkSession, rules, schema), table)
-        .where(F.col("band") >= F.col("lowest_band"))
+        .join(literal_rows(counts.sparkSession, tables, schema), table)
         .select(*table, "gram", ((count - F.col("discount")) / F.col("total")).alias("share"))
     )
+    return shares, sum(row.entries for row in tables if not row.trial)
+
+
+def _in_parts(shares: DataFrame, order: int, max_entries: int) -> StoredIdentifier:
+    """Fill one part after another. Single characters have pivot 0 and go with every other one."""
+    pivot = F.when(F.col("n") > 1, F.ascii(F.substring("gram", -2, 1))).otherwise(0)
+    shares, by_language = shares.withColumn("pivot", pivot), defaultdict(dict)
+    for lang, point, count in sorted(shares.groupBy("lang", "pivot").count().collect()):
+        by_language[lang][point] = count
+
+    parts, held = [{}], 0
+    for lang, counts in by_language.items():
+        alphabet, start = counts.pop(0), 0
+        for point, count in counts.items() or [(0, 0)]:
+            needed = count + alphabet * (lang not in parts[-1])
+            if held and held + needed > max_entries:
+                if lang in parts[-1]:
+                    parts[-1][lang], start = range(start, point), point
+                parts.append({})
+                held, needed = 0, count + alphabet
+            parts[-1][lang] = range(start, _CODE_POINTS)
+            held += needed
+    return StoredIdentifier(order, shares, parts)
 
 
 def _models(shares: pa.Table, order: int) -> dict[str, CharacterModel]:
@@ -220,13 +314,70 @@ def _models(shares: pa.Table, order: int) -> dict[str, CharacterModel]:
     return models
 
 
-def _tried_on(held_out: DataFrame, trial: LanguageIdentifier) -> DataFrame:
+def _digest() -> Column:
+    return F.sha2(text_or_empty(), 256)
+
+
+def _score_in_task(
+    part: LanguageIdentifier, languages: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    columns = [languages.index(lang) for lang in part.languages]
+    for batch in batches:
+        entropies = np.zeros((len(batch), len(languages)))
+        entropies[:, columns], sizes = part.cross_entropies(batch["text"])
+        scored = {
+            "digest": batch["digest"],
+            "size": sizes,
+            "has_letter": _has_letter(batch["text"]),
+            "entropies": pa.array(list(entropies), pa.list_(pa.float64())),
+        }
+        yield pa.record_batch(scored)
+
+
+def _entropies_in(width: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch["entropies"].flatten().to_numpy().reshape(-1, width), batch["size"].to_numpy()
+
+
+def _entropies_by(held: LanguageIdentifier, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return held.cross_entropies(batch["text"])
+
+
+def _judge(identifier: Identifier) -> Callable[..., pa.Array]:
+    """A function from cross-entropies to verdicts, which takes no table along into a task."""
+    learnt, names = bool(identifier.languages), identifier.languages or ["und"]
+    margin, sharpness = identifier.margin, identifier.sharpness
+    loosest = max(identifier.typical.values(), default=0.0)
+    typical = np.array([identifier.typical.get(name, loosest) for name in names])
+
+    def verdicts(entropies: np.ndarray, sizes: np.ndarray, has_letter: np.ndarray) -> pa.Array:
+        known = has_letter & learnt
+        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+        excess = (lowest - typical[best]) / np.sqrt(1 + _NOISY_CHARS / sizes)
+        verdict = {
+            "lang": np.where(known, np.array(names)[best], "und"),
+            "score": known * _posteriors(entropies, sizes, sharpness).max(axis=1),
+            "cross_entropy": pa.array(lowest, mask=~known),
+            "rejected": ~known | (excess > margin),
+        }
+        return pa.record_batch(verdict).to_struct_array()
+
+    return verdicts
+
+
+def _tried_on(held_out: DataFrame, trial: Identifier, work: Workspace) -> DataFrame:
     """Each text's cross-entropy under its own language, and its log loss at every sharpness."""
+    languages = trial.languages
+    if isinstance(trial, StoredIdentifier):
+        scored = trial.entropy_table(held_out, work)
+        held_out = held_out.select("lang", _digest().alias("digest")).join(scored, "digest")
+        entropies_of = partial(_entropies_in, len(languages))
+    else:
+        entropies_of = partial(_entropies_by, trial)
 
     def try_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entropies, sizes = trial.cross_entropies(batch["text"])
-            column = pc.index_in(batch["lang"], pa.array(list(trial.models))).to_numpy()
+            entropies, sizes = entropies_of(batch)
+            column = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
             own = np.arange(len(batch)), column
             chances = [_posteriors(entropies, sizes, s)[own] for s in _SHARPNESS_CHOICES]
             losses = list(-np.log(np.maximum(np.transpose(chances), 1e-9)))
@@ -239,8 +390,8 @@ def _tried_on(held_out: DataFrame, trial: LanguageIdentifier) -> DataFrame:
 
 
 def _calibrated(
-    identifier: LanguageIdentifier, trials: DataFrame, false_rejections: float, least_margin: float
-) -> LanguageIdentifier:
+    identifier: Identifier, trials: DataFrame, false_rejections: float, least_margin: float
+) -> Identifier:
     typical = dict(trials.groupBy("lang").agg(F.percentile_approx("entropy", 0.5)).collect())
     expected = F.map_from_arrays(F.lit(list(typical)), F.lit(list(typical.values())))[F.col("lang")]
     excess = (F.col("entropy") - expected) / F.sqrt(1 + _NOISY_CHARS / F.col("size"))

@@ -137,6 +137,5 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, learnt from the labelled texts outside a held-out third."""
     docs, held_out = read_table(spark, folder), _in_fold(1, 3)
     identifier = language_id.fit_language_identifier(docs.where(~held_out))
-    found = identifier.identify("text").alias("found")
-    identified = docs.select("doc_id", held_out.alias("held_out"), found)
+    identified = identifier.identified(docs.select("doc_id", held_out.alias("held_out"), "text"))
     return identified.select("doc_id", "held_out", "found.*").withColumnRenamed("lang", "lang_pred")

@@ -67,13 +67,33 @@ def test_long_texts_are_scored_in_pieces_without_a_seam(identifier, monkeypatch)
     assert identifier.cross_entropies(texts)[0] == pytest.approx(whole)
 
 
-def test_a_pruned_model_is_bounded_and_still_a_distribution(spark):
+@pytest.fixture(scope="module")
+def in_parts(spark):
     examples = documents(spark, EXAMPLES, "lang string")
-    models = language_id.fit_language_identifier(examples, 3, max_entries=1200).models
-    assert 100 < sum(len(model.shares.keys) for model in models.values()) <= 1200
+    return language_id.fit_language_identifier(examples, 3, max_entries=1200)
+
+
+def test_each_part_of_a_model_is_bounded_and_still_a_distribution(in_parts):
+    parts = [in_parts.models_of(part) for part in in_parts.parts]
+    sizes = [sum(len(model.shares.keys) for model in models.values()) for models in parts]
+    assert 100 < max(sizes) <= 1200 < sum(sizes)
     grams = np.full((0x110000, 3), ord("a"), np.uint32)
     grams[:, -1] = np.arange(0x110000)
-    assert models["aa"].probabilities(grams).sum() == pytest.approx(1)
+    (model,) = (part["aa"] for part in parts if "aa" in part and ord("a") in part["aa"].pivots)
+    assert model.probabilities(grams).sum() == pytest.approx(1)
+
+
+def test_a_model_too_large_for_memory_gives_the_same_verdicts(spark, identifier, in_parts):
+    assert in_parts.typical == pytest.approx(identifier.typical)
+    rows = [(1, prose("x", 30)), (2, other_tongue("x", 30)), (3, "q😀 a"), (4, "слово " * 20)]
+    docs = documents(spark, rows + rows[:1] + ODD_ROWS)
+    wanted = {(row.doc_id, row.text): row.found for row in identifier.identified(docs).collect()}
+    identified = in_parts.identified(docs)
+    assert sorted(identified.columns) == sorted({*docs.columns, "found"})
+    found = identified.collect()
+    assert len(found) == len(rows) + 1 + len(ODD_ROWS)
+    for row in found:
+        assert row.found.asDict() == pytest.approx(wanted[row.doc_id, row.text].asDict())
 
 
 def test_odd_and_foreign_texts(spark, identifier):
