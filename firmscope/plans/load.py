@@ -13,8 +13,7 @@ from firmscope import schemas
 from firmscope.frames import union_all
 from firmscope.profiling import load_balance
 from firmscope.session import run_together
-from firmscope.sources import unzip
-from firmscope.sources.archives import ARCHIVE_KEY, OK, SKIPPED, unpack
+from firmscope.sources.archives import ARCHIVE_KEY, OK, SKIPPED, unpack, unpack_plain
 from firmscope.sources.landing import (
     ALL_FILES,
     FileRequest,
@@ -110,8 +109,7 @@ def load_release(
         pending = pending.join(union_all(done), ARCHIVE_KEY, "left_anti")
 
     with workspace(spark, "load") as work:
-        text_of = unzip.plain_text if request.extracted else unzip.member_text
-        unpacked = unpack(pending, work.new_path(), text_of)
+        unpacked = (unpack_plain if request.extracted else unpack)(pending, work.new_path())
         touched = {row.tabela for row in unpacked.tally if row.readable}
         failed_files = sum(row.rejected for row in unpacked.tally)
         verdicts, columns = unpacked.verdicts, REPORT_COLUMNS

@@ -3,11 +3,14 @@
 A zip member can only be inflated from its start, so one task streams through each archive. It
 only cuts the text into blocks of whole records and writes them to shared storage, with a verdict
 on the archive. Parsing and storing the records, which is most of the work, then spreads over all
-executors, even when a single archive holds most of a table.
+executors, even when a single archive holds most of a table. A large plain file can be read from
+anywhere, so its sections are cut into records by many tasks.
 """
 
+import codecs
 import logging
 import sys
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -48,6 +51,10 @@ TextReader = Callable[[Mapping], Iterator[str]]
 
 _BYTES_PER_TASK, _MAX_TASKS = 32 << 20, 50_000
 
+# In these encodings, text can be decoded from any line feed on.
+_SPLITTABLE_ENCODINGS = {"utf-8", "iso8859-1", "cp1252", "ascii"}
+_SECTIONS = "uri string, inicio bigint, fim bigint, linhas bigint"
+
 _VERDICTS = "verdicts"
 _UNPACKED = (
     "remessa string, arquivo string, tabela string, registros array<string>, "
@@ -141,6 +148,16 @@ def unpack(
     return UnpackedArchives(spark, folder)
 
 
+def unpack_plain(
+    plain_files: DataFrame, folder: str | None = None, encoding: str = "UTF-8"
+) -> UnpackedArchives:
+    """Like `unpack`, for files that are not zipped. Large ones are read in sections."""
+    text_of = partial(unzip.plain_text, encoding=encoding)
+    if codecs.lookup(encoding).name in _SPLITTABLE_ENCODINGS:
+        plain_files = _in_sections(plain_files, text_of)
+    return unpack(plain_files, folder, text_of)
+
+
 def check_archives(archives: DataFrame) -> DataFrame:
     """The verdicts that `unpack` would give, without storing any records."""
     return _for_each_archive(archives, _verdict_only, _UNPACKED).drop("registros")
@@ -175,6 +192,47 @@ def placed_by_size(archives: DataFrame) -> DataFrame:
     return placed.drop("task")
 
 
+def _in_sections(plain_files: DataFrame, text_of: TextReader) -> DataFrame:
+    """One row for each section of a large file, from `inicio` to `fim`, with the file's `linhas`.
+
+    The cuts are guessed and then tried. The first section starts with a record, and a section that
+    does so and holds only whole records proves the next one's start. If any section fails, the file
+    stays in one piece, which tells a bad record from a bad guess.
+    """
+    size, step = F.col("tamanho"), F.lit(_BYTES_PER_TASK).cast("long")
+    large = plain_files.where((size > 2 * step) & F.isnull("conteudo") & F.isnotnull("tabela"))
+    if large.isEmpty():
+        return plain_files
+    as_section = {
+        "caminho": F.concat_ws("#", "caminho", "inicio"),
+        "tamanho": F.coalesce(F.col("fim") - F.col("inicio"), size),
+    }
+    even = large.withColumn("inicio", F.explode(F.sequence(F.lit(0).cast("long"), size - 1, step)))
+    even = even.withColumn("fim", F.least(F.col("inicio") + step, size)).withColumns(as_section)
+    tried = set(_for_each_archive(even, partial(_try_section, text_of), _SECTIONS).collect())
+
+    failed, records = {row.uri for row in tried if row.linhas is None}, Counter()
+    proven = [row for row in tried if row.uri not in failed]
+    for row in proven:
+        records[row.uri] += row.linhas
+    sections = [(row.uri, row.inicio, row.fim, records[row.uri]) for row in proven]
+    sections = literal_rows(plain_files.sparkSession, sections, _SECTIONS)
+    cut = plain_files.join(broadcast_if_few(sections, len(proven)), "uri", "left")
+    return cut.withColumns(as_section)
+
+
+def _try_section(text_of: TextReader, file: Mapping) -> Iterator[dict]:
+    """The section moved to likely record starts, with its `linhas` if all are whole records."""
+    uri, width = file["uri"], _WIDTHS[file["tabela"]]
+    try:
+        ends = {end: unzip.likely_record_start(uri, file[end], width) for end in ("inicio", "fim")}
+        count = sum(map(len, unzip.record_blocks(partial(text_of, {**file, **ends}), width)))
+    except (unzip.UnreadableArchive, unzip.MalformedRecord, OverflowError):
+        yield {"uri": uri}
+    else:
+        yield {"uri": uri, **ends, "linhas": count}
+
+
 def _blocks_and_verdict(text_of: TextReader, archive: Mapping) -> Iterator[dict]:
     table = archive["tabela"]
     name = {"remessa": archive["remessa"], "arquivo": archive["arquivo"], "tabela": table}
@@ -192,7 +250,10 @@ def _blocks_and_verdict(text_of: TextReader, archive: Mapping) -> Iterator[dict]
     except unzip.MalformedRecord as error:
         yield {**failure, "detalhe": str(error), "legivel": True}
     else:
-        yield {**name, "parte": _VERDICTS, "status": OK, "legivel": True, "linhas": count}
+        # The first section of a file gives the verdict for all of them.
+        if not archive.get("inicio"):
+            count = archive.get("linhas") or count
+            yield {**name, "parte": _VERDICTS, "status": OK, "legivel": True, "linhas": count}
 
 
 def _verdict_only(archive: Mapping) -> Iterator[dict]:

@@ -1,13 +1,12 @@
 """The registry's CSV dialect: no header, `;` between fields, `"` quotes, doubled inner quotes."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmscope.sources.archives import ARCHIVE_KEY, unpack
-from firmscope.sources.unzip import MalformedRecord, plain_text
+from firmscope.sources.archives import ARCHIVE_KEY, unpack_plain
+from firmscope.sources.unzip import MalformedRecord
 
 
 def read_csv(
@@ -26,7 +25,7 @@ def read_csv(
         F.lit("").alias("remessa"),
         F.lit(table).alias("tabela"),
     )
-    unpacked = unpack(found, text_of=partial(plain_text, encoding=encoding))
+    unpacked = unpack_plain(found, encoding=encoding)
     if bad := unpacked.rejected.first():
         raise MalformedRecord(f"{bad.arquivo}: {bad.detalhe}")
     return unpacked.records(table).drop(*ARCHIVE_KEY)

@@ -28,6 +28,9 @@ CHUNK_BYTES = 1 << 20
 # Of a record that has not ended yet, this many characters are held. A longer one is read again.
 HELD_CHARS = 4 << 20
 
+# So many good records in a row make a line start look like a record's.
+_RECORDS_AHEAD = 8
+
 # A Spark row is one Java array.
 _SPARK_ROW_BYTES = (1 << 31) - 1
 
@@ -77,19 +80,46 @@ def member_text(archive: Mapping) -> Iterator[str]:
 
 
 def plain_text(file: Mapping, encoding: str = "UTF-8") -> Iterator[str]:
-    """The decoded text of a file that is not zipped, in chunks."""
+    """The decoded text of a file that is not zipped, in chunks.
+
+    If the file names a section, only the bytes from `inicio` to `fim` are read.
+    """
     if file["conteudo"] is not None:
         source = io.BytesIO(file["conteudo"])
     else:
         system, path = resolve(file["uri"])
         source = system.open_input_file(path)
+    end = file.get("fim")
+
+    def read() -> bytes:
+        return source.read(CHUNK_BYTES if end is None else min(CHUNK_BYTES, end - source.tell()))
+
     try:
         with source:
-            yield from codecs.iterdecode(iter(lambda: source.read(CHUNK_BYTES), b""), encoding)
+            source.seek(file.get("inicio") or 0)
+            yield from codecs.iterdecode(iter(read, b""), encoding)
     except UnicodeDecodeError as error:
         raise UnreadableArchive(f"not {encoding} text: {error.reason}") from error
 
 
+def likely_record_start(uri: str, offset: int, width: int) -> int:
+    """The first line start after a byte `offset` that some whole records follow, or the file's end.
+
+    It may still lie within quotes: only cutting the text before it into records shows that.
+    """
+    if offset == 0:
+        return 0
+    system, path = resolve(uri)
+    with system.open_input_file(path) as source:
+        size, ahead = source.size(), source.read_at(CHUNK_BYTES, offset).decode(ENCODING)
+    line = rf"(?:{_FIELD}(?:;{_FIELD}){{{width - 1}}}+)?\r?\n"
+    if found := re.search(rf"\n(?=(?:{line}){{{_RECORDS_AHEAD}}})", ahead):
+        return offset + found.end()
+    if offset + len(ahead) == size:
+        return size
+    raise MalformedRecord(f"no record starts near byte {offset}")
+
+
 def _record_or_rest(width: int) -> re.Pattern:
     """Matches a whole record, or an empty line, or else all the text that is left.
 
