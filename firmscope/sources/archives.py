@@ -137,12 +137,12 @@ class UnpackedArchives:
 
 
 def unpack(
-    archives: DataFrame, folder: str | None = None, text_of: TextReader = unzip.member_text
+    archives: DataFrame, folder: str | None = None, text_of: TextReader | None = None
 ) -> UnpackedArchives:
     """Read and check the rows of `landed_archives`, into a new folder on shared storage."""
     spark = archives.sparkSession
     folder = folder or new_folder(spark, "unpacked")
-    rows_of = partial(_blocks_and_verdict, text_of)
+    rows_of = partial(_blocks_and_verdict, text_of or unzip.member_text)
     parts = _for_each_archive(archives, rows_of, f"{_UNPACKED}, parte string")
     parts.write.options(**_SMALL_ROW_GROUPS).partitionBy("parte").parquet(folder)
     return UnpackedArchives(spark, folder)
