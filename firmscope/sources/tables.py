@@ -18,8 +18,11 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from firmscope.frames import latest_per_key, literal_rows
+from firmscope.session import changed_settings
 from firmscope.sources import files
 
 FULL, ADDED = "full", "added"
@@ -155,3 +158,36 @@ class KeyedTable(Table):
         """Fold the appended rows into a new full batch, so that readers need no join."""
         if len(self.batches()) > 1:
             self.replace(self.read())
+
+
+@dataclass(frozen=True, kw_only=True)
+class SplitTable(KeyedTable):
+    """A keyed table that keeps the rows meeting the SQL condition `split_on` in files of their own.
+
+    Readers just filter as usual: Parquet skips a file whose statistics or dictionary rule it out.
+    It can do so only for columns that the file has, so a full batch holds all declared ones.
+    The `mostly_unique` columns get no dictionary, which each open file would build up in vain.
+    """
+
+    split_on: str
+    mostly_unique: tuple[str, ...] = ()
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        absent = {
+            field.name: F.lit(None).cast(field.dataType)
+            for field in StructType.fromDDL(self.schema)
+            if field.name not in rows.columns
+        }
+        matching = F.expr(self.split_on).eqNullSafe(True)
+        writer = rows.withColumns({**absent, "matching": matching}).write.partitionBy("matching")
+        for column in self.mostly_unique:
+            writer = writer.option(f"parquet.enable.dictionary#{column}", False)
+        # A task sorts its rows by partition unless it may keep more files open than these two.
+        with changed_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": 3}):
+            self.commit(writer.parquet, FULL, label)
+
+    def scan(self, batches: list[Batch]) -> DataFrame:
+        if not batches:
+            return super().scan(batches)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(batch.path for batch in batches))

@@ -6,9 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmscope import codes
 from firmscope.schemas import AGGREGATES, DELIVERY_ORDER, MARTS, STAGING
 from firmscope.sources import files
-from firmscope.sources.tables import KeyedTable, Table
+from firmscope.sources.tables import SplitTable, Table
 
 AGGREGATE_PREFIX = "agg_"
 
@@ -51,11 +52,21 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/staging/{name}", STAGING[name])
 
     def mart(self, name: str) -> Table:
-        """A mart or aggregate. Establishments also record the delivery that last changed them."""
+        """A mart or aggregate. Establishments also record the delivery that last changed them.
+
+        Most aggregates count only the active establishments, so those are stored apart.
+        """
         folder = f"{self.root}/marts/{name}"
         if name == "estabelecimentos":
-            schema = f"{MARTS[name]}, remessa string, entrega_id bigint"
-            return KeyedTable(self.spark, folder, schema, key="cnpj", recency=DELIVERY_ORDER)
+            return SplitTable(
+                self.spark,
+                folder,
+                f"{MARTS[name]}, remessa string, entrega_id bigint",
+                key="cnpj",
+                recency=DELIVERY_ORDER,
+                split_on=f"situacao = '{codes.ACTIVE}'",
+                mostly_unique=("cnpj", "cnpj_basico", "nome_fantasia", "email", "cep"),
+            )
         return Table(self.spark, folder, MARTS.get(name) or AGGREGATES.get(name))
 
     def receipt(self, attempt: str) -> Table:

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from firmscope.operators.aggregates import active_by_activity
+from firmscope.operators.changes import pending_changes
+from firmscope.operators.marts import is_active
 from firmscope.plans import build
 from firmscope.queries import aggregates, analyses, estimates, ingest, marts, quality, reports
 from firmscope.queries.publishing import built_warehouse
 from firmscope.session import changed_settings
+from firmscope.sources.inputs import read_input
 from tests.support import assert_same_rows
 
 
@@ -46,6 +49,14 @@ def columns_read(text: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: (.*)", text)]
 
 
+def rows_scanned(rows) -> list[int]:
+    """Runs the plan, and tells how many rows each of its scans took from the files."""
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -95,6 +106,22 @@ def test_filters_reach_the_stored_mart(spark, sample, warehouse, plan):
     assert columns_read(text)[0] == {"situacao", "cnae", "uf"}
 
 
+def test_a_scan_for_active_establishments_reads_no_others(spark, sample, warehouse):
+    mart = warehouse.mart("estabelecimentos")
+    mart.replace(marts.establishments(spark, sample))
+    built = mart.read().where(is_active())
+    mart.append(pending_changes(read_input(spark, sample, "atualizacoes"), mart.read()))
+    mart.compact()
+    for active in (built, mart.read().where(is_active())):
+        assert rows_scanned(active) == [active.count()]
+
+
+def test_the_first_merge_reads_no_stored_establishments(spark, sample, warehouse):
+    mart, deliveries = warehouse.mart("estabelecimentos"), read_input(spark, sample, "atualizacoes")
+    mart.replace(marts.establishments(spark, sample))
+    assert rows_scanned(pending_changes(deliveries, mart.read())) == [deliveries.count(), 0]
+
+
 @pytest.mark.parametrize("query", [aggregates.trade_name_counts, aggregates.email_domains])
 def test_rankings_need_no_global_sort(spark, sample, plan, query):
     used = operators(plan(query(spark, sample)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmscope.frames import literal_rows
 from firmscope.sources import files
 from firmscope.sources.scratch import shared_root
-from firmscope.sources.tables import KeyedTable, Table
+from firmscope.sources.tables import KeyedTable, SplitTable, Table
 from tests.support import assert_same_rows, land
 
 SCHEMA = "key string, version bigint"
@@ -83,6 +83,31 @@ def test_appended_rows_replace_all_rows_of_their_key(spark, tmp_path, rows):
     assert_same_rows(table.read(), expected)
 
 
+@pytest.fixture
+def split(spark, tmp_path):
+    keys = {"key": "key", "recency": ("version",)}
+    return SplitTable(spark, str(tmp_path), SCHEMA, **keys, split_on="key = 'a'")
+
+
+@pytest.mark.parametrize("keys", [["a", "a", "A", "", None, None], ["a"], [None], []])
+def test_a_split_table_keeps_null_empty_and_repeated_values(spark, split, rows, keys):
+    expected, settings = [(key, None) for key in keys], spark.conf.getAll
+    split.replace(rows(*expected).drop("version"))
+    assert split.read().columns == ["key", "version"]
+    assert_same_rows(split.read(), expected)
+    assert spark.conf.getAll == settings
+
+    split.append(rows(("c", 1)))
+    assert_same_rows(split.scan(split.batches()), [*expected, ("c", 1)])
+
+
+def test_a_split_table_takes_over_batches_that_are_not_split(spark, split, rows):
+    Table(spark, split.folder).replace(rows(("a", None), ("b", None)).drop("version"))
+    split.append(rows(("b", 1)))
+    split.compact()
+    assert_same_rows(split.read(), [("a", None), ("b", 1)])
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
