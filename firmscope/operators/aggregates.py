@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmscope import codes
 from firmscope.frames import ascending, broadcast_if_few, largest_first, ranked_per_group
 from firmscope.functions.dates import month_of, within, year_of
 from firmscope.functions.numbers import total
@@ -81,6 +82,21 @@ def status_counts(establishments: DataFrame, activities: DataFrame) -> DataFrame
     return stock_of(with_sector(establishments, activities))
 
 
+def active_counts(establishments: DataFrame) -> DataFrame:
+    """Active establishments counted in one pass by activity, by municipality and by start day.
+
+    `active_by_activity`, `active_by_municipality` and `oldest_active` take it in place of a scan. A
+    row is null in the keys of the other two counts, so their joins and filters pass it over.
+    """
+    sets = [["uf", "cnae"], ["uf", "municipio_codigo"], ["eh_matriz", "data_inicio"]]
+    return (
+        establishments.where(is_active())
+        .groupingSets(sets, "uf", "cnae", "municipio_codigo", "eh_matriz", "data_inicio")
+        .agg(F.count("*").alias(WEIGHT))
+        .withColumn("situacao", F.lit(codes.ACTIVE))
+    )
+
+
 def active_by_activity(establishments: DataFrame, activities: DataFrame) -> DataFrame:
     """Active establishments per state, sector and activity description; unknown codes drop out."""
     return (
@@ -217,19 +233,21 @@ def oldest_active(
     after: date = PLACEHOLDER_START,
     k: int = 20,
     earliest_days: int = 100,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The `k` oldest active head offices that have a company row, with its legal name.
 
     If those founded on the `earliest_days` yield `k` such rows, no younger one can place, and
     neither large table needs a shuffle. Otherwise all head offices are joined. Either way a company
     enters the join with at most its first `k` sites and `k` names, however often its key repeats.
+    Given the establishments' `active_counts`, it finds those days in these `counts`.
     """
     key = ["cnpj_basico"]
     names = companies.select(*key, "razao_social")
-    heads = establishments.where(is_active_head_office() & (F.col("data_inicio") > after)).select(
-        *key, "data_inicio", "uf", "cnae"
-    )
-    days = heads.select("data_inicio").distinct().orderBy("data_inicio").limit(earliest_days)
+    is_candidate = is_active_head_office() & (F.col("data_inicio") > after)
+    heads = establishments.where(is_candidate).select(*key, "data_inicio", "uf", "cnae")
+    starts = heads if counts is None else counts.where(is_candidate)
+    days = starts.select("data_inicio").distinct().orderBy("data_inicio").limit(earliest_days)
     last_day = days.agg(F.max("data_inicio")).first()[0]
     with workspace(heads.sparkSession, "oldest") as work:
         oldest, count = work.counted(heads.where(F.col("data_inicio") <= last_day))

@@ -5,6 +5,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmscope.operators import aggregates, marts, quality
 from firmscope.schemas import DELIVERY_ORDER
@@ -29,19 +30,28 @@ _FROM_OPENING_COUNTS = {
 }
 
 
+def _from_active_counts(tables: Mapping[str, DataFrame]) -> dict[str, Callable[..., DataFrame]]:
+    # The counts compress so well that Spark would broadcast them instead of the collapsed code
+    # lists, which have fewer rows and do not grow with the registry.
+    activities, towns = F.broadcast(tables["dim_cnae"]), F.broadcast(tables["dim_municipio"])
+    oldest = partial(aggregates.oldest_active, tables["estabelecimentos"], tables["empresas"])
+    return {
+        "agg_atividades_ativas": lambda counts: aggregates.active_by_activity(counts, activities),
+        "agg_municipios": lambda counts: aggregates.active_by_municipality(counts, towns),
+        "agg_mais_antigas": lambda counts: oldest(tables["dim_cnae"], counts=counts),
+    }
+
+
 def _aggregate_plans(
     tables: Mapping[str, DataFrame], as_of: date
 ) -> dict[str, Callable[[], DataFrame]]:
     sites, companies = tables["estabelecimentos"], tables["empresas"]
     activities, towns = tables["dim_cnae"], tables["dim_municipio"]
     return {
-        "agg_atividades_ativas": partial(aggregates.active_by_activity, sites, activities),
         "agg_saldo_mensal": partial(aggregates.monthly_flows, sites, activities, as_of),
-        "agg_municipios": partial(aggregates.active_by_municipality, sites, towns),
         "agg_fato_empresas": partial(aggregates.fact_summary, sites, activities, towns),
         "agg_nomes_fantasia": partial(aggregates.trade_name_counts, sites),
         "agg_dominios_email": partial(aggregates.email_domains, sites),
-        "agg_mais_antigas": partial(aggregates.oldest_active, sites, companies, activities),
         "agg_capital_setor": partial(aggregates.median_capital, sites, companies, activities),
     }
 
@@ -88,15 +98,19 @@ def build_aggregates(warehouse: Warehouse, as_of: date | None = None) -> None:
     def build(name: str, plan: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         warehouse.mart(name).replace(plan(*inputs), label)
 
-    def build_from_one_scan() -> None:
-        counts = aggregates.opening_counts(tables["estabelecimentos"], tables["dim_cnae"], as_of)
+    def build_from_one_scan(counts: DataFrame, plans: Mapping[str, Callable]) -> None:
         with workspace(spark, "counts") as work:
             stored = work.store(counts)
-            sums = [partial(build, *entry, stored) for entry in _FROM_OPENING_COUNTS.items()]
-            run_together(spark, sums)
-
+            run_together(spark, [partial(build, *entry, stored) for entry in plans.items()])
+
+    sites = tables["estabelecimentos"]
+    opened = aggregates.opening_counts(sites, tables["dim_cnae"], as_of)
+    shared = [
+        partial(build_from_one_scan, opened, _FROM_OPENING_COUNTS),
+        partial(build_from_one_scan, aggregates.active_counts(sites), _from_active_counts(tables)),
+    ]
     others = [partial(build, *entry) for entry in _aggregate_plans(tables, as_of).items()]
-    run_together(spark, [build_from_one_scan, *others])
+    run_together(spark, [*shared, *others])
 
 
 def check_marts(warehouse: Warehouse) -> DataFrame:
@@ -109,12 +123,17 @@ def export_aggregates(
     folder: str | None = None,
     release: str | None = None,
     today: date | None = None,
+    loaded: int | None = None,
 ) -> str:
-    """Publish every stored aggregate and then the manifest; returns the new edition's path."""
+    """Publish every stored aggregate and then the manifest; returns the new edition's path.
+
+    The establishments are counted for the manifest, unless their number is given as `loaded`.
+    """
     return write_export(
         folder or warehouse.export_folder,
         read_aggregates(warehouse),
         warehouse.mart("estabelecimentos").read(),
         today or date.today(),
         release,
+        loaded,
     )

@@ -58,11 +58,12 @@ def refresh_deliveries(
     folder, as_of = export_folder or warehouse.export_folder, as_of or date.today()
     upsert_establishments(warehouse, deliveries)
     build.build_aggregates(warehouse, as_of)
-    (release,) = warehouse.mart("estabelecimentos").read().agg(F.max("remessa")).first()
+    merged = warehouse.mart("estabelecimentos").read()
+    release, loaded = merged.agg(F.max("remessa"), F.count("*")).first()
     if release is None:
         earlier = read_export(warehouse.spark, folder, names=()).manifest.first()
         release = earlier and earlier.remessa
-    return build.export_aggregates(warehouse, folder, release, as_of)
+    return build.export_aggregates(warehouse, folder, release, as_of, loaded)
 
 
 def warehouse_contents(warehouse: Warehouse) -> DataFrame:

@@ -57,15 +57,17 @@ def write_export(
     establishments: DataFrame,
     today: date,
     release: str | None = None,
+    loaded: int | None = None,
 ) -> str:
     """Publish a new edition, also at the fixed paths, and return the edition's own path.
 
     The manifest counts the rows as written. Nothing is deleted: what the fixed paths held before is
-    set aside inside the new edition, and is superseded together with it.
+    set aside inside the new edition, and is superseded together with it. The establishments are
+    counted unless their number is given as `loaded`.
     """
     spark = establishments.sparkSession
     edition = Table(spark, folder).commit(
-        partial(_write_edition, aggregates, establishments, today, release), FULL
+        partial(_write_edition, aggregates, establishments, today, release, loaded), FULL
     )
     for pattern in (MANIFEST_FILE, "agg_*.parquet"):
         for path in files.glob(spark, f"{folder}/{pattern}"):
@@ -81,6 +83,7 @@ def _write_edition(
     establishments: DataFrame,
     today: date,
     release: str | None,
+    loaded: int | None,
     edition: str,
 ) -> None:
     spark, copies = establishments.sparkSession, (edition, f"{edition}/_outgoing")
@@ -89,7 +92,10 @@ def _write_edition(
         for copy in copies
         for name, rows in aggregates.items()
     ]
-    loaded, *written = run_together(spark, [establishments.count, *writes])
+    if loaded is None:
+        loaded, *written = run_together(spark, [establishments.count, *writes])
+    else:
+        written = run_together(spark, writes)
     manifest = {
         "gerado_em": today.isoformat(),
         "remessa": release or "",

@@ -97,6 +97,20 @@ def test_the_shortlist_never_changes_who_is_oldest(spark, folder, days):
     assert_agrees_with_sql(oldest, folder, aggregates_sql.OLDEST_ACTIVE)
 
 
+@pytest.mark.parametrize("folder", ["sample", "messy", "empty"], indirect=True)
+def test_the_active_counts_stand_in_for_the_establishments(spark, folder):
+    tables = marts.all_marts(spark, folder)
+    sites, activities = tables["estabelecimentos"], tables["dim_cnae"]
+    counts = aggregates.active_counts(sites)
+
+    by_activity = aggregates.active_by_activity(counts, activities)
+    assert_agrees_with_sql(by_activity, folder, aggregates_sql.ACTIVE_BY_ACTIVITY)
+    by_town = aggregates.active_by_municipality(counts, tables["dim_municipio"])
+    assert_agrees_with_sql(by_town, folder, aggregates_sql.ACTIVE_BY_MUNICIPALITY)
+    oldest = aggregates.oldest_active(sites, tables["empresas"], activities, counts=counts)
+    assert_agrees_with_sql(oldest, folder, aggregates_sql.OLDEST_ACTIVE)
+
+
 def test_a_company_repeated_on_both_sides_is_not_multiplied_out(spark, nine_sites):
     copies = 200_000
     one_company = spark.range(copies).withColumn("cnpj_basico", F.lit("00000001"))

@@ -11,9 +11,11 @@ from firmscope.operators.aggregates import active_by_activity
 from firmscope.operators.changes import pending_changes
 from firmscope.operators.marts import is_active
 from firmscope.plans import build
+from firmscope.plans.refresh import refresh_deliveries
 from firmscope.queries import aggregates, analyses, estimates, ingest, marts, quality, reports
 from firmscope.queries.publishing import built_warehouse
 from firmscope.session import changed_settings
+from firmscope.sources.exports import read_manifest
 from firmscope.sources.inputs import read_input
 from tests.support import assert_same_rows
 
@@ -180,3 +182,23 @@ def test_stock_openings_and_cohorts_share_one_scan(spark, nine_sites):
     ]
     (inputs,) = {tuple(step.inputFiles()) for step in shared}
     assert len(shared) == 3 and not any("/marts/" in path for path in inputs)
+
+
+def test_an_update_shares_its_scans_of_the_establishments(spark, nine_sites):
+    def on_the_mart(steps) -> list[list[str]]:
+        return [s.columns for s in steps if "/marts/estabelecimentos/" in "".join(s.inputFiles())]
+
+    def noting(action: str):
+        frame = type(deliveries)
+        return mock.patch.object(frame, action, autospec=True, side_effect=getattr(frame, action))
+
+    warehouse = built_warehouse(spark, nine_sites)
+    deliveries = read_input(spark, nine_sites, "atualizacoes")
+    with stored_steps() as steps, noting("first") as first, noting("count") as count:
+        edition = refresh_deliveries(warehouse, deliveries)
+
+    written = on_the_mart(steps)
+    assert ["uf", "setor", "cnae_descricao", "ativos"] not in written
+    assert ["municipio_nome", "uf", "ativos"] not in written
+    assert len(on_the_mart(call.args[0] for call in first.mock_calls + count.mock_calls)) == 1
+    assert read_manifest(spark, edition).first().estabelecimentos_carregados == 9
