company_profile: keep rows out of shuffles that they don't need

Symptom: company_profile shuffled 137 MB for 88 MB of input.
Evidence: Half of it was the establishments: each row was doubled to count distinct sites and states, then shuffled twice (38 and 31 MB), though most companies have only their first site. Tax rows outside both regimes were shuffled only to give the default flags.
Fix: Rows of site 0001 go straight to the count per company, which each map task already reduces; only other sites pass the shuffle that removes repeats. Tax rows outside both regimes are filtered first. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 385 s, shuffle 1.40 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 495 -> 377 MB; at 6 GB of input CPU 1288 -> 1213 s, shuffle 8.45 -> 5.51 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 3.20 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 805 -> 411 MB; with hot keys, at 1 GB of input CPU 359 -> 370 s, shuffle 1.40 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.53 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 495 -> 377 MB.

@@ -1,11 +1,14 @@
 """Companies as a whole, across their sites, partners and tax regimes."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from firmscope.operators import marts
 from firmscope.operators.code_lists import with_description
 
+# The registry numbers each company's sites from this one up, and most companies have no other.
+_FIRST_SITE = "0001"
+
 
 def company_profile(
     empresas: DataFrame,
@@ -28,27 +31,18 @@ def company_profile(
             F.min("natureza").alias("natureza"),
         )
     )
-    typed = marts.establishments(estabelecimentos, "cnpj_ordem")
-    sites = (
-        _with_each(typed, "cnpj_basico", "cnpj_ordem", "uf")
-        .agg(F.bool_or(marts.is_active()).alias("active"), F.min("data_inicio").alias("start"))
-        .groupBy("cnpj_basico")
-        .agg(
-            F.count("cnpj_ordem").alias("estabelecimentos"),
-            F.count_if(F.isnotnull("cnpj_ordem") & F.col("active")).alias("ativos"),
-            F.count("uf").alias("ufs"),
-            F.min("start").alias("data_inicio"),
-        )
-    )
+    sites = _site_figures(marts.establishments(estabelecimentos, "cnpj_ordem"))
     partners = (
         socios.select("cnpj_basico", "nome_socio", "cnpj_cpf_socio")
         .distinct()
         .groupBy("cnpj_basico")
         .agg(F.count("*").alias("socios"))
     )
-    regimes = simples.groupBy("cnpj_basico").agg(
-        F.bool_or(F.col("opcao_simples") == "S").alias("simples"),
-        F.bool_or(F.col("opcao_mei") == "S").alias("mei"),
+    in_simples, in_mei = F.col("opcao_simples") == "S", F.col("opcao_mei") == "S"
+    regimes = (
+        simples.where(in_simples | in_mei)
+        .groupBy("cnpj_basico")
+        .agg(F.bool_or(in_simples).alias("simples"), F.bool_or(in_mei).alias("mei"))
     )
     return (
         registration.join(sites, "cnpj_basico", "left")
@@ -59,6 +53,39 @@ def company_profile(
     )
 
 
+def _site_figures(establishments: DataFrame) -> DataFrame:
+    """Each company's distinct sites, active sites and states, and its earliest start.
+
+    A first site is either there or not, so its rows go straight to the count per company. Only the
+    other sites take a shuffle of their own to lose their repeats. However many sites a company has,
+    a task holds just its counters and the set of its states.
+    """
+    number, active = F.col("cnpj_ordem"), F.col("active")
+    rows = establishments.select(
+        "cnpj_basico", "cnpj_ordem", "uf", marts.is_active().alias("active"), "data_inicio"
+    )
+    is_first = number.eqNullSafe(_FIRST_SITE)
+    others = _with_each(rows.where(~is_first), "cnpj_basico", "cnpj_ordem", "uf").agg(
+        F.bool_or(active).alias("active"), F.min("data_inicio").alias("data_inicio")
+    )
+
+    def distinct_sites(where: Column) -> Column:
+        first = F.least(F.count_if(is_first & where), F.lit(1))
+        return first + F.count_if((number != _FIRST_SITE) & where)
+
+    return (
+        rows.where(is_first)
+        .unionByName(others)
+        .groupBy("cnpj_basico")
+        .agg(
+            distinct_sites(F.lit(True)).alias("estabelecimentos"),
+            distinct_sites(active).alias("ativos"),
+            F.size(F.collect_set("uf")).cast("bigint").alias("ufs"),
+            F.min("data_inicio").alias("data_inicio"),
+        )
+    )
+
+
 def branch_reach(establishments: DataFrame) -> DataFrame:
     """Active branches, and their companies, by the state of the head office and their own.
 

@@ -86,6 +86,39 @@ def test_company_profile(result):
     )
 
 
+def test_company_profile_with_conflicting_and_unnumbered_sites(result):
+    found = result(
+        analyses.company_profile,
+        empresas=[{"cnpj_basico": company} for company in ("1", "2", "3", "4", None)],
+        estabelecimentos=[
+            site(status="08", uf="SP"),
+            site(uf="MG", start="20200101"),
+            site(order="0002", status=None, uf="MG"),
+            *[site("2", "", uf="BA"), site("2", "0002", "08", uf="BA")] * 2,
+            site("2", "0002", uf="PR"),
+            site("3", None, uf="RJ", start="20100101"),
+            site("4", status=None),
+            site(None, uf="SP"),
+        ],
+        simples=[
+            {"cnpj_basico": "1", "opcao_mei": "S"},
+            {"cnpj_basico": "2", "opcao_simples": "N", "opcao_mei": "N"},
+            {"cnpj_basico": "2", "opcao_simples": "S"},
+            {"cnpj_basico": "3"},
+        ],
+    )
+    assert_same_rows(
+        found.drop("razao_social", "capital_social", "natureza", "socios"),
+        [
+            ("1", 2, 1, 2, date(2020, 1, 1), False, True),
+            ("2", 2, 2, 2, None, True, False),
+            ("3", 0, 0, 1, date(2010, 1, 1), False, False),
+            ("4", 1, 0, 0, None, False, False),
+            (None, 0, 0, 0, None, False, False),
+        ],
+    )
+
+
 def test_branch_reach(result):
     sites = [
         site(uf="SP"), site(uf="MG", status="08"), site("2", uf="MG"), site("3", "0002", uf="BA")

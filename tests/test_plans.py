@@ -17,7 +17,7 @@ from firmscope.queries.publishing import built_warehouse
 from firmscope.session import changed_settings
 from firmscope.sources.exports import read_manifest
 from firmscope.sources.inputs import read_input
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 
 
 @pytest.fixture
@@ -59,6 +59,19 @@ def rows_scanned(rows) -> list[int]:
     return [scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())]
 
 
+def rows_shuffled(rows) -> int:
+    """Runs the plan, and tells how many rows its exchanges wrote."""
+
+    def written(node) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -202,3 +215,13 @@ def test_an_update_shares_its_scans_of_the_establishments(spark, nine_sites):
     assert ["municipio_nome", "uf", "ativos"] not in written
     assert len(on_the_mart(call.args[0] for call in first.mock_calls + count.mock_calls)) == 1
     assert read_manifest(spark, edition).first().estabelecimentos_carregados == 9
+
+
+def test_a_profile_shuffles_one_row_for_a_first_site_and_none_for_no_regime(spark, tmp_path):
+    keys = [{"cnpj_basico": f"{number:08d}"} for number in [*range(50), *[7] * 200]]
+    tables = {
+        "empresas": keys[:1],
+        "estabelecimentos": [key | {"cnpj_ordem": "0001", "uf": "SP"} for key in keys],
+        "simples": [key | {"opcao_simples": "N", "opcao_mei": "N"} for key in keys],
+    }
+    assert rows_shuffled(analyses.company_profile(spark, write_tables(tmp_path, tables))) == 1 + 50
